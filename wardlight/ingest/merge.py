@@ -76,7 +76,8 @@ def merge_patients(
 
     screened = rejects.latest()
     if pending and (screened is None or screened.number < pending[-1]):
-        rejects.publish({REJECTED: unusable_lines(_not_yet_in(rejects, lines))}, pending[-1])
+        unusable = unusable_lines(_not_yet_in(rejects, lines))
+        rejects.publish({REJECTED: unusable}, pending[-1], increment=True)
 
     for delivery_id in pending:
         merged = apply_delivery(table.current_rows(PATIENTS.name, MERGED_SCHEMA), lines, delivery_id)
@@ -89,7 +90,7 @@ def merge_patients(
 def rejected_patient_lines(spark: SparkSession, target: PathLike) -> DataFrame:
     """All lines that merges into ``target`` have set aside."""
     rejects = VersionedFolder(spark, Location(spark, target) / REJECTED)
-    paths = [version.path(REJECTED) for version in rejects.newest_first()]
+    paths = [version.path(REJECTED) for version in rejects.in_force()]
     return spark.read.schema(REJECTED_SCHEMA).parquet(*paths)
 
 

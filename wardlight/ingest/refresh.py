@@ -32,6 +32,12 @@ class LoadReport:
     refused: dict[int, list[str]]
     row_counts: dict[str, int]
 
+    @property
+    def is_current(self) -> bool:
+        """Whether the newest delivery is the one that was loaded."""
+        loaded = self.loaded_delivery
+        return loaded is not None and all(delivery < loaded for delivery in self.refused)
+
 
 def typed_tables(deliveries: Deliveries, delivery_id: int) -> dict[str, DataFrame]:
     """The eight tables that one delivery loads into, by name."""

@@ -66,7 +66,7 @@ def _standardised(patients: DataFrame) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, k: int) -> list[Point]:
-    """The centres of the best of several k-means runs."""
+    """The centres of the best of several k-means runs; just the mean if there is too little data."""
     grid = {f"{axis}_cell": F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES}
     centroids = {axis: f"avg({axis})" for axis in AXES}
     cells, cell_count = materialize_and_measure(
@@ -74,12 +74,13 @@ def _best_centres(points: DataFrame, k: int) -> list[Point]:
         "cells",
         "count(*)",
     )
-    if cell_count <= 1:
+    if cell_count < k:
         return [[0.0] * len(AXES)]
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(cells)
 
     def fit(seed: int) -> tuple[float, list[Point]]:
-        model = KMeans(k=k, seed=seed, weightCol="weight", tol=CELL_WIDTH / 10).fit(vectors)
+        k_means = KMeans(k=k, initMode="random", seed=seed, weightCol="weight", tol=CELL_WIDTH / 10)
+        model = k_means.fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, centres = min(run_concurrently(points.sparkSession, fit, range(RESTARTS)))

@@ -7,62 +7,54 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.frames import empty_frame, union_all
 from wardlight.sources.folders import PathLike
-from wardlight.sources.versions import Version, VersionedFolder
+from wardlight.sources.versions import VersionedFolder
 
 ALL_ROWS = "rows"
 CHANGED_ROWS = "changes"
 
 
 class UpsertTable:
-    """A full version followed by versions of changed rows. A key's newest row is its current one.
+    """A full version followed by increments of changed rows. A key's newest row is its current one.
 
-    After ``max_changes`` upserts they are folded into a new full version, which keeps reads cheap.
-    Repeating an upsert changes nothing. A null key is a key like any other.
+    After ``max_increments`` upserts they are folded into a new full version, which keeps reads
+    cheap. Repeating an upsert changes nothing. A null key is a key like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, root: PathLike, key: str, schema: str, max_changes: int = 16
+        self, spark: SparkSession, root: PathLike, key: str, schema: str, max_increments: int = 16
     ):
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
         self.key = key
         self.schema = schema
-        self.max_changes = max_changes
-
-    def read(self) -> DataFrame:
-        return self._current_rows(self._live_versions())
+        self.max_increments = max_increments
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        self.versions.publish({CHANGED_ROWS if self.versions.latest() else ALL_ROWS: rows})
-        live = self._live_versions()
-        if len(live) > self.max_changes:
-            self.versions.publish({ALL_ROWS: self._current_rows(live)})
+        earlier = len(self.versions.in_force())
+        if not earlier:
+            self.versions.publish({ALL_ROWS: rows})
+            return
+        self.versions.publish({CHANGED_ROWS: rows}, increment=True)
+        if earlier >= self.max_increments:
+            self.versions.publish({ALL_ROWS: self.read()})
             # The versions that were just folded together stay, as a reader may still be using them.
-            self.versions.discard_own(keep=len(live) + 1)
+            self.versions.discard_own(keep=earlier + 2)
 
-    def _live_versions(self) -> list[Version]:
-        """From the newest version back to the latest full one."""
-        live = []
-        for version in self.versions.newest_first():
-            live.append(version)
-            if version.holds(ALL_ROWS):
-                break
-        return live
-
-    def _current_rows(self, live: list[Version]) -> DataFrame:
-        if not live:
+    def read(self) -> DataFrame:
+        in_force = self.versions.in_force()
+        if not in_force:
             return empty_frame(self.spark, self.schema)
-        *upserts, full = live
+        *increments, full = in_force
         base = full.read(ALL_ROWS, self.schema)
-        if not upserts:
+        if not increments:
             return base
-        history = union_all(
+        changes = union_all(
             version.read(CHANGED_ROWS, self.schema).withColumn("_version", F.lit(version.number))
-            for version in upserts
+            for version in increments
         )
         newest = F.max("_version").over(Window.partitionBy(self.key))
-        changed = history.withColumn("_newest", newest).where("_version = _newest")
-        replaced = history.selectExpr(f"{self.key} AS _replaced")
+        changed = changes.withColumn("_newest", newest).where("_version = _newest")
+        replaced = changes.selectExpr(f"{self.key} AS _replaced")
         unchanged = base.join(replaced, F.expr(f"{self.key} <=> _replaced"), "left_anti")
         return unchanged.unionByName(changed.drop("_version", "_newest"))

@@ -19,7 +19,9 @@ from wardlight.concurrency import run_concurrently
 from wardlight.operators.frames import empty_frame
 from wardlight.sources.folders import FreshFolder, Location, PathLike
 
-MARKER = "_PUBLISHED"
+PUBLISHED_MARKER = "_PUBLISHED"
+# Marks a version that adds to the ones before it instead of replacing them.
+INCREMENT_MARKER = "_INCREMENT"
 _VERSION_NAME = re.compile(r"v(-?\d+)-[0-9a-f]{32}")
 
 
@@ -32,12 +34,13 @@ class Version:
     number: int
     folder: Location
 
+    @property
+    def is_increment(self) -> bool:
+        return (self.folder / INCREMENT_MARKER).exists()
+
     def path(self, table: str) -> str:
         return table_location(self.folder, table).path
 
-    def holds(self, table: str) -> bool:
-        return table_location(self.folder, table).exists()
-
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.folder.spark.read
         return (reader if schema is None else reader.schema(schema)).parquet(self.path(table))
@@ -50,21 +53,33 @@ class VersionedFolder:
         self.root = Location(spark, root)
         self._own: list[FreshFolder] = []
 
-    def newest_first(self) -> Iterator[Version]:
-        return (version for version in self._started() if (version.folder / MARKER).exists())
-
     def latest(self) -> Version | None:
-        return next(self.newest_first(), None)
+        return next(self._published(), None)
+
+    def in_force(self) -> list[Version]:
+        """The versions that readers need: from the latest back to one that is not an increment."""
+        versions = []
+        for version in self._published():
+            versions.append(version)
+            if not version.is_increment:
+                break
+        return versions
+
+    def superseded(self) -> list[str]:
+        """The folders that were replaced or abandoned, for a retention job to expire."""
+        in_force = self.in_force()
+        needed = {version.folder.path for version in in_force}
+        return [
+            version.folder.path
+            for version in self._started()
+            if in_force and version.number <= in_force[0].number and version.folder.path not in needed
+        ]
 
     def current_rows(self, table: str, schema: str) -> DataFrame:
         """The table in the latest version, or no rows if nothing has been published yet."""
         latest = self.latest()
         return latest.read(table, schema) if latest else empty_frame(self.root.spark, schema)
 
-    def older_than(self, number: int) -> list[str]:
-        """The folders of lower versions, finished or not, for a retention job to expire."""
-        return [version.folder.path for version in self._started() if version.number < number]
-
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[Version]:
         """A new version to write into, which takes effect if the block ends without an error."""
@@ -77,15 +92,19 @@ class VersionedFolder:
         except BaseException:
             folder.remove()
             raise
-        (folder / MARKER).touch()
+        (folder / PUBLISHED_MARKER).touch()
         self._own.append(folder)
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Version:
-        """Write ``tables`` side by side as one new version."""
+    def publish(
+        self, tables: Mapping[str, DataFrame], number: int | None = None, increment: bool = False
+    ) -> Version:
+        """Write ``tables`` side by side as one new version, by default with the next number."""
         with self.publishing(number) as version:
             run_concurrently(
                 self.root.spark, lambda name: tables[name].write.parquet(version.path(name)), tables
             )
+            if increment:
+                (version.folder / INCREMENT_MARKER).touch()
         return version
 
     def discard_own(self, keep: int = 2) -> None:
@@ -97,7 +116,11 @@ class VersionedFolder:
         while len(self._own) > keep:
             self._own.pop(0).remove()
 
+    def _published(self) -> Iterator[Version]:
+        return (found for found in self._started() if (found.folder / PUBLISHED_MARKER).exists())
+
     def _started(self) -> list[Version]:
+        """All version folders, newest first."""
         matches = ((_VERSION_NAME.fullmatch(child.name), child) for child in self.root.children())
         versions = [Version(int(match[1]), child) for match, child in matches if match]
         return sorted(versions, key=lambda found: (found.number, found.folder.name), reverse=True)
