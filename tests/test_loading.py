@@ -12,13 +12,15 @@ from tests.support import (
     settings,
     write_csv,
     write_landed,
+    write_rows,
 )
 from wardlight.ingest import merge, refresh
 from wardlight.ingest.merge import merge_patients, rejected_patient_lines
 from wardlight.ingest.refresh import build_warehouse, load_warehouse, refresh_and_report
+from wardlight.operators.skew import HOT_KEY_ROWS
 from wardlight.registry import named_queries
 from wardlight.schema import TABLES, VISITS
-from wardlight.sources.deliveries import LINES_PER_BLOCK, open_deliveries
+from wardlight.sources.deliveries import open_deliveries
 from wardlight.sources.versions import read_published
 from wardlight.sources.warehouse import Warehouse
 
@@ -66,12 +68,20 @@ def test_csv_visits_are_loaded_in_two_passes_without_being_shuffled(spark, tmp_p
 
 
 def test_visit_ids_stay_dense_across_blocks_of_lines(spark, tmp_path):
-    lines = ["," * 19 if number % 997 == 0 else "" for number in range(3 * LINES_PER_BLOCK)]
+    lines = ["," * 19 if number % 997 > 300 else "" for number in range(3 * HOT_KEY_ROWS)]
     write_landed(tmp_path, {1: {"visits.csv": lines}, 2: {"visits.csv": lines[::2]}})
     ids = named_queries()["assign_visit_ids"](spark, tmp_path)
     assert_matches_spec(ids, tmp_path, "assign_visit_ids")
 
 
+@pytest.mark.parametrize("name", ["stage_csv", "check_primary_keys"])
+def test_a_visit_file_landed_among_the_lookups_does_not_count(spark, tmp_path, name):
+    columns = dict(delivery_id="bigint", file_name="string", line_no="bigint", line_text="string")
+    lookups = write_landed(tmp_path, {}) / "lookup_lines.parquet" / "part-0.parquet"
+    write_rows(lookups, columns, [(1, "visits.csv", 2, "," * 19), (1, "cities.csv", 2, "1,a,b")])
+    assert_matches_spec(named_queries()[name](spark, tmp_path), tmp_path, name)
+
+
 def test_a_load_writes_eight_typed_tables_and_nothing_else(spark, tmp_path):
     target = tmp_path / "warehouse"
     report = load_warehouse(spark, write_csv(tmp_path / "csv", DELIVERY), target)

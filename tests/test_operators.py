@@ -103,14 +103,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, skewed_frame, match_
 def test_next_event(spark, skewed, skewed_frame):
     dated = skewed_frame.selectExpr("key", "id", "value", f"DATE '{DAY}' + day AS day")
     result = with_next_event(
-        dated.where("value > 0").drop("value"),
-        dated.where("value = 0 AND day(day) % 4 = 1"),
+        dated,
         key="key",
         row_id="id",
-        on_or_after="day",
-        event_day="day",
+        on_or_after="IF(value > 0, day, NULL)",
+        event_day="IF(value = 0 AND day(day) % 4 = 1, day, NULL)",
         name="next_day",
-    )
+    ).drop("value")
     rows = [(key, row_id, value, DAY + timedelta(day)) for key, day, row_id, value in skewed]
     events = {(key, day) for key, _, value, day in rows if value == 0 and day.day % 4 == 1}
     expected = [

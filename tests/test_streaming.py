@@ -10,14 +10,16 @@ from tests import awkward
 from tests.support import (
     assert_matches_spec,
     assert_matches_sql,
+    settings,
     write_landed,
     write_rows,
     write_warehouse,
 )
 from wardlight.registry import named_queries
-from wardlight.schema import VISITS
+from wardlight.schema import PATIENTS, VISITS
 from wardlight.sources.upserts import CHANGED_ROWS
 from wardlight.sources.versions import VersionedFolder, read_published
+from wardlight.sources.warehouse import Warehouse
 from wardlight.specs import spec_sql
 from wardlight.streaming.departments import read_monthly_departments, start_monthly_departments
 from wardlight.streaming.loading import read_quarantined_lines, stream_load_visits
@@ -83,6 +85,29 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     assert_matches_spec(named_queries()[name](*arguments), warehouse, name)
 
 
+@pytest.mark.parametrize("name", ["stream_patient_report", "stream_emergency_rate"])
+def test_a_small_batch_filters_a_large_patient_table(spark, tmp_path, batches, monkeypatch, name):
+    others = [(patient,) for patient in range(10**6, 10**6 + 100_000)]
+    dimensions = {**awkward.DIMENSIONS, PATIENTS: awkward.DIMENSIONS[PATIENTS] + others}
+    warehouse = write_warehouse(tmp_path, batches[0][:300], dimensions)
+    filtered, with_table = [], Warehouse.with_table
+
+    def record(self, dimension, rows):
+        filtered.append(dimension)
+        return with_table(self, dimension, rows)
+
+    monkeypatch.setattr(Warehouse, "with_table", record)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100_000}):
+        assert_matches_spec(named_queries()[name](spark, warehouse), warehouse, name)
+    assert filtered == [PATIENTS]
+
+
+def test_a_target_refuses_to_follow_a_second_table(spark, tmp_path, warehouse, small_dir):
+    named_queries()["stream_emergency_rate"](spark, warehouse, tmp_path / "target")
+    with pytest.raises(ValueError, match="follows another table"):
+        named_queries()["stream_emergency_rate"](spark, small_dir, tmp_path / "target")
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse, batches):
     target = tmp_path / "target"
     query = start_monthly_departments(spark, warehouse, target, Pace("100 milliseconds"))

@@ -11,7 +11,7 @@ from wardlight.schema import Table
 INTEGER_PATTERN = "[+-]?[0-9]+"
 DECIMAL_PATTERN = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
 # Month/day/year, padded or not. There is no year 0.
-DATE_PATTERN = "([0-9][0-9]?)/([0-9][0-9]?)/(?!0000)([0-9]{4})"
+DATE_PATTERN = "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 
 # Scores are meant to be 1 to 10, but any unsigned byte is stored as it was entered.
 MAX_STORED_SCORE = 255
@@ -19,24 +19,27 @@ MAX_STORED_SCORE = 255
 NO_ROOM = "N/A"
 
 
-def _whole_field(pattern: str) -> str:
-    """A regex literal for a field that is ``pattern``, give or take ASCII white space."""
-    return rf"r'\A\s*{pattern}\s*\z'"
+def _matches(text: str, pattern: str) -> str:
+    """Whether a field is ``pattern``, give or take ASCII white space. An empty one never is."""
+    return rf"({text} != '' AND {text} RLIKE r'\A\s*{pattern}\s*\z')"
 
 
 def is_blank(text: str) -> str:
-    return f"({text} RLIKE {_whole_field('')})"
+    """Whether a field is empty or white space. The comparison rules out most without a regex."""
+    return rf"({text} < '!' AND NOT {text} RLIKE r'\S')"
 
 
 def to_number(text: str, sql_type: str) -> str:
     pattern = DECIMAL_PATTERN if sql_type.startswith("decimal") else INTEGER_PATTERN
-    return f"IF({text} RLIKE {_whole_field(pattern)}, try_cast({text} AS {sql_type}), NULL)"
+    return f"IF({_matches(text, pattern)}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def to_date(text: str) -> str:
-    pattern = _whole_field(DATE_PATTERN)
-    year_first = f"regexp_replace({text}, {pattern}, '$3-$1-$2')"
-    return f"IF({text} RLIKE {pattern}, try_cast({year_first} AS DATE), NULL)"
+    year = f"left(substring_index({text}, '/', -1), 4)"
+    month = f"string(try_cast(substring_index({text}, '/', 1) AS INT))"
+    day = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    iso_date = f"concat({year}, '-', {month}, '-', {day})"
+    return f"IF({_matches(text, DATE_PATTERN)}, try_cast({iso_date} AS DATE), NULL)"
 
 
 def to_score(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from wardlight.functions.arithmetic import (
@@ -24,17 +25,21 @@ DERIVED_COLUMNS = {
 
 IS_DATED = "date_of_visit IS NOT NULL"
 IS_COSTED = "treatment_cost IS NOT NULL AND medication_cost IS NOT NULL"
+IS_ADMITTED = "admitted_date IS NOT NULL"
 IS_STAY = "discharge_date >= admitted_date"
 HAS_PATIENT = "patient_id IS NOT NULL"
 
 # Tallies are additive: those of a group are the sums of those of its parts. That is what allows
 # aggregating before joining, and merging a stream's batches.
-TALLIES = {
+BASIC_TALLIES = {
     "total_visits": "count(*)",
     "total_billed": "sum(visit_cost)",
     "costed_visits": "count(visit_cost)",
     "score_sum": "sum(satisfaction_score)",
     "scored_visits": "count(satisfaction_score)",
+}
+TALLIES = {
+    **BASIC_TALLIES,
     "coverage_sum": "sum(insurance_coverage)",
     "covered_visits": "count(insurance_coverage)",
     "stay_days_sum": "sum(stay_days)",
@@ -68,3 +73,9 @@ def named(expressions: Mapping[str, str]) -> list[str]:
 def measured(*names: str) -> list[str]:
     """Select-list items over tallied rows: measures are computed, other columns pass through."""
     return named({name: MEASURES.get(name, name) for name in names})
+
+
+def tallies_for(*names: str) -> dict[str, str]:
+    """The basic tallies, and any others that the named measures or tallies need."""
+    mentioned = set(re.findall(r"\w+", " ".join(measured(*names))))
+    return {name: TALLIES[name] for name in TALLIES if name in BASIC_TALLIES or name in mentioned}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import LAST_YEAR_START, date_literal
-from wardlight.functions.measures import HAS_PATIENT, IS_STAY
+from wardlight.functions.measures import HAS_PATIENT, IS_ADMITTED, IS_STAY
 from wardlight.models.regression import Features, predict_chance, predict_value
 from wardlight.operators.ordered import accumulate, position, previous, running_min
 from wardlight.operators.star import with_attributes
@@ -17,7 +17,6 @@ from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
-IS_ADMITTED = "admitted_date IS NOT NULL"
 # Decades from 55 in five-year steps. An unknown or impossible age counts as that middle.
 AGE_DECADES = "IF(age BETWEEN 0 AND 110, (age div 5 - 11) / 2, 0)"
 

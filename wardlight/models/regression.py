@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.frames import aggregate
+from wardlight.operators.frames import aggregate, cached
 from wardlight.sources.scratch import materialize_and_measure
 
 # The most frequent category values get a coefficient each. Rarer and unseen ones get none, which is
@@ -95,11 +95,13 @@ def _fit_and_predict(
         cells.selectExpr("explode(levels) AS level", "weight"), ["level"], {"uses": "sum(weight)"}
     )
     vocabulary = [row.level for row in levels.orderBy(F.desc("uses"), "level").take(MAX_COEFFICIENTS)]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="indicators"),
-        VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features"),
-        estimator(training_rows),
-    ]
-    model = Pipeline(stages=stages).fit(cells)
-    predicted = model.transform(features.with_levels(features.add_to(rows)))
+    encoder = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="indicators"),
+            VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features"),
+        ]
+    )
+    with cached(encoder.transform(cells).select("features", "label", "weight")) as encoded:
+        model = estimator(training_rows).fit(encoded)
+    predicted = model.transform(encoder.transform(features.with_levels(features.add_to(rows))))
     return predicted.select(*rows.columns, "prediction")

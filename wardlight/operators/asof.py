@@ -1,4 +1,4 @@
-"""A forward as-of join: for each row, the next event with the same key."""
+"""A forward as-of join of a table with itself: for each row, the next event with the same key."""
 
 from __future__ import annotations
 
@@ -8,33 +8,26 @@ from wardlight.operators.ordered import accumulate, running_min
 
 
 def with_next_event(
-    rows: DataFrame,
-    events: DataFrame,
-    *,
-    key: str,
-    row_id: str,
-    on_or_after: str,
-    event_day: str,
-    name: str,
+    rows: DataFrame, *, key: str, row_id: str, on_or_after: str, event_day: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the first ``event_day`` of the row's key that is ``on_or_after`` a given day.
+    """The rows for which ``on_or_after`` gives a day, with their key's first event from that day.
+
+    Every row with an ``event_day`` is an event, and the day found goes in the column ``name``.
 
     A range join would pair every row of a key with every event of it. Instead both are put on one
     timeline, which is walked from the future to the past while the earliest event so far is
-    carried along, so the work is linear. Both frames need ``key`` and the unique ``row_id``.
+    carried along, so the work is linear.
     """
-    probes = rows.selectExpr("*", f"-unix_date({on_or_after}) AS _days_back", "true AS _is_probe")
-    marks = events.where(f"{event_day} IS NOT NULL").selectExpr(
-        key,
-        row_id,
-        f"-unix_date({event_day}) AS _days_back",
-        "false AS _is_probe",
-        f"{event_day} AS {name}",
+    timeline = (
+        rows.where(f"nvl({event_day}, {on_or_after}) IS NOT NULL")
+        .selectExpr("*", "explode(array(false, true)) AS _asks")
+        .selectExpr("*", f"-unix_date(IF(_asks, {on_or_after}, {event_day})) AS _days_back")
+        .where("_days_back IS NOT NULL")
     )
-    timeline = accumulate(
-        probes.unionByName(marks, allowMissingColumns=True),
+    answered = accumulate(
+        timeline,
         keys=[key],
-        order=["_days_back", "_is_probe", row_id],
-        outputs={name: running_min(name)},
+        order=["_days_back", "_asks", row_id],
+        outputs={name: running_min(f"IF(_asks, NULL, {event_day})")},
     )
-    return timeline.where("_is_probe").drop("_days_back", "_is_probe")
+    return answered.where("_asks").drop("_days_back", "_asks")

@@ -1,8 +1,9 @@
-"""Small DataFrame constructors."""
+"""Small conveniences for building and holding DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +32,12 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
     nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in fields}
     return spark.range(1).selectExpr(*named(nulls)).where("false")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a block. They keep their lineage, so a lost partition is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,4 +1,4 @@
-"""Graph algorithms on edge tables. Each iteration is written to scratch, which cuts its lineage."""
+"""Graph algorithms on edge tables. Their state is written to scratch, which cuts its lineage."""
 
 from __future__ import annotations
 
@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.frames import aggregate
-from wardlight.operators.skew import lookup
+from wardlight.operators.skew import lookup, repeated_lookup
 from wardlight.sources.scratch import materialize, materialize_and_measure
 
 _LINK_ID = "xxhash64(high, low)"
 _EDGE_ID = "xxhash64(source, target)"
+_SOURCE = ["source", "source_is_pool"]
+_TARGET = ["target", "target_is_pool"]
+# The most iterations of PageRank that a lost executor can make Spark repeat.
+STEPS_PER_WRITE = 5
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -58,28 +62,37 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` is a stored table of ``source``, ``target`` and ``weight``. Nodes start with equal
     scores, and one without outgoing edges shares its score among all, so scores add up to 1.
     """
-    # Whatever does not travel along an edge is shared equally. The state therefore only holds what
-    # each node received over edges; the equal part follows from the sum of that.
-    received, node_count = materialize_and_measure(
-        nodes.selectExpr("node", "0D AS received"), "nodes", "count(*)"
-    )
-    every_node, passed_on = received, 0.0
-
-    def scores() -> DataFrame:
-        equal_part = (1 - passed_on) / max(node_count, 1)
-        return received.selectExpr("node", f"received + {equal_part!r}D AS score")
-
+    nodes, node_count = materialize_and_measure(nodes, "nodes", "greatest(count(*), 1)")
+    transitions = materialize(_transitions(nodes, edges, node_count, damping), "transitions")
+    # The first step only hands out the starting scores from the pool.
+    scores = nodes.sparkSession.sql(f"SELECT 0L AS pool, true AS is_pool, 1D / {node_count}")
+    with repeated_lookup(transitions, _SOURCE, _EDGE_ID, sized_like=nodes) as with_scores:
+        for steps_left in reversed(range(iterations + 1)):
+            flows = with_scores(scores.toDF(*_SOURCE, "score"))
+            scores = aggregate(flows, _TARGET, {"score": "sum(share * score)"})
+            if steps_left % STEPS_PER_WRITE == 0:
+                scores = materialize(scores, "scores")
+    return scores.where("NOT target_is_pool").selectExpr("target AS node", "score")
+
+
+def _transitions(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """One iteration as a sparse matrix: the ``share`` of each source's score that a target gets.
+
+    Whatever a node does not pass along its edges is shared equally among all. Summing that up would
+    take an extra job per iteration, so it is made part of the graph: one more vertex, the *pool*,
+    holds the amount that every node is about to get, and has an edge to each of them. To be ready
+    in time, it is credited for what a node will not pass on as soon as that node receives it.
+    """
     outflow = aggregate(edges, ["source"], {"outflow": "sum(weight)"})
-    shares = materialize(
-        lookup(edges, outflow, ["source"], _EDGE_ID).selectExpr(
-            "source", "target", f"{damping!r}D * weight / outflow AS share"
-        ),
-        "shares",
+    along_edges = lookup(edges, outflow, ["source"], _EDGE_ID).selectExpr(
+        "source", "false AS source_is_pool", "target", f"{damping!r}D * weight / outflow AS share"
+    )
+    from_pool = nodes.selectExpr("0L", "true", "node", "1D")
+    to_nodes = along_edges.union(from_pool).withColumn("target_is_pool", F.lit(False))
+    not_passed_on = f"IF(outflow IS NULL, 1, 1 - {damping!r}D)"
+    to_pool = aggregate(
+        lookup(to_nodes, outflow.toDF("target", "outflow"), ["target"], _EDGE_ID, counted=edges),
+        _SOURCE,
+        {"share": f"sum(share * {not_passed_on}) / {node_count}"},
     )
-    for _ in range(iterations):
-        flows = lookup(shares, scores().toDF("source", "score"), ["source"], _EDGE_ID).selectExpr(
-            "target AS node", "share * score AS received"
-        )
-        inflow = aggregate(flows.unionByName(every_node), ["node"], {"received": "sum(received)"})
-        received, passed_on = materialize_and_measure(inflow, "scores", "nvl(sum(received), 0)")
-    return scores()
+    return to_nodes.unionByName(to_pool.selectExpr("*", "0L AS target", "true AS target_is_pool"))

@@ -7,53 +7,72 @@ all look alike. Such keys are spread over many tasks. No row is ever left out fo
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.frames import aggregate
+from wardlight.operators.frames import aggregate, cached
 
-# A key is split once it has more rows than this, and is among the largest MAX_HOT_KEYS. Any other
-# key holds less than 1 / MAX_HOT_KEYS of the rows and is processed whole.
+# Rows are counted per hash bucket of their key, so the count shuffles the same little from every
+# task however many keys there are.
+BUCKETS = 2**16
+# A bucket is hot if it has more than HOT_KEY_ROWS rows and more than 1 / MAX_HOT_BUCKETS of all.
 HOT_KEY_ROWS = 2_000
-MAX_HOT_KEYS = 4_096
-MIN_SLICES = 32
+MAX_HOT_BUCKETS = 2**11
+MIN_SLICES = BUCKETS // MAX_HOT_BUCKETS
+
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys to split.
 
-    ``test`` is true for their rows. It compares hashes, which treats null like any value; a
-    collision only splits a key needlessly. ``id_span`` is the width of the range of their row ids.
+    ``test`` is true for their rows. It looks at hash buckets, which treats null like any value; a
+    key that merely shares a hot bucket is split needlessly, and nothing worse.
     """
 
     test: str
-    slices: int
+    buckets: int
+    total_rows: int
     id_span: int
 
+    @property
+    def slices(self) -> int:
+        """How many parts to make. The square root keeps both them and their number small."""
+        return max(MIN_SLICES, math.isqrt(self.total_rows // HOT_KEY_ROWS))
+
+    @property
+    def salts(self) -> int:
+        """The slices for a join, where repeating the hot buckets may at most double a table."""
+        return min(self.slices, BUCKETS // self.buckets)
+
 
 def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys | None:
-    """Count the rows of every key, reading only the key and the unique integer ``row_id``."""
-    hashed = rows.selectExpr(f"{key_hash(keys)} AS key_hash", f"{row_id} AS row_id")
+    """Count all rows in one pass that reads only the keys and the unique integer ``row_id``."""
+    bucket = f"({key_hash(keys)} & {BUCKETS - 1})"
     sizes = aggregate(
-        hashed, ["key_hash"], {"size": "count(*)", "low": "min(row_id)", "high": "max(row_id)"}
+        rows.selectExpr(f"{bucket} AS bucket", f"{row_id} AS row_id"),
+        ["bucket"],
+        {"size": "count(*)", "low": "min(row_id)", "high": "max(row_id)"},
     )
-    hot = sizes.where(f"size > {HOT_KEY_ROWS}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    candidate = f"IF(size > {HOT_KEY_ROWS}, struct(bucket, size, low, high), NULL)"
+    [(total, candidates)] = sizes.selectExpr("sum(size)", f"collect_list({candidate})").collect()
+    hot = [found for found in candidates if found.size * MAX_HOT_BUCKETS > total]
     if not hot:
         return None
-    hashes = ", ".join(f"{key.key_hash}L" for key in hot)
     return HotKeys(
-        test=f"{key_hash(keys)} IN ({hashes})",
-        # The square root keeps both the slices and the bookkeeping about them small.
-        slices=max(MIN_SLICES, math.isqrt(hot[0].size // HOT_KEY_ROWS)),
-        id_span=max(key.high for key in hot) - min(key.low for key in hot) + 1,
+        test=f"{bucket} IN ({', '.join(str(found.bucket) for found in sorted(hot))})",
+        buckets=len(hot),
+        total_rows=total,
+        id_span=max(found.high for found in hot) - min(found.low for found in hot) + 1,
     )
 
 
@@ -92,12 +111,37 @@ def lookup(
     if fits_broadcast(table):
         return left_join(rows, F.broadcast(table), keys, match_nulls)
     hot = find_hot_keys(rows if counted is None else counted, keys, row_id)
-    if hot is None:
-        return left_join(rows, table, keys, match_nulls)
-    salted = rows.withColumn("_salt", F.expr(f"IF({hot.test}, pmod(hash({row_id}), {hot.slices}), 0)"))
-    # Equal keys hash alike only if they have the same type.
-    retyped = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = retyped.withColumn(
-        "_salt", F.expr(f"explode(sequence(0, IF({hot.test}, {hot.slices - 1}, 0)))")
-    )
-    return left_join(salted, repeated, [*keys, "_salt"], match_nulls).drop("_salt")
+    repeated = _for_every_salt(_with_key_types_of(rows, table, keys), hot)
+    return left_join(_salted(rows, hot, row_id), repeated, [*keys, _SALT], match_nulls).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], row_id: str, sized_like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``lookup`` for a loop in which the same stored ``rows`` meet one table after another.
+
+    The tables have the rows' key types and are as large as the stored table ``sized_like``. If that
+    is too large to broadcast, the rows are salted and shuffled once, and cached for the block.
+    """
+    if fits_broadcast(sized_like):
+        yield lambda table: left_join(rows, F.broadcast(table), keys)
+        return
+    hot, on = find_hot_keys(rows, keys, row_id), [*keys, _SALT]
+    with cached(_salted(rows, hot, row_id).repartition(*on).sortWithinPartitions(*on)) as placed:
+        yield lambda table: left_join(placed, _for_every_salt(table, hot), on).drop(_SALT)
+
+
+def _salted(rows: DataFrame, hot: HotKeys | None, row_id: str) -> DataFrame:
+    salt = f"IF({hot.test}, pmod(hash({row_id}), {hot.salts}), 0)" if hot else "0"
+    return rows.withColumn(_SALT, F.expr(salt))
+
+
+def _for_every_salt(table: DataFrame, hot: HotKeys | None) -> DataFrame:
+    salt = f"explode(sequence(0, IF({hot.test}, {hot.salts - 1}, 0)))" if hot else "0"
+    return table.withColumn(_SALT, F.expr(salt))
+
+
+def _with_key_types_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys fall into the same bucket only if they have the same type."""
+    return table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})

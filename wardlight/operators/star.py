@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.measures import TALLIES, measured
+from wardlight.functions.measures import BASIC_TALLIES, measured, tallies_for
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.skew import lookup
 from wardlight.schema import DIMENSIONS, Table
@@ -54,12 +54,15 @@ def with_attributes(
 
 
 def tally(visits: DataFrame, *keys: str) -> DataFrame:
-    """All tallies by columns of the visits. Spark computes and reads only for those in use."""
-    return aggregate(visits, keys, TALLIES)
+    """The basic tallies by columns of the visits. Spark computes only those that are used."""
+    return aggregate(visits, keys, BASIC_TALLIES)
 
 
 def tally_by(
-    warehouse: Warehouse, rows: DataFrame, by: Sequence[str], tallies: Mapping[str, str] = TALLIES
+    warehouse: Warehouse,
+    rows: DataFrame,
+    by: Sequence[str],
+    tallies: Mapping[str, str] = BASIC_TALLIES,
 ) -> DataFrame:
     """Additive ``tallies`` of ``rows`` by any mix of their own columns and dimension attributes.
 
@@ -79,4 +82,5 @@ def tally_by(
 
 def breakdown(warehouse: Warehouse, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Tallies and measures of all visits, by visit columns or dimension attributes."""
-    return tally_by(warehouse, warehouse.visits, by).selectExpr(*by, *measured(*measures))
+    tallied = tally_by(warehouse, warehouse.visits, by, tallies_for(*measures))
+    return tallied.selectExpr(*by, *measured(*measures))

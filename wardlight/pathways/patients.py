@@ -101,13 +101,12 @@ def follow_up_attendance(
     A booking is kept by any later visit of the patient within ``grace_days`` of the booked day,
     with any provider. One that is not kept stays open until that period has passed.
     """
-    visits = patient_visits(Warehouse(spark, warehouse_dir))
+    first_day = f"greatest(date_of_visit + 1, follow_up_date - {grace_days})"
     bookings = with_next_event(
-        visits.where("follow_up_date > date_of_visit"),
-        visits,
+        patient_visits(Warehouse(spark, warehouse_dir)),
         key="patient_id",
         row_id="visit_id",
-        on_or_after=f"greatest(date_of_visit + 1, follow_up_date - {grace_days})",
+        on_or_after=f"IF(follow_up_date > date_of_visit, {first_day}, NULL)",
         event_day="date_of_visit",
         name="next_visit",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import rate
-from wardlight.functions.measures import HAS_PATIENT, IS_STAY
+from wardlight.functions.measures import HAS_PATIENT, IS_ADMITTED, IS_STAY
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.frames import aggregate
 from wardlight.operators.intervals import daily_coverage, merge_intervals
@@ -26,13 +26,11 @@ def with_readmissions(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFr
 
     An admission on the day of the discharge is a transfer and does not count.
     """
-    visits = visits.where(HAS_PATIENT)
     stays = with_next_event(
-        visits.where(IS_STAY),
-        visits,
+        visits.where(f"{HAS_PATIENT} AND {IS_ADMITTED}"),
         key="patient_id",
         row_id="visit_id",
-        on_or_after="discharge_date + 1",
+        on_or_after=f"IF({IS_STAY}, discharge_date + 1, NULL)",
         event_day="admitted_date",
         name="next_admission",
     )

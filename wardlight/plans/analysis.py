@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import partial
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.dates import YEAR_END_CLOSE
+from wardlight.operators.frames import cached
 from wardlight.operators.star import tally
 from wardlight.plans import breakdowns, headlines, profiles, rankings, reports, segments, trends
 from wardlight.sources.folders import PathLike
@@ -122,15 +123,11 @@ def _results(
 def _shared_tallies(warehouse: Warehouse) -> Iterator[None]:
     """Cache the aggregates that several results start from; Spark finds them in their plans.
 
-    This turns twenty-one passes over the visits into five, and eight shuffles by patient into one.
+    This turns eighteen passes over the visits into four, and eight shuffles by patient into one.
     """
-    keys = ("patient_id", "provider_id", "department_id", "diagnosis_id")
+    keys = ("patient_id", "department_id", "diagnosis_id")
     shared = [trends.monthly_tallies(warehouse), *(tally(warehouse.visits, key) for key in keys)]
-    for tallies in shared:
-        tallies.persist()
-    try:
-        run_concurrently(warehouse.spark, lambda tallies: tallies.count(), shared)
+    with ExitStack() as caches:
+        held = [caches.enter_context(cached(tallies)) for tallies in shared]
+        run_concurrently(warehouse.spark, lambda tallies: tallies.count(), held)
         yield
-    finally:
-        for tallies in shared:
-            tallies.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.arithmetic import whole_quotient
 from wardlight.functions.dates import month_boundaries
-from wardlight.functions.measures import MEASURES, measured
+from wardlight.functions.measures import MEASURES, TALLIES, measured
 from wardlight.operators.frames import aggregate
 from wardlight.operators.star import tally
 from wardlight.schema import PATIENTS
@@ -52,7 +52,7 @@ def _totals(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """
     visits = Warehouse(spark, warehouse_dir).visits
     patients = tally(visits, "patient_id").selectExpr("count(patient_id)")
-    return tally(visits).select("*", patients.scalar().alias("total_patients_seen"))
+    return aggregate(visits, [], TALLIES).select("*", patients.scalar().alias("total_patients_seen"))
 
 
 def _figures(spark: SparkSession, warehouse_dir: PathLike, *names: str) -> DataFrame:

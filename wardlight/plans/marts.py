@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.measures import TALLIES, measured
-from wardlight.operators.frames import aggregate, sums_of
+from wardlight.functions.measures import BASIC_TALLIES, HAS_PATIENT, measured, named
+from wardlight.operators.frames import sums_of
 from wardlight.operators.star import tally, tally_by, with_attributes
 from wardlight.schema import PATIENTS
 from wardlight.sources.folders import PathLike
@@ -40,9 +40,14 @@ DETAIL_COLUMNS = [
     "stay_days",
 ]
 
-# The cube's attributes, each with what it adds to ``rolled_up`` in the subtotals that ignore it.
-VISIT_AXES = {"visit_year": 8, "department": 2, "service_type": 1}
-PATIENT_AXES = {"region": 4}
+CUBE_AXES = ["visit_year", "region", "department", "service_type"]
+# Region is the same in all of a patient's visits. Of the other axes, every subset is the beginning
+# of one of these orders.
+_SORT_ORDERS = [
+    ["visit_year", "department", "service_type"],
+    ["department", "service_type"],
+    ["service_type", "visit_year"],
+]
 
 
 def visit_detail(warehouse: Warehouse) -> DataFrame:
@@ -62,44 +67,46 @@ def visit_detail_mart(
 def billing_cube(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """Visits, exact patients, billing and satisfaction by year, region, department and service.
 
-    All sixteen levels of subtotals are included; ``rolled_up`` says which attributes a row ignores.
+    All sixteen levels of subtotals are included. ``rolled_up`` adds 8 where years are pooled, 4 for
+    regions, 2 for departments and 1 for service types.
 
-    A plain cube would shuffle each patient's rows sixteen times to count patients. Here they are
-    brought together once, already tallied, and subtotalled in place. After that every patient is
-    one row per cell, so patients can be counted like any tally, also across regions.
+    A plain cube would shuffle every row sixteen times to count distinct patients. Here a patient's
+    tallies are brought together once, and one of them per cell is marked to stand for the patient.
+    Marks add up like any tally, so the cube itself is built from a small table.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     visits = with_attributes(warehouse, warehouse.visits, "department")
     homes = warehouse.table(PATIENTS).select("patient_id", "city_id")
-    finest = (
-        tally(visits, "patient_id", *VISIT_AXES)
-        .repartition("patient_id")
-        .join(homes, "patient_id", "left")
-        .withColumn("rolled_up", F.lit(0))
-    )
-    cell = ["rolled_up", *VISIT_AXES]
-    per_patient = aggregate(
-        _with_subtotals(finest, VISIT_AXES), ["patient_id", "city_id", *cell], sums_of(TALLIES)
-    )
-    tallies = sums_of(TALLIES) | {"unique_patients": "count(patient_id)"}
-    per_region = tally_by(warehouse, per_patient, [*cell, *PATIENT_AXES], tallies)
-    cube = aggregate(
-        _with_subtotals(per_region, PATIENT_AXES), [*cell, *PATIENT_AXES], sums_of(tallies)
-    )
+    own = tally(visits, "patient_id", *_SORT_ORDERS[0]).join(homes, "patient_id", "left")
+
+    marks = _first_in_cell()
+    marked = own.selectExpr("*", *(f"{mark} AS first_{level}" for level, mark in marks.items()))
+    patients = {f"patients_{level}": f"count_if({HAS_PATIENT} AND first_{level})" for level in marks}
+    tallies = sums_of(BASIC_TALLIES) | patients
+    subtotals = named(sums_of(tallies) | {"rolled_up": "int(grouping_id())"})
+    cube = tally_by(warehouse, marked, CUBE_AXES, tallies).cube(*CUBE_AXES).agg(*map(F.expr, subtotals))
+
+    by_level = ", ".join(f"{level}, patients_{level}" for level in marks)
     return cube.selectExpr(
-        *("rolled_up", "visit_year", "region", "department", "service_type"),
-        *measured("total_visits", "unique_patients", "total_billed", "avg_satisfaction"),
+        *("rolled_up", *CUBE_AXES, "total_visits"),
+        f"decode(rolled_up | {_level(_SORT_ORDERS[0])}, {by_level}) AS unique_patients",
+        *measured("total_billed", "avg_satisfaction"),
     )
 
 
-def _with_subtotals(rows: DataFrame, axes: Mapping[str, int]) -> DataFrame:
-    """Repeat each row for every subset of ``axes``. Unlike ``cube``, this keeps the partitioning."""
-    levels = [0]
-    for bit in axes.values():
-        levels += [level + bit for level in levels]
-    blanked = {axis: F.expr(f"IF(level & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()}
-    return (
-        rows.withColumn("level", F.explode(F.lit(levels)))
-        .withColumns({**blanked, "rolled_up": F.expr("rolled_up + level")})
-        .drop("level")
-    )
+def _level(kept: Sequence[str]) -> int:
+    """The ``rolled_up`` of the subtotals that keep only these axes."""
+    return sum(2**bit for bit, axis in enumerate(reversed(CUBE_AXES)) if axis not in kept)
+
+
+def _first_in_cell() -> dict[int, str]:
+    """For each level without region: whether a row is its patient's first in its cell."""
+    marks = {}
+    for order in _SORT_ORDERS:
+        over = f"OVER (PARTITION BY patient_id ORDER BY {', '.join(order)})"
+        differences = [f"lag(false, 1, true) {over}"]
+        marks.setdefault(_level([]), differences[0])
+        for depth, axis in enumerate(order, 1):
+            differences.append(f"NOT {axis} <=> lag({axis}) {over}")
+            marks[_level(order[:depth])] = f"({' OR '.join(differences)})"
+    return marks

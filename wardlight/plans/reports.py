@@ -34,16 +34,6 @@ _VISITS = f"(SELECT *, {', '.join(named(DERIVED_COLUMNS))} FROM {{fact_visits}})
 _TALLIES = ", ".join(named(TALLIES))
 _SHOWN_SATISFACTION = f"try_cast({MEASURES['rounded_satisfaction']} AS DECIMAL(4, 2))"
 
-PATIENT_TOTALS = f"""(
-    SELECT patient_id, {_TALLIES},
-        min(date_of_visit) AS first_visit, max(date_of_visit) AS last_visit,
-        count(DISTINCT department_id) AS distinct_departments,
-        count(DISTINCT diagnosis_id) AS distinct_diagnoses
-    FROM {_VISITS}
-    WHERE {IS_DATED}
-    GROUP BY patient_id
-)"""
-
 PROVIDER_REPORT_SQL = f"""
     SELECT provider_id, provider_name, nationality, age AS provider_age,
         total_visits, unique_patients, total_billed,
@@ -84,18 +74,32 @@ def recency_months(as_of: date | None) -> str:
     return month_boundaries("last_visit", date_literal(as_of))
 
 
-def patient_report_sql(as_of: date | None = None, totals: str = PATIENT_TOTALS) -> str:
-    """The patient report over a relation of ``totals`` per patient, by default as of today."""
+def patient_report_columns(as_of: date | None) -> list[str]:
+    """The patient report as a select list over totals per patient that are joined to patients."""
+    return [
+        *("patient_id", "patient_name", "gender", "age"),
+        f"{AGE_GROUPS.label('age')} AS age_group",
+        *("race", "total_visits", "total_billed AS total_spend"),
+        f"{MEASURES['avg_satisfaction']} AS avg_satisfaction",
+        *("distinct_departments", "distinct_diagnoses", "first_visit", "last_visit"),
+        f"{recency_months(as_of)} AS recency_months",
+        f"{MEASURES['avg_billed_per_visit']} AS avg_cost_per_visit",
+        f"{VALUE_TIERS.label('total_billed')} AS value_segment",
+    ]
+
+
+def patient_report_sql(as_of: date | None) -> str:
     return f"""
-        SELECT patient_id, patient_name, gender, age,
-            {AGE_GROUPS.label("age")} AS age_group,
-            race, total_visits, total_billed AS total_spend,
-            {MEASURES["avg_satisfaction"]} AS avg_satisfaction,
-            distinct_departments, distinct_diagnoses, first_visit, last_visit,
-            {recency_months(as_of)} AS recency_months,
-            {MEASURES["avg_billed_per_visit"]} AS avg_cost_per_visit,
-            {VALUE_TIERS.label("total_billed")} AS value_segment
-        FROM {totals}
+        SELECT {", ".join(patient_report_columns(as_of))}
+        FROM (
+            SELECT patient_id, {_TALLIES},
+                min(date_of_visit) AS first_visit, max(date_of_visit) AS last_visit,
+                count(DISTINCT department_id) AS distinct_departments,
+                count(DISTINCT diagnosis_id) AS distinct_diagnoses
+            FROM {_VISITS}
+            WHERE {IS_DATED}
+            GROUP BY patient_id
+        )
         LEFT JOIN {{dim_patients}} USING (patient_id)
     """
 
@@ -200,7 +204,15 @@ def report_departments(spark: SparkSession, warehouse_dir: PathLike) -> DataFram
 
 
 def highest_spenders(patient_report: DataFrame, n: int = 20) -> DataFrame:
-    return top(patient_report, n, "total_spend", ["patient_id"])
+    """The first ``n`` rows of the patient report by spend.
+
+    The report is read twice, both times cheaply: for spend alone, which needs no distinct counts,
+    and then in full for just the leaders, whose ids are pushed down to the scans.
+    """
+    leaders = top(patient_report.select("patient_id", "total_spend"), n, "total_spend", ["patient_id"])
+    patient = F.col("patient_id")
+    contenders = patient.isin([row.patient_id for row in leaders.collect()]) | patient.isNull()
+    return top(patient_report.where(contenders), n, "total_spend", ["patient_id"])
 
 
 def top_patients_by_spend(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.bands import AGE_GROUPS, COST_BANDS, VALUE_TIERS
-from wardlight.functions.measures import TALLIES, measured
+from wardlight.functions.measures import BASIC_TALLIES, measured
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.star import tally, tally_by
 from wardlight.sources.folders import PathLike
@@ -40,6 +40,6 @@ def age_group_summary(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame
     warehouse = Warehouse(spark, warehouse_dir)
     ages = tally_by(warehouse, warehouse.visits, ["age"])
     banded = ages.withColumn("age_group", F.expr(AGE_GROUPS.label("age")))
-    groups = aggregate(banded, ["age_group"], sums_of(TALLIES))
+    groups = aggregate(banded, ["age_group"], sums_of(BASIC_TALLIES))
     columns = measured("age_group", "total_visits", "avg_visit_cost", "avg_satisfaction")
     return groups.selectExpr(*columns).orderBy("age_group")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.measures import IS_DATED, TALLIES, measured
+from wardlight.functions.measures import BASIC_TALLIES, IS_DATED, measured
 from wardlight.operators.comparisons import direction
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.star import tally, tally_by
@@ -23,7 +23,8 @@ def monthly_tallies(warehouse: Warehouse) -> DataFrame:
 def yearly_trend(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """Visits, distinct patients, billing and satisfaction per calendar year."""
     visits = Warehouse(spark, warehouse_dir).visits.where(IS_DATED)
-    years = aggregate(visits, ["visit_year"], TALLIES | {"patients": "count(DISTINCT patient_id)"})
+    patients = {"patients": "count(DISTINCT patient_id)"}
+    years = aggregate(visits, ["visit_year"], BASIC_TALLIES | patients)
     columns = measured("visit_year", "total_visits", "patients", "total_billed", "avg_satisfaction")
     return years.selectExpr(*columns).orderBy("visit_year")
 

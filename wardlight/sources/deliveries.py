@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.lines import is_row_of
 from wardlight.operators.frames import empty_frame, union_all
-from wardlight.operators.ordered import accumulate_in_blocks, position
+from wardlight.operators.ordered import accumulate, position
 from wardlight.schema import LOOKUPS, PATIENTS, PROVIDERS, TABLES, VISITS, Table
 from wardlight.sources.folders import Location, PathLike
 from wardlight.sources.text import TextFile
@@ -30,8 +30,6 @@ LANDING_TABLES = {
     **dict.fromkeys(LOOKUPS, "lookup_lines"),
 }
 
-LINES_PER_BLOCK = 100_000
-
 
 class Deliveries(Protocol):
     def lines(self, *tables: Table) -> DataFrame:
@@ -50,10 +48,17 @@ def open_deliveries(spark: SparkSession, source: PathLike) -> Deliveries:
 
 
 def as_lines(landed: DataFrame, table: Table) -> DataFrame:
-    """Give the rows of ``table``'s landing table, batch or stream, the common line columns."""
-    file_name = "file_name" if table in LOOKUPS else f"'{table.file_name}' AS file_name"
+    """Give the rows of ``table``'s landing table, batch or stream, the common line columns.
+
+    The lines of a file that does not belong in that landing table get a null ``file_name``.
+    """
+    if table in LOOKUPS:
+        names = tuple(lookup.file_name for lookup in LOOKUPS)
+        file_name = f"IF(file_name IN {names}, file_name, NULL)"
+    else:
+        file_name = repr(table.file_name)
     return landed.selectExpr(
-        "delivery_id", file_name, "line_no", "line_no <= 1 AS is_header", "line_text"
+        "delivery_id", f"{file_name} AS file_name", "line_no", "line_no <= 1 AS is_header", "line_text"
     )
 
 
@@ -75,15 +80,15 @@ class LandedDeliveries:
         return lines.where(F.col("file_name").isin([table.file_name for table in tables]))
 
     def numbered_visit_lines(self, delivery_id: int | None = None) -> DataFrame:
-        lines = self.lines(VISITS).where(is_row_of(VISITS))
+        lines = self.lines(VISITS)
         if delivery_id is not None:
             lines = lines.where(F.col("delivery_id") == delivery_id)
-        return accumulate_in_blocks(
-            lines.select("delivery_id", "line_no", "line_text"),
+        return accumulate(
+            lines.where(is_row_of(VISITS)).select("delivery_id", "line_no", "line_text"),
             keys=["delivery_id"],
             order=["line_no"],
             outputs={"visit_id": position()},
-            block=f"line_no div {LINES_PER_BLOCK}",
+            counted=lines,
         )
 
 

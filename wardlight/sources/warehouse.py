@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,12 @@ class Warehouse:
             self._tables[table] = reader.parquet(self.location(table).path)
         return self._tables[table]
 
+    def with_table(self, dimension: Table, rows: DataFrame) -> Warehouse:
+        """The same warehouse, seen with other rows in one dimension."""
+        variant = copy(self)
+        variant._tables = {**self._tables, dimension: rows}
+        return variant
+
     @cached_property
     def visits(self) -> DataFrame:
         """The visits with their derived columns."""

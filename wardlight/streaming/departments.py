@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.functions.measures import IS_DATED, TALLIES, measured
-from wardlight.operators.frames import sums_of
-from wardlight.operators.star import tally, tally_by
+from wardlight.functions.measures import measured, tallies_for
+from wardlight.operators.frames import aggregate, sums_of
+from wardlight.operators.star import tally_by
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import target_or_scratch
 from wardlight.sources.versions import VersionedFolder
 from wardlight.sources.warehouse import Warehouse
-from wardlight.streaming.runner import CATCH_UP, Pace, start, visit_stream
+from wardlight.streaming.runner import CATCH_UP, DatedVisitStream, Pace
 
 TABLE = "monthly_departments"
 SCHEMA = (
     "department string, visit_month date, total_visits bigint, total_billed bigint, "
     "avg_satisfaction double, emergency_visits bigint, pending_payments bigint"
 )
-FIGURES = ["total_visits", "total_billed", "avg_satisfaction", "emergency_visits", "pending_payments"]
+FIGURES = [
+    "total_visits",
+    "total_billed",
+    "avg_satisfaction",
+    "emergency_visits",
+    "pending_payments",
+]
+STATE = tallies_for(*FIGURES)
 
 
 def start_monthly_departments(
@@ -35,12 +42,13 @@ def start_monthly_departments(
     by = ["department", "visit_month"]
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        figures = tally_by(warehouse, state, by, sums_of(TALLIES))
+        figures = tally_by(warehouse, state, by, sums_of(STATE))
         table.publish({TABLE: figures.selectExpr(*by, *measured(*FIGURES))})
         table.discard_own()
 
-    tallies = tally(visit_stream(warehouse, pace).where(IS_DATED), "department_id", "visit_month")
-    return start(tallies.writeStream.outputMode("complete").foreachBatch(publish), table.root, pace)
+    visits = DatedVisitStream(warehouse, pace)
+    tallies = aggregate(visits.rows(), ["department_id", "visit_month"], STATE)
+    return visits.start(tallies.writeStream.outputMode("complete").foreachBatch(publish), target)
 
 
 def read_monthly_departments(spark: SparkSession, target: PathLike) -> DataFrame:

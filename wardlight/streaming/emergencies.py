@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.functions.measures import IS_DATED, MEASURES, TALLIES
+from wardlight.functions.measures import MEASURES, TALLIES
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.star import tally_by
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import target_or_scratch
 from wardlight.sources.versions import VersionedFolder
 from wardlight.sources.warehouse import Warehouse
-from wardlight.streaming.runner import CATCH_UP, Pace, start, visit_stream
+from wardlight.streaming.runner import CATCH_UP, DatedVisitStream, Pace, narrowed_to
 
 TABLE = "emergency_rate"
 SCHEMA = (
@@ -31,7 +31,7 @@ def window_counts(warehouse: Warehouse, visits: DataFrame) -> DataFrame:
     day before they are spread over their windows. A stream-static join could do neither, and would
     send all visits of the shared walk-in record to one task.
     """
-    days = tally_by(warehouse, visits, ["region", "date_of_visit"], COUNTS)
+    days = tally_by(narrowed_to(visits, warehouse), visits, ["region", "date_of_visit"], COUNTS)
     return days.withColumn("later", F.expr(f"explode(sequence(0, {WINDOW_DAYS - 1}))")).selectExpr(
         "region", "date_add(date_of_visit, later) AS window_end", *COUNTS
     )
@@ -59,9 +59,9 @@ def start_emergency_rate(
         table.publish({TABLE: rates}, batch_id)
         table.discard_own()
 
-    visits = visit_stream(warehouse, pace).where(IS_DATED)
-    needed = visits.select("patient_id", "date_of_visit", "emergency_visit")
-    return start(needed.writeStream.foreachBatch(add_batch), table.root, pace)
+    stream = DatedVisitStream(warehouse, pace)
+    needed = stream.rows().select("patient_id", "date_of_visit", "emergency_visit")
+    return stream.start(needed.writeStream.foreachBatch(add_batch), target)
 
 
 def read_emergency_rate(spark: SparkSession, target: PathLike) -> DataFrame:

@@ -13,7 +13,7 @@ from wardlight.sources.deliveries import LANDED_SCHEMA, LANDING_TABLES, as_lines
 from wardlight.sources.folders import Location, PathLike
 from wardlight.sources.scratch import target_or_scratch
 from wardlight.sources.versions import table_location
-from wardlight.streaming.runner import CATCH_UP, Pace, file_stream, start
+from wardlight.streaming.runner import CATCH_UP, Pace, TableStream
 
 SINK = "visits"
 SINK_SCHEMA = ", ".join(
@@ -34,7 +34,8 @@ def start_visit_load(
     read once, and a batch commits both or neither.
     """
     landed = table_location(Location(spark, source), LANDING_TABLES[VISITS])
-    lines = as_lines(file_stream(landed, LANDED_SCHEMA, pace), VISITS).where(IS_DATA_LINE)
+    stream = TableStream(landed, LANDED_SCHEMA, pace)
+    lines = as_lines(stream.rows(), VISITS).where(IS_DATA_LINE)
     screened = lines.selectExpr("*", f"{is_row_of(VISITS)} AS is_visit").selectExpr(
         *ORIGIN,
         "IF(is_visit, NULL, line_text) AS rejected_text",
@@ -42,14 +43,17 @@ def start_visit_load(
         "IF(is_visit, 'loaded', 'quarantined') AS outcome",
     )
     rows = screened.selectExpr(*ORIGIN, "rejected_text", *named(typed_columns(VISITS)), "outcome")
-    root = Location(spark, target)
     writer = rows.writeStream.format("parquet").partitionBy("outcome")
-    return start(writer.option("path", table_location(root, SINK).path), root, pace)
+    return stream.start(writer.option("path", _sink_path(spark, target)), target)
+
+
+def _sink_path(spark: SparkSession, target: PathLike) -> str:
+    return table_location(Location(spark, target), SINK).path
 
 
 def _read_sink(spark: SparkSession, target: PathLike, outcome: str) -> DataFrame:
-    sink = table_location(Location(spark, target), SINK)
-    return spark.read.schema(SINK_SCHEMA).parquet(sink.path).where(f"outcome = '{outcome}'")
+    stored = spark.read.schema(SINK_SCHEMA).parquet(_sink_path(spark, target))
+    return stored.where(f"outcome = '{outcome}'")
 
 
 def read_loaded_visits(spark: SparkSession, target: PathLike) -> DataFrame:

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.functions.dates import YEAR_END_CLOSE
-from wardlight.functions.measures import IS_DATED, TALLIES
-from wardlight.operators.frames import aggregate
-from wardlight.plans.reports import patient_report_sql, recency_months
+from wardlight.functions.measures import BASIC_TALLIES
+from wardlight.operators.frames import aggregate, cached
+from wardlight.plans.reports import patient_report_columns, recency_months
 from wardlight.schema import PATIENTS
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import target_or_scratch
 from wardlight.sources.upserts import UpsertTable
 from wardlight.sources.warehouse import Warehouse
-from wardlight.streaming.runner import CATCH_UP, Pace, start, visit_stream
+from wardlight.streaming.runner import CATCH_UP, DatedVisitStream, Pace, narrowed_to
 
 SCHEMA = (
     "patient_id bigint, patient_name string, gender string, age int, age_group string, "
@@ -31,7 +31,7 @@ SCHEMA = (
 # A patient's state. The two sets hold codes, so the code lists bound them, not the patient's
 # visits. All of it is combined within each task before the shuffle.
 PATIENT_STATE = {
-    **{name: TALLIES[name] for name in ("total_visits", "total_billed", "score_sum", "scored_visits")},
+    **BASIC_TALLIES,
     "first_visit": "min(date_of_visit)",
     "last_visit": "max(date_of_visit)",
     "distinct_departments": "bigint(size(collect_set(department_id)))",
@@ -61,17 +61,15 @@ def start_patient_report(
     table = _report_table(spark, target)
 
     def upsert(touched: DataFrame, batch_id: int) -> None:
-        rows = touched.sparkSession.sql(
-            patient_report_sql(as_of, totals="{touched}"),
-            touched=touched,
-            dim_patients=Warehouse(touched.sparkSession, warehouse.folder).table(PATIENTS),
-        )
-        table.upsert(rows)
-
-    totals = aggregate(visit_stream(warehouse, pace).where(IS_DATED), ["patient_id"], PATIENT_STATE)
+        with cached(touched):
+            patients = narrowed_to(touched, warehouse).table(PATIENTS)
+            described = touched.join(patients, "patient_id", "left")
+            table.upsert(described.selectExpr(*patient_report_columns(as_of)))
+
+    visits = DatedVisitStream(warehouse, pace)
+    totals = aggregate(visits.rows(), ["patient_id"], PATIENT_STATE)
     with _state_on_disk(spark):
-        writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-        return start(writer, table.versions.root, pace)
+        return visits.start(totals.writeStream.outputMode("update").foreachBatch(upsert), target)
 
 
 def read_patient_report(

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlight.schema import VISITS
-from wardlight.sources.folders import Location
+from wardlight.functions.measures import IS_DATED
+from wardlight.operators.skew import fits_broadcast
+from wardlight.schema import PATIENTS, VISITS
+from wardlight.sources.folders import Location, PathLike
 from wardlight.sources.warehouse import Warehouse, with_derived_columns
 
 # By default Spark ignores a file that is a week older than the newest. No file is too late here.
 MAX_FILE_AGE = "36500d"
+SOURCE_MARKER = "_FOLLOWS-"
 
 
 @dataclass(frozen=True)
@@ -26,22 +31,59 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def file_stream(table: Location, schema: str, pace: Pace) -> DataFrame:
-    """The rows of a Parquet table, as a stream of the files that are or get added to it."""
-    # Spark streams only folders and patterns, so a single file is given as a pattern for its name.
-    path = f"{table.path[:-1]}[{table.path[-1]}]" if table.is_file() else table.path
-    return (
-        table.spark.readStream.schema(schema)
-        .options(maxFilesPerTrigger=pace.max_files_per_batch, maxFileAge=MAX_FILE_AGE)
-        .parquet(path)
-    )
-
-
-def visit_stream(warehouse: Warehouse, pace: Pace) -> DataFrame:
-    return with_derived_columns(file_stream(warehouse.location(VISITS), VISITS.ddl, pace))
-
-
-def start(writer: DataStreamWriter, target: Location, pace: Pace) -> StreamingQuery:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = target / "checkpoint"
-    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+@dataclass(frozen=True)
+class TableStream:
+    """A Parquet table, followed as a stream of the files that it has or gets."""
+
+    table: Location
+    schema: str
+    pace: Pace
+
+    def rows(self) -> DataFrame:
+        path = self.table.path
+        if self.table.is_file():
+            # Spark streams only folders and patterns, so one file becomes a pattern for its name.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return (
+            self.table.spark.readStream.schema(self.schema)
+            .options(maxFilesPerTrigger=self.pace.max_files_per_batch, maxFileAge=MAX_FILE_AGE)
+            .parquet(path)
+        )
+
+    def start(self, writer: DataStreamWriter, target: PathLike) -> StreamingQuery:
+        """Start or resume the query whose checkpoint lies under ``target``."""
+        root, interval = Location(self.table.spark, target), self.pace.interval
+        self._claim(root)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=(root / "checkpoint").path)
+
+    def _claim(self, root: Location) -> None:
+        """Tie a target to its table. The files of a refreshed warehouse would all count again."""
+        marker = SOURCE_MARKER + hashlib.sha256(self.table.qualified().encode()).hexdigest()
+        claims = {child.name for child in root.children() if child.name.startswith(SOURCE_MARKER)}
+        if claims - {marker}:
+            raise ValueError(f"{root.path} follows another table than {self.table.path}")
+        (root / marker).touch()
+
+
+class DatedVisitStream(TableStream):
+    """A warehouse's dated visits, with their derived columns."""
+
+    def __init__(self, warehouse: Warehouse, pace: Pace):
+        super().__init__(warehouse.location(VISITS), VISITS.ddl, pace)
+
+    def rows(self) -> DataFrame:
+        return with_derived_columns(super().rows()).where(IS_DATED)
+
+
+def narrowed_to(batch: DataFrame, warehouse: Warehouse) -> Warehouse:
+    """The warehouse with only the patients that a small ``batch`` mentions.
+
+    A left join cannot broadcast its left side, so every batch would shuffle all patients. If the
+    batch's ids pass the size check, they filter the patients as those are scanned instead.
+    """
+    patients, mentioned = warehouse.table(PATIENTS), batch.select(PATIENTS.key)
+    if fits_broadcast(patients) or not fits_broadcast(mentioned):
+        return warehouse
+    needed = patients.join(F.broadcast(mentioned), PATIENTS.key, "left_semi")
+    return warehouse.with_table(PATIENTS, needed)
