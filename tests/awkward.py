@@ -91,12 +91,14 @@ def visits() -> list[dict]:
     return [{**row, "visit_id": visit_id} for row, visit_id in zip(rows, ids)]
 
 
-INTEGERS = ["", " ", "7", "07", "+7", "-0", " 12 ", "\t3\f", "\v4", "255", "256", "-1", "40.0", "1e3"]
-INTEGERS += ["1 2", "+", "--1", "0x1F", "1_0", "\u0663", "\u00a05", "5\x01", "5\u2028", "N/A", "7L"]
+INTEGERS = ["", " ", "7", "07", "+7", "-0", " 12 ", "\t3\f", "\v4", "255", "256", "-1", "40.0"]
+INTEGERS += ["1e3", "1 2", "+", "--1", "0x1F", "1_0"]
+INTEGERS += ["\u0663", "\u00a05", "5\x01", "5\u2028", "N/A", "7L"]
 INTEGERS += ["0" * 30 + "9", *(str(2**bits + step) for bits in (31, 63) for step in (-1, 0))]
 INTEGERS += [str(-(2**bits) + step) for bits in (31, 63) for step in (-1, 0)]
-DECIMALS = ["", "12.345", "-12.345", ".5", "+.5", "5.", ".", "-0.001", "99999999.99", "99999999.995"]
-DECIMALS += ["100000000", "1e3", " 7.10 ", "\u00a37", "NaN", "Infinity", "1.2.3", "1.004" + "9" * 50]
+DECIMALS = ["", "12.345", "-12.345", ".5", "+.5", "5.", ".", "-0.001", "1.004" + "9" * 50]
+DECIMALS += ["99999999.99", "99999999.995", "100000000"]
+DECIMALS += ["1e3", " 7.10 ", "£7", "NaN", "Infinity", "1.2.3"]
 DATES = ["", " ", "1/5/2024", "01/05/2024", " 12/31/2024\t", "2/29/2024", "2/29/2023", "2/30/2024"]
 DATES += ["13/1/2024", "0/1/2024", "1/5/24", "2024-01-05", "1/5/2024 10:30", "001/5/2024", "N/A"]
 DATES += ["1/1/0000", "1/1/0001", "10/10/1582", "12/31/9999", "1/5/20245", "+1/5/2024", "1/ 5/2024"]
@@ -108,7 +110,8 @@ def _lines(draw: random.Random, table: Table, count: int, unique_ids: bool) -> l
     lines = ["\ufeff" + ",".join(table.file_fields)]
     for number in draw.sample(range(2 * count), count):
         fields = [
-            draw.choice(choices.get(table.columns[column], INTEGERS)) for column in table.file_fields
+            draw.choice(choices.get(table.columns[column], INTEGERS))
+            for column in table.file_fields
         ]
         if unique_ids and table is not VISITS:
             fields[0] = draw.choice(["{}", "0{}", " +{} "]).format(number)

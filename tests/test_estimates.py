@@ -11,7 +11,9 @@ from wardlight.specs import spec_sql
 
 VISITS = f"({spec_sql('described_visits')})"
 
-pytestmark = pytest.mark.parametrize("folder", ["empty_dir", "awkward_dir", "large_dir"], indirect=True)
+pytestmark = pytest.mark.parametrize(
+    "folder", ["empty_dir", "awkward_dir", "large_dir"], indirect=True
+)
 
 
 def keyed(rows, width):

@@ -42,7 +42,8 @@ def half_away_from_zero(value: Fraction, places: int) -> Decimal:
 )
 def test_quotients_are_exact(spark, expression, exact):
     draw = random.Random(0)
-    pairs = [(draw.randint(-5_000, 5_000), draw.choice([-400, -7, 3, 200, 2_000])) for _ in range(500)]
+    divisors = [-400, -7, 3, 200, 2_000]
+    pairs = [(draw.randint(-5_000, 5_000), draw.choice(divisors)) for _ in range(500)]
     # These lie on or next to a half, where doubles and rounding twice go wrong.
     pairs += [(201, 200), (-201, 200), (12_449, 99_995), (-7, 2), (10**16 - 1, 2 * 10**18)]
     results = evaluate(spark, expression, "n bigint, d bigint", [*pairs, (1, 0), (None, 1)])
@@ -57,14 +58,16 @@ def test_share_labels(spark):
 
 
 def test_months_are_counted_by_their_boundaries(spark):
-    cases = {date(2024, 1, 31): 1, date(2024, 2, 29): 0, date(2022, 12, 1): 14, date(2024, 3, 1): -1}
+    cases = {date(2024, 1, 31): 1, date(2024, 2, 29): 0}
+    cases |= {date(2022, 12, 1): 14, date(2024, 3, 1): -1}
     assert_cases(spark, month_boundaries("x", "DATE '2024-02-01'"), "date", cases)
 
 
 @pytest.mark.parametrize(
     "bands, cases",
     [
-        (COST_BANDS, {-1.0: "A. Under 250", 250.0: "B. 250-499", 1e3: "E. 1000+", None: "E. 1000+"}),
+        (COST_BANDS, {-1.0: "A. Under 250", 250.0: "B. 250-499", 1000.0: "E. 1000+"}),
+        (COST_BANDS, {None: "E. 1000+"}),
         (AGE_GROUPS, {5.0: "18-29", 30.0: "30-39", 59.0: "50-59", 60.0: "60+", None: "60+"}),
         (VALUE_TIERS, {749.0: "Low value", 750.0: "Mid value", 1500.0: "High value"}),
         (QUALITY_TIERS, {4.496: "Mid satisfaction", 4.5: "High satisfaction"}),

@@ -28,7 +28,7 @@ OBSERVED = {
     ),
     predict_pending_payment: (
         """SELECT visit_id,
-            if(payment_status IN ('Paid', 'Pending'), payment_status = 'Pending', NULL) AS is_pending
+            CASE payment_status WHEN 'Pending' THEN true WHEN 'Paid' THEN false END AS is_pending
         FROM fact_visits WHERE date_of_visit >= '2025-01-01'""",
         1,
     ),
@@ -145,7 +145,7 @@ def test_the_forecast_beats_repeating_last_year(spark, folder):
             ) FROM fact_visits""",
         ),
         (predict_readmission, "SELECT * FROM fact_visits WHERE admitted_date < '2025-02-01'"),
-        (forecast_department_visits, "SELECT * FROM fact_visits WHERE date_of_visit < '2025-01-01'"),
+        (forecast_department_visits, "SELECT * FROM fact_visits WHERE year(date_of_visit) < 2025"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -188,7 +188,8 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, folder):
 
     result = clusters.toPandas()
     spend = result.total_spend.fillna(0).clip(lower=0)
-    points = np.column_stack([np.log1p(result.total_visits), np.log1p(spend), result.recency_months])
+    axes = [np.log1p(result.total_visits), np.log1p(spend), result.recency_months]
+    points = np.column_stack(axes)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     best = min(within_cluster_error(points, converged_k_means(points, seed)) for seed in range(10))
     assert set(result.cluster_id) == set(range(5))
@@ -197,11 +198,16 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "spends", [[], [5], [5, 5, 5], [0, 9, 9], [0, 10**6, 10**6 + 1, 10**6 + 2, 10**6 + 3, 10**6 + 3]]
+    "spends", [[], [5], [5, 5, 5], [0, 9, 9], [0, *(10**6 + step for step in (0, 1, 2, 3, 3))]]
 )
 def test_there_are_as_many_clusters_as_the_points_allow(spark, tmp_path, spends):
     visits = [
-        dict(patient_id=number, date_of_visit=date(2025, 1, 1), treatment_cost=spend, medication_cost=0)
+        {
+            "patient_id": number,
+            "date_of_visit": date(2025, 1, 1),
+            "treatment_cost": spend,
+            "medication_cost": 0,
+        }
         for number, spend in enumerate(spends)
     ]
     result = patient_clusters(spark, write_warehouse(tmp_path, visits)).collect()
@@ -212,7 +218,8 @@ def test_there_are_as_many_clusters_as_the_points_allow(spark, tmp_path, spends)
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"], indirect=True)
 def test_adjusted_satisfaction_equals_a_dense_ridge_regression(spark, folder):
-    query = """SELECT provider_id, diagnosis_id, satisfaction_score::DOUBLE AS score FROM fact_visits
+    query = """SELECT provider_id, diagnosis_id, satisfaction_score::DOUBLE AS score
+        FROM fact_visits
         WHERE provider_id IS NOT NULL AND satisfaction_score BETWEEN 1 AND 10"""
     visits = duck(folder).sql(query).df()
     providers = pd.get_dummies(visits.provider_id, dtype=float)

@@ -71,7 +71,8 @@ def test_split_windows_equal_whole_ones_and_spread_the_hot_keys(spark, skewed, s
         for place, row in enumerate(group, 1):
             value = row[3]
             if value is not None:
-                total, lowest = (total or 0) + value, value if lowest is None else min(lowest, value)
+                total = (total or 0) + value
+                lowest = value if lowest is None else min(lowest, value)
             expected.append((*row, place, total, lowest, before, len(group)))
             before = value
     outputs = {
@@ -145,7 +146,10 @@ def intervals(spark, rows):
 def test_intervals_merge_when_they_share_a_day(spark):
     rows = [(1, 0, 10), (1, 2, 3), (1, 5, 6), (1, 10, 12), (1, 13, 13), (1, 13, 13), (2, 11, 14)]
     merged = merge_intervals(intervals(spark, rows), ["member"], "start", "end", {"n": "count(*)"})
-    offsets = [(who, (start - DAY).days, (end - DAY).days, n) for who, start, end, n in rows_of(merged)]
+    offsets = [
+        (member, (start - DAY).days, (end - DAY).days, count)
+        for member, start, end, count in rows_of(merged)
+    ]
     assert sorted(offsets) == [(1, 0, 12, 4), (1, 13, 13, 2), (2, 11, 14, 1)]
 
 
@@ -160,7 +164,8 @@ def test_components_of_long_chains_cycles_and_a_hub(spark):
     draw = random.Random(0)
     nodes = draw.sample(range(-5_000, 5_000), HOT_KEY_ROWS + 700)
     chain, cycle, (alone, hub, *spokes) = nodes[:400], sorted(nodes[400:600]), nodes[600:]
-    pairs = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), *((hub, s) for s in spokes)]
+    pairs = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1])]
+    pairs += [(hub, spoke) for spoke in spokes]
     links = frame(spark, [sorted(pair) for pair in pairs], "low bigint, high bigint")
     with without_broadcasts(spark):
         result = connected_components(frame(spark, list(zip(nodes)), "node bigint"), links)
@@ -203,9 +208,17 @@ def test_gram_matrix_equals_the_sum_over_pairs(spark, chunk_entries):
 @pytest.mark.parametrize("max_direct", [0, 100], ids=["iterative", "direct"])
 def test_both_solvers_find_the_solution(spark, max_direct):
     items, draw = [None, -3, 2**60, 5, 6], np.random.default_rng(0)
-    factor, solution = draw.normal(size=(5, 5)), draw.normal(size=5)
-    dense = factor @ factor.T + np.eye(5)
-    halves = [(items[a], items[b], float(value) / 2) for (a, b), value in np.ndenumerate(dense)]
-    matrix = frame(spark, halves * 2, "item_a bigint, item_b bigint, value double")
-    vector = frame(spark, list(zip(items, (dense @ solution).tolist())), "item bigint, value double")
-    assert_same_rows(rows_of(solve(matrix, vector, max_direct)), zip(items, solution.tolist()))
+    sparse = draw.normal(size=(7, 5)) * [1, 1, 0, 1, 1]
+    diagonal, solution = (sparse**2).sum() + draw.random(5), draw.normal(size=5)
+    constants = (np.diag(diagonal) - sparse.T @ sparse) @ solution
+    cells = [(row, items[at], float(cell)) for (row, at), cell in np.ndenumerate(sparse) if cell]
+    result = solve(
+        frame(
+            spark,
+            list(zip(items, diagonal.tolist(), constants.tolist())),
+            "item bigint, diagonal double, constant double",
+        ),
+        frame(spark, cells, "row bigint, item bigint, weight double"),
+        max_direct,
+    )
+    assert_same_rows(rows_of(result), zip(items, solution.tolist()))

@@ -53,7 +53,8 @@ def test_views_show_current_rows_as_of_today(spark, tmp_path):
 
 def test_views_in_a_database_serve_other_sessions_and_follow_a_refresh(spark, tmp_path):
     def visits_seen_elsewhere():
-        return spark.newSession().sql("SELECT sum(total_visits) FROM gold.report_providers").first()[0]
+        report = spark.newSession().table("gold.report_providers")
+        return report.selectExpr("sum(total_visits)").first()[0]
 
     target = tmp_path / "ware house"
     refresh_and_report(spark, write_csv(tmp_path / "1", DELIVERY), target, database="gold")
@@ -113,7 +114,8 @@ def test_a_run_discards_only_its_own_versions(spark, tmp_path):
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     schema = "id bigint, value string"
     table, expected = UpsertTable(spark, tmp_path, "id", schema, max_increments=2), {}
-    batches = [{1: "a", None: "b"}, {2: "c"}, {None: None}, {1: "d"}, {1: "d"}, {}, {3: "e"}, {2: "f"}]
+    batches = [{1: "a", None: "b"}, {2: "c"}, {None: None}, {1: "d"}, {1: "d"}]
+    batches += [{}, {3: "e"}, {2: "f"}]
     for batch in batches:
         table.upsert(spark.createDataFrame(list(batch.items()), schema))
         expected |= batch

@@ -76,7 +76,8 @@ def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
         default = parameter.default
         kind = date.fromisoformat if isinstance(default, date) else type(default)
         option = SHARED_OPTIONS.get(parameter.name, dict(type=kind, help=f"default: {default}"))
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **{"default": default, **option})
+        flag = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(flag, **{"default": default, **option})
     _add_output_options(command)
 
 

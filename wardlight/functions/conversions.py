@@ -25,8 +25,8 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def is_blank(text: str) -> str:
-    """Whether a field is empty or white space. The comparison rules out most without a regex."""
-    return rf"({text} < '!' AND NOT {text} RLIKE r'\S')"
+    """Whether a field is empty or ASCII white space. The comparison rules most fields out early."""
+    return rf"({text} < '!' AND btrim({text}, ' \t\n\u000B\u000C\r') = '')"
 
 
 def to_number(text: str, sql_type: str) -> str:

@@ -27,7 +27,11 @@ IS_DATED = "date_of_visit IS NOT NULL"
 IS_COSTED = "treatment_cost IS NOT NULL AND medication_cost IS NOT NULL"
 IS_ADMITTED = "admitted_date IS NOT NULL"
 IS_STAY = "discharge_date >= admitted_date"
+IS_EMERGENCY = "emergency_visit = 'Yes'"
+IS_PENDING = "payment_status = 'Pending'"
 HAS_PATIENT = "patient_id IS NOT NULL"
+HAS_PROVIDER = "provider_id IS NOT NULL"
+HAS_VALID_SCORE = "satisfaction_score BETWEEN 1 AND 10"
 
 # Tallies are additive: those of a group are the sums of those of its parts. That is what allows
 # aggregating before joining, and merging a stream's batches.
@@ -44,8 +48,8 @@ TALLIES = {
     "covered_visits": "count(insurance_coverage)",
     "stay_days_sum": "sum(stay_days)",
     "timed_stays": "count(stay_days)",
-    "emergency_visits": "count_if(emergency_visit = 'Yes')",
-    "pending_payments": "count_if(payment_status = 'Pending')",
+    "emergency_visits": f"count_if({IS_EMERGENCY})",
+    "pending_payments": f"count_if({IS_PENDING})",
     "inpatient_visits": "count_if(service_type = 'Inpatient')",
 }
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wardlight.functions.conversions import to_number
 from wardlight.functions.lines import FIRST_FIELD, IS_DATA_LINE, is_row_of
@@ -23,18 +25,19 @@ MERGED_SCHEMA = (
 )
 REJECTED = "rejected_lines"
 REJECTED_SCHEMA = "delivery_id bigint, line_no bigint, line_text string, reason string"
+_ATTRIBUTES = f"struct({', '.join(PATIENTS.attributes)})"
+
+
+def _last_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The attributes ``delivered`` for each patient. Within a delivery, an id's last line wins."""
+    patients = clean(lines, PATIENTS).where("patient_id IS NOT NULL")
+    return aggregate(patients, keys, {"delivered": f"max_by({_ATTRIBUTES}, line_no)"})
 
 
 def apply_delivery(stored: DataFrame, lines: DataFrame, delivery_id: int) -> DataFrame:
-    """The ``stored`` patients after one delivery, in which the last line of each id wins."""
-    patients = clean(lines.where(f"delivery_id = {delivery_id}"), PATIENTS)
-    attributes = f"struct({', '.join(PATIENTS.attributes)})"
-    delivered = aggregate(
-        patients.where("patient_id IS NOT NULL"),
-        ["patient_id"],
-        {"delivered": f"max_by({attributes}, line_no)"},
-    )
-    is_changed = f"delivered IS NOT NULL AND NOT delivered <=> {attributes}"
+    """The ``stored`` patients after the upsert of one delivery."""
+    delivered = _last_lines(lines.where(f"delivery_id = {delivery_id}"), ["patient_id"])
+    is_changed = f"delivered IS NOT NULL AND NOT delivered <=> {_ATTRIBUTES}"
     return stored.join(delivered, "patient_id", "full").selectExpr(
         "patient_id",
         *(
@@ -80,7 +83,8 @@ def merge_patients(
         rejects.publish({REJECTED: unusable}, pending[-1], increment=True)
 
     for delivery_id in pending:
-        merged = apply_delivery(table.current_rows(PATIENTS.name, MERGED_SCHEMA), lines, delivery_id)
+        stored = table.current_rows(PATIENTS.name, MERGED_SCHEMA)
+        merged = apply_delivery(stored, lines, delivery_id)
         table.publish({PATIENTS.name: merged}, delivery_id)
         table.discard_own()
         log.info("Merged the patients of delivery %d", delivery_id)
@@ -94,6 +98,29 @@ def rejected_patient_lines(spark: SparkSession, target: PathLike) -> DataFrame:
     return spark.read.schema(REJECTED_SCHEMA).parquet(*paths)
 
 
+def patient_record_history(spark: SparkSession, source: PathLike) -> DataFrame:
+    """Every version that each patient's record has had, with the deliveries in which it held.
+
+    The warehouse keeps no history, so this is how to tell what an earlier report was based on. A
+    version holds from ``from_delivery_id`` until just before ``until_delivery_id``, which is null
+    for the current one.
+    """
+    lines = open_deliveries(spark, source).lines(PATIENTS)
+    deliveries = Window.partitionBy("patient_id").orderBy("delivery_id")
+    changes = (
+        _last_lines(lines, ["patient_id", "delivery_id"])
+        .withColumn("before", F.lag("delivered").over(deliveries))
+        .where("NOT delivered <=> before")
+    )
+    return changes.select(
+        "patient_id",
+        F.row_number().over(deliveries).alias("version_no"),
+        "delivered.*",
+        F.col("delivery_id").alias("from_delivery_id"),
+        F.lead("delivery_id").over(deliveries).alias("until_delivery_id"),
+    )
+
+
 def _not_yet_in(folder: VersionedFolder, lines: DataFrame) -> DataFrame:
     latest = folder.latest()
     return lines.where(f"delivery_id > {latest.number}") if latest else lines

@@ -41,7 +41,8 @@ class LoadReport:
 
 def typed_tables(deliveries: Deliveries, delivery_id: int) -> dict[str, DataFrame]:
     """The eight tables that one delivery loads into, by name."""
-    tables = {VISITS.name: parse(deliveries.numbered_visit_lines(delivery_id), VISITS, ["visit_id"])}
+    visit_lines = deliveries.numbered_visit_lines(delivery_id)
+    tables = {VISITS.name: parse(visit_lines, VISITS, keep=["visit_id"])}
     for table in DIMENSIONS:
         lines = deliveries.lines(table).where(f"delivery_id = {delivery_id}")
         tables[table.name] = clean(lines, table, keep=())

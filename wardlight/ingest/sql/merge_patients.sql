@@ -1,17 +1,7 @@
-WITH delivered AS (
-    SELECT *, [patient_name, gender, age::VARCHAR, city_id::VARCHAR, race] AS attributes
-    FROM @clean_patients
-    WHERE patient_id IS NOT NULL
-    QUALIFY line_no = max(line_no) OVER (PARTITION BY delivery_id, patient_id)
-),
-compared AS (
-    SELECT *, lag(attributes) OVER (PARTITION BY patient_id ORDER BY delivery_id) AS stored
-    FROM delivered
-)
 SELECT patient_id, patient_name, gender, age, city_id, race,
     min(delivery_id) OVER patient AS first_delivery_id,
     max(delivery_id) OVER patient AS last_delivery_id,
     count(stored) FILTER (stored IS DISTINCT FROM attributes) OVER patient AS revisions
-FROM compared
+FROM @delivered_patients
 WINDOW patient AS (PARTITION BY patient_id)
 QUALIFY delivery_id = last_delivery_id

@@ -66,7 +66,7 @@ def _standardised(patients: DataFrame) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, k: int) -> list[Point]:
-    """The centres of the best of several k-means runs; just the mean if there is too little data."""
+    """The centres of the best of several k-means runs; just the mean if there are too few cells."""
     grid = {f"{axis}_cell": F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES}
     centroids = {axis: f"avg({axis})" for axis in AXES}
     cells, cell_count = materialize_and_measure(

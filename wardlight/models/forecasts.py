@@ -48,7 +48,8 @@ def forecast_department_visits(
     )
     history = counts.where("years_back > 0")
     hospital = _hospital_forecast(history)
-    shares = aggregate(history, ["department_id"], {"recent": f"sum(visits * {_WEIGHT})"}).selectExpr(
+    volumes = aggregate(history, ["department_id"], {"recent": f"sum(visits * {_WEIGHT})"})
+    shares = volumes.selectExpr(
         "department_id", f"try_divide(recent, {grand_total('recent')}) AS share"
     )
     observed = aggregate(
@@ -92,4 +93,5 @@ def _hospital_forecast(history: DataFrame) -> DataFrame:
     grown = months.selectExpr(
         "*", f"IF(years_back <= {GROWTH_YEARS}, visits / {year_before}, NULL) AS ratio"
     ).selectExpr("*", f"visits * power({growth}, years_back) AS projected")
-    return aggregate(grown, ["month_no"], {"demand": f"sum(projected * {_WEIGHT}) / sum({_WEIGHT})"})
+    weighted_mean = f"sum(projected * {_WEIGHT}) / sum({_WEIGHT})"
+    return aggregate(grown, ["month_no"], {"demand": weighted_mean})

@@ -12,7 +12,7 @@ from wardlight.functions.measures import HAS_PATIENT, IS_ADMITTED, IS_STAY
 from wardlight.models.regression import Features, predict_chance, predict_value
 from wardlight.operators.ordered import accumulate, position, previous, running_min
 from wardlight.operators.star import with_attributes
-from wardlight.pathways.stays import READMISSION_DAYS, with_readmissions
+from wardlight.pathways.readmissions import READMISSION_DAYS, with_readmissions
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
@@ -21,18 +21,23 @@ from wardlight.sources.warehouse import Warehouse
 AGE_DECADES = "IF(age BETWEEN 0 AND 110, (age div 5 - 11) / 2, 0)"
 
 
+def columns(*names: str) -> dict[str, str]:
+    """Features that are visit columns as they stand."""
+    return {name: name for name in names}
+
+
 def doublings(value: str, low: float, high: float) -> str:
     """A skewed number as half steps of its base-2 logarithm, with extremes held to a range."""
     return f"floor(2 * log2(least(greatest({value}, {low}), {high}))) / 2"
 
 
 ADMISSION_FEATURES = Features(
-    categories={name: name for name in ("diagnosis_id", "service_type", "emergency_visit", "room_type")},
+    categories=columns("diagnosis_id", "service_type", "emergency_visit", "room_type"),
     numbers={"age_decades": AGE_DECADES},
 )
 BILL_FEATURES = Features(
     categories={
-        **{name: name for name in ("insurance_id", "service_type", "emergency_visit")},
+        **columns("insurance_id", "service_type", "emergency_visit"),
         "lacks_coverage": "insurance_coverage IS NULL",
         "lacks_cost": "visit_cost IS NULL",
     },
@@ -40,7 +45,7 @@ BILL_FEATURES = Features(
 )
 DISCHARGE_FEATURES = Features(
     categories={
-        **{name: name for name in ("diagnosis_id", "service_type", "emergency_visit")},
+        **columns("diagnosis_id", "service_type", "emergency_visit"),
         "time_since_last_admission": "floor(log2(1 + datediff(admitted_date, last_admission)))",
     },
     numbers={
@@ -136,4 +141,5 @@ def _admission_histories(warehouse: Warehouse) -> DataFrame:
             "last_admission": previous("admitted_date"),
         },
     )
-    return materialize(with_attributes(warehouse, histories, "age", counted=admissions), "admissions")
+    with_age = with_attributes(warehouse, histories, "age", counted=admissions)
+    return materialize(with_age, "admissions")

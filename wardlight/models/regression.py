@@ -49,7 +49,9 @@ class Features:
         return rows.withColumn("levels", F.expr(f"array({levels})"))
 
 
-def predict_value(training: DataFrame, rows: DataFrame, features: Features, label: str) -> DataFrame:
+def predict_value(
+    training: DataFrame, rows: DataFrame, features: Features, label: str
+) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the numeric expression ``label``."""
 
     def estimator(training_rows: int) -> Estimator:
@@ -63,7 +65,9 @@ def predict_value(training: DataFrame, rows: DataFrame, features: Features, labe
     return _fit_and_predict(training, rows, features, label, estimator, uninformed=0.0)
 
 
-def predict_chance(training: DataFrame, rows: DataFrame, features: Features, label: str) -> DataFrame:
+def predict_chance(
+    training: DataFrame, rows: DataFrame, features: Features, label: str
+) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the probability that the condition ``label`` holds."""
 
     def estimator(training_rows: int) -> Estimator:
@@ -94,10 +98,12 @@ def _fit_and_predict(
     levels = aggregate(
         cells.selectExpr("explode(levels) AS level", "weight"), ["level"], {"uses": "sum(weight)"}
     )
-    vocabulary = [row.level for row in levels.orderBy(F.desc("uses"), "level").take(MAX_COEFFICIENTS)]
+    frequent = levels.orderBy(F.desc("uses"), "level").take(MAX_COEFFICIENTS)
     encoder = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="indicators"),
+            CountVectorizerModel.from_vocabulary(
+                [row.level for row in frequent], inputCol="levels", outputCol="indicators"
+            ),
             VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features"),
         ]
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.measures import HAS_PROVIDER, HAS_VALID_SCORE
 from wardlight.operators.frames import aggregate
-from wardlight.operators.matrices import gram_matrix, solve
+from wardlight.operators.matrices import solve
 from wardlight.operators.skew import lookup
 from wardlight.operators.star import tally
 from wardlight.sources.folders import PathLike
@@ -27,9 +28,7 @@ def adjusted_provider_satisfaction(
     mean. Substituting that leaves one linear equation per diagnosis, however many providers there
     are.
     """
-    scored = Warehouse(spark, warehouse_dir).visits.where(
-        "provider_id IS NOT NULL AND satisfaction_score BETWEEN 1 AND 10"
-    )
+    scored = Warehouse(spark, warehouse_dir).visits.where(f"{HAS_PROVIDER} AND {HAS_VALID_SCORE}")
     provider = Window.partitionBy("provider_id")
     cells, mean = materialize_and_measure(
         tally(scored, "provider_id", "diagnosis_id").select(
@@ -57,7 +56,7 @@ def adjusted_provider_satisfaction(
             "scored_visits": "sum(scored_visits)",
             "avg_satisfaction": "sum(score_sum) / sum(scored_visits)",
             "adjusted_satisfaction": (
-                f"{mean!r}D + sum((excess - scored_visits * value) / provider_weight)"
+                f"{mean!r}D + sum((excess - scored_visits * solution) / provider_weight)"
             ),
         },
     )
@@ -65,20 +64,15 @@ def adjusted_provider_satisfaction(
 
 def _diagnosis_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """Solve the normal equations from which the provider effects have been eliminated."""
-    diagnoses = aggregate(
+    equations = aggregate(
         cells,
         ["item"],
         {
-            "weight": f"sum(scored_visits) + {penalty!r}D",
-            "value": "sum(excess - scored_visits * provider_excess / provider_weight)",
+            "diagonal": f"sum(scored_visits) + {penalty!r}D",
+            "constant": "sum(excess - scored_visits * provider_excess / provider_weight)",
         },
     )
-    # One vector per provider, with at most one entry per diagnosis code.
-    case_mixes = aggregate(
-        cells,
-        ["provider_id"],
-        {"mix": "collect_list(struct(item, scored_visits / sqrt(provider_weight) AS weight))"},
-    ).selectExpr("mix.item AS items", "mix.weight AS weights")
-    overlap = gram_matrix(case_mixes).selectExpr("item_a", "item_b", "-value AS value")
-    diagonal = diagnoses.selectExpr("item AS item_a", "item AS item_b", "weight AS value")
-    return solve(diagonal.unionByName(overlap), diagnoses.select("item", "value"))
+    case_mixes = cells.selectExpr(
+        "provider_id AS row", "item", "scored_visits / sqrt(provider_weight) AS weight"
+    )
+    return solve(equations, case_mixes)

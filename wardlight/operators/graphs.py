@@ -51,7 +51,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link all lower neighbours of a node to its parent instead of to the node."""
     moved = lookup(links, _parents(links), ["high"], _LINK_ID).selectExpr(
-        "IF(low = parent, high, low) AS high", "parent AS low", "rewired OR low != parent AS rewired"
+        "IF(low = parent, high, low) AS high",
+        "parent AS low",
+        "rewired OR low != parent AS rewired",
     )
     return aggregate(moved, ["high", "low"], {"rewired": "bool_or(rewired)"})
 

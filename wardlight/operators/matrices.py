@@ -1,8 +1,4 @@
-"""Sparse linear algebra on tables.
-
-A matrix has the columns ``item_a``, ``item_b`` and ``value``; a vector has ``item`` and ``value``.
-Items are bigint codes, and null is an item like any other.
-"""
+"""Sparse linear algebra on tables. The columns of a matrix are *items*: bigint codes or null."""
 
 from __future__ import annotations
 
@@ -15,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.frames import aggregate
-from wardlight.operators.skew import left_join
+from wardlight.operators.skew import left_join, lookup
 from wardlight.sources.scratch import materialize, materialize_and_measure
 
 # A task multiplies about this many vector entries at a time, which bounds its memory.
@@ -30,7 +26,7 @@ def gram_matrix(vectors: DataFrame, chunk_entries: int = CHUNK_ENTRIES) -> DataF
     """The product ``X'X`` of the matrix whose sparse rows are ``vectors``.
 
     Each row holds an array of distinct ``items`` and an array of their ``weights``. With weights
-    of 1, an entry counts the rows in which two items occur together.
+    of 1, the ``value`` for ``item_a`` and ``item_b`` counts the rows in which they occur together.
 
     Rows are not expanded into pairs of items. Each task multiplies its own rows, one item at a
     time, by adding up the vectors that contain the item, and emits only the resulting entries.
@@ -78,45 +74,40 @@ def gram_matrix(vectors: DataFrame, chunk_entries: int = CHUNK_ENTRIES) -> DataF
 
 
 def solve(
-    matrix: DataFrame, vector: DataFrame, max_direct: int = MAX_DIRECT_UNKNOWNS
+    equations: DataFrame, entries: DataFrame, max_direct: int = MAX_DIRECT_UNKNOWNS
 ) -> DataFrame:
-    """The vector ``x`` with ``matrix x = vector``, for a symmetric positive definite matrix.
+    """Each ``item``'s ``solution`` of the positive definite system ``(D - X'X) x = b``.
 
-    Entries of ``matrix`` for the same two items add up.
+    ``equations`` gives each ``item`` its ``diagonal`` entry of D and its ``constant`` in b.
+    ``entries`` holds the sparse matrix X as ``row``, ``item`` and ``weight``. X'X is formed only
+    after checking that there are few items. Otherwise everything stays in tables.
     """
-    known = vector.take(max_direct + 1)
-    if len(known) > max_direct:
-        return _conjugate_gradients(materialize(matrix, "matrix"), vector)
-    items = pa.array([row.item for row in known], pa.int64())
-    entries = matrix.toArrow()
-    cells = tuple(pc.index_in(entries[side], items).to_numpy() for side in ("item_a", "item_b"))
-    dense = np.zeros((len(items), len(items)))
-    np.add.at(dense, cells, entries["value"].to_numpy())
-    solution = np.linalg.solve(dense, np.array([row.value for row in known], dtype=float))
-    return matrix.sparkSession.createDataFrame(pa.table({"item": items, "value": solution}))
-
-
-def _conjugate_gradients(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned with the diagonal, with all vectors kept as a table."""
-    diagonal = aggregate(matrix.where("item_a <=> item_b"), ["item_a"], {"diagonal": "sum(value)"})
-    state = left_join(vector, diagonal.toDF("item", "diagonal"), ["item"], match_nulls=True)
-    state = state.selectExpr(
-        "item", "diagonal", "0D AS solution", "value AS residual", "value / diagonal AS direction"
+    few = equations.select("item", "diagonal", "constant").limit(max_direct + 1).toArrow()
+    if len(few) > max_direct:
+        return _conjugate_gradients(equations, materialize(entries, "entries"))
+    rows = aggregate(entries, ["row"], {"cells": "collect_list(struct(item, weight))"})
+    vectors = rows.selectExpr("cells.item AS items", "cells.weight AS weights")
+    product = gram_matrix(vectors).toArrow()
+    items = few["item"].combine_chunks()
+    places = tuple(pc.index_in(product[side], items).to_numpy() for side in ("item_a", "item_b"))
+    system = np.diag(few["diagonal"].to_numpy())
+    system[places] -= product["value"].to_numpy()
+    solution = np.linalg.solve(system, few["constant"].to_numpy())
+    return entries.sparkSession.createDataFrame(pa.table({"item": items, "solution": solution}))
+
+
+def _conjugate_gradients(equations: DataFrame, entries: DataFrame) -> DataFrame:
+    """Conjugate gradients, preconditioned with D. An iteration is linear in the ``entries``."""
+    squared_residual = "nvl(sum(residual * residual / diagonal), 0)"
+    start = equations.selectExpr(
+        *("item", "diagonal", "0D AS solution"),
+        *("constant AS residual", "constant / diagonal AS direction"),
     )
-
-    def squared_residual() -> float:
-        return state.selectExpr("sum(residual * residual / diagonal)").first()[0]
-
-    error = squared_residual()
+    state, error = materialize_and_measure(start, "solver", squared_residual)
     goal = error * RESIDUAL_TOLERANCE**2
     while error > goal:
-        directions = state.selectExpr("item AS item_b", "direction")
-        terms = left_join(matrix, directions, ["item_b"], match_nulls=True)
-        image = aggregate(terms, ["item_a"], {"image": "sum(value * direction)"})
         state, curvature = materialize_and_measure(
-            left_join(state, image.toDF("item", "image"), ["item"], match_nulls=True),
-            "solver",
-            "sum(direction * image)",
+            _with_image(state, entries), "solver", "sum(direction * image)"
         )
         step = error / curvature
         state = state.withColumns(
@@ -125,9 +116,22 @@ def _conjugate_gradients(matrix: DataFrame, vector: DataFrame) -> DataFrame:
                 "residual": F.col("residual") - step * F.col("image"),
             }
         ).drop("image")
-        error_before, error = error, squared_residual()
+        error_before, error = error, state.selectExpr(squared_residual).first()[0]
         state = state.withColumn(
             "direction",
             F.col("residual") / F.col("diagonal") + error / error_before * F.col("direction"),
         )
-    return state.selectExpr("item", "solution AS value")
+    return state.select("item", "solution")
+
+
+def _with_image(state: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``image``: the product of ``D - X'X`` and the vector ``direction``."""
+    forward = lookup(entries, state.select("item", "direction"), ["item"], "row", match_nulls=True)
+    per_row = aggregate(forward, ["row"], {"row_sum": "sum(weight * direction)"})
+    back = lookup(entries, materialize(per_row, "solver"), ["row"], "nvl(item, 0)")
+    per_item = aggregate(back, ["item"], {"overlap": "sum(weight * row_sum)"})
+    return (
+        left_join(state, per_item, ["item"], match_nulls=True)
+        .withColumn("image", F.expr("diagonal * direction - nvl(overlap, 0)"))
+        .drop("overlap")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.functions.measures import HAS_PROVIDER
 from wardlight.operators.frames import aggregate
 from wardlight.operators.graphs import connected_components, page_rank
 from wardlight.operators.ordered import accumulate, previous
@@ -13,11 +14,9 @@ from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
-HAS_PROVIDER = "provider_id IS NOT NULL"
-
 
 def handovers(warehouse: Warehouse) -> DataFrame:
-    """A row for each visit at which a patient went from one provider, the ``source``, to another."""
+    """A row each time a patient went from one provider, the ``source``, to a different one."""
     steps = accumulate(
         patient_visits(warehouse).where(HAS_PROVIDER),
         keys=["patient_id"],

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.bands import VALUE_TIERS
 from wardlight.functions.dates import YEAR_END_CLOSE, date_literal, month_boundaries
-from wardlight.functions.measures import HAS_PATIENT, IS_DATED
+from wardlight.functions.measures import HAS_PATIENT, IS_DATED, IS_EMERGENCY
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.frames import aggregate
 from wardlight.operators.ordered import accumulate, position, previous, running_sum
-from wardlight.operators.star import tally
+from wardlight.operators.star import tally, with_attributes
 from wardlight.sources.folders import PathLike
 from wardlight.sources.warehouse import Warehouse
 
@@ -121,3 +121,54 @@ def follow_up_attendance(
     }
     outcomes = bookings.withColumn("outcome", F.expr(outcome))
     return aggregate(outcomes, ["provider_id"], {"bookings": "count(*)", **counts})
+
+
+def frequent_attenders(
+    spark: SparkSession, warehouse_dir: PathLike, min_visits: int = 5, days: int = 365
+) -> DataFrame:
+    """Patients who made at least ``min_visits`` emergency visits in a period of ``days``.
+
+    They are the candidates for a care plan. Each comes with the highest such count, and the first
+    and last visit day on which they met the rule.
+    """
+    emergencies = patient_visits(Warehouse(spark, warehouse_dir)).where(IS_EMERGENCY)
+    period = (
+        Window.partitionBy("patient_id")
+        .orderBy(F.unix_date("date_of_visit"))
+        .rangeBetween(1 - days, 0)
+    )
+    rolling = tally(emergencies, "patient_id", "date_of_visit").withColumn(
+        "recent_visits", F.sum("total_visits").over(period)
+    )
+    return aggregate(
+        rolling.where(F.col("recent_visits") >= min_visits),
+        ["patient_id"],
+        {
+            "peak_visits": "max(recent_visits)",
+            "first_flagged": "min(date_of_visit)",
+            "last_flagged": "max(date_of_visit)",
+        },
+    )
+
+
+def department_transitions(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
+    """Where patients go next: for each department, the share of next visits in each, and the wait.
+
+    Returns to the same department are included. A patient's last visit leads nowhere.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    visits = patient_visits(warehouse)
+    steps = accumulate(
+        with_attributes(warehouse, visits, "department"),
+        keys=["patient_id"],
+        order=VISIT_ORDER,
+        outputs={"from_department": previous("department"), "left_on": previous("date_of_visit")},
+        counted=visits,
+    )
+    routes = aggregate(
+        steps.where("left_on IS NOT NULL").withColumnRenamed("department", "to_department"),
+        ["from_department", "to_department"],
+        {"transitions": "count(*)", "avg_gap_days": "avg(datediff(date_of_visit, left_on))"},
+    )
+    departures = F.sum("transitions").over(Window.partitionBy("from_department"))
+    return routes.withColumn("share_of_departures", F.col("transitions") / departures)

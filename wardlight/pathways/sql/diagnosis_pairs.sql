@@ -4,7 +4,8 @@ WITH held AS (
     WHERE patient_id IS NOT NULL AND diagnosis_id IS NOT NULL
 )
 SELECT *,
-    shared_patients * (SELECT count(DISTINCT patient_id) FROM held) / (patients_a * patients_b) AS lift
+    shared_patients * (SELECT count(DISTINCT patient_id) FROM held) / (patients_a * patients_b)
+        AS lift
 FROM (
     SELECT a.diagnosis_id AS diagnosis_a, b.diagnosis_id AS diagnosis_b,
         a.holders AS patients_a, b.holders AS patients_b, count(*) AS shared_patients

@@ -5,7 +5,7 @@ WITH years AS (
     GROUP BY ALL
 ),
 spends AS (
-    SELECT this.*, ['Low value', 'Mid value', 'High value'] AS tiers,
+    SELECT this.*,
         count(earlier.visit_year) AS years_before,
         coalesce(sum(earlier.billed), 0)::BIGINT AS spent
     FROM years AS this
@@ -14,9 +14,14 @@ spends AS (
     GROUP BY ALL
 )
 SELECT visit_year,
-    if(years_before = 0, 'New', tiers[1 + least(greatest(spent, 0), 1500) // 750]) AS from_segment,
-    tiers[1 + least(greatest(spent + coalesce(billed, 0), 0), 1500) // 750] AS to_segment,
+    CASE  -- the published value tiers, before the year and at its end
+        WHEN years_before = 0 THEN 'New'
+        WHEN spent >= 1500 THEN 'High value' WHEN spent >= 750 THEN 'Mid value' ELSE 'Low value'
+    END AS from_segment,
+    CASE
+        WHEN reached >= 1500 THEN 'High value' WHEN reached >= 750 THEN 'Mid value' ELSE 'Low value'
+    END AS to_segment,
     count(*) AS patient_count,
     sum(billed)::BIGINT AS year_billed
-FROM spends
+FROM (SELECT *, spent + coalesce(billed, 0) AS reached FROM spends)
 GROUP BY ALL

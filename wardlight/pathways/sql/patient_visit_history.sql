@@ -1,6 +1,8 @@
 SELECT *,
-    ['Low value', 'Mid value', 'High value'][1 + least(greatest(running_spend, 0), 1500) // 750]
-        AS value_segment
+    CASE  -- the published value tiers
+        WHEN running_spend >= 1500 THEN 'High value' WHEN running_spend >= 750 THEN 'Mid value'
+        ELSE 'Low value'
+    END AS value_segment
 FROM (
     SELECT visit_id, patient_id, date_of_visit,
         row_number() OVER history AS visit_no,

@@ -1,7 +1,13 @@
-WITH RECURSIVE providers AS (SELECT DISTINCT provider_id FROM fact_visits WHERE provider_id IS NOT NULL),
+WITH RECURSIVE providers AS (
+    SELECT DISTINCT provider_id FROM fact_visits WHERE provider_id IS NOT NULL
+),
 edges AS (
     SELECT *, weight / sum(weight) OVER (PARTITION BY sender) AS share
-    FROM (SELECT sender, receiver, count(DISTINCT patient_id) AS weight FROM @patient_handovers GROUP BY ALL)
+    FROM (
+        SELECT sender, receiver, count(DISTINCT patient_id) AS weight
+        FROM @patient_handovers
+        GROUP BY ALL
+    )
 ),
 scores (step, provider_id, score) AS (
     SELECT 0, provider_id, 1 / count(*) OVER () FROM providers
@@ -20,7 +26,8 @@ scores (step, provider_id, score) AS (
     WHERE step < 20
 )
 SELECT provider_id,
-    (SELECT coalesce(sum(weight), 0) FROM edges WHERE receiver = provider_id)::BIGINT AS incoming_weight,
+    (SELECT coalesce(sum(weight), 0) FROM edges WHERE receiver = provider_id)::BIGINT
+        AS incoming_weight,
     score AS flow_score
 FROM scores
 WHERE step = 20

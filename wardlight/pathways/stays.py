@@ -1,4 +1,4 @@
-"""Hospital stays: their length, how they chain, the beds they fill, and who comes back.
+"""Hospital stays: their length, how they chain, and the beds they fill.
 
 A stay is a visit of any service type with an admission and a discharge that is not before it.
 """
@@ -8,9 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.arithmetic import rate
-from wardlight.functions.measures import HAS_PATIENT, IS_ADMITTED, IS_STAY
-from wardlight.operators.asof import with_next_event
+from wardlight.functions.measures import HAS_PATIENT, IS_STAY
 from wardlight.operators.frames import aggregate
 from wardlight.operators.intervals import daily_coverage, merge_intervals
 from wardlight.operators.quantiles import percentile
@@ -18,40 +16,6 @@ from wardlight.operators.star import tally_by, with_attributes
 from wardlight.sources.folders import PathLike
 from wardlight.sources.warehouse import Warehouse
 
-READMISSION_DAYS = 30
-
-
-def with_readmissions(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """The patients' stays, each with whether the patient was ``readmitted`` within ``days``.
-
-    An admission on the day of the discharge is a transfer and does not count.
-    """
-    stays = with_next_event(
-        visits.where(f"{HAS_PATIENT} AND {IS_ADMITTED}"),
-        key="patient_id",
-        row_id="visit_id",
-        on_or_after=f"IF({IS_STAY}, discharge_date + 1, NULL)",
-        event_day="admitted_date",
-        name="next_admission",
-    )
-    readmitted = f"nvl(datediff(next_admission, discharge_date) <= {days}, false)"
-    return stays.withColumn("readmitted", F.expr(readmitted)).drop("next_admission")
-
-
-def readmission_rates(
-    spark: SparkSession, warehouse_dir: PathLike, days: int = READMISSION_DAYS
-) -> DataFrame:
-    """The share of stays followed by a readmission anywhere, by department and discharge year."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    stays = with_readmissions(warehouse.visits, days).withColumn(
-        "discharge_year", F.year("discharge_date")
-    )
-    by = ["department", "discharge_year"]
-    tallies = {"stays": "count(*)", "readmitted_stays": "count_if(readmitted)"}
-    return tally_by(warehouse, stays, by, tallies).selectExpr(
-        *by, *tallies, f"{rate('readmitted_stays', 'stays')} AS readmission_pct"
-    )
-
 
 def inpatient_spells(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """Each patient's continuous spells in hospital.
@@ -91,7 +55,10 @@ def stay_percentiles(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """
     warehouse = Warehouse(spark, warehouse_dir)
     lengths = tally_by(
-        warehouse, warehouse.visits.where(IS_STAY), ["diagnosis", "stay_days"], {"stays": "count(*)"}
+        warehouse,
+        warehouse.visits.where(IS_STAY),
+        by=["diagnosis", "stay_days"],
+        tallies={"stays": "count(*)"},
     )
     diagnosis = Window.partitionBy("diagnosis")
     cumulative = lengths.withColumns(

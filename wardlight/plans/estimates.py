@@ -105,5 +105,5 @@ def approx_shared_patients(spark: SparkSession, warehouse_dir: PathLike) -> Data
         "department_a",
         "department_b",
         "approx_either",
-        "greatest(0, least(in_a + in_b - approx_either, in_a, in_b, approx_either)) AS approx_shared",
+        "greatest(0, least(in_a + in_b - approx_either, approx_either)) AS approx_shared",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.arithmetic import fraction
 from wardlight.functions.bands import DEBT_AGES
 from wardlight.functions.dates import YEAR_END_CLOSE, date_literal
-from wardlight.functions.measures import IS_COSTED, IS_DATED, IS_STAY, measured
+from wardlight.functions.measures import IS_COSTED, IS_DATED, IS_PENDING, IS_STAY, measured
 from wardlight.operators.frames import aggregate
 from wardlight.operators.skew import lookup
 from wardlight.operators.star import tally, tally_by
@@ -46,7 +46,7 @@ def pending_payment_ageing(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     band = DEBT_AGES.label(f"datediff({date_literal(as_of)}, date_of_visit)")
-    unpaid = warehouse.visits.where("payment_status = 'Pending'").withColumn(
+    unpaid = warehouse.visits.where(IS_PENDING).withColumn(
         "age_band", F.expr(f"IF({IS_DATED}, {band}, 'Undated')")
     )
     tallies = {

@@ -52,7 +52,7 @@ def _totals(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """
     visits = Warehouse(spark, warehouse_dir).visits
     patients = tally(visits, "patient_id").selectExpr("count(patient_id)")
-    return aggregate(visits, [], TALLIES).select("*", patients.scalar().alias("total_patients_seen"))
+    return aggregate(visits, [], TALLIES).withColumn("total_patients_seen", patients.scalar())
 
 
 def _figures(spark: SparkSession, warehouse_dir: PathLike, *names: str) -> DataFrame:

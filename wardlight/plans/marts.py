@@ -81,10 +81,11 @@ def billing_cube(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
 
     marks = _first_in_cell()
     marked = own.selectExpr("*", *(f"{mark} AS first_{level}" for level, mark in marks.items()))
-    patients = {f"patients_{level}": f"count_if({HAS_PATIENT} AND first_{level})" for level in marks}
+    patients = {f"patients_{at}": f"count_if({HAS_PATIENT} AND first_{at})" for at in marks}
     tallies = sums_of(BASIC_TALLIES) | patients
     subtotals = named(sums_of(tallies) | {"rolled_up": "int(grouping_id())"})
-    cube = tally_by(warehouse, marked, CUBE_AXES, tallies).cube(*CUBE_AXES).agg(*map(F.expr, subtotals))
+    cells = tally_by(warehouse, marked, CUBE_AXES, tallies)
+    cube = cells.cube(*CUBE_AXES).agg(*map(F.expr, subtotals))
 
     by_level = ", ".join(f"{level}, patients_{level}" for level in marks)
     return cube.selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.frames import aggregate, union_all
@@ -52,7 +54,9 @@ def table_inventory(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
         *((name, "VIEW", report(warehouse, name)) for name in report_definitions()),
     ]
     counts = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"'{kind}' AS table_type", "count(*) AS row_count")
+        rows.selectExpr(
+            f"'{name}' AS table_name", f"'{kind}' AS table_type", "count(*) AS row_count"
+        )
         for name, kind, rows in relations
     )
     return counts.selectExpr(
@@ -93,15 +97,19 @@ def profile_columns(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     )
 
 
-def dimension_members(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
-    """The distinct values of every category, exactly as stored. Each table is scanned once."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    values = union_all(
+def category_values(warehouse: Warehouse, categories: Mapping[str, Table]) -> DataFrame:
+    """Every value in these columns as ``attribute`` and ``member``, from one scan per table."""
+    return union_all(
         warehouse.table(table).unpivot(
-            [], [name for name in CATEGORIES if CATEGORIES[name] is table], "attribute", "member"
+            [], [name for name in categories if categories[name] is table], "attribute", "member"
         )
-        for table in dict.fromkeys(CATEGORIES.values())
+        for table in dict.fromkeys(categories.values())
     )
+
+
+def dimension_members(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
+    """The distinct values of every category, exactly as stored."""
+    values = category_values(Warehouse(spark, warehouse_dir), CATEGORIES)
     return values.distinct().orderBy("attribute", "member")
 
 

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.measures import DERIVED_COLUMNS, IS_COSTED
+from wardlight.functions.measures import DERIVED_COLUMNS, HAS_VALID_SCORE, IS_COSTED
 from wardlight.operators.frames import aggregate, union_all
 from wardlight.operators.ordered import accumulate, position, running_min
 from wardlight.operators.quantiles import exact_percentiles
 from wardlight.operators.skew import key_hash, lookup
-from wardlight.schema import DIMENSIONS, VISITS, Table, referrer
+from wardlight.plans.profiles import CATEGORIES, category_values
+from wardlight.schema import CITIES, DIMENSIONS, PROVIDERS, VISITS, Table, referrer
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
 # Each rule with the condition that breaks it. A condition that is null breaks nothing.
 VISIT_RULES = {
-    "score_range": "satisfaction_score NOT BETWEEN 1 AND 10",
+    "score_range": f"NOT {HAS_VALID_SCORE}",
     "service_type": "service_type NOT IN ('Outpatient', 'Inpatient', 'Emergency')",
     "emergency_visit": "emergency_visit NOT IN ('Yes', 'No')",
     "payment_status": "payment_status NOT IN ('Paid', 'Pending')",
@@ -28,12 +29,35 @@ VISIT_RULES = {
     "discharge_before_admission": "discharge_date < admitted_date",
 }
 
+# All text columns that some result groups or filters by.
+GROUPED_TEXT = {
+    **CATEGORIES,
+    **dict.fromkeys(["emergency_visit", "payment_status", "room_type"], VISITS),
+    **dict.fromkeys(["city", "region"], CITIES),
+    "provider_name": PROVIDERS,
+}
+
+
+def spelling_variants(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
+    """Values that differ from a more usual spelling only in case or surrounding spaces.
+
+    Text is compared exactly, so each of these forms a group of its own in the results, or misses a
+    filter. They also explain differences from a database that ignores case.
+    """
+    values = category_values(Warehouse(spark, warehouse_dir), GROUPED_TEXT)
+    spellings = aggregate(values, ["attribute", "member"], {"row_count": "count(*)"})
+    most_used_first = Window.partitionBy("attribute", F.expr("lower(trim(member))")).orderBy(
+        F.desc("row_count"), "member"
+    )
+    compared = spellings.withColumn("usual_member", F.first("member").over(most_used_first))
+    return compared.where("member != usual_member")
+
 
 def check_visit_rules(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """One row for each visit and each of the ``VISIT_RULES`` that it breaks."""
     visits = Warehouse(spark, warehouse_dir).visits
     breaks_any = " OR ".join(f"({condition})" for condition in VISIT_RULES.values())
-    broken = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in VISIT_RULES.items())
+    broken = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in VISIT_RULES.items())
     return (
         visits.where(breaks_any)
         .selectExpr("visit_id", f"explode(array({broken})) AS rule_name")

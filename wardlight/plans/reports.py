@@ -209,7 +209,8 @@ def highest_spenders(patient_report: DataFrame, n: int = 20) -> DataFrame:
     The report is read twice, both times cheaply: for spend alone, which needs no distinct counts,
     and then in full for just the leaders, whose ids are pushed down to the scans.
     """
-    leaders = top(patient_report.select("patient_id", "total_spend"), n, "total_spend", ["patient_id"])
+    spends = patient_report.select("patient_id", "total_spend")
+    leaders = top(spends, n, "total_spend", ["patient_id"])
     patient = F.col("patient_id")
     contenders = patient.isin([row.patient_id for row in leaders.collect()]) | patient.isNull()
     return top(patient_report.where(contenders), n, "total_spend", ["patient_id"])

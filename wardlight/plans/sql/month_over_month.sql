@@ -2,7 +2,7 @@ SELECT *, total_billed - prev_month_billed AS mom_change,
     if(
         prev_month_billed IS NULL,
         'First Month',
-        ['Down', 'Flat', 'Up'][2 + coalesce(sign(mom_change), 0)]
+        CASE sign(mom_change) WHEN 1 THEN 'Up' WHEN -1 THEN 'Down' ELSE 'Flat' END
     ) AS trend
 FROM (
     SELECT this.visit_month, this.total_billed, earlier.total_billed AS prev_month_billed

@@ -1,5 +1,5 @@
 SELECT column_name,
-    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END
+    replace(replace(lower(column_type), 'varchar', 'string'), 'integer', 'int')
         AS data_type,
     if(column_name = 'patient_id', 'NO', 'YES') AS is_nullable,
     null_count

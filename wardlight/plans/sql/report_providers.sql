@@ -11,9 +11,11 @@ SELECT provider_id, provider_name, nationality, age AS provider_age,
         AS emergency_pct,
     count(*) FILTER (service_type = 'Inpatient') AS inpatient_visits,
     (sum(stay_days) // count(stay_days))::BIGINT AS avg_los_days,
-    ['Low satisfaction', 'Mid satisfaction', 'High satisfaction'][
-        least(greatest(floor(avg(satisfaction_score) / 1.5), 1), 3)::INT
-    ] AS quality_tier
+    CASE  -- the published quality tiers
+        WHEN avg(satisfaction_score) >= 4.5 THEN 'High satisfaction'
+        WHEN avg(satisfaction_score) >= 3 THEN 'Mid satisfaction'
+        ELSE 'Low satisfaction'
+    END AS quality_tier
 FROM @priced_visits
 LEFT JOIN dim_providers USING (provider_id)
 GROUP BY provider_id, provider_name, nationality, age

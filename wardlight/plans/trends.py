@@ -41,7 +41,8 @@ def seasonality(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     months = monthly_tallies(Warehouse(spark, warehouse_dir)).selectExpr(
         "*", "month(visit_month) AS month_no", "date_format(visit_month, 'MMMM') AS month_name"
     )
-    pooled = aggregate(months, ["month_no", "month_name"], sums_of(["total_visits", "total_billed"]))
+    totals = sums_of(["total_visits", "total_billed"])
+    pooled = aggregate(months, ["month_no", "month_name"], totals)
     return pooled.orderBy("month_no")
 
 

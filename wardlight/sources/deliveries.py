@@ -58,7 +58,11 @@ def as_lines(landed: DataFrame, table: Table) -> DataFrame:
     else:
         file_name = repr(table.file_name)
     return landed.selectExpr(
-        "delivery_id", f"{file_name} AS file_name", "line_no", "line_no <= 1 AS is_header", "line_text"
+        "delivery_id",
+        f"{file_name} AS file_name",
+        "line_no",
+        "line_no <= 1 AS is_header",
+        "line_text",
     )
 
 

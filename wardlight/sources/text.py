@@ -38,14 +38,15 @@ class TextFile:
         return self._close_gaps(self.scanned, "line_no", self.scanned).drop("split_start")
 
     def numbered_lines(self, condition: str, name: str) -> DataFrame:
-        """The lines that meet ``condition``, with their place among those in the column ``name``."""
+        """The lines that meet ``condition``, with their place among those as ``name``."""
         chosen = self.scanned.where(condition).withColumn(name, F.monotonically_increasing_id())
         numbered = self._close_gaps(chosen, name, chosen)
         return self._close_gaps(numbered, "line_no", self.scanned).drop("split_start")
 
     def _close_gaps(self, rows: DataFrame, column: str, numbered: DataFrame) -> DataFrame:
         """Renumber ``column`` so that it runs from 1 without gaps over the rows of ``numbered``."""
-        splits = aggregate(numbered, ["split_start"], {"size": "count(*)", "last": f"max({column})"})
+        extents = {"size": "count(*)", "last": f"max({column})"}
+        splits = aggregate(numbered, ["split_start"], extents)
         shifts = splits.selectExpr(
             "split_start", "sum(size) OVER (ORDER BY split_start) - last AS shift"
         )

@@ -68,11 +68,13 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """The folders that were replaced or abandoned, for a retention job to expire."""
         in_force = self.in_force()
+        if not in_force:
+            return []
         needed = {version.folder.path for version in in_force}
         return [
             version.folder.path
             for version in self._started()
-            if in_force and version.number <= in_force[0].number and version.folder.path not in needed
+            if version.number <= in_force[0].number and version.folder.path not in needed
         ]
 
     def current_rows(self, table: str, schema: str) -> DataFrame:

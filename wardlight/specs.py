@@ -3,6 +3,9 @@
 The files lie in the ``sql`` folder beside the query's code. They favour the obvious formulation
 over the scalable one, and the tests hold the Spark jobs to them. ``@name`` in a file stands for
 the result of the specification with that name.
+
+DuckDB divides decimals in floating point, so the files round with integers: they count whole halves
+of the last digit, as in ``2000 * part // whole`` for a rate, and then take ``(halves + 1) // 2``.
 """
 
 from __future__ import annotations
