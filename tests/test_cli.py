@@ -45,6 +45,12 @@ def test_a_refused_delivery_fails_the_command(run, tmp_path):
     assert json.loads(output)["refused"] == {"1": ["dim_cities: the file is missing or empty"]}
 
 
+def test_a_missing_warehouse_is_reported_without_a_traceback(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("kpi_summary", tmp_path / "nowhere")
+    assert "nowhere/fact_visits.parquet" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

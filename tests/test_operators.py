@@ -40,11 +40,15 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture(scope="module")
-def skewed():
+@pytest.fixture(scope="module", params=["dense", "scattered", "outlier"])
+def skewed(request):
     """Rows of (key, day, id, value). Keys 7 and null hold a third each, and null has one day."""
     draw = random.Random(0)
-    ids = draw.sample(range(-(2**62), 2**62 - 1), 3 * HOT_KEY_ROWS + 300)
+    count = 3 * HOT_KEY_ROWS + 300
+    reach = 2**61 if request.param == "scattered" else count // 2
+    ids = draw.sample(range(-reach, reach), count)
+    if request.param == "outlier":
+        ids[:2] = -(2**63), 2**63 - 1
     keys = [(7, None, draw.randrange(500))[place % 3] for place in range(len(ids))]
     return [
         (key, 0 if key is None else draw.randrange(40), row_id, draw.choice([None, *range(-5, 5)]))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.ingest.refresh import load_warehouse
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     try:
         return options.run(get_session(options.master), options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, AnalysisException, IllegalArgumentException) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 

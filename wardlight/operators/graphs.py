@@ -66,10 +66,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     nodes, node_count = materialize_and_measure(nodes, "nodes", "greatest(count(*), 1)")
     transitions = materialize(_transitions(nodes, edges, node_count, damping), "transitions")
-    # The first step only hands out the starting scores from the pool.
-    scores = nodes.sparkSession.sql(f"SELECT 0L AS pool, true AS is_pool, 1D / {node_count}")
+    scores = transitions.where("source_is_pool").selectExpr(
+        *_TARGET, f"share / {node_count} AS score"
+    )
     with repeated_lookup(transitions, _SOURCE, _EDGE_ID, sized_like=nodes) as with_scores:
-        for steps_left in reversed(range(iterations + 1)):
+        for steps_left in reversed(range(iterations)):
             flows = with_scores(scores.toDF(*_SOURCE, "score"))
             scores = aggregate(flows, _TARGET, {"score": "sum(share * score)"})
             if steps_left % STEPS_PER_WRITE == 0:

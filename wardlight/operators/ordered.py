@@ -9,14 +9,19 @@ rows are shuffled only once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlight.operators.skew import find_hot_keys
 
+# The top window of a group sees at most this many blocks for each value of the coarse order.
+MAX_TOP_BLOCKS = 256
+MIN_UPPER_WIDTH = 4_096
+
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
 
@@ -93,16 +98,17 @@ def accumulate(
     """Add ``outputs`` to every row, splitting the groups that are found to be large.
 
     ``order`` ascends and ends in an integer row id that breaks all ties. The columns before it
-    should be coarse, such as a day: a hot group gets a block per such value and range of ids.
-    ``counted`` may give a cheaper frame with the same keys in which to look for the hot ones.
+    should be coarse, such as a day. ``counted`` may give a cheaper frame with the same keys and
+    ids in which to look for the large groups.
     """
-    *coarse, row_id = order
-    hot = find_hot_keys(rows if counted is None else counted, keys, row_id)
+    hot = find_hot_keys(rows if counted is None else counted, keys, row_id=order[-1])
     if hot is None:
-        return _finish(_with_values(rows, outputs), keys, order, outputs)
-    id_range = f"{row_id} div {hot.id_span // hot.slices + 1}"
-    block = f"IF({hot.test}, struct({', '.join([*coarse, id_range])}), NULL)"
-    return accumulate_in_blocks(rows, keys, order, outputs, block)
+        return accumulate_in_blocks(rows, keys, order, outputs, widths=[])
+    # Dense ids need one level. Scattered ones leave many small blocks, which get levels above them.
+    widths = [hot.total_rows // hot.slices + 1]
+    while hot.id_span > math.prod(widths) * MAX_TOP_BLOCKS:
+        widths.append(max(widths[0], MIN_UPPER_WIDTH))
+    return accumulate_in_blocks(rows, keys, order, outputs, widths, is_split=hot.test)
 
 
 def accumulate_in_blocks(
@@ -110,25 +116,42 @@ def accumulate_in_blocks(
     keys: Sequence[str],
     order: Sequence[str],
     outputs: Mapping[str, Accumulator],
-    block: str,
+    widths: Sequence[int],
+    is_split: str = "true",
 ) -> DataFrame:
-    """Add ``outputs`` to every row, cutting groups where the expression ``block`` changes.
+    """Add ``outputs`` to every row, cutting the groups for which ``is_split`` holds into blocks.
 
-    ``block`` must never decrease along ``order``, and only the last column of ``order`` may vary
-    within a block. It may be null for all rows of a group that needs no splitting.
+    A block's rows agree in all of ``order`` but its last column, in which they span a range of
+    ``widths[0]`` integers (twice that around zero). That bounds its rows whatever the data. Each
+    further width cuts the summaries of the level below in the same way.
     """
-    body = _with_values(rows.withColumns({_BLOCK: F.expr(block), _IS_ROW: F.lit(True)}), outputs)
+    return _windowed(_with_values(rows, outputs), keys, order, outputs, widths, is_split)
+
+
+def _windowed(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    outputs: Mapping[str, Accumulator],
+    widths: Sequence[int],
+    is_split: str,
+) -> DataFrame:
+    if not widths:
+        return _finish(rows, keys, order, outputs)
+    *coarse, last = order
+    block = [*coarse, F.expr(f"{last} div {widths[0]}").alias(last)]
     summaries = (
-        body.where(F.col(_BLOCK).isNotNull())
-        .groupBy(*keys, _BLOCK)
-        .agg(*(output.summarise(name, order[-1]).alias(name) for name, output in outputs.items()))
+        rows.where(is_split)
+        .groupBy(*keys, *block)
+        .agg(*(output.summarise(name, last).alias(name) for name, output in outputs.items()))
     )
-    blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
-    seeds = summaries.withColumns(
-        {name: output.inherit(name, blocks) for name, output in outputs.items()}
+    inheriting = {name: replace(output, finish=output.inherit) for name, output in outputs.items()}
+    seeds = _windowed(summaries, keys, order, inheriting, widths[1:], is_split="true")
+    body = rows.withColumns(
+        {_BLOCK: F.when(F.expr(is_split), F.struct(*block)), _IS_ROW: F.lit(True)}
     )
     # A seed's missing columns are null, which sorts it before the rows of its block.
-    seeded = body.unionByName(seeds, allowMissingColumns=True)
+    seeded = body.unionByName(seeds.withColumn(_BLOCK, F.struct(*order)), allowMissingColumns=True)
     finished = _finish(seeded, [*keys, _BLOCK], [_IS_ROW, *order], outputs)
     return finished.where(_IS_ROW).drop(_BLOCK, _IS_ROW)
 

@@ -10,7 +10,7 @@ from wardlight.operators.frames import aggregate
 from wardlight.operators.ordered import accumulate_in_blocks, group_sum, running_sum
 
 # A block holds at most 2^16 values, and the 33-bit range of costs has at most 2^17 blocks.
-BLOCK_BITS = 16
+BLOCK_WIDTH = 2**16
 
 
 def percentile(value: str, percent: int) -> str:
@@ -31,7 +31,7 @@ def exact_percentiles(
         keys,
         order=[value],
         outputs={"reached": running_sum("occurrences"), "group_size": group_sum("occurrences")},
-        block=f"shiftright({value}, {BLOCK_BITS})",
+        widths=[BLOCK_WIDTH],
     )
     return aggregate(
         cumulative, keys, {name: percentile(value, percent) for name, percent in percents.items()}

@@ -52,7 +52,8 @@ PROVIDER_REPORT_SQL = f"""
 """
 
 # Grouping by the dimension's own id merges all unknown departments into one null row. Their
-# distinct patients do not add up, so here the join has to come first.
+# distinct patients do not add up, so here the join has to come first. Spark broadcasts the
+# departments if their size allows it, and otherwise splits the skewed partitions of the join.
 DEPARTMENT_REPORT_SQL = f"""
     SELECT department_id, department, total_visits, unique_patients, total_billed,
         {MEASURES["avg_billed_per_visit"]} AS avg_billed_per_visit,
