@@ -27,6 +27,10 @@ from wardlight.sources.warehouse import Warehouse
 SHORTER = {**DELIVERY, "visits.csv": DELIVERY["visits.csv"][:4]}
 
 
+def subfolders(folder):
+    return [path for path in folder.iterdir() if path.is_dir()]
+
+
 def with_line(file_name, line):
     return {**SHORTER, file_name: [*SHORTER[file_name], line]}
 
@@ -87,8 +91,8 @@ def test_a_load_writes_eight_typed_tables_and_nothing_else(spark, tmp_path):
     report = load_warehouse(spark, write_csv(tmp_path / "csv", DELIVERY), target)
     assert report.is_current and not report.refused
     assert report.row_counts == dict(dim_patients=5, dim_providers=3, dim_cities=3, fact_visits=9)
-    (version,) = target.iterdir()
-    assert {path.stem for path in version.iterdir() if path.is_dir()} == {t.name for t in TABLES}
+    (version,) = subfolders(target)
+    assert {path.stem for path in subfolders(version)} == {table.name for table in TABLES}
     for table in TABLES:
         assert read_published(spark, target, table.name).dtypes == list(table.columns.items())
 
@@ -129,11 +133,21 @@ def test_a_load_that_fails_changes_nothing_and_can_be_rerun(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Northgate"):
         patch.setattr(refresh, "typed_tables", lambda *_: tables)
         load_warehouse(spark, source, target)
-    assert len(list(target.iterdir())) == 1
+    assert len(subfolders(target)) == 1
     assert Warehouse(spark, target).table(VISITS).count() == 9
     assert build_warehouse(spark, source, target).count() == 3
 
 
+def test_no_other_job_can_publish_over_the_warehouse(spark, tmp_path):
+    source, target = write_csv(tmp_path / "9", DELIVERY), tmp_path / "warehouse"
+    load_warehouse(spark, source, target)
+    with pytest.raises(FileExistsError, match="warehouse-load"):
+        merge_patients(spark, source, target)
+    with pytest.raises(FileExistsError, match="warehouse-load"):
+        named_queries()["visit_detail_mart"](spark, target, target)
+    assert Warehouse(spark, target).table(VISITS).count() == 9
+
+
 def test_a_folder_without_deliveries_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_warehouse(spark, tmp_path, tmp_path / "warehouse")

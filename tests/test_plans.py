@@ -106,7 +106,7 @@ def visit_scans(plan):
         ("visits_by_gender", [["patient_id"]]),
         ("top_diagnoses", [["diagnosis_id", "medication_cost", "treatment_cost"]]),
         ("month_over_month", [["date_of_visit", "medication_cost", "treatment_cost"]]),
-        ("dimension_members", [["referral_source", "service_type"]]),
+        ("dimension_members", [["referral_source"], ["service_type"]]),
         (
             "kpi_summary",
             [

@@ -104,7 +104,7 @@ def test_a_small_batch_filters_a_large_patient_table(spark, tmp_path, batches, m
 
 def test_a_target_refuses_to_follow_a_second_table(spark, tmp_path, warehouse, small_dir):
     named_queries()["stream_emergency_rate"](spark, warehouse, tmp_path / "target")
-    with pytest.raises(ValueError, match="follows another table"):
+    with pytest.raises(FileExistsError, match="emergency-rate-on-table"):
         named_queries()["stream_emergency_rate"](spark, small_dir, tmp_path / "target")
 
 

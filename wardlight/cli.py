@@ -29,6 +29,8 @@ SHARED_OPTIONS = {
     "database": dict(help="the catalog database for the views; default: this session only"),
     "pace": dict(type=Pace, help="keep running, such as every '5 minutes'; default: catch up"),
 }
+# Errors that a wrong path, option or statement causes. They are shown without a traceback.
+USAGE_ERRORS = (FileNotFoundError, FileExistsError, AnalysisException, IllegalArgumentException)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     try:
         return options.run(get_session(options.master), options)
-    except (FileNotFoundError, AnalysisException, IllegalArgumentException) as error:
+    except USAGE_ERRORS as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 

@@ -15,7 +15,7 @@ from wardlight.operators.frames import aggregate
 from wardlight.schema import PATIENTS
 from wardlight.sources.deliveries import open_deliveries
 from wardlight.sources.folders import Location, PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.targets import open_target
 from wardlight.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -72,10 +72,12 @@ def merge_patients(
     ``revisions`` counts the deliveries that changed a patient. Each delivery is published as the
     version with its id, so a run that stopped resumes after the last delivery that took effect.
     """
-    root = Location(spark, target_or_scratch(spark, target, "patients"))
+    root = open_target(spark, target, "patient-merge")
     table, rejects = VersionedFolder(spark, root), VersionedFolder(spark, root / REJECTED)
     lines = _not_yet_in(table, open_deliveries(spark, source).lines(PATIENTS))
     pending = sorted(row.delivery_id for row in lines.select("delivery_id").distinct().collect())
+    if not pending:
+        log.warning("No delivery of patients is newer than those merged into %s", root.path)
 
     screened = rejects.latest()
     if pending and (screened is None or screened.number < pending[-1]):

@@ -17,9 +17,9 @@ from wardlight.plans.reports import DEPARTMENT_REPORT, define_report_views, in_r
 from wardlight.schema import DIMENSIONS, TABLES, VISITS
 from wardlight.sources.deliveries import Deliveries, open_deliveries
 from wardlight.sources.folders import PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.targets import open_target
 from wardlight.sources.versions import VersionedFolder
-from wardlight.sources.warehouse import Warehouse
+from wardlight.sources.warehouse import LOAD_JOB, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -58,13 +58,13 @@ def load_warehouse(spark: SparkSession, source: PathLike, target: PathLike) -> L
     created empty. Lines go straight to their typed tables; nothing is staged on disk.
     """
     deliveries = open_deliveries(spark, source)
+    versions = VersionedFolder(spark, open_target(spark, target, LOAD_JOB))
     verdicts = dict(sorted(objections(audit(deliveries)).collect()))
     refused = {delivery: reasons for delivery, reasons in verdicts.items() if reasons}
     for delivery, reasons in refused.items():
         log.warning("Refused delivery %d: %s", delivery, "; ".join(reasons))
 
     loaded = max(verdicts.keys() - refused.keys(), default=None)
-    versions = VersionedFolder(spark, target)
     if loaded is not None:
         versions.publish(typed_tables(deliveries, loaded))
         log.info("Loaded delivery %d", loaded)
@@ -80,7 +80,7 @@ def build_warehouse(
     spark: SparkSession, source: PathLike, target: PathLike | None = None
 ) -> DataFrame:
     """Run the full refresh and return the visit table as it is then stored."""
-    target = target_or_scratch(spark, target, "warehouse")
+    target = open_target(spark, target, LOAD_JOB)
     load_warehouse(spark, source, target)
     return Warehouse(spark, target).table(VISITS)
 
@@ -96,7 +96,7 @@ def refresh_and_report(
 
     After a refused delivery the views show the warehouse as it was before.
     """
-    target = target_or_scratch(spark, target, "warehouse")
+    target = open_target(spark, target, LOAD_JOB)
     load_warehouse(spark, source, target)
     views = define_report_views(Warehouse(spark, target), as_of, database)
     return in_reading_order(DEPARTMENT_REPORT, spark.table(views[DEPARTMENT_REPORT]))

@@ -115,10 +115,12 @@ def predict_readmission(
     stay, the patient's age and their admissions up to this one, and nothing that came later.
     """
     day = date_literal(cutoff)
-    stays = with_readmissions(_admission_histories(Warehouse(spark, warehouse_dir)))
+    admissions = _admission_histories(Warehouse(spark, warehouse_dir))
+    earlier = with_readmissions(admissions.where(f"admitted_date < {day}"))
+    later = with_readmissions(admissions.where(f"greatest(admitted_date, discharge_date) >= {day}"))
     predicted = predict_chance(
-        stays.where(f"discharge_date < {day} - {READMISSION_DAYS}"),
-        stays.where(f"discharge_date >= {day}"),
+        earlier.where(f"discharge_date < {day} - {READMISSION_DAYS}"),
+        later,
         DISCHARGE_FEATURES,
         label="readmitted",
     )

@@ -16,7 +16,7 @@ from wardlight.operators.frames import cached
 from wardlight.operators.star import tally
 from wardlight.plans import breakdowns, headlines, profiles, rankings, reports, segments, trends
 from wardlight.sources.folders import PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.targets import open_target
 from wardlight.sources.versions import VersionedFolder
 from wardlight.sources.warehouse import Warehouse
 
@@ -78,7 +78,7 @@ def run_analysis(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     results = _results(warehouse, as_of)
-    output = VersionedFolder(spark, target_or_scratch(spark, target, "analysis"))
+    output = VersionedFolder(spark, open_target(spark, target, "analysis"))
 
     with _shared_tallies(warehouse), output.publishing() as version:
 

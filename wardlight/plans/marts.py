@@ -12,7 +12,7 @@ from wardlight.operators.frames import sums_of
 from wardlight.operators.star import tally, tally_by, with_attributes
 from wardlight.schema import PATIENTS
 from wardlight.sources.folders import PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.targets import open_target
 from wardlight.sources.versions import VersionedFolder
 from wardlight.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ def visit_detail_mart(
 ) -> DataFrame:
     """Publish ``visit_detail`` under ``target``, in place of an earlier one, and read it back."""
     rows = visit_detail(Warehouse(spark, warehouse_dir))
-    mart = VersionedFolder(spark, target_or_scratch(spark, target, "mart"))
+    mart = VersionedFolder(spark, open_target(spark, target, "detail-mart"))
     return mart.publish({DETAIL_TABLE: rows}).read(DETAIL_TABLE, rows.schema)
 
 
@@ -105,7 +105,7 @@ def _first_in_cell() -> dict[int, str]:
     marks = {}
     for order in _SORT_ORDERS:
         over = f"OVER (PARTITION BY patient_id ORDER BY {', '.join(order)})"
-        differences = [f"lag(false, 1, true) {over}"]
+        differences = [f"row_number() {over} = 1"]
         marks.setdefault(_level([]), differences[0])
         for depth, axis in enumerate(order, 1):
             differences.append(f"NOT {axis} <=> lag({axis}) {over}")

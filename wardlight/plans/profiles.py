@@ -97,20 +97,20 @@ def profile_columns(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     )
 
 
-def category_values(warehouse: Warehouse, categories: Mapping[str, Table]) -> DataFrame:
-    """Every value in these columns as ``attribute`` and ``member``, from one scan per table."""
+def category_counts(warehouse: Warehouse, categories: Mapping[str, Table]) -> DataFrame:
+    """Each distinct value of these columns as ``attribute`` and ``member``, with its rows."""
     return union_all(
-        warehouse.table(table).unpivot(
-            [], [name for name in categories if categories[name] is table], "attribute", "member"
+        aggregate(warehouse.table(table), [name], {"row_count": "count(*)"}).selectExpr(
+            f"'{name}' AS attribute", f"{name} AS member", "row_count"
         )
-        for table in dict.fromkeys(categories.values())
+        for name, table in categories.items()
     )
 
 
 def dimension_members(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """The distinct values of every category, exactly as stored."""
-    values = category_values(Warehouse(spark, warehouse_dir), CATEGORIES)
-    return values.distinct().orderBy("attribute", "member")
+    counts = category_counts(Warehouse(spark, warehouse_dir), CATEGORIES)
+    return counts.drop("row_count").orderBy("attribute", "member")
 
 
 def _members(spark: SparkSession, warehouse_dir: PathLike, category: str) -> DataFrame:

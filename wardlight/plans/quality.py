@@ -10,7 +10,7 @@ from wardlight.operators.frames import aggregate, union_all
 from wardlight.operators.ordered import accumulate, position, running_min
 from wardlight.operators.quantiles import exact_percentiles
 from wardlight.operators.skew import key_hash, lookup
-from wardlight.plans.profiles import CATEGORIES, category_values
+from wardlight.plans.profiles import CATEGORIES, category_counts
 from wardlight.schema import CITIES, DIMENSIONS, PROVIDERS, VISITS, Table, referrer
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
@@ -44,8 +44,7 @@ def spelling_variants(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame
     Text is compared exactly, so each of these forms a group of its own in the results, or misses a
     filter. They also explain differences from a database that ignores case.
     """
-    values = category_values(Warehouse(spark, warehouse_dir), GROUPED_TEXT)
-    spellings = aggregate(values, ["attribute", "member"], {"row_count": "count(*)"})
+    spellings = category_counts(Warehouse(spark, warehouse_dir), GROUPED_TEXT)
     most_used_first = Window.partitionBy("attribute", F.expr("lower(trim(member))")).orderBy(
         F.desc("row_count"), "member"
     )

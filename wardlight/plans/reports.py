@@ -170,6 +170,7 @@ def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
 def _session_view(
     spark: SparkSession, warehouse_dir: PathLike, name: str, as_of: date | None = None
 ) -> DataFrame:
+    """A report on the warehouse's present files, which this session can also read by name."""
     rows = report(Warehouse(spark, warehouse_dir), name, as_of)
     rows.createOrReplaceTempView(name)
     return rows

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One analysis generates several hundred classes; the default cache keeps only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An application has one user, so its sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -40,16 +40,16 @@ class Location:
         """The absolute URI, which means the same in every session."""
         return self._call("makeQualified").toString()
 
-    def children(self) -> list[Location]:
-        if not self.exists():
-            return []
-        return [self / status.getPath().getName() for status in self._call("listStatus")]
+    def children(self, pattern: str = "*") -> list[Location]:
+        """The entries of this folder whose names match a glob pattern; none if it is missing."""
+        matches = (self / pattern)._call("globStatus") or []
+        return [self / status.getPath().getName() for status in matches]
 
     def touch(self) -> None:
         self._call("createNewFile")
 
     def _call(self, method: str, *arguments):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return getattr(path.getFileSystem(settings), method)(path, *arguments)
 

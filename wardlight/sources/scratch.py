@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.sources.folders import FreshFolder, Location, PathLike
+from wardlight.sources.folders import FreshFolder, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,11 +41,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def target_or_scratch(spark: SparkSession, target: PathLike | None, purpose: str) -> PathLike:
-    """Where a job writes. Without a target it is a trial run, whose output is not kept."""
-    return scratch_path(spark, purpose) if target is None else target
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch and read them back.
 

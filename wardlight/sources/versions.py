@@ -123,8 +123,11 @@ class VersionedFolder:
 
     def _started(self) -> list[Version]:
         """All version folders, newest first."""
-        matches = ((_VERSION_NAME.fullmatch(child.name), child) for child in self.root.children())
-        versions = [Version(int(match[1]), child) for match, child in matches if match]
+        versions = [
+            Version(int(match[1]), child)
+            for child in self.root.children("v*-*")
+            if (match := _VERSION_NAME.fullmatch(child.name))
+        ]
         return sorted(versions, key=lambda found: (found.number, found.folder.name), reverse=True)
 
 

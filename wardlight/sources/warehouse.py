@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.measures import DERIVED_COLUMNS, named
 from wardlight.schema import VISITS, Table
 from wardlight.sources.folders import Location, PathLike
+from wardlight.sources.targets import is_target_of
 from wardlight.sources.versions import VersionedFolder, table_location
 
+LOAD_JOB = "warehouse-load"
+
 
 class Warehouse:
     """One consistent state of the warehouse.
@@ -22,8 +25,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
-        version = VersionedFolder(spark, root).latest()
-        self.folder = version.folder if version else Location(spark, root)
+        self.folder = Location(spark, root)
+        if is_target_of(self.folder, LOAD_JOB):
+            latest = VersionedFolder(spark, root).latest()
+            self.folder = latest.folder if latest else self.folder
         self._tables: dict[Table, DataFrame] = {}
 
     def exists(self) -> bool:

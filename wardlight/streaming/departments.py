@@ -9,11 +9,12 @@ from wardlight.functions.measures import measured, tallies_for
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.star import tally_by
 from wardlight.sources.folders import PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.scratch import scratch_path
 from wardlight.sources.versions import VersionedFolder
 from wardlight.sources.warehouse import Warehouse
 from wardlight.streaming.runner import CATCH_UP, DatedVisitStream, Pace
 
+JOB = "monthly-departments"
 TABLE = "monthly_departments"
 SCHEMA = (
     "department string, visit_month date, total_visits bigint, total_billed bigint, "
@@ -48,7 +49,8 @@ def start_monthly_departments(
 
     visits = DatedVisitStream(warehouse, pace)
     tallies = aggregate(visits.rows(), ["department_id", "visit_month"], STATE)
-    return visits.start(tallies.writeStream.outputMode("complete").foreachBatch(publish), target)
+    writer = tallies.writeStream.outputMode("complete").foreachBatch(publish)
+    return visits.start(writer, target, JOB)
 
 
 def read_monthly_departments(spark: SparkSession, target: PathLike) -> DataFrame:
@@ -62,6 +64,6 @@ def stream_monthly_departments(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Visits, billing, satisfaction, emergencies and unpaid bills by department and month."""
-    target = target_or_scratch(spark, target, "monthly-departments")
+    target = target or scratch_path(spark, JOB)
     start_monthly_departments(spark, warehouse_dir, target, pace).awaitTermination()
     return read_monthly_departments(spark, target)

@@ -10,11 +10,12 @@ from wardlight.functions.measures import MEASURES, TALLIES
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.star import tally_by
 from wardlight.sources.folders import PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.scratch import scratch_path
 from wardlight.sources.versions import VersionedFolder
 from wardlight.sources.warehouse import Warehouse
 from wardlight.streaming.runner import CATCH_UP, DatedVisitStream, Pace, narrowed_to
 
+JOB = "emergency-rate"
 TABLE = "emergency_rate"
 SCHEMA = (
     "region string, window_end date, total_visits bigint, emergency_visits bigint, "
@@ -61,7 +62,7 @@ def start_emergency_rate(
 
     stream = DatedVisitStream(warehouse, pace)
     needed = stream.rows().select("patient_id", "date_of_visit", "emergency_visit")
-    return stream.start(needed.writeStream.foreachBatch(add_batch), target)
+    return stream.start(needed.writeStream.foreachBatch(add_batch), target, JOB)
 
 
 def read_emergency_rate(spark: SparkSession, target: PathLike) -> DataFrame:
@@ -75,6 +76,6 @@ def stream_emergency_rate(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """The share of emergencies in each region's visits over the seven days to each day."""
-    target = target_or_scratch(spark, target, "emergency-rate")
+    target = target or scratch_path(spark, JOB)
     start_emergency_rate(spark, warehouse_dir, target, pace).awaitTermination()
     return read_emergency_rate(spark, target)

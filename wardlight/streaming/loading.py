@@ -11,10 +11,11 @@ from wardlight.ingest.cleaning import ORIGIN, typed_columns
 from wardlight.schema import VISITS
 from wardlight.sources.deliveries import LANDED_SCHEMA, LANDING_TABLES, as_lines
 from wardlight.sources.folders import Location, PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.scratch import scratch_path
 from wardlight.sources.versions import table_location
 from wardlight.streaming.runner import CATCH_UP, Pace, TableStream
 
+JOB = "visit-load"
 SINK = "visits"
 SINK_SCHEMA = ", ".join(
     [
@@ -44,7 +45,7 @@ def start_visit_load(
     )
     rows = screened.selectExpr(*ORIGIN, "rejected_text", *named(typed_columns(VISITS)), "outcome")
     writer = rows.writeStream.format("parquet").partitionBy("outcome")
-    return stream.start(writer.option("path", _sink_path(spark, target)), target)
+    return stream.start(writer.option("path", _sink_path(spark, target)), target, JOB)
 
 
 def _sink_path(spark: SparkSession, target: PathLike) -> str:
@@ -71,6 +72,6 @@ def stream_load_visits(
     spark: SparkSession, source: PathLike, target: PathLike | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load the visit lines that have arrived since the last run and return all typed visits."""
-    target = target_or_scratch(spark, target, "visit-load")
+    target = target or scratch_path(spark, JOB)
     start_visit_load(spark, source, target, pace).awaitTermination()
     return read_loaded_visits(spark, target)

@@ -16,11 +16,12 @@ from wardlight.operators.frames import aggregate, cached
 from wardlight.plans.reports import patient_report_columns, recency_months
 from wardlight.schema import PATIENTS
 from wardlight.sources.folders import PathLike
-from wardlight.sources.scratch import target_or_scratch
+from wardlight.sources.scratch import scratch_path
 from wardlight.sources.upserts import UpsertTable
 from wardlight.sources.warehouse import Warehouse
 from wardlight.streaming.runner import CATCH_UP, DatedVisitStream, Pace, narrowed_to
 
+JOB = "patient-report"
 SCHEMA = (
     "patient_id bigint, patient_name string, gender string, age int, age_group string, "
     "race string, total_visits bigint, total_spend bigint, avg_satisfaction double, "
@@ -68,8 +69,9 @@ def start_patient_report(
 
     visits = DatedVisitStream(warehouse, pace)
     totals = aggregate(visits.rows(), ["patient_id"], PATIENT_STATE)
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     with _state_on_disk(spark):
-        return visits.start(totals.writeStream.outputMode("update").foreachBatch(upsert), target)
+        return visits.start(writer, target, JOB)
 
 
 def read_patient_report(
@@ -88,7 +90,7 @@ def stream_patient_report(
     as_of: date | None = YEAR_END_CLOSE,
 ) -> DataFrame:
     """Bring the stored patient report up to date and return it. It equals ``report_patients``."""
-    target = target_or_scratch(spark, target, "patient-report")
+    target = target or scratch_path(spark, JOB)
     start_patient_report(spark, warehouse_dir, target, pace, as_of).awaitTermination()
     return read_patient_report(spark, target, as_of)
 

@@ -13,11 +13,11 @@ from wardlight.functions.measures import IS_DATED
 from wardlight.operators.skew import fits_broadcast
 from wardlight.schema import PATIENTS, VISITS
 from wardlight.sources.folders import Location, PathLike
+from wardlight.sources.targets import open_target
 from wardlight.sources.warehouse import Warehouse, with_derived_columns
 
 # By default Spark ignores a file that is a week older than the newest. No file is too late here.
 MAX_FILE_AGE = "36500d"
-SOURCE_MARKER = "_FOLLOWS-"
 
 
 @dataclass(frozen=True)
@@ -50,21 +50,17 @@ class TableStream:
             .parquet(path)
         )
 
-    def start(self, writer: DataStreamWriter, target: PathLike) -> StreamingQuery:
-        """Start or resume the query whose checkpoint lies under ``target``."""
-        root, interval = Location(self.table.spark, target), self.pace.interval
-        self._claim(root)
+    def start(self, writer: DataStreamWriter, target: PathLike, job: str) -> StreamingQuery:
+        """Start or resume the query whose checkpoint lies under ``target``.
+
+        The target is tied to this very table, as all files of a refreshed one would count again.
+        """
+        source = hashlib.sha256(self.table.qualified().encode()).hexdigest()[:16]
+        root = open_target(self.table.spark, target, f"{job}-on-table-{source}")
+        interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=(root / "checkpoint").path)
 
-    def _claim(self, root: Location) -> None:
-        """Tie a target to its table. The files of a refreshed warehouse would all count again."""
-        marker = SOURCE_MARKER + hashlib.sha256(self.table.qualified().encode()).hexdigest()
-        claims = {child.name for child in root.children() if child.name.startswith(SOURCE_MARKER)}
-        if claims - {marker}:
-            raise ValueError(f"{root.path} follows another table than {self.table.path}")
-        (root / marker).touch()
-
 
 class DatedVisitStream(TableStream):
     """A warehouse's dated visits, with their derived columns."""
