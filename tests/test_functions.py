@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
+import string
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
@@ -109,3 +111,47 @@ def test_band_edges(spark, bands, cases):
 )
 def test_conversions(spark, expression, readable, unreadable):
     assert_cases(spark, expression, "string", readable | dict.fromkeys(unreadable))
+
+
+def read_integer(text):
+    if re.fullmatch(r"[+-]?\d+", text) and -(2**31) <= int(text) < 2**31:
+        return int(text)
+    return None
+
+
+def read_decimal(text):
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", text):
+        return None
+    value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return value if abs(value) < 10**8 else None
+
+
+def read_date(text):
+    match = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4})", text)
+    try:
+        return match and date(int(match[3]), int(match[1]), int(match[2]))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize(
+    "expression, read",
+    [
+        (conversions.to_number("x", "int"), read_integer),
+        (conversions.to_number("x", "decimal(10,2)"), read_decimal),
+        (conversions.to_date("x"), read_date),
+        (conversions.is_blank("x"), lambda text: not text),
+    ],
+    ids=["integer", "decimal", "date", "blank"],
+)
+def test_randomly_damaged_fields_convert_as_in_plain_python(spark, expression, read):
+    draw, fields = random.Random(0), []
+    noise = ["", *string.digits, *string.whitespace, *"+-./eT:\x00\x1f\x7f\x85"]
+    for _ in range(20_000):
+        field = draw.choice(["", "7", "2147483647", "99999999.99", ".005", "2/29/2024", "1/1/0001"])
+        for _ in range(draw.randrange(4)):
+            at = draw.randint(0, len(field))
+            field = field[:at] + draw.choice(noise) + field[at + draw.randrange(2) :]
+        fields.append(field)
+    expected = {field: read(field.strip(string.whitespace)) for field in fields}
+    assert_cases(spark, expression, "string", expected)

@@ -138,6 +138,12 @@ def test_a_load_that_fails_changes_nothing_and_can_be_rerun(spark, tmp_path, mon
     assert build_warehouse(spark, source, target).count() == 3
 
 
+@pytest.mark.parametrize("form", [0, 1], ids=["csv", "landed"])
+def test_older_deliveries_can_be_skipped(spark, both_forms, tmp_path, form):
+    report = load_warehouse(spark, both_forms[form], tmp_path, after=12)
+    assert report.loaded_delivery is None and list(report.refused) == [13]
+
+
 def test_no_other_job_can_publish_over_the_warehouse(spark, tmp_path):
     source, target = write_csv(tmp_path / "9", DELIVERY), tmp_path / "warehouse"
     load_warehouse(spark, source, target)

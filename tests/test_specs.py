@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_spec, without_broadcasts
+from tests.support import assert_matches_spec, settings, without_broadcasts
 from wardlight.registry import named_queries
 from wardlight.specs import spec_names
 
@@ -25,6 +25,20 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_spec(named_queries()[name](spark, empty_dir), empty_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["clean_visits", "kpi_summary", "report_departments", "seasonality", "billing_cube"]
+)
+def test_session_settings_do_not_matter(spark, awkward_dir, name):
+    unusual = {
+        "spark.sql.ansi.enabled": False,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.caseSensitive": True,
+        "spark.sql.session.timeZone": "Pacific/Apia",
+    }
+    with settings(spark, unusual):
+        assert_matches_spec(named_queries()[name](spark, awkward_dir), awkward_dir, name)
+
+
 def test_only_estimates_and_models_lack_a_specification():
     unspecified = [query for name, query in named_queries().items() if name not in SPECIFIED]
     packages = ("wardlight.plans.estimates", "wardlight.models.")

@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add_command("load", _load, _load)
     load.add_argument("source")
     load.add_argument("warehouse_dir")
+    load.add_argument("--after", type=int, help="consider only deliveries with a higher id")
 
     sql = add_command("sql", _sql, _sql)
     sql.add_argument("warehouse_dir")
@@ -105,7 +106,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Refresh the warehouse and print a JSON report. Fails unless the newest delivery loaded."""
-    report = load_warehouse(spark, options.source, options.warehouse_dir)
+    report = load_warehouse(spark, options.source, options.warehouse_dir, options.after)
     print(json.dumps(asdict(report), indent=2))
     return 0 if report.is_current else 1
 

@@ -73,17 +73,14 @@ def merge_patients(
     version with its id, so a run that stopped resumes after the last delivery that took effect.
     """
     root = open_target(spark, target, "patient-merge")
-    table, rejects = VersionedFolder(spark, root), VersionedFolder(spark, root / REJECTED)
-    lines = _not_yet_in(table, open_deliveries(spark, source).lines(PATIENTS))
+    table = VersionedFolder(spark, root)
+    lines = open_deliveries(spark, source, after=table.latest_number()).lines(PATIENTS)
     pending = sorted(row.delivery_id for row in lines.select("delivery_id").distinct().collect())
-    if not pending:
+    if pending:
+        _set_aside(unusable_lines(lines), VersionedFolder(spark, root / REJECTED), pending[-1])
+    else:
         log.warning("No delivery of patients is newer than those merged into %s", root.path)
 
-    screened = rejects.latest()
-    if pending and (screened is None or screened.number < pending[-1]):
-        unusable = unusable_lines(_not_yet_in(rejects, lines))
-        rejects.publish({REJECTED: unusable}, pending[-1], increment=True)
-
     for delivery_id in pending:
         stored = table.current_rows(PATIENTS.name, MERGED_SCHEMA)
         merged = apply_delivery(stored, lines, delivery_id)
@@ -93,6 +90,14 @@ def merge_patients(
     return table.current_rows(PATIENTS.name, MERGED_SCHEMA)
 
 
+def _set_aside(unusable: DataFrame, rejects: VersionedFolder, last_delivery_id: int) -> None:
+    """Add the lines to the rejects, except those that a run which stopped has already put there."""
+    done = rejects.latest_number()
+    if done is None or done < last_delivery_id:
+        new = unusable if done is None else unusable.where(f"delivery_id > {done}")
+        rejects.publish({REJECTED: new}, last_delivery_id, increment=True)
+
+
 def rejected_patient_lines(spark: SparkSession, target: PathLike) -> DataFrame:
     """All lines that merges into ``target`` have set aside."""
     rejects = VersionedFolder(spark, Location(spark, target) / REJECTED)
@@ -121,8 +126,3 @@ def patient_record_history(spark: SparkSession, source: PathLike) -> DataFrame:
         F.col("delivery_id").alias("from_delivery_id"),
         F.lead("delivery_id").over(deliveries).alias("until_delivery_id"),
     )
-
-
-def _not_yet_in(folder: VersionedFolder, lines: DataFrame) -> DataFrame:
-    latest = folder.latest()
-    return lines.where(f"delivery_id > {latest.number}") if latest else lines

@@ -49,15 +49,19 @@ def typed_tables(deliveries: Deliveries, delivery_id: int) -> dict[str, DataFram
     return tables
 
 
-def load_warehouse(spark: SparkSession, source: PathLike, target: PathLike) -> LoadReport:
+def load_warehouse(
+    spark: SparkSession, source: PathLike, target: PathLike, after: int | None = None
+) -> LoadReport:
     """Replace the warehouse at ``target`` by the last sound delivery in ``source``.
 
     A delivery is sound if it has all eight files, every line has the right number of fields and
     every dimension row has an id of its own. Each sound delivery would replace the whole
     warehouse, so only the last is written. If there is none, the warehouse stays as it is, or is
     created empty. Lines go straight to their typed tables; nothing is staged on disk.
+
+    Pass the id of the delivery last dealt with as ``after`` to avoid checking older ones again.
     """
-    deliveries = open_deliveries(spark, source)
+    deliveries = open_deliveries(spark, source, after)
     versions = VersionedFolder(spark, open_target(spark, target, LOAD_JOB))
     verdicts = dict(sorted(objections(audit(deliveries)).collect()))
     refused = {delivery: reasons for delivery, reasons in verdicts.items() if reasons}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import LAST_YEAR_START, date_literal
-from wardlight.functions.measures import HAS_PATIENT, IS_ADMITTED, IS_STAY
+from wardlight.functions.measures import HAS_PATIENT, IS_ADMITTED, IS_PENDING, IS_STAY
 from wardlight.models.regression import Features, predict_chance, predict_value
 from wardlight.operators.ordered import accumulate, position, previous, running_min
 from wardlight.operators.star import with_attributes
@@ -95,7 +95,7 @@ def predict_pending_payment(
     """
     day = date_literal(cutoff)
     visits = Warehouse(spark, warehouse_dir).visits.withColumn(
-        "is_pending", F.expr("decode(payment_status, 'Pending', true, 'Paid', false)")
+        "is_pending", F.expr(f"IF(payment_status IN ('Paid', 'Pending'), {IS_PENDING}, NULL)")
     )
     predicted = predict_chance(
         visits.where(f"date_of_visit < {day} AND is_pending IS NOT NULL"),

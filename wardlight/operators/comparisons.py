@@ -44,4 +44,5 @@ def whole_mean_of_all(measure: str) -> str:
 
 def direction(difference: str, positive: str, negative: str, neither: str) -> str:
     """A label for the sign of a difference. Zero and null are ``neither``."""
-    return f"decode(sign({difference}), 1, '{positive}', -1, '{negative}', '{neither}')"
+    branches = f"WHEN {difference} > 0 THEN '{positive}' WHEN {difference} < 0 THEN '{negative}'"
+    return f"CASE {branches} ELSE '{neither}' END"

@@ -41,10 +41,12 @@ DETAIL_COLUMNS = [
 ]
 
 CUBE_AXES = ["visit_year", "region", "department", "service_type"]
-# Region is the same in all of a patient's visits. Of the other axes, every subset is the beginning
-# of one of these orders.
+# The axes on which a patient's visits can differ. They all have the same region, so counts of
+# patients add up across regions.
+_VISIT_AXES = ["visit_year", "department", "service_type"]
+# Every subset of those axes is the beginning of one of these orders.
 _SORT_ORDERS = [
-    ["visit_year", "department", "service_type"],
+    _VISIT_AXES,
     ["department", "service_type"],
     ["service_type", "visit_year"],
 ]
@@ -77,7 +79,7 @@ def billing_cube(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     visits = with_attributes(warehouse, warehouse.visits, "department")
     homes = warehouse.table(PATIENTS).select("patient_id", "city_id")
-    own = tally(visits, "patient_id", *_SORT_ORDERS[0]).join(homes, "patient_id", "left")
+    own = tally(visits, "patient_id", *_VISIT_AXES).join(homes, "patient_id", "left")
 
     marks = _first_in_cell()
     marked = own.selectExpr("*", *(f"{mark} AS first_{level}" for level, mark in marks.items()))
@@ -87,10 +89,10 @@ def billing_cube(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     cells = tally_by(warehouse, marked, CUBE_AXES, tallies)
     cube = cells.cube(*CUBE_AXES).agg(*map(F.expr, subtotals))
 
-    by_level = ", ".join(f"{level}, patients_{level}" for level in marks)
+    by_level = " ".join(f"WHEN {level} THEN patients_{level}" for level in marks)
     return cube.selectExpr(
         *("rolled_up", *CUBE_AXES, "total_visits"),
-        f"decode(rolled_up | {_level(_SORT_ORDERS[0])}, {by_level}) AS unique_patients",
+        f"CASE rolled_up | {_level(_VISIT_AXES)} {by_level} END AS unique_patients",
         *measured("total_billed", "avg_satisfaction"),
     )
 

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # An application has one user, so its sessions need no class loaders of their own.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Sketches are kept for a few hundred groups. Beyond the default of 128, Spark sorts all visits.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Join by hashing instead of sorting where a dimension's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -7,6 +7,7 @@ CR of a CRLF ending is still part of ``line_text``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,15 @@ class Deliveries(Protocol):
         """The lines that are visits, with a ``visit_id`` from 1 in each delivery's file order."""
 
 
-def open_deliveries(spark: SparkSession, source: PathLike) -> Deliveries:
-    """Open a folder of landing tables, of CSV files, or of numbered subfolders of CSV files."""
+def open_deliveries(spark: SparkSession, source: PathLike, after: int | None = None) -> Deliveries:
+    """Open a folder of landing tables, of CSV files, or of numbered subfolders of CSV files.
+
+    With ``after``, only later deliveries are read, so a source can keep its history at no cost.
+    """
     folder = Location(spark, source)
     if any(table_location(folder, name).exists() for name in LANDING_TABLES.values()):
-        return LandedDeliveries(folder)
-    return CsvDeliveries(folder)
+        return LandedDeliveries(folder, after)
+    return CsvDeliveries(folder, after)
 
 
 def as_lines(landed: DataFrame, table: Table) -> DataFrame:
@@ -69,8 +73,9 @@ def as_lines(landed: DataFrame, table: Table) -> DataFrame:
 class LandedDeliveries:
     """Deliveries that were landed line by line in Parquet tables, in no particular order."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, after: int | None):
         self.folder = folder
+        self.after = after
 
     def lines(self, *tables: Table) -> DataFrame:
         landed_in = {LANDING_TABLES[table]: table for table in tables or TABLES}
@@ -79,9 +84,11 @@ class LandedDeliveries:
             as_lines(reader.parquet(table_location(self.folder, name).path), table)
             for name, table in landed_in.items()
         )
-        if not tables:
-            return lines
-        return lines.where(F.col("file_name").isin([table.file_name for table in tables]))
+        if self.after is not None:
+            lines = lines.where(F.col("delivery_id") > self.after)
+        if tables:
+            lines = lines.where(F.col("file_name").isin([table.file_name for table in tables]))
+        return lines
 
     def numbered_visit_lines(self, delivery_id: int | None = None) -> DataFrame:
         lines = self.lines(VISITS)
@@ -99,41 +106,49 @@ class LandedDeliveries:
 class CsvDeliveries:
     """Folders of CSV files. A folder named by a number is that delivery, any other delivery 1."""
 
-    def __init__(self, folder: Location):
-        self.files = _csv_files([folder]) or _csv_files(
+    def __init__(self, folder: Location, after: int | None):
+        files = _csv_files([folder]) or _csv_files(
             [child for child in folder.children() if child.name.isdecimal()]
         )
-        if not self.files:
+        if not files:
             raise FileNotFoundError(f"{folder.path} holds no delivery")
+        self.files = [file for file in files if after is None or file.delivery_id > after]
         self.no_lines = as_lines(empty_frame(folder.spark, LANDED_SCHEMA), VISITS)
 
     def lines(self, *tables: Table) -> DataFrame:
         per_file = (
-            TextFile(file).lines().withColumns(
-                {"delivery_id": F.lit(delivery), "file_name": F.lit(table.file_name)}
-            )
-            for (delivery, table), file in self.files.items()
-            if not tables or table in tables
+            file.labelled(TextFile(file.location).lines())
+            for file in self.files
+            if not tables or file.table in tables
         )
         return union_all([self.no_lines, *per_file])
 
     def numbered_visit_lines(self, delivery_id: int | None = None) -> DataFrame:
         per_file = (
-            TextFile(file)
-            .numbered_lines(is_row_of(VISITS), "visit_id")
-            .withColumn("delivery_id", F.lit(delivery))
-            for (delivery, table), file in self.files.items()
-            if table is VISITS and delivery_id in (None, delivery)
+            file.labelled(TextFile(file.location).numbered_lines(is_row_of(VISITS), "visit_id"))
+            for file in self.files
+            if file.table is VISITS and delivery_id in (None, file.delivery_id)
+        )
+        return union_all([self.no_lines.withColumn("visit_id", F.expr("0L")), *per_file])
+
+
+@dataclass(frozen=True)
+class _CsvFile:
+    delivery_id: int
+    table: Table
+    location: Location
+
+    def labelled(self, lines: DataFrame) -> DataFrame:
+        return lines.selectExpr(
+            f"{self.delivery_id}L AS delivery_id", f"'{self.table.file_name}' AS file_name", "*"
         )
-        no_visits = self.no_lines.drop("file_name").withColumn("visit_id", F.expr("0L"))
-        return union_all([no_visits, *per_file]).drop("is_header")
 
 
-def _csv_files(folders: list[Location]) -> dict[tuple[int, Table], Location]:
-    by_name = {table.file_name: table for table in TABLES}
-    return {
-        (int(folder.name) if folder.name.isdecimal() else 1, by_name[file.name]): file
+def _csv_files(folders: list[Location]) -> list[_CsvFile]:
+    tables = {table.file_name: table for table in TABLES}
+    return [
+        _CsvFile(int(folder.name) if folder.name.isdecimal() else 1, tables[file.name], file)
         for folder in folders
-        for file in folder.children()
-        if file.name in by_name
-    }
+        for file in folder.children("*.csv")
+        if file.name in tables
+    ]

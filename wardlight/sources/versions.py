@@ -56,6 +56,10 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         return next(self._published(), None)
 
+    def latest_number(self) -> int | None:
+        latest = self.latest()
+        return latest.number if latest else None
+
     def in_force(self) -> list[Version]:
         """The versions that readers need: from the latest back to one that is not an increment."""
         versions = []
@@ -86,8 +90,7 @@ class VersionedFolder:
     def publishing(self, number: int | None = None) -> Iterator[Version]:
         """A new version to write into, which takes effect if the block ends without an error."""
         if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 1
+            number = (self.latest_number() or 0) + 1
         folder = FreshFolder(self.root, f"v{number}")
         try:
             yield Version(number, folder)
