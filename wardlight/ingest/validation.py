@@ -16,7 +16,6 @@ from wardlight.functions.lines import (
     is_row_of,
     per_file,
 )
-from wardlight.functions.measures import named
 from wardlight.ingest.cleaning import clean
 from wardlight.operators.frames import aggregate
 from wardlight.operators.skew import lookup
@@ -99,20 +98,14 @@ def conversion_losses(spark: SparkSession, source: PathLike) -> DataFrame:
     is usually the first sign that an export changed its format.
     """
     columns = [name for name in VISITS.file_fields if VISITS.columns[name] != "string"]
-    flags = {}
+    counts = {"lines": "count(*)"}
     for column in columns:
         text = field(VISITS, column)
-        flags[f"blank_{column}"] = is_blank(text)
-        flags[f"converted_{column}"] = f"{converted(VISITS, column, text)} IS NOT NULL"
+        counts[f"blank_{column}"] = f"sum(int({is_blank(text)}))"
+        counts[f"converted_{column}"] = f"count({converted(VISITS, column, text)})"
     lines = open_deliveries(spark, source).lines(VISITS).where(is_row_of(VISITS))
-    flagged = lines.selectExpr("delivery_id", f"{FIELDS} AS fields").selectExpr(
-        "delivery_id", *named(flags)
-    )
-    counted = aggregate(
-        flagged,
-        ["delivery_id"],
-        {"lines": "count(*)", **{flag: f"count_if({flag})" for flag in flags}},
-    )
+    split = lines.selectExpr("delivery_id", f"{FIELDS} AS fields")
+    counted = aggregate(split, ["delivery_id"], counts)
     cells = ", ".join(f"'{column}', blank_{column}, converted_{column}" for column in columns)
     return counted.selectExpr(
         "delivery_id",

@@ -73,7 +73,7 @@ def run_analysis(
 ) -> DataFrame:
     """Store every result of the analysis under ``target`` and return the manifest of them.
 
-    All results come from one state of the warehouse and replace those of an earlier run together.
+    All results come from one version of the warehouse and replace those of an earlier run together.
     Read one back with ``read_published(spark, target, result_name)``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
