@@ -1,41 +1,52 @@
-"""Sketch-based estimates. They shuffle a few kilobytes per group instead of every patient id."""
+"""Estimates from mergeable sketches, whose size does not depend on the visits they summarise."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.measures import HAS_PATIENT, IS_COSTED, IS_DATED, named
 from wardlight.operators.frames import aggregate
-from wardlight.operators.star import with_attributes
 from wardlight.schema import DEPARTMENTS
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
-# HyperLogLog sizes as powers of two. The standard errors are about 0.8% and 0.4%; overlaps need the
-# finer sketch because they are differences of estimates.
-COUNT_SKETCH_BITS = 14
-OVERLAP_SKETCH_BITS = 16
-# Percentiles are off by at most one part in this many, measured in rank.
-PERCENTILE_ACCURACY = 5_000
 # A large scan yields a sketch per task and group. They are merged in this many parts per group
 # first, so that no task has to fetch them all.
-MERGE_PARTS = 64
+MERGE_PARTS = 256
 
-_MERGED = {"total_visits": "sum(total_visits)", "patients": "hll_union_agg(patients)"}
 
+@dataclass(frozen=True)
+class Sketch:
+    """The aggregates that ``build`` a kind of sketch from visits and ``merge`` a column of them."""
 
-def patient_sketches(visits: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
-    """Per group, the exact ``total_visits`` and a mergeable sketch of its ``patients``."""
-    parts = aggregate(
-        visits.withColumn("part", F.expr(f"spark_partition_id() % {MERGE_PARTS}")),
-        [*keys, "part"],
-        {"total_visits": "count(*)", "patients": f"hll_sketch_agg(patient_id, {bits})"},
-    )
-    return aggregate(parts, keys, _MERGED)
+    build: str
+    merge: str
+
+    @property
+    def merged(self) -> dict[str, str]:
+        return {"visits": "sum(visits)", "sketch": self.merge}
+
+    def of(self, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per group, its ``sketch`` and its exact number of ``visits``."""
+        parts = aggregate(
+            visits.withColumn("part", F.expr(f"spark_partition_id() % {MERGE_PARTS}")),
+            [*keys, "part"],
+            {"visits": "count(*)", "sketch": self.build},
+        )
+        return aggregate(parts, keys, self.merged)
+
+
+# HyperLogLog, with standard errors of about 0.8% and 0.4%. Overlaps need the finer sketch because
+# they are differences of estimates.
+PATIENT_COUNT = Sketch("hll_sketch_agg(patient_id, 14)", "hll_union_agg(sketch)")
+PATIENT_OVERLAP = Sketch("hll_sketch_agg(patient_id, 16)", "hll_union_agg(sketch)")
+# KLL, with an error of under 0.1% in rank. It is randomised, so reruns can differ by that much.
+COST_RANKS = Sketch("kll_sketch_agg_bigint(visit_cost, 4096)", "kll_merge_agg_bigint(sketch, 4096)")
 
 
 def approx_unique_patients(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
@@ -45,14 +56,14 @@ def approx_unique_patients(spark: SparkSession, warehouse_dir: PathLike) -> Data
     """
     warehouse = Warehouse(spark, warehouse_dir)
     visits = warehouse.visits.where(IS_DATED)
-    sketches = patient_sketches(visits, ["department_id", "visit_year"], COUNT_SKETCH_BITS)
     return (
-        sketches.join(warehouse.table(DEPARTMENTS), "department_id", "left")
+        PATIENT_COUNT.of(visits, ["department_id", "visit_year"])
+        .join(warehouse.table(DEPARTMENTS), "department_id", "left")
         .cube("department", "visit_year")
-        .agg(*map(F.expr, named(_MERGED | {"rolled_up": "CAST(grouping_id() AS INT)"})))
+        .agg(*map(F.expr, named(PATIENT_COUNT.merged | {"rolled_up": "int(grouping_id())"})))
         .selectExpr(
-            *("rolled_up", "department", "visit_year", "total_visits"),
-            "hll_sketch_estimate(patients) AS approx_patients",
+            *("rolled_up", "department", "visit_year", "visits AS total_visits"),
+            "hll_sketch_estimate(sketch) AS approx_patients",
         )
     )
 
@@ -61,16 +72,14 @@ def approx_cost_percentiles(spark: SparkSession, warehouse_dir: PathLike) -> Dat
     """Estimated median and tail costs by department and service type, unswayed by outliers."""
     warehouse = Warehouse(spark, warehouse_dir)
     by = ["department", "service_type"]
-    groups = aggregate(
-        with_attributes(warehouse, warehouse.visits.where(IS_COSTED), *by),
-        by,
-        {
-            "costed_visits": "count(*)",
-            "costs": f"percentile_approx(visit_cost, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})",
-        },
-    )
-    return groups.selectExpr(
-        *by, "costed_visits", "costs[0] AS p50_cost", "costs[1] AS p90_cost", "costs[2] AS p99_cost"
+    sketches = COST_RANKS.of(warehouse.visits.where(IS_COSTED), ["department_id", "service_type"])
+    described = sketches.join(warehouse.table(DEPARTMENTS), "department_id", "left")
+    costs = {
+        f"p{percent}_cost": f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)"
+        for percent in (50, 90, 99)
+    }
+    return aggregate(described, by, COST_RANKS.merged).selectExpr(
+        *by, "visits AS costed_visits", *named(costs)
     )
 
 
@@ -83,15 +92,15 @@ def approx_shared_patients(spark: SparkSession, warehouse_dir: PathLike) -> Data
     warehouse = Warehouse(spark, warehouse_dir)
     visits = warehouse.visits.where(HAS_PATIENT)
     sketches = materialize(
-        patient_sketches(visits, ["department_id"], OVERLAP_SKETCH_BITS)
+        PATIENT_OVERLAP.of(visits, ["department_id"])
         .join(warehouse.table(DEPARTMENTS), "department_id", "left_semi")
-        .selectExpr("department_id", "patients", "rank() OVER (ORDER BY department_id) AS place"),
+        .selectExpr("department_id", "sketch", "rank() OVER (ORDER BY department_id) AS place"),
         "sketches",
     )
     lower = sketches.toDF("department_a", "patients_a", "place")
     higher = sketches.where("place > 1").selectExpr(
         "department_id AS department_b",
-        "patients AS patients_b",
+        "sketch AS patients_b",
         "explode(sequence(1, place - 1)) AS place",
     )
     estimates = higher.join(lower, "place").selectExpr(
