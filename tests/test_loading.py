@@ -48,8 +48,15 @@ def both_forms(tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
-        *("stage_csv", "clean_visits", "clean_lookups", "assign_visit_ids", "check_primary_keys"),
-        *("conversion_losses", "refresh_changes", "build_warehouse", "merge_patients"),
+        "stage_csv",
+        "clean_visits",
+        "clean_lookups",
+        "assign_visit_ids",
+        "check_primary_keys",
+        "conversion_losses",
+        "refresh_changes",
+        "build_warehouse",
+        "merge_patients",
     ],
 )
 def test_csv_files_read_in_many_splits_follow_the_same_rules(spark, both_forms, name):
@@ -64,6 +71,12 @@ def test_the_header_is_the_first_line_even_if_blank_and_the_last_needs_no_ending
     assert rows_of(rows) == [(1, 2, 1, "First"), (1, 4, 2, "Last")]
 
 
+def test_bytes_that_are_not_utf8_cost_no_field(spark, tmp_path):
+    (tmp_path / "cities.csv").write_bytes("header\n1,Caf\u00e9,North\n".encode("latin-1"))
+    rows = named_queries()["clean_cities"](spark, tmp_path)
+    assert rows_of(rows) == [(1, 2, 1, "Caf\ufffd", "North")]
+
+
 def test_csv_visits_are_loaded_in_two_passes_without_being_shuffled(spark, tmp_path):
     deliveries = open_deliveries(spark, write_csv(tmp_path, DELIVERY))
     plan = physical_plan(refresh.typed_tables(deliveries, 1)[VISITS.name])

@@ -24,9 +24,15 @@ ASCENDING = {
 DESCENDING = {
     **dict.fromkeys(
         [
-            *("visits_by_diagnosis", "visits_by_procedure", "visits_by_service_type"),
-            *("visits_by_race", "visits_by_referral_source", "service_type_share"),
-            *("provider_league", "report_providers", "providers_by_visits"),
+            "visits_by_diagnosis",
+            "visits_by_procedure",
+            "visits_by_service_type",
+            "visits_by_race",
+            "visits_by_referral_source",
+            "service_type_share",
+            "provider_league",
+            "report_providers",
+            "providers_by_visits",
         ],
         ["total_visits"],
     ),
@@ -111,8 +117,11 @@ def visit_scans(plan):
             "kpi_summary",
             [
                 [
-                    *("emergency_visit", "medication_cost", "payment_status"),
-                    *("satisfaction_score", "treatment_cost"),
+                    "emergency_visit",
+                    "medication_cost",
+                    "payment_status",
+                    "satisfaction_score",
+                    "treatment_cost",
                 ],
                 ["patient_id"],
             ],
@@ -135,9 +144,17 @@ def test_filters_reach_the_scan(spark, small_dir, capsys):
     "name",
     [
         *(query.__name__ for queries in STAGES.values() for query in queries),
-        *("report_patients", "report_providers", "report_departments", "billing_cube"),
-        *("clean_visits", "assign_visit_ids", "check_primary_keys", "repeated_visits"),
-        *("patient_visit_history", "readmission_rates", "daily_bed_occupancy"),
+        "report_patients",
+        "report_providers",
+        "report_departments",
+        "billing_cube",
+        "clean_visits",
+        "assign_visit_ids",
+        "check_primary_keys",
+        "repeated_visits",
+        "patient_visit_history",
+        "readmission_rates",
+        "daily_bed_occupancy",
     ],
 )
 def test_large_tables_are_never_broadcast_paired_or_sent_to_one_task(spark, medium_dir, name):

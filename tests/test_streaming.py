@@ -102,6 +102,14 @@ def test_a_small_batch_filters_a_large_patient_table(spark, tmp_path, batches, m
     assert filtered == [PATIENTS]
 
 
+@pytest.mark.parametrize("name", [*VISIT_STREAMS, "stream_load_visits"])
+def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
+    source = write_landed(write_warehouse(tmp_path), {})
+    for table in ("fact_visits", "visit_lines"):
+        (source / f"{table}.parquet" / "part-0.parquet").unlink()
+    assert named_queries()[name](spark, source).isEmpty()
+
+
 def test_a_target_refuses_to_follow_a_second_table(spark, tmp_path, warehouse, small_dir):
     named_queries()["stream_emergency_rate"](spark, warehouse, tmp_path / "target")
     with pytest.raises(FileExistsError, match="emergency-rate-on-table"):

@@ -121,8 +121,12 @@ def test_other_results(spark, warehouse_dir, name):
 
 def test_patient_report(spark, warehouse_dir):
     rows = report_patients(spark, warehouse_dir, as_of=date(2025, 4, 1)).select(
-        *("patient_id", "total_visits", "total_spend"),
-        *("recency_months", "avg_cost_per_visit", "value_segment"),
+        "patient_id",
+        "total_visits",
+        "total_spend",
+        "recency_months",
+        "avg_cost_per_visit",
+        "value_segment",
     )
     assert sorted(as_text(rows)) == [
         "1, 3, 1500, 12, 500, High value",

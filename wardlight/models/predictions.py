@@ -130,8 +130,14 @@ def predict_readmission(
 def _admission_histories(warehouse: Warehouse) -> DataFrame:
     """Every admission with the patient's age and a summary of their admissions until then."""
     admissions = warehouse.visits.where(f"{HAS_PATIENT} AND {IS_ADMITTED}").select(
-        *("visit_id", "patient_id", "admitted_date", "discharge_date", "stay_days"),
-        *("diagnosis_id", "service_type", "emergency_visit"),
+        "visit_id",
+        "patient_id",
+        "admitted_date",
+        "discharge_date",
+        "stay_days",
+        "diagnosis_id",
+        "service_type",
+        "emergency_visit",
     )
     histories = accumulate(
         admissions,

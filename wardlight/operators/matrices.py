@@ -100,8 +100,11 @@ def _conjugate_gradients(equations: DataFrame, entries: DataFrame) -> DataFrame:
     """Conjugate gradients, preconditioned with D. An iteration is linear in the ``entries``."""
     squared_residual = "nvl(sum(residual * residual / diagonal), 0)"
     start = equations.selectExpr(
-        *("item", "diagonal", "0D AS solution"),
-        *("constant AS residual", "constant / diagonal AS direction"),
+        "item",
+        "diagonal",
+        "0D AS solution",
+        "constant AS residual",
+        "constant / diagonal AS direction",
     )
     state, error = materialize_and_measure(start, "solver", squared_residual)
     goal = error * RESIDUAL_TOLERANCE**2

@@ -38,7 +38,10 @@ def diagnosis_pairs(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
         .join(patients_with("b"), "diagnosis_b")
         .withColumn("population", population)
         .selectExpr(
-            *("diagnosis_a", "diagnosis_b", "patients_a", "patients_b"),
+            "diagnosis_a",
+            "diagnosis_b",
+            "patients_a",
+            "patients_b",
             "bigint(shared) AS shared_patients",
             "shared * population / (double(patients_a) * patients_b) AS lift",
         )

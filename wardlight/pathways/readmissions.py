@@ -88,7 +88,9 @@ def provider_readmission_ratios(
         },
     )
     return providers.selectExpr(
-        *("provider_id", *OUTCOMES, "expected_stays"),
+        "provider_id",
+        *OUTCOMES,
+        "expected_stays",
         f"{fraction('readmitted_stays', 'expected_stays')} AS readmission_ratio",
         f"{fraction('readmitted_stays - expected_stays', 'sqrt(variance)')} AS z_score",
     )

@@ -62,7 +62,10 @@ def approx_unique_patients(spark: SparkSession, warehouse_dir: PathLike) -> Data
         .cube("department", "visit_year")
         .agg(*map(F.expr, named(PATIENT_COUNT.merged | {"rolled_up": "int(grouping_id())"})))
         .selectExpr(
-            *("rolled_up", "department", "visit_year", "visits AS total_visits"),
+            "rolled_up",
+            "department",
+            "visit_year",
+            "visits AS total_visits",
             "hll_sketch_estimate(sketch) AS approx_patients",
         )
     )

@@ -91,7 +91,9 @@ def billing_cube(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
 
     by_level = " ".join(f"WHEN {level} THEN patients_{level}" for level in marks)
     return cube.selectExpr(
-        *("rolled_up", *CUBE_AXES, "total_visits"),
+        "rolled_up",
+        *CUBE_AXES,
+        "total_visits",
         f"CASE rolled_up | {_level(_VISIT_AXES)} {by_level} END AS unique_patients",
         *measured("total_billed", "avg_satisfaction"),
     )

@@ -78,11 +78,19 @@ def recency_months(as_of: date | None) -> str:
 def patient_report_columns(as_of: date | None) -> list[str]:
     """The patient report as a select list over totals per patient that are joined to patients."""
     return [
-        *("patient_id", "patient_name", "gender", "age"),
+        "patient_id",
+        "patient_name",
+        "gender",
+        "age",
         f"{AGE_GROUPS.label('age')} AS age_group",
-        *("race", "total_visits", "total_billed AS total_spend"),
+        "race",
+        "total_visits",
+        "total_billed AS total_spend",
         f"{MEASURES['avg_satisfaction']} AS avg_satisfaction",
-        *("distinct_departments", "distinct_diagnoses", "first_visit", "last_visit"),
+        "distinct_departments",
+        "distinct_diagnoses",
+        "first_visit",
+        "last_visit",
         f"{recency_months(as_of)} AS recency_months",
         f"{MEASURES['avg_billed_per_visit']} AS avg_cost_per_visit",
         f"{VALUE_TIERS.label('total_billed')} AS value_segment",
