@@ -32,7 +32,8 @@ AXES = {
 # point. That moves the centres by far less than a cell, and makes training independent of how many
 # patients there are. Every patient is still assigned by their own coordinates.
 CELL_WIDTH = 0.1
-RESTARTS = 4
+# A single run often ends in a local optimum that is a tenth worse than the best.
+RESTARTS = 8
 
 
 def patient_clusters(
@@ -79,7 +80,8 @@ def _best_centres(points: DataFrame, k: int) -> list[Point]:
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(cells)
 
     def fit(seed: int) -> tuple[float, list[Point]]:
-        k_means = KMeans(k=k, initMode="random", seed=seed, weightCol="weight", tol=CELL_WIDTH / 10)
+        # With k seeding steps there are k candidates even if a few outliers draw the first ones.
+        k_means = KMeans(k=k, initSteps=k, seed=seed, weightCol="weight", tol=CELL_WIDTH / 10)
         model = k_means.fit(vectors)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
