@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, settings, without_broadcasts
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, without_broadcasts
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.graphs import connected_components, page_rank
 from wardlight.operators.intervals import daily_coverage, merge_intervals
@@ -23,7 +23,7 @@ from wardlight.operators.ordered import (
     running_sum,
 )
 from wardlight.operators.quantiles import exact_percentiles
-from wardlight.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup
+from wardlight.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup, repeated_lookup
 from wardlight.sources.scratch import materialize
 
 # Fixed partitions, so that the rows each task ends up with can be counted.
@@ -105,6 +105,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, skewed_frame, match_
         assert largest_task_share(result) < 0.15
 
 
+@pytest.mark.parametrize("condition", ["true", "key != 7"], ids=["hot", "even"])
+def test_repeated_lookups_shuffle_only_the_table(spark, skewed_frame, condition):
+    rows = skewed_frame.where(condition)
+    table = frame(spark, [(7, "seven"), (14, "fourteen")], "key bigint, name string")
+    expected = rows_of(rows.join(table, "key", "left"))
+    with settings(spark, FIXED_TASKS), without_broadcasts(spark):
+        with repeated_lookup(rows, ["key"], "id", sized_like=table) as join:
+            assert physical_plan(join(table)).count("ENSURE_REQUIREMENTS") == 1
+            assert_same_rows(rows_of(join(table)), expected)
+
+
 def test_next_event(spark, skewed, skewed_frame):
     dated = skewed_frame.selectExpr("key", "id", "value", f"DATE '{DAY}' + day AS day")
     result = with_next_event(

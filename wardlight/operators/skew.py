@@ -111,8 +111,8 @@ def lookup(
     if fits_broadcast(table):
         return left_join(rows, F.broadcast(table), keys, match_nulls)
     hot = find_hot_keys(rows if counted is None else counted, keys, row_id)
-    repeated = _for_every_salt(_with_key_types_of(rows, table, keys), hot)
-    return left_join(_salted(rows, hot, row_id), repeated, [*keys, _SALT], match_nulls).drop(_SALT)
+    table = _with_key_types_of(rows, table, keys)
+    return _salted_join(_salted(rows, hot, row_id), table, keys, hot, match_nulls)
 
 
 @contextmanager
@@ -127,19 +127,26 @@ def repeated_lookup(
     if fits_broadcast(sized_like):
         yield lambda table: left_join(rows, F.broadcast(table), keys)
         return
-    hot, on = find_hot_keys(rows, keys, row_id), [*keys, _SALT]
+    hot = find_hot_keys(rows, keys, row_id)
+    on = [*keys, _SALT] if hot else keys
     with cached(_salted(rows, hot, row_id).repartition(*on).sortWithinPartitions(*on)) as placed:
-        yield lambda table: left_join(placed, _for_every_salt(table, hot), on).drop(_SALT)
+        yield lambda table: _salted_join(placed, table, keys, hot, match_nulls=False)
 
 
 def _salted(rows: DataFrame, hot: HotKeys | None, row_id: str) -> DataFrame:
-    salt = f"IF({hot.test}, pmod(hash({row_id}), {hot.salts}), 0)" if hot else "0"
-    return rows.withColumn(_SALT, F.expr(salt))
+    if hot is None:
+        return rows
+    return rows.withColumn(_SALT, F.expr(f"IF({hot.test}, pmod(hash({row_id}), {hot.salts}), 0)"))
 
 
-def _for_every_salt(table: DataFrame, hot: HotKeys | None) -> DataFrame:
-    salt = f"explode(sequence(0, IF({hot.test}, {hot.salts - 1}, 0)))" if hot else "0"
-    return table.withColumn(_SALT, F.expr(salt))
+def _salted_join(
+    salted: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None, match_nulls: bool
+) -> DataFrame:
+    if hot is None:
+        return left_join(salted, table, keys, match_nulls)
+    every_salt = F.expr(f"explode(sequence(0, IF({hot.test}, {hot.salts - 1}, 0)))")
+    repeated = table.withColumn(_SALT, every_salt)
+    return left_join(salted, repeated, [*keys, _SALT], match_nulls).drop(_SALT)
 
 
 def _with_key_types_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

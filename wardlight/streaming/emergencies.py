@@ -50,8 +50,8 @@ def start_emergency_rate(
     table = VersionedFolder(spark, target)
 
     def add_batch(visits: DataFrame, batch_id: int) -> None:
-        latest = table.latest()
-        if latest and latest.number >= batch_id:
+        last_added = table.latest_number()
+        if last_added is not None and last_added >= batch_id:
             return
         stored = table.current_rows(TABLE, SCHEMA).drop("emergency_pct")
         counts = window_counts(warehouse, visits).unionByName(stored)
