@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.frames import aggregate
 from wardlight.operators.skew import lookup, repeated_lookup
-from wardlight.sources.scratch import materialize, materialize_and_measure
+from wardlight.sources.scratch import materialize, materialize_and_measure, release
 
 _LINK_ID = "xxhash64(high, low)"
 _EDGE_ID = "xxhash64(source, target)"
@@ -18,7 +18,13 @@ STEPS_PER_WRITE = 5
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``: the lowest node it can reach over undirected links.
+    """Give each ``node`` its ``component``: the lowest node it can reach over undirected links."""
+    joined = nodes.join(component_stars(links), "node", "left")
+    return joined.selectExpr("node", "nvl(centre, node) AS component")
+
+
+def component_stars(links: DataFrame) -> DataFrame:
+    """Each ``node`` that can reach a lower one, with the lowest of those as its ``centre``.
 
     ``links`` has the columns ``low`` and ``high``, with ``low < high``. This is the alternating
     large-star and small-star algorithm of Kiveris et al., "Connected Components in MapReduce and
@@ -28,10 +34,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links.select("high", "low"), "links")
     rewired = True
     while rewired:
-        contracted = _small_star(_large_star(links))
-        links, rewired = materialize_and_measure(contracted, "links", "bool_or(rewired)")
-    stars = links.selectExpr("high AS node", "low AS centre")
-    return nodes.join(stars, "node", "left").selectExpr("node", "nvl(centre, node) AS component")
+        previous, moved = links, _large_star(links)
+        links, rewired = materialize_and_measure(_small_star(moved), "links", "bool_or(rewired)")
+        release(previous, moved)
+    return links.selectExpr("high AS node", "low AS centre")
 
 
 def _parents(links: DataFrame) -> DataFrame:
@@ -69,12 +75,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     scores = transitions.where("source_is_pool").selectExpr(
         *_TARGET, f"share / {node_count} AS score"
     )
+    written: list[DataFrame] = []
     with repeated_lookup(transitions, _SOURCE, _EDGE_ID, sized_like=nodes) as with_scores:
         for steps_left in reversed(range(iterations)):
             flows = with_scores(scores.toDF(*_SOURCE, "score"))
             scores = aggregate(flows, _TARGET, {"score": "sum(share * score)"})
             if steps_left % STEPS_PER_WRITE == 0:
                 scores = materialize(scores, "scores")
+                release(*written)
+                written = [scores]
     return scores.where("NOT target_is_pool").selectExpr("target AS node", "score")
 
 

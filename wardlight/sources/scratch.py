@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wardlight.sources.folders import FreshFolder, Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -31,6 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own scratch folder, which ends with the application."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _lock:
@@ -38,19 +44,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             folder = FreshFolder(Location(spark, parent), "wardlight")
             folder.remove_at_exit()
             _application_folders[owner] = folder.path
-    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+        return _application_folders[owner]
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch and read them back.
 
     The rows are computed once and their lineage is cut. Unlike a checkpoint, a written table also
     tells the planner its true size, so a later join can broadcast it if it turned out small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = FreshFolder(Location(spark, _application_folder(spark)), purpose)
+    rows.write.parquet(folder.path, mode="append", compression=compression)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    with _lock:
+        _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and that nothing will read again."""
+    with _lock:
+        folders = [_table_folders.pop(table) for table in tables]
+    for folder in folders:
+        folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, measure: str) -> tuple[DataFrame, Any]:
