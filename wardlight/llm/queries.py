@@ -12,10 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.language import identify_languages, train_language_model
+from wardlight.llm.line_dedup import remove_repeated_units
 from wardlight.llm.mixing import plan_mixture
+from wardlight.llm.near_duplicates import near_duplicate_groups
+from wardlight.llm.neighbours import build_index
 from wardlight.llm.packing import pack_documents
+from wardlight.llm.resemblance import Resemblance
+from wardlight.llm.rows import whole_text
 from wardlight.llm.secret_samples import secret_samples
 from wardlight.llm.secrets import MODEL_KIND, RULE_KINDS, find_secrets, train_secret_model
+from wardlight.llm.segment_search import exact_top_k
+from wardlight.llm.site_templates import extract_main_text
+from wardlight.llm.suffix_dedup import remove_repeated_substrings
 from wardlight.sources.folders import PathLike
 
 # The standard mix: these weights in turn, half as large again as the corpus, nothing over twice.
@@ -60,6 +68,42 @@ def source_mixture(spark: SparkSession, folder: PathLike) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def nearest_neighbours(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five nearest that the index finds."""
+    vectors = read_table(spark, folder, "embeddings")
+    return build_index(vectors, k=5).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def top_inner_products(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """For every vector whose id is divisible by 20, its 20 highest products in steps of 1/64."""
+    vectors = read_table(spark, folder, "embeddings")
+    return exact_top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20, scale=64)
+
+
+def page_texts(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Per page: its main text, and how many blocks went as template and for their markup."""
+    return extract_main_text(read_table(spark, folder, "pages")).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "n_template_blocks",
+        "n_marked_blocks",
+    )
+
+
+def repeated_substrings(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Per document: what goes for repeating an earlier 100-byte string, and a digest of the rest."""
+    size = F.octet_length(whole_text()).cast("long")
+    return remove_repeated_substrings(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(
     spark: SparkSession, folder: PathLike, tokenizer_file: PathLike | None = None
 ) -> DataFrame:
@@ -76,3 +120,20 @@ def document_languages(spark: SparkSession, folder: PathLike) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Per document: its group of texts that share 80% of their four-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicate_groups(docs, Resemblance(words=4, threshold=0.8))
+
+
+def repeated_lines(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Per document: its text without the lines that occurred earlier, and where those stood."""
+    return remove_repeated_units(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("kept_text").alias("text"),
+        F.size("removed").cast("long").alias("n_removed_lines"),
+        F.expr("aggregate(removed, 0L, (n, at) -> n + at.end - at.start) AS n_removed_chars"),
+        F.arrays_zip("removed.start", "removed.end").alias("removed_spans"),
+    )
