@@ -24,12 +24,12 @@ def carry(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(carried: DataFrame, **results: Column) -> DataFrame:
     """Undo ``carry`` and add ``results``. One that has an input column's name takes its place."""
-    pending = {name.lower(): value.alias(name) for name, value in results.items()}
-    columns = [
-        pending.pop(name.lower(), F.col(ROW)[name].alias(name))
-        for name in carried.schema[ROW].dataType.names
-    ]
-    return carried.select(*columns, *pending.values())
+    pending = {name.lower(): (name, value) for name, value in results.items()}
+    inputs = carried.schema[ROW].dataType.names
+    columns = [pending.pop(name.lower(), (name, F.col(ROW)[name])) for name in inputs]
+    names, values = zip(*columns, *pending.values())
+    # The names come last, or Spark would let an input column shadow a working column.
+    return carried.select(*[value.alias(f"_{n}") for n, value in enumerate(values)]).toDF(*names)
 
 
 def whole_text() -> Column:
