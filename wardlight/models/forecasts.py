@@ -17,8 +17,6 @@ from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
-SEASON_YEARS = 4
-GROWTH_YEARS = 2
 # Growth beyond these factors a year is taken for a change in recording, and not extrapolated.
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 # Each year further back counts this much of the year after it.
@@ -76,22 +74,21 @@ def forecast_department_visits(
 
 
 def _hospital_forecast(history: DataFrame) -> DataFrame:
-    """Next year's ``demand`` in each month: that month in recent years, grown to next year's level.
+    """Next year's ``demand`` in each month: that month in all years, grown to next year's level.
 
-    Growth is the median of the year-on-year ratios, so a gap or a partly recorded month does not
-    bend it. A month that was never recorded gets no row.
+    Growth is the weighted median of the year-on-year ratios, and demand a weighted geometric mean.
+    A month weighs by its recency and its visits, so a few stray records from before the warehouse
+    began bend neither. A month that was never recorded gets no row.
     """
-    months = aggregate(
-        history.where(f"years_back <= {SEASON_YEARS}"),
-        ["years_back", "month_no"],
-        {"visits": "sum(visits)"},
-    )
     year_before = """sum(visits) OVER (
         PARTITION BY month_no ORDER BY years_back RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING
     )"""
-    growth = f"least(greatest(nvl(median(ratio) OVER (), 1), {MIN_GROWTH}), {MAX_GROWTH})"
-    grown = months.selectExpr(
-        "*", f"IF(years_back <= {GROWTH_YEARS}, visits / {year_before}, NULL) AS ratio"
-    ).selectExpr("*", f"visits * power({growth}, years_back) AS projected")
-    weighted_mean = f"sum(projected * {_WEIGHT}) / sum({_WEIGHT})"
-    return aggregate(grown, ["month_no"], {"demand": weighted_mean})
+    months = aggregate(history, ["years_back", "month_no"], {"visits": "sum(visits)"}).selectExpr(
+        "*", f"{year_before} AS before", f"visits * {_WEIGHT} AS weight"
+    )
+    votes = f"ceil(1000 * least(visits, before) * {_WEIGHT})"
+    median_ratio = f"percentile(visits / before, 0.5, {votes}) OVER ()"
+    growth = f"least(greatest(nvl({median_ratio}, 1), {MIN_GROWTH}), {MAX_GROWTH})"
+    grown = months.selectExpr("*", f"ln(visits) + years_back * ln({growth}) AS projected")
+    demand = "exp(try_divide(sum(projected * weight), sum(weight)))"
+    return aggregate(grown, ["month_no"], {"demand": demand})

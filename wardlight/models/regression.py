@@ -2,7 +2,8 @@
 
 All features are categories or coarse numbers, so training rows can be tallied into cells of equal
 features first. The fit is the same as on single rows, but only that one tally reads the visits,
-and the solver iterates over a table that stops growing with them.
+and the solver iterates over a table that stops growing with them. Every category value seen in
+training gets a coefficient. The solver is L-BFGS, whose cost is linear in their number.
 """
 
 from __future__ import annotations
@@ -11,20 +12,24 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.frames import aggregate, cached
-from wardlight.sources.scratch import materialize_and_measure
+from wardlight.sources.scratch import materialize_and_measure, release
 
-# The most frequent category values get a coefficient each. Rarer and unseen ones get none, which is
-# what the penalty would have shrunk them toward.
-MAX_COEFFICIENTS = 2_000
 # The penalty, as a number of imaginary observations in which a feature has no effect.
 LINEAR_PRIOR_ROWS = 2
 LOGISTIC_PRIOR_ROWS = 30
+CELLS_PER_TASK = 250_000
+_SOLVER = {"standardization": False, "weightCol": "weight", "maxIter": 500, "tol": 1e-7}
+_LABEL_VARIANCE = (
+    "sum(weight * label * label) / sum(weight) - power(sum(weight * label) / sum(weight), 2)"
+)
 
 
 @dataclass(frozen=True)
@@ -54,15 +59,15 @@ def predict_value(
 ) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the numeric expression ``label``."""
 
-    def estimator(training_rows: int) -> Estimator:
-        return LinearRegression(
-            solver="normal",
-            standardization=False,
-            regParam=LINEAR_PRIOR_ROWS / training_rows,
-            weightCol="weight",
-        )
+    def estimator(training_rows: int, label_deviation: float) -> Estimator:
+        # Spark divides this penalty by the labels' standard deviation.
+        penalty = LINEAR_PRIOR_ROWS / training_rows * label_deviation
+        return LinearRegression(solver="l-bfgs", regParam=penalty, **_SOLVER)
 
-    return _fit_and_predict(training, rows, features, label, estimator, uninformed=0.0)
+    cells = aggregate(
+        features.add_to(training), features.names, {"weight": "count(*)", "label": f"avg({label})"}
+    )
+    return _fit_and_predict(cells, rows, features, estimator, F.col("prediction"), uninformed=0.0)
 
 
 def predict_chance(
@@ -70,44 +75,48 @@ def predict_chance(
 ) -> DataFrame:
     """Add to ``rows`` a ``prediction`` of the probability that the condition ``label`` holds."""
 
-    def estimator(training_rows: int) -> Estimator:
-        return GeneralizedLinearRegression(
-            family="binomial", regParam=LOGISTIC_PRIOR_ROWS / training_rows, weightCol="weight"
-        )
+    def estimator(training_rows: int, label_deviation: float) -> Estimator:
+        penalty = LOGISTIC_PRIOR_ROWS / training_rows
+        return LogisticRegression(family="binomial", regParam=penalty, **_SOLVER)
 
-    return _fit_and_predict(training, rows, features, f"int({label})", estimator, uninformed=0.5)
+    labelled = features.add_to(training).withColumn("label", F.expr(f"double({label})"))
+    cells = aggregate(labelled, [*features.names, "label"], {"weight": "count(*)"})
+    chance = vector_to_array(F.col("probability"))[1]
+    return _fit_and_predict(cells, rows, features, estimator, chance, uninformed=0.5)
 
 
 def _fit_and_predict(
-    training: DataFrame,
+    tallied: DataFrame,
     rows: DataFrame,
     features: Features,
-    label: str,
-    estimator: Callable[[int], Estimator],
+    estimator: Callable[[int, float], Estimator],
+    prediction: Column,
     uninformed: float,
 ) -> DataFrame:
-    tallied = aggregate(
-        features.add_to(training), features.names, {"weight": "count(*)", "label": f"avg({label})"}
-    )
-    cells, (training_rows, lowest, highest) = materialize_and_measure(
-        features.with_levels(tallied), "training", "struct(sum(weight), min(label), max(label))"
+    # Rounded labels and a fixed order keep the layout of the input from steering the solver.
+    cells, (count, training_rows, lowest, highest, variance) = materialize_and_measure(
+        features.with_levels(tallied).withColumn("label", F.round("label", 9)),
+        "training",
+        f"struct(count(*), sum(weight), min(label), max(label), {_LABEL_VARIANCE})",
     )
     if lowest == highest:
+        release(cells)
         return rows.withColumn("prediction", F.lit(uninformed if lowest is None else lowest))
 
-    levels = aggregate(
-        cells.selectExpr("explode(levels) AS level", "weight"), ["level"], {"uses": "sum(weight)"}
-    )
-    frequent = levels.orderBy(F.desc("uses"), "level").take(MAX_COEFFICIENTS)
+    # One row per coefficient, so this is no larger than the model.
+    levels = sorted(row[0] for row in cells.select(F.explode("levels")).distinct().collect())
     encoder = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(
-                [row.level for row in frequent], inputCol="levels", outputCol="indicators"
-            ),
+            CountVectorizerModel.from_vocabulary(levels, inputCol="levels", outputCol="indicators"),
             VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features"),
         ]
     )
-    with cached(encoder.transform(cells).select("features", "label", "weight")) as encoded:
-        model = estimator(training_rows).fit(encoded)
+    placed = cells.repartition(count // CELLS_PER_TASK + 1, *features.names)
+    ordered = encoder.transform(placed.sortWithinPartitions(*features.names, "label"))
+    with cached(ordered.select("features", "label", "weight")) as encoded:
+        model = estimator(training_rows, abs(variance) ** 0.5).fit(encoded)
+    release(cells)
+    # The training summary holds the session, which cannot be sent to the tasks that score rows.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     predicted = model.transform(encoder.transform(features.with_levels(features.add_to(rows))))
-    return predicted.select(*rows.columns, "prediction")
+    return predicted.select(*rows.columns, prediction.alias("prediction"))
