@@ -16,6 +16,7 @@ from wardlight.models.predictions import (
     predict_readmission,
 )
 from wardlight.models.satisfaction import adjusted_provider_satisfaction
+from wardlight.operators.matrices import MAX_DIRECT_UNKNOWNS
 from wardlight.schema import DEPARTMENTS, DIMENSIONS
 from wardlight.specs import spec_sql
 
@@ -128,6 +129,24 @@ def test_the_forecast_beats_repeating_last_year(spark, folder):
     assert error <= 0.95 * (result.prior_year_visits - result.actual_visits).abs().sum()
 
 
+def test_the_rarest_of_thousands_of_diagnoses_are_told_apart(spark, tmp_path):
+    def stays(code, length, year=2024):
+        return {**stay(date(year, 2, 1), length, "Paid"), "diagnosis_id": code}
+
+    visits = [stays(code, 3) for code in range(4_200)] * 21 + [stays(-1, 1), stays(-2, 20)] * 20
+    visits += [stays(-1, 1, 2025), stays(-2, 20, 2025)]
+    result = predict_length_of_stay(spark, write_warehouse(tmp_path, visits))
+    predicted = {row.actual_days: row.predicted_days for row in result.collect()}
+    assert predicted[1] < 1.3 and predicted[20] > 15
+
+
+def test_a_history_that_ended_years_ago_still_gives_a_forecast(spark, tmp_path):
+    visits = [stay(date(2020, month, 1), 0, "Paid") for month in range(1, 13)] * 50
+    warehouse = write_warehouse(tmp_path, visits, {DEPARTMENTS: [(1, "A")]})
+    forecasts = [row.forecast_visits for row in forecast_department_visits(spark, warehouse).collect()]
+    assert forecasts == pytest.approx([50] * 12)
+
+
 @pytest.mark.parametrize(
     "model, changed_visits",
     [
@@ -216,7 +235,17 @@ def test_there_are_as_many_clusters_as_the_points_allow(spark, tmp_path, spends)
     assert len({(row.total_spend, row.cluster_id) for row in result}) == len(set(spends))
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"], indirect=True)
+@pytest.fixture
+def many_codes_dir(tmp_path):
+    """More diagnoses than are solved directly."""
+    visits = [
+        dict(provider_id=n % 3, diagnosis_id=n % (MAX_DIRECT_UNKNOWNS + 99), satisfaction_score=n % 7)
+        for n in range(3_000)
+    ]
+    return write_warehouse(tmp_path, visits)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "many_codes_dir"], indirect=True)
 def test_adjusted_satisfaction_equals_a_dense_ridge_regression(spark, folder):
     query = """SELECT provider_id, diagnosis_id, satisfaction_score::DOUBLE AS score
         FROM fact_visits

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, without_broadcasts
+from wardlight.operators import skew
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.graphs import connected_components, page_rank
 from wardlight.operators.intervals import daily_coverage, merge_intervals
@@ -67,6 +69,15 @@ def test_hot_keys_are_found_and_only_those(skewed_frame):
     assert find_hot_keys(skewed_frame.where("key != 7"), ["key"], "id") is None
 
 
+def test_a_key_with_a_tiny_share_is_hot_above_the_absolute_limit(spark, monkeypatch):
+    rows = spark.range(6_000_000).selectExpr("id", "IF(id < 2500, -1, id) AS key")
+    assert find_hot_keys(rows, ["key"], "id") is None
+    monkeypatch.setattr(skew, "MAX_KEY_ROWS", 2_000)
+    hot = find_hot_keys(rows, ["key"], "id")
+    assert rows.where("key = -1").selectExpr(hot.salts).first()[0] > 1
+    assert len(hot.sizes) == 1 and hot.total_rows / hot.slices <= 2_000
+
+
 def test_split_windows_equal_whole_ones_and_spread_the_hot_keys(spark, skewed, skewed_frame):
     expected = []
     in_order = sorted(skewed, key=lambda row: (str(row[0]), *row[1:3]))
@@ -188,6 +199,17 @@ def test_components_of_long_chains_cycles_and_a_hub(spark):
     assert dict(rows_of(result)) == {node: low for low, group in groups.items() for node in group}
 
 
+def test_loops_keep_only_their_last_table(spark):
+    chain = frame(spark, [(n, n + 1, 1) for n in range(9)], "low bigint, high bigint, weight bigint")
+    nodes = spark.range(10).toDF("node")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    assert connected_components(nodes, chain).where("component = 0").count() == 10
+    assert page_rank(nodes, chain.toDF("source", "target", "weight"), 6, 0.8).count() == 10
+    left = Counter(folder.name.partition("-")[0] for folder in set(shared.glob("*/*")) - before)
+    assert left["links"] == left["scores"] == 1
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_with_dead_ends_and_isolated_nodes(spark, iterations):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (2, 3, 5), (4, 3, 1)]
@@ -237,3 +259,10 @@ def test_both_solvers_find_the_solution(spark, max_direct):
         max_direct,
     )
     assert_same_rows(rows_of(result), zip(items, solution.tolist()))
+
+
+def test_a_solver_that_stalls_raises_an_error(spark):
+    equations = frame(spark, [(1, 1.0, 1.0)], "item bigint, diagonal double, constant double")
+    singular = frame(spark, [(0, 1, 1.0)], "row bigint, item bigint, weight double")
+    with pytest.raises(ArithmeticError, match="stalled"):
+        solve(equations, singular, max_direct=0)

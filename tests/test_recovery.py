@@ -22,8 +22,8 @@ def lose_executor_data(spark):
 def test_a_loss_after_every_step_changes_nothing(spark, small_dir, monkeypatch, name):
     write = DataFrameWriter.parquet
 
-    def write_then_lose(writer, path):
-        write(writer, path)
+    def write_then_lose(writer, path, **options):
+        write(writer, path, **options)
         lose_executor_data(spark)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)

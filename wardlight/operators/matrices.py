@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.frames import aggregate
 from wardlight.operators.skew import left_join, lookup
-from wardlight.sources.scratch import materialize, materialize_and_measure
+from wardlight.sources.scratch import materialize, materialize_and_measure, release
 
 # A task multiplies about this many vector entries at a time, which bounds its memory.
 CHUNK_ENTRIES = 2_000_000
@@ -20,6 +20,8 @@ CHUNK_ENTRIES = 2_000_000
 MAX_DIRECT_UNKNOWNS = 1_000
 # The iterative solver stops when the residual has shrunk by this factor.
 RESIDUAL_TOLERANCE = 1e-11
+# It gives up after this many iterations in a row that fail to halve the lowest error so far.
+MAX_STALLED_ITERATIONS = 100
 
 
 def gram_matrix(vectors: DataFrame, chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
@@ -28,33 +30,50 @@ def gram_matrix(vectors: DataFrame, chunk_entries: int = CHUNK_ENTRIES) -> DataF
     Each row holds an array of distinct ``items`` and an array of their ``weights``. With weights
     of 1, the ``value`` for ``item_a`` and ``item_b`` counts the rows in which they occur together.
 
-    Rows are not expanded into pairs of items. Each task multiplies its own rows, one item at a
-    time, by adding up the vectors that contain the item, and emits only the resulting entries.
+    The result is quadratic in the length of a row, so callers must bound that.
+    """
+    both_sides = vectors.selectExpr("items AS leads", "weights AS factors", "items", "weights")
+    return sparse_product(both_sides, chunk_entries)
+
+
+def sparse_product(
+    rows: DataFrame, chunk_entries: int = CHUNK_ENTRIES, above_diagonal: bool = False
+) -> DataFrame:
+    """The product ``X'Y``, optionally only where ``item_a < item_b``.
+
+    Each row holds a row of X as ``leads`` and ``factors``, and that of Y as ``items`` and
+    ``weights``. It costs the product of the two lengths. A task multiplies its own rows one lead at
+    a time, by adding up the rows of Y that go with it, and emits only those sums.
     """
 
     # These functions are nested so that they travel with the task, and workers need no install.
     def multiply(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        leads, items = (
+            chunk[side].flatten().dictionary_encode(null_encoding="encode")
+            for side in ("leads", "items")
+        )
+        factors, weights = (chunk[side].flatten().to_numpy() for side in ("factors", "weights"))
+        row_of_lead = np.repeat(np.arange(len(chunk)), chunk["leads"].value_lengths().to_numpy())
         lengths = chunk["items"].value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
-        vector_of_entry = np.repeat(np.arange(len(lengths)), lengths)
-        weights = chunk["weights"].flatten().to_numpy()
-        items = chunk["items"].flatten().dictionary_encode(null_encoding="encode")
-        codes = items.indices.to_numpy()
-        entries_by_code = np.split(np.argsort(codes), np.cumsum(np.bincount(codes)))[:-1]
-        for code, entries in enumerate(entries_by_code):
-            holders = vector_of_entry[entries]
+        lead_codes, codes = leads.indices.to_numpy(), items.indices.to_numpy()
+        entries_by_lead = np.split(np.argsort(lead_codes), np.cumsum(np.bincount(lead_codes)))[:-1]
+        for lead, entries in enumerate(entries_by_lead):
+            holders = row_of_lead[entries]
             sizes = lengths[holders]
             gathered = np.arange(sizes.sum())
             gathered += np.repeat(starts[holders] - (np.cumsum(sizes) - sizes), sizes)
-            sums = np.bincount(codes[gathered], weights[gathered] * weights[entries].repeat(sizes))
-            found = np.flatnonzero(sums)
-            yield pa.record_batch(
+            met = pa.array(codes[gathered]).dictionary_encode()
+            products = weights[gathered] * factors[entries].repeat(sizes)
+            sums = np.bincount(met.indices.to_numpy(), products).astype(float)
+            found = pa.record_batch(
                 {
-                    "item_a": items.dictionary.take(np.full(len(found), code)),
-                    "item_b": items.dictionary.take(found),
-                    "value": sums[found],
+                    "item_a": leads.dictionary.take(np.full(len(sums), lead)),
+                    "item_b": items.dictionary.take(met.dictionary),
+                    "value": sums,
                 }
             )
+            yield found.filter(pc.less(*found.columns[:2])) if above_diagonal else found
 
     def multiply_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, entries = [], 0
@@ -67,7 +86,7 @@ def gram_matrix(vectors: DataFrame, chunk_entries: int = CHUNK_ENTRIES) -> DataF
         if entries:
             yield from multiply(pa.concat_batches(held))
 
-    partial = vectors.select("items", "weights").mapInArrow(
+    partial = rows.select("leads", "factors", "items", "weights").mapInArrow(
         multiply_in_chunks, "item_a bigint, item_b bigint, value double"
     )
     return aggregate(partial, ["item_a", "item_b"], {"value": "sum(value)"})
@@ -97,7 +116,10 @@ def solve(
 
 
 def _conjugate_gradients(equations: DataFrame, entries: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned with D. An iteration is linear in the ``entries``."""
+    """Conjugate gradients, preconditioned with D. An iteration is linear in the ``entries``.
+
+    Raises ``ArithmeticError`` rather than return a solution that has not converged.
+    """
     squared_residual = "nvl(sum(residual * residual / diagonal), 0)"
     start = equations.selectExpr(
         "item",
@@ -107,11 +129,17 @@ def _conjugate_gradients(equations: DataFrame, entries: DataFrame) -> DataFrame:
         "constant / diagonal AS direction",
     )
     state, error = materialize_and_measure(start, "solver", squared_residual)
-    goal = error * RESIDUAL_TOLERANCE**2
-    while error > goal:
+    goal, lowest, stalled, stored = error * RESIDUAL_TOLERANCE**2, error, 0, state
+    while not error <= goal:
+        row_sums = materialize(_row_sums(state, entries), "solver")
         state, curvature = materialize_and_measure(
-            _with_image(state, entries), "solver", "sum(direction * image)"
+            _with_image(state, entries, row_sums), "solver", "sum(direction * image)"
         )
+        release(stored, row_sums)
+        stored = state
+        lowest, stalled = (error, 0) if error < lowest / 2 else (lowest, stalled + 1)
+        if not curvature > 0 or stalled > MAX_STALLED_ITERATIONS:
+            raise ArithmeticError(f"The solver stalled at error {error:.3g}, short of {goal:.3g}")
         step = error / curvature
         state = state.withColumns(
             {
@@ -127,11 +155,15 @@ def _conjugate_gradients(equations: DataFrame, entries: DataFrame) -> DataFrame:
     return state.select("item", "solution")
 
 
-def _with_image(state: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``image``: the product of ``D - X'X`` and the vector ``direction``."""
+def _row_sums(state: DataFrame, entries: DataFrame) -> DataFrame:
+    """The product of X and the vector ``direction``."""
     forward = lookup(entries, state.select("item", "direction"), ["item"], "row", match_nulls=True)
-    per_row = aggregate(forward, ["row"], {"row_sum": "sum(weight * direction)"})
-    back = lookup(entries, materialize(per_row, "solver"), ["row"], "nvl(item, 0)")
+    return aggregate(forward, ["row"], {"row_sum": "sum(weight * direction)"})
+
+
+def _with_image(state: DataFrame, entries: DataFrame, row_sums: DataFrame) -> DataFrame:
+    """Add ``image``: the product of ``D - X'X`` and the vector ``direction``."""
+    back = lookup(entries, row_sums, ["row"], "nvl(item, 0)")
     per_item = aggregate(back, ["item"], {"overlap": "sum(weight * row_sum)"})
     return (
         left_join(state, per_item, ["item"], match_nulls=True)

@@ -7,7 +7,7 @@ all look alike. Such keys are spread over many tasks. No row is ever left out fo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -23,6 +23,8 @@ BUCKETS = 2**16
 HOT_KEY_ROWS = 2_000
 MAX_HOT_BUCKETS = 2**11
 MIN_SLICES = BUCKETS // MAX_HOT_BUCKETS
+# However small its share, a bucket is also hot if it exceeds the average one by this many rows.
+MAX_KEY_ROWS = 4_000_000
 
 _SALT = "_salt"
 
@@ -31,24 +33,35 @@ _SALT = "_salt"
 class HotKeys:
     """The keys to split.
 
-    ``test`` is true for their rows. It looks at hash buckets, which treats null like any value; a
-    key that merely shares a hot bucket is split needlessly, and nothing worse.
+    They are known by their hash buckets, which treats null like any value; a key that merely shares
+    a hot bucket is split needlessly, and nothing worse. ``sizes`` has the rows of each such bucket.
     """
 
-    test: str
-    buckets: int
+    bucket: str
+    sizes: Mapping[int, int]
     total_rows: int
     id_span: int
 
+    @property
+    def test(self) -> str:
+        """True for the rows of hot keys."""
+        return f"{self.bucket} IN ({', '.join(map(str, sorted(self.sizes)))})"
+
     @property
     def slices(self) -> int:
         """How many parts to make. The square root keeps both them and their number small."""
-        return max(MIN_SLICES, math.isqrt(self.total_rows // HOT_KEY_ROWS))
+        balanced = math.isqrt(self.total_rows // HOT_KEY_ROWS)
+        return max(MIN_SLICES, balanced, math.ceil(self.total_rows / MAX_KEY_ROWS))
 
     @property
-    def salts(self) -> int:
-        """The slices for a join, where repeating the hot buckets may at most double a table."""
-        return min(self.slices, BUCKETS // self.buckets)
+    def salts(self) -> str:
+        """A row's slices for a join. None is under an average bucket, so a table at most doubles."""
+        largest_first = sorted(self.sizes.items(), key=lambda entry: (-entry[1], entry[0]))
+        counts = ", ".join(
+            f"{bucket}L, {min(self.slices, math.ceil(size * BUCKETS / self.total_rows))}"
+            for bucket, size in largest_first
+        )
+        return f"IF({self.test}, map({counts})[{self.bucket}], 1)"
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -65,12 +78,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys
     )
     candidate = f"IF(size > {HOT_KEY_ROWS}, struct(bucket, size, low, high), NULL)"
     [(total, candidates)] = sizes.selectExpr("sum(size)", f"collect_list({candidate})").collect()
-    hot = [found for found in candidates if found.size * MAX_HOT_BUCKETS > total]
+    hot = [
+        found
+        for found in candidates
+        if found.size > min(total / MAX_HOT_BUCKETS, total / BUCKETS + MAX_KEY_ROWS)
+    ]
     if not hot:
         return None
     return HotKeys(
-        test=f"{bucket} IN ({', '.join(str(found.bucket) for found in sorted(hot))})",
-        buckets=len(hot),
+        bucket=bucket,
+        sizes={found.bucket: found.size for found in hot},
         total_rows=total,
         id_span=max(found.high for found in hot) - min(found.low for found in hot) + 1,
     )
@@ -136,7 +153,7 @@ def repeated_lookup(
 def _salted(rows: DataFrame, hot: HotKeys | None, row_id: str) -> DataFrame:
     if hot is None:
         return rows
-    return rows.withColumn(_SALT, F.expr(f"IF({hot.test}, pmod(hash({row_id}), {hot.salts}), 0)"))
+    return rows.withColumn(_SALT, F.expr(f"pmod(hash({row_id}), {hot.salts})"))
 
 
 def _salted_join(
@@ -144,7 +161,7 @@ def _salted_join(
 ) -> DataFrame:
     if hot is None:
         return left_join(salted, table, keys, match_nulls)
-    every_salt = F.expr(f"explode(sequence(0, IF({hot.test}, {hot.salts - 1}, 0)))")
+    every_salt = F.expr(f"explode(sequence(0, {hot.salts} - 1))")
     repeated = table.withColumn(_SALT, every_salt)
     return left_join(salted, repeated, [*keys, _SALT], match_nulls).drop(_SALT)
 

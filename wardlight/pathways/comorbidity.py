@@ -2,63 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.functions.measures import HAS_PATIENT
 from wardlight.operators.frames import aggregate
-from wardlight.operators.matrices import gram_matrix
+from wardlight.operators.matrices import sparse_product
 from wardlight.operators.skew import lookup
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
+# A patient with more diagnoses than this is *wide*, and is cut into blocks of about this many.
+BLOCK_CODES = 128
+
 
 def diagnosis_pairs(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """The pairs of diagnoses that two or more patients share, with exact counts and their lift.
 
     A lift of 3 means that the two occur together three times as often as they would by chance.
-    The counts are the entries of a sparse matrix product, so patients are never expanded into
-    pairs of their diagnoses.
+
+    The counts are a sparse matrix product, which is quadratic in a patient's diagnoses. But a pair
+    needs two patients, so it shows up even if each diagnosis *spares* its widest patient. That one
+    is added back by a join, and a shared record with thousands of codes costs linear work.
     """
     visits = Warehouse(spark, warehouse_dir).visits.where(
         f"{HAS_PATIENT} AND diagnosis_id IS NOT NULL"
     )
-    together = materialize(gram_matrix(_diagnosis_vectors(visits)), "co-occurrence")
-
-    def patients_with(side: str) -> DataFrame:
-        return together.where("item_a = item_b").selectExpr(
-            f"item_a AS diagnosis_{side}", f"bigint(value) AS patients_{side}"
-        )
+    held = materialize(visits.select("patient_id", "diagnosis_id").distinct(), "diagnoses-held")
+    counted = Observation()
+    widths = aggregate(held, ["patient_id"], {"width": "count(*)"})
+    wide = materialize(
+        widths.observe(counted, F.count("*").alias("patients")).where(f"width > {BLOCK_CODES}"),
+        "wide-patients",
+    )
+    entries = lookup(held, wide, ["patient_id"], row_id="diagnosis_id")
+    widest = "max_by(patient_id, width)"
+    usage = aggregate(entries, ["diagnosis_id"], {"patients": "count(*)", "spared": widest})
+    shared = materialize(usage.where("patients > 1"), "diagnoses")
+    entries = lookup(entries, shared, ["diagnosis_id"], "patient_id", counted=held)
+    together = materialize(sparse_product(_tiles(entries), above_diagonal=True), "co-occurrence")
 
-    population = together.where("item_a IS NULL AND item_b IS NULL").select("value").scalar()
+    of_wide = held.join(wide, "patient_id", "semi").toDF("spared", "diagnosis_b")
     return (
-        together.where("item_a < item_b AND value >= 2")
-        .toDF("diagnosis_a", "diagnosis_b", "shared")
-        .join(patients_with("a"), "diagnosis_a")
-        .join(patients_with("b"), "diagnosis_b")
-        .withColumn("population", population)
+        together.toDF("diagnosis_a", "diagnosis_b", "others")
+        .join(shared.toDF("diagnosis_a", "patients_a", "spared"), "diagnosis_a")
+        .join(of_wide.withColumn("itself", F.lit(1)), ["spared", "diagnosis_b"], "left")
+        .withColumn("shared_patients", F.expr("bigint(others) + nvl(itself, 0)"))
+        .where("shared_patients > 1")
+        .join(shared.drop("spared").toDF("diagnosis_b", "patients_b"), "diagnosis_b")
         .selectExpr(
             "diagnosis_a",
             "diagnosis_b",
             "patients_a",
             "patients_b",
-            "bigint(shared) AS shared_patients",
-            "shared * population / (double(patients_a) * patients_b) AS lift",
+            "shared_patients",
+            f"{counted.get['patients']}D * shared_patients / patients_a / patients_b AS lift",
         )
     )
 
 
-def _diagnosis_vectors(visits: DataFrame) -> DataFrame:
-    """One 0/1 vector per patient over the diagnoses that more than one patient has.
-
-    No other diagnosis can be in a pair, so stray ids on a shared record do not widen its vector.
-    Every patient also gets the null item, whose entry in the product counts the population.
-    """
-    usage = aggregate(visits, ["diagnosis_id"], {"is_shared": "min(patient_id) < max(patient_id)"})
-    shared = materialize(usage.where("is_shared"), "diagnoses")
-    patients = aggregate(
-        lookup(visits, shared, ["diagnosis_id"], row_id="visit_id"),
-        ["patient_id"],
-        {"items": "array_append(collect_set(IF(is_shared, diagnosis_id, NULL)), NULL)"},
+def _tiles(entries: DataFrame) -> DataFrame:
+    """Each block of the diagnoses that do not spare a patient, with each block of all of theirs."""
+    blocks = aggregate(
+        entries.where("patients > 1").selectExpr(
+            "*", f"pmod(hash(diagnosis_id), ceil(width / {BLOCK_CODES})) AS block"
+        ),
+        ["patient_id", "block"],
+        {
+            "leads": "collect_list(diagnosis_id) FILTER (WHERE NOT patient_id <=> spared)",
+            "items": "collect_list(diagnosis_id)",
+        },
+    )
+    cut = blocks.where("block IS NOT NULL")
+    across = cut.where("size(leads) > 0").drop("items").join(cut.drop("leads"), "patient_id")
+    whole = blocks.where("block IS NULL AND size(items) > 1").select("leads", "items")
+    return whole.union(across.select("leads", "items").hint("rebalance")).selectExpr(
+        "*", "array_repeat(1D, size(leads)) AS factors", "array_repeat(1D, size(items)) AS weights"
     )
-    return patients.selectExpr("items", "array_repeat(1D, size(items)) AS weights")
