@@ -21,9 +21,13 @@ def per_file(value: Callable[[Table], object]) -> str:
 IS_WELL_FORMED = f"({FIELD_COUNT} = {per_file(lambda table: len(table.file_fields))})"
 
 
+def has_fields_of(table: Table) -> str:
+    return f"{FIELD_COUNT} = {len(table.file_fields)}"
+
+
 def is_row_of(table: Table) -> str:
     """Whether a line of ``table``'s file gives a row. A blank line has too few fields for that."""
-    return f"(NOT is_header AND {FIELD_COUNT} = {len(table.file_fields)})"
+    return f"(NOT is_header AND {has_fields_of(table)})"
 
 
 def field(table: Table, column: str) -> str:

@@ -7,18 +7,18 @@ CR of a CRLF ending is still part of ``line_text``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.lines import is_row_of
+from wardlight.functions.lines import has_fields_of, is_row_of
 from wardlight.operators.frames import empty_frame, union_all
 from wardlight.operators.ordered import accumulate, position
 from wardlight.schema import LOOKUPS, PATIENTS, PROVIDERS, TABLES, VISITS, Table
 from wardlight.sources.folders import Location, PathLike
-from wardlight.sources.text import TextFile
+from wardlight.sources.text import TextFiles
 from wardlight.sources.versions import table_location
 
 LANDED_SCHEMA = "delivery_id bigint, file_name string, line_no bigint, line_text string"
@@ -104,51 +104,54 @@ class LandedDeliveries:
 
 
 class CsvDeliveries:
-    """Folders of CSV files. A folder named by a number is that delivery, any other delivery 1."""
+    """Folders of CSV files. A folder named by a number is that delivery, any other delivery 1.
+
+    All files of one kind are read together, so plans do not grow with the number of deliveries.
+    """
 
     def __init__(self, folder: Location, after: int | None):
+        folder = Location(folder.spark, folder.qualified())
         files = _csv_files([folder]) or _csv_files(
-            [child for child in folder.children() if child.name.isdecimal()]
+            [child for child in folder.children() if re.fullmatch("[0-9]+", child.name)]
         )
         if not files:
             raise FileNotFoundError(f"{folder.path} holds no delivery")
-        self.files = [file for file in files if after is None or file.delivery_id > after]
+        self.files = [file for file in files if after is None or _delivery_of(file) > after]
         self.no_lines = as_lines(empty_frame(folder.spark, LANDED_SCHEMA), VISITS)
 
     def lines(self, *tables: Table) -> DataFrame:
-        per_file = (
-            file.labelled(TextFile(file.location).lines())
-            for file in self.files
-            if not tables or file.table in tables
+        per_kind = (
+            _labelled(TextFiles(files).lines(), files)
+            for table in tables or TABLES
+            if (files := self._files_of(table))
         )
-        return union_all([self.no_lines, *per_file])
+        return union_all([self.no_lines, *per_kind])
 
     def numbered_visit_lines(self, delivery_id: int | None = None) -> DataFrame:
-        per_file = (
-            file.labelled(TextFile(file.location).numbered_lines(is_row_of(VISITS), "visit_id"))
-            for file in self.files
-            if file.table is VISITS and delivery_id in (None, file.delivery_id)
-        )
-        return union_all([self.no_lines.withColumn("visit_id", F.expr("0L")), *per_file])
+        lines = self.no_lines.withColumn("visit_id", F.expr("0L"))
+        if files := self._files_of(VISITS, delivery_id):
+            numbered = TextFiles(files).numbered_lines(has_fields_of(VISITS), "visit_id")
+            lines = lines.unionByName(_labelled(numbered, files))
+        return lines
 
+    def _files_of(self, table: Table, delivery_id: int | None = None) -> list[Location]:
+        of_kind = (file for file in self.files if file.name == table.file_name)
+        return [file for file in of_kind if delivery_id in (None, _delivery_of(file))]
 
-@dataclass(frozen=True)
-class _CsvFile:
-    delivery_id: int
-    table: Table
-    location: Location
 
-    def labelled(self, lines: DataFrame) -> DataFrame:
-        return lines.selectExpr(
-            f"{self.delivery_id}L AS delivery_id", f"'{self.table.file_name}' AS file_name", "*"
-        )
+def _csv_files(folders: list[Location]) -> list[Location]:
+    names = {table.file_name for table in TABLES}
+    return [file for folder in folders for file in folder.children("*.csv") if file.name in names]
+
+
+def _delivery_of(file: Location) -> int:
+    folder = file.path.split("/")[-2]
+    return int(folder) if re.fullmatch("[0-9]+", folder) else 1
 
 
-def _csv_files(folders: list[Location]) -> list[_CsvFile]:
-    tables = {table.file_name: table for table in TABLES}
-    return [
-        _CsvFile(int(folder.name) if folder.name.isdecimal() else 1, tables[file.name], file)
-        for folder in folders
-        for file in folder.children("*.csv")
-        if file.name in tables
-    ]
+def _labelled(lines: DataFrame, files: list[Location]) -> DataFrame:
+    """Replace the paths of files of one kind, of which several can only be in numbered folders."""
+    folder = "substring_index(substring_index(file_path, '/', -2), '/', 1)"
+    delivery = _delivery_of(files[0]) if len(files) == 1 else folder
+    labels = f"bigint({delivery}) AS delivery_id", f"'{files[0].name}' AS file_name"
+    return lines.selectExpr(*labels, "*").drop("file_path")

@@ -1,65 +1,86 @@
-"""A text file of any size as numbered lines, read in parallel and never shuffled."""
+"""Text files of any size and number as numbered lines, read in parallel and never shuffled."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.frames import aggregate
 from wardlight.sources.folders import Location
 
-# At Spark's default split size, this is a file of over 200 TB and a broadcast of under 100 MB.
-MAX_BROADCAST_SPLITS = 2_000_000
+# At Spark's default split size, this is over 100 TB of text and a broadcast of about 200 MB.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+_SPLIT = ["file_path", "split_start"]
+_SO_FAR_IN_FILE = "OVER (PARTITION BY file_path ORDER BY split_start)"
+# monotonically_increasing_id counts a task's rows in its lower 33 bits.
+_TASK_BASE = "(last >> 33 << 33)"
 
 
-class TextFile:
-    """One file whose lines end at LF. A CR before it stays in the line.
+class TextFiles:
+    """Files whose lines end at LF, read by a single scan. A CR before the LF stays in the line.
 
     Spark numbers the rows of each split consecutively but leaves gaps between splits. One extra
-    pass counts the rows per split, which gives the constant that closes each gap. The optimizer
-    drops that pass where the number is not used.
+    pass counts the rows per split, which gives the constant that closes each gap. For a single
+    file, the optimizer drops that pass where the number is not used.
     """
 
-    def __init__(self, file: Location):
-        _pin_file_splits(file.spark)
-        self.file = file
-        self.scanned = (
-            file.spark.read.text(file.path, lineSep="\n")
-            .selectExpr(
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS line_no",
-                "value AS line_text",
-            )
-            .withColumn("is_header", F.expr("line_no = 0"))
+    def __init__(self, files: Sequence[Location]):
+        spark = _with_pinned_splits(files[0].spark)
+        text = spark.read.text([file.path for file in files], lineSep="\n")
+        size = text._jdf.queryExecution().analyzed().stats().sizeInBytes()
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        self._few_splits = len(files) + size // split_bytes <= MAX_BROADCAST_SPLITS
+        self._is_header = "serial = 0" if len(files) == 1 else "line_no = 1"
+        self._scanned = text.selectExpr(
+            "_metadata.file_path AS file_path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
         )
 
     def lines(self) -> DataFrame:
-        """Every line as ``line_no`` (from 1), ``line_text`` and ``is_header``."""
-        return self._close_gaps(self.scanned, "line_no", self.scanned).drop("split_start")
+        """Every line as ``file_path``, ``line_no`` (from 1), ``line_text`` and ``is_header``."""
+        splits = aggregate(self._scanned, _SPLIT, {"size": "count(*)", "last": "max(serial)"})
+        return self._numbered(self._scanned, splits)
 
     def numbered_lines(self, condition: str, name: str) -> DataFrame:
-        """The lines that meet ``condition``, with their place among those as ``name``."""
-        chosen = self.scanned.where(condition).withColumn(name, F.monotonically_increasing_id())
-        numbered = self._close_gaps(chosen, name, chosen)
-        return self._close_gaps(numbered, "line_no", self.scanned).drop("split_start")
-
-    def _close_gaps(self, rows: DataFrame, column: str, numbered: DataFrame) -> DataFrame:
-        """Renumber ``column`` so that it runs from 1 without gaps over the rows of ``numbered``."""
-        extents = {"size": "count(*)", "last": f"max({column})"}
-        splits = aggregate(numbered, ["split_start"], extents)
-        shifts = splits.selectExpr(
-            "split_start", "sum(size) OVER (ORDER BY split_start) - last AS shift"
+        """The lines after a header that meet ``condition``, with their place among those as ``name``."""
+        counts = {
+            "size": "count(*)",
+            "last": "max(serial)",
+            "chosen": "count_if(is_chosen)",
+            "starts_chosen": "min(serial) <=> min(IF(is_chosen, serial, NULL))",
+        }
+        in_task = f"sum(chosen) OVER (PARTITION BY {_TASK_BASE} ORDER BY last)"
+        in_file = f"sum(chosen - int(split_start = 0 AND starts_chosen)) {_SO_FAR_IN_FILE}"
+        splits = aggregate(self._scanned.withColumn("is_chosen", F.expr(condition)), _SPLIT, counts)
+        splits = splits.selectExpr("*", f"{in_file} - ({_TASK_BASE} + {in_task} - 1) AS place_shift")
+        chosen = self._scanned.where(condition).withColumn("place", F.monotonically_increasing_id())
+        numbered = self._numbered(chosen, splits, f"place + place_shift AS {name}")
+        return numbered.where("NOT is_header")
+
+    def _numbered(self, rows: DataFrame, splits: DataFrame, *columns: str) -> DataFrame:
+        shifts = splits.selectExpr("*", f"sum(size) {_SO_FAR_IN_FILE} - last AS shift")
+        shift = "coalesce(shift, raise_error(file_path || ' changed while it was being read'))"
+        return (
+            rows.join(F.broadcast(shifts) if self._few_splits else shifts, _SPLIT, "left")
+            .withColumn("line_no", F.expr(f"serial + {shift}"))
+            .selectExpr(
+                "file_path", "line_no", "line_text", f"{self._is_header} AS is_header", *columns
+            )
         )
-        split_bytes = self.file.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        if self.file.size() <= MAX_BROADCAST_SPLITS * split_bytes:
-            shifts = F.broadcast(shifts)
-        shift = f"coalesce(shift, raise_error('{self.file.name} changed while it was being read'))"
-        joined = rows.join(shifts, "split_start", "left")
-        return joined.withColumn(column, F.expr(f"{column} + {shift}")).drop("shift")
 
 
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Make every pass cut a file alike. By default the cuts move when executors come and go."""
+def _with_pinned_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which every pass cuts files alike, as executors come and go.
+
+    A scan takes its splits from the session that opened the files, whichever session runs it.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    if copy.conf.get(setting, None) is None:
+        copy.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return copy
