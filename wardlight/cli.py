@@ -26,7 +26,8 @@ from wardlight.streaming.runner import Pace
 SHARED_OPTIONS = {
     "as_of": dict(type=date.fromisoformat, default=None, help="the reporting day; default: today"),
     "target": dict(help="the folder that the job maintains; default: a trial run that is not kept"),
-    "database": dict(help="the catalog database for the views; default: this session only"),
+    "database": dict(help="the catalog database in which all sessions find the views"),
+    "secret": dict(help="the key behind the pseudonyms, or @FILE; default: a new one, not kept"),
     "pace": dict(type=Pace, help="keep running, such as every '5 minutes'; default: catch up"),
 }
 # Errors that a wrong path, option or statement causes. They are shown without a traceback.
@@ -45,7 +46,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlight", description="Hospital visit analytics.")
+    parser = argparse.ArgumentParser(
+        prog="wardlight", description="Hospital visit analytics.", fromfile_prefix_chars="@"
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -59,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source")
     load.add_argument("warehouse_dir")
     load.add_argument("--after", type=int, help="consider only deliveries with a higher id")
+    load.add_argument("--database", help="name the eight tables in this catalog database")
 
     sql = add_command("sql", _sql, _sql)
     sql.add_argument("warehouse_dir")
@@ -106,7 +110,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Refresh the warehouse and print a JSON report. Fails unless the newest delivery loaded."""
-    report = load_warehouse(spark, options.source, options.warehouse_dir, options.after)
+    report = load_warehouse(
+        spark, options.source, options.warehouse_dir, options.after, options.database
+    )
     print(json.dumps(asdict(report), indent=2))
     return 0 if report.is_current else 1
 

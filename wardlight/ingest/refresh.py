@@ -8,21 +8,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.functions.dates import YEAR_END_CLOSE
+from wardlight.concurrency import run_concurrently
+from wardlight.functions.measures import DERIVED_COLUMNS
 from wardlight.ingest.cleaning import clean, parse
 from wardlight.ingest.validation import audit, objections
-from wardlight.operators.frames import empty_frame
+from wardlight.operators.frames import empty_frame, union_all
 from wardlight.plans.profiles import load_row_counts
-from wardlight.plans.reports import DEPARTMENT_REPORT, define_report_views, in_reading_order
-from wardlight.schema import DIMENSIONS, TABLES, VISITS
+from wardlight.plans.reports import (
+    BILLING_COLUMNS,
+    DEPARTMENT_REPORT,
+    define_report_views,
+    in_reading_order,
+)
+from wardlight.schema import DIMENSIONS, SCHEMA_NAME, TABLES, VISITS
+from wardlight.sources.catalog import define_table_views, quoted, repoint_views
 from wardlight.sources.deliveries import Deliveries, open_deliveries
-from wardlight.sources.folders import PathLike
+from wardlight.sources.folders import Location, PathLike
+from wardlight.sources.scratch import materialize
 from wardlight.sources.targets import open_target
 from wardlight.sources.versions import VersionedFolder
-from wardlight.sources.warehouse import LOAD_JOB, Warehouse
+from wardlight.sources.warehouse import DELIVERY_MARKER, LOAD_JOB, Warehouse
 
 log = logging.getLogger(__name__)
 
+READING_SCHEMA = (
+    "delivery_id bigint, table_name string, held_delivery_id bigint, row_count bigint, "
+    "total_billed bigint"
+)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -50,42 +63,70 @@ def typed_tables(deliveries: Deliveries, delivery_id: int) -> dict[str, DataFram
 
 
 def load_warehouse(
-    spark: SparkSession, source: PathLike, target: PathLike, after: int | None = None
+    spark: SparkSession,
+    source: PathLike,
+    target: PathLike,
+    after: int | None = None,
+    database: str | None = None,
 ) -> LoadReport:
     """Replace the warehouse at ``target`` by the last sound delivery in ``source``.
 
     A delivery is sound if it has all eight files, every line has the right number of fields and
     every dimension row has an id of its own. Each sound delivery would replace the whole
     warehouse, so only the last is written. If there is none, the warehouse stays as it is, or is
-    created empty. Lines go straight to their typed tables; nothing is staged on disk.
+    created empty. Lines go straight to their typed tables; nothing is staged on disk. Going back
+    to an older delivery is allowed, with a warning.
 
+    Views on the warehouse follow every load. With a ``database``, the tables get their names there.
     Pass the id of the delivery last dealt with as ``after`` to avoid checking older ones again.
     """
     deliveries = open_deliveries(spark, source, after)
-    versions = VersionedFolder(spark, open_target(spark, target, LOAD_JOB))
-    verdicts = dict(sorted(objections(audit(deliveries)).collect()))
+    root = open_target(spark, target, LOAD_JOB)
+    verdicts = _verdicts(deliveries)
     refused = {delivery: reasons for delivery, reasons in verdicts.items() if reasons}
-    for delivery, reasons in refused.items():
-        log.warning("Refused delivery %d: %s", delivery, "; ".join(reasons))
-
     loaded = max(verdicts.keys() - refused.keys(), default=None)
     if loaded is not None:
-        versions.publish(typed_tables(deliveries, loaded))
-        log.info("Loaded delivery %d", loaded)
-    elif not Warehouse(spark, target).exists():
-        versions.publish({table.name: empty_frame(spark, table.ddl) for table in TABLES})
-
-    row_counts = dict(load_row_counts(spark, target).collect())
+        _replace(root, deliveries, loaded)
+    elif not Warehouse(spark, root).exists():
+        no_rows = {table.name: empty_frame(spark, table.ddl) for table in TABLES}
+        VersionedFolder(spark, root).publish(no_rows)
+
+    warehouse = Warehouse(spark, root)
+    if database is not None:
+        define_table_views(warehouse, database)
+    repoint_views(warehouse)
+    row_counts = dict(load_row_counts(spark, warehouse).collect())
     log.info("Rows in the warehouse: %s", row_counts)
     return LoadReport(loaded, refused, row_counts)
 
 
+def _verdicts(deliveries: Deliveries) -> dict[int, list[str]]:
+    """Every delivery, in ascending order, with the reasons to refuse it."""
+    verdicts = dict(sorted(objections(audit(deliveries)).collect()))
+    for delivery, reasons in verdicts.items():
+        if reasons:
+            log.warning("Refused delivery %d: %s", delivery, "; ".join(reasons))
+    return verdicts
+
+
+def _replace(root: Location, deliveries: Deliveries, delivery_id: int) -> None:
+    held = Warehouse(root.spark, root).held_delivery()
+    if held is not None and delivery_id < held:
+        log.warning("Delivery %d replaces the later delivery %d", delivery_id, held)
+    tables, marker = typed_tables(deliveries, delivery_id), f"{DELIVERY_MARKER}{delivery_id}"
+    VersionedFolder(root.spark, root).publish(tables, markers=[marker])
+    log.info("Loaded delivery %d", delivery_id)
+
+
 def build_warehouse(
-    spark: SparkSession, source: PathLike, target: PathLike | None = None
+    spark: SparkSession,
+    source: PathLike,
+    target: PathLike | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the full refresh and return the visit table as it is then stored."""
     target = open_target(spark, target, LOAD_JOB)
-    load_warehouse(spark, source, target)
+    load_warehouse(spark, source, target, database=database)
     return Warehouse(spark, target).table(VISITS)
 
 
@@ -93,7 +134,7 @@ def refresh_and_report(
     spark: SparkSession,
     source: PathLike,
     target: PathLike | None = None,
-    as_of: date | None = YEAR_END_CLOSE,
+    as_of: date | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """From raw files to reports: refresh, define the report views, read the department scorecard.
@@ -104,3 +145,47 @@ def refresh_and_report(
     load_warehouse(spark, source, target)
     views = define_report_views(Warehouse(spark, target), as_of, database)
     return in_reading_order(DEPARTMENT_REPORT, spark.table(views[DEPARTMENT_REPORT]))
+
+
+def publish_warehouse(
+    spark: SparkSession,
+    source: PathLike,
+    target: PathLike | None = None,
+    database: str = SCHEMA_NAME,
+) -> DataFrame:
+    """Offer each delivery in turn, and record what a SQL user of ``database`` sees after each.
+
+    The eight tables and three reports get their names after the first sound load, and every later
+    one moves them along. Each row gives the rows and the billing that were read through one name.
+    """
+    deliveries, root = open_deliveries(spark, source), open_target(spark, target, LOAD_JOB)
+    readings, held = [empty_frame(spark, READING_SCHEMA)], None
+    for delivery_id, reasons in _verdicts(deliveries).items():
+        if not reasons:
+            _replace(root, deliveries, delivery_id)
+            repoint_views(Warehouse(spark, root))
+            if held is None:
+                define_report_views(Warehouse(spark, root), database=database)
+            held = delivery_id
+        if held is not None:
+            readings.append(materialize(_reading(spark, database, delivery_id, held), "reading"))
+    return union_all(readings)
+
+
+def _reading(spark: SparkSession, database: str, offered: int, held: int) -> DataFrame:
+    billed = {
+        VISITS.name: DERIVED_COLUMNS["visit_cost"],
+        **{table.name: "bigint(NULL)" for table in DIMENSIONS},
+        **BILLING_COLUMNS,
+    }
+
+    def figures(name: str) -> DataFrame:
+        return spark.table(f"{quoted(database)}.{name}").selectExpr(
+            f"{offered}L AS delivery_id",
+            f"'{name}' AS table_name",
+            f"{held}L AS held_delivery_id",
+            "count(*) AS row_count",
+            f"sum({billed[name]}) AS total_billed",
+        )
+
+    return union_all(run_concurrently(spark, figures, billed))

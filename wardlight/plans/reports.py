@@ -18,7 +18,7 @@ from wardlight.functions.dates import YEAR_END_CLOSE, date_literal, month_bounda
 from wardlight.functions.measures import DERIVED_COLUMNS, IS_DATED, MEASURES, TALLIES, named
 from wardlight.operators.comparisons import share_of_total, top
 from wardlight.operators.frames import union_all
-from wardlight.schema import DEPARTMENTS, PATIENTS, PROVIDERS, TABLES, VISITS
+from wardlight.schema import DEPARTMENTS, PATIENTS, PROVIDERS, VISITS
 from wardlight.sources.catalog import define_table_views, define_view
 from wardlight.sources.folders import PathLike
 from wardlight.sources.warehouse import Warehouse
@@ -29,6 +29,11 @@ DEPARTMENT_REPORT = "report_departments"
 REPORTED_TABLES = (VISITS, PATIENTS, PROVIDERS, DEPARTMENTS)
 # The column by which a report is listed, highest first. The views themselves have no order.
 READING_ORDER = {PROVIDER_REPORT: "total_visits", DEPARTMENT_REPORT: "total_billed"}
+BILLING_COLUMNS = {
+    PATIENT_REPORT: "total_spend",
+    PROVIDER_REPORT: "total_billed",
+    DEPARTMENT_REPORT: "total_billed",
+}
 
 _VISITS = f"(SELECT *, {', '.join(named(DERIVED_COLUMNS))} FROM {{fact_visits}})"
 _TALLIES = ", ".join(named(TALLIES))
@@ -133,23 +138,24 @@ def define_report_views(
 ) -> dict[str, str]:
     """Create or replace the three report views, and return the name to read each by.
 
-    The views store no rows and show what the tables hold when they are read. Without ``as_of``,
-    recency is counted to the day of reading. A ``database`` also gets all eight tables.
+    The views store no rows and show what the tables hold when they are read, also after later
+    loads. Without ``as_of``, recency is counted to the day of reading. A ``database`` also gets all
+    eight tables.
     """
-    spark = warehouse.spark
-    tables = define_table_views(warehouse, database, TABLES if database else REPORTED_TABLES)
+    if database is not None:
+        define_table_views(warehouse, database)
     definitions = report_definitions(as_of)
 
     def define(name: str) -> tuple[str, str]:
-        return name, define_view(spark, name, definitions[name].format(**tables), database)
+        return name, define_view(warehouse, name, definitions[name], database)
 
-    return dict(run_concurrently(spark, define, definitions))
+    return dict(run_concurrently(warehouse.spark, define, definitions))
 
 
 def publish_reports(
     spark: SparkSession,
     warehouse_dir: PathLike,
-    as_of: date | None = YEAR_END_CLOSE,
+    as_of: date | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Define the three report views and return control totals that are read through them.
@@ -160,12 +166,11 @@ def publish_reports(
     views = define_report_views(Warehouse(spark, warehouse_dir), as_of, database)
 
     def control_totals(name: str) -> DataFrame:
-        billed = "total_spend" if name == PATIENT_REPORT else "total_billed"
         return spark.table(views[name]).selectExpr(
             f"'{name}' AS view_name",
             "count(*) AS row_count",
             "sum(total_visits) AS total_visits",
-            f"sum({billed}) AS total_billed",
+            f"sum({BILLING_COLUMNS[name]}) AS total_billed",
         )
 
     return union_all(run_concurrently(spark, control_totals, views))
@@ -178,19 +183,19 @@ def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
 def _session_view(
     spark: SparkSession, warehouse_dir: PathLike, name: str, as_of: date | None = None
 ) -> DataFrame:
-    """A report on the warehouse's present files, which this session can also read by name."""
-    rows = report(Warehouse(spark, warehouse_dir), name, as_of)
-    rows.createOrReplaceTempView(name)
-    return rows
+    """A report on the warehouse's present files. The session also gets a live view of that name."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    define_view(warehouse, name, report_definitions(as_of)[name])
+    return report(warehouse, name, as_of)
 
 
 def report_patients(
-    spark: SparkSession, warehouse_dir: PathLike, as_of: date | None = YEAR_END_CLOSE
+    spark: SparkSession, warehouse_dir: PathLike, as_of: date | None = None
 ) -> DataFrame:
     """Per patient id with dated visits: lifetime spend, breadth of care, recency and value tier.
 
-    Recency is counted to ``as_of``, or to today if that is ``None``. The rows are also readable as
-    the session's view ``report_patients``.
+    Recency is counted to ``as_of``, by default today. The rows are also readable as the session's
+    view ``report_patients``.
     """
     return _session_view(spark, warehouse_dir, PATIENT_REPORT, as_of)
 

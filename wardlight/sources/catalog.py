@@ -1,44 +1,105 @@
-"""Make the warehouse readable by name from SQL."""
+"""Make the warehouse readable by name from SQL, and keep those names on its latest version."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 from wardlight.concurrency import run_concurrently
 from wardlight.schema import TABLES, Table
+from wardlight.sources.versions import READER_MARKER, VersionedFolder
 from wardlight.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _SessionView:
+    root: str
+    template: str
+
+
+_session_views: WeakKeyDictionary[SparkSession, dict[str, _SessionView]] = WeakKeyDictionary()
+
 
 def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def define_view(spark: SparkSession, name: str, query: str, database: str | None = None) -> str:
+def define_view(warehouse: Warehouse, name: str, template: str, database: str | None = None) -> str:
     """Create or replace a view and return the name to read it by.
 
-    The view keeps the text of ``query`` and resolves it at every read. With a ``database`` it is
-    stored in the catalog for all sessions, without one it lasts for this session.
+    ``{table_name}`` in the ``template`` stands for that warehouse table. The view keeps its text
+    and resolves it at every read. Without a ``database`` it lasts for this session. With one it is
+    stored in the catalog for all sessions, and reads the table views of that database.
     """
-    if database is None:
-        kind, view = "TEMPORARY VIEW", quoted(name)
-    else:
-        kind, view = "VIEW", f"{quoted(database)}.{quoted(name)}"
-    spark.sql(f"CREATE OR REPLACE {kind} {view} AS {query}")
-    return view
-
-
-def define_table_views(
-    warehouse: Warehouse, database: str | None = None, tables: Iterable[Table] = TABLES
-) -> dict[str, str]:
-    """Give tables their names in the catalog. Returns the name to read each table by."""
+    if database is not None:
+        view = _in(database, name)
+        query = template.format(**{table.name: _in(database, table.name) for table in TABLES})
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return view
+    used = [table for table in TABLES if f"{{{table.name}}}" in template]
+    query = template.format(**{table.name: _files(warehouse, table) for table in used})
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {query}")
+    views = _session_views.setdefault(warehouse.spark, {})
+    views[name] = _SessionView(warehouse.root.qualified(), template)
+    return quoted(name)
+
+
+def define_table_views(warehouse: Warehouse, database: str | None = None) -> dict[str, str]:
+    """Give the eight tables their names in the catalog. Returns the name to read each by."""
     spark = warehouse.spark
+    owner = warehouse.root.qualified().replace("\\", "\\\\").replace("'", "\\'")
+
+    def define(table: Table) -> tuple[str, str]:
+        if database is None:
+            return table.name, define_view(warehouse, table.name, f"SELECT * FROM {{{table.name}}}")
+        view, files = _in(database, table.name), _files(warehouse, table)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{owner}' AS SELECT * FROM {files}")
+        return table.name, view
+
     if database is not None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    views = dict(run_concurrently(spark, define, TABLES))
+    if database is not None and warehouse.folder is not warehouse.root:
+        _mark_read(warehouse, database)
+    return views
+
+
+def repoint_views(warehouse: Warehouse) -> None:
+    """Move all views on earlier versions of a load's target to this one.
+
+    That covers the databases that the target has on record, unless one was since given to another
+    warehouse, and the session views of this process. A database that this session's catalog lacks
+    keeps its version, which is then not listed as superseded.
+    """
+    catalog, root = warehouse.spark.catalog, warehouse.root.qualified()
+    for database, version in VersionedFolder(warehouse.spark, warehouse.root).readers().items():
+        visits = _in(database, TABLES[0].name)
+        if version.folder.name == warehouse.folder.name:
+            continue
+        if not catalog.tableExists(visits):
+            log.warning("Database %s is not in this catalog, so its views were not moved", database)
+        elif catalog.getTable(visits).description == root:
+            define_table_views(warehouse, database)
+        else:
+            _mark_read(warehouse, database)
+    for session, views in list(_session_views.items()):
+        for name, view in list(views.items()):
+            if view.root == root and session.sparkContext is warehouse.spark.sparkContext:
+                define_view(Warehouse(session, warehouse.root), name, view.template)
+
+
+def _mark_read(warehouse: Warehouse, database: str) -> None:
+    (warehouse.folder / f"{READER_MARKER}{database.lower()}").touch()
+
+
+def _in(database: str, name: str) -> str:
+    return f"{quoted(database)}.{quoted(name)}"
 
-    def define(table: Table) -> tuple[str, str]:
-        files = f"parquet.{quoted(warehouse.location(table).qualified())}"
-        return table.name, define_view(spark, table.name, f"SELECT * FROM {files}", database)
 
-    return dict(run_concurrently(spark, define, tables))
+def _files(warehouse: Warehouse, table: Table) -> str:
+    return f"parquet.{quoted(warehouse.location(table).qualified())}"

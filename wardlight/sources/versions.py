@@ -8,7 +8,7 @@ output in force, and nothing depends on renaming folders, which object stores ca
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,6 +22,8 @@ from wardlight.sources.folders import FreshFolder, Location, PathLike
 PUBLISHED_MARKER = "_PUBLISHED"
 # Marks a version that adds to the ones before it instead of replacing them.
 INCREMENT_MARKER = "_INCREMENT"
+# Followed by a name, marks a version to which that database's views have been pointed.
+READER_MARKER = "_READ-BY-"
 _VERSION_NAME = re.compile(r"v(-?\d+)-[0-9a-f]{32}")
 
 
@@ -69,12 +71,20 @@ class VersionedFolder:
                 break
         return versions
 
+    def readers(self) -> dict[str, Version]:
+        """Each database that has views on this folder, with the version that they read."""
+        return {
+            marker.name.removeprefix(READER_MARKER): version
+            for version in reversed(self._started())
+            for marker in version.folder.children(f"{READER_MARKER}*")
+        }
+
     def superseded(self) -> list[str]:
-        """The folders that were replaced or abandoned, for a retention job to expire."""
+        """The folders that were replaced or abandoned and that no database reads, for expiry."""
         in_force = self.in_force()
         if not in_force:
             return []
-        needed = {version.folder.path for version in in_force}
+        needed = {version.folder.path for version in [*in_force, *self.readers().values()]}
         return [
             version.folder.path
             for version in self._started()
@@ -101,15 +111,19 @@ class VersionedFolder:
         self._own.append(folder)
 
     def publish(
-        self, tables: Mapping[str, DataFrame], number: int | None = None, increment: bool = False
+        self,
+        tables: Mapping[str, DataFrame],
+        number: int | None = None,
+        increment: bool = False,
+        markers: Sequence[str] = (),
     ) -> Version:
         """Write ``tables`` side by side as one new version, by default with the next number."""
         with self.publishing(number) as version:
             run_concurrently(
                 self.root.spark, lambda name: tables[name].write.parquet(version.path(name)), tables
             )
-            if increment:
-                (version.folder / INCREMENT_MARKER).touch()
+            for marker in [*markers, INCREMENT_MARKER] if increment else markers:
+                (version.folder / marker).touch()
         return version
 
     def discard_own(self, keep: int = 2) -> None:

@@ -14,6 +14,9 @@ from wardlight.sources.targets import is_target_of
 from wardlight.sources.versions import VersionedFolder, table_location
 
 LOAD_JOB = "warehouse-load"
+UPDATE_JOB = "warehouse-update"
+# A version names the last delivery that went into it by an empty file.
+DELIVERY_MARKER = "_DELIVERY-"
 
 
 class Warehouse:
@@ -21,16 +24,32 @@ class Warehouse:
 
     ``root`` is either the target of a load, whose latest version is opened, or any folder that
     holds the tables as ``<table name>.parquet``. A later load does not affect an open warehouse.
+
+    An open warehouse can stand wherever a folder is expected. Queries then share its file listings
+    and its ``summaries``: tallies of all visits, by the columns that each is listed under.
     """
 
     def __init__(self, spark: SparkSession, root: PathLike):
+        if isinstance(root, Warehouse):
+            vars(self).update(vars(root))
+            return
         self.spark = spark
-        self.folder = Location(spark, root)
-        if is_target_of(self.folder, LOAD_JOB):
+        self.root = self.folder = Location(spark, root)
+        if any(is_target_of(self.root, job) for job in (LOAD_JOB, UPDATE_JOB)):
             latest = VersionedFolder(spark, root).latest()
             self.folder = latest.folder if latest else self.folder
+        self.summaries: dict[tuple[str, ...], DataFrame] = {}
         self._tables: dict[Table, DataFrame] = {}
 
+    def __fspath__(self) -> str:
+        return self.folder.path
+
+    def held_delivery(self) -> int | None:
+        """The delivery that these tables were last loaded from, if that is known."""
+        for marker in self.folder.children(f"{DELIVERY_MARKER}*"):
+            return int(marker.name.removeprefix(DELIVERY_MARKER))
+        return None
+
     def exists(self) -> bool:
         return self.location(VISITS).exists()
 
