@@ -109,6 +109,7 @@ def visit_scans(plan):
     "name, scans",
     [
         ("total_billed", [["medication_cost", "treatment_cost"]]),
+        ("total_patients_seen", [["patient_id"]]),
         ("visits_by_gender", [["patient_id"]]),
         ("top_diagnoses", [["diagnosis_id", "medication_cost", "treatment_cost"]]),
         ("month_over_month", [["date_of_visit", "medication_cost", "treatment_cost"]]),

@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.example import DELIVERY
 from tests.support import (
@@ -14,13 +15,16 @@ from tests.support import (
     write_rows,
     write_warehouse,
 )
-from wardlight.ingest.refresh import refresh_and_report
-from wardlight.plans.analysis import run_analysis
+from wardlight import year_end
+from wardlight.ingest import refresh
+from wardlight.ingest.refresh import build_warehouse, load_warehouse, refresh_and_report
+from wardlight.plans.analysis import SUMMARIES, run_analysis
 from wardlight.plans.marts import DETAIL_TABLE, visit_detail_mart
-from wardlight.plans.reports import define_report_views, publish_reports, report_definitions
+from wardlight.plans.reports import publish_reports, report_definitions
 from wardlight.registry import named_queries
 from wardlight.schema import VISITS
-from wardlight.sources.scratch import materialize, shared_folder
+from wardlight.sources.folders import Location
+from wardlight.sources.scratch import materialize, release, shared_folder
 from wardlight.sources.upserts import UpsertTable
 from wardlight.sources.versions import VersionedFolder, read_published
 from wardlight.sources.warehouse import Warehouse
@@ -30,7 +34,7 @@ VISIT = {"patient_id": 1, "date_of_visit": date(2020, 3, 15)}
 
 def test_published_views_hold_the_reports_and_can_be_replaced(spark, awkward_dir, small_dir):
     publish_reports(spark, awkward_dir)
-    publish_reports(spark, small_dir)
+    year_end.publish_reports(spark, small_dir)
     for name in report_definitions():
         assert_matches_spec(spark.table(name), small_dir, name)
 
@@ -38,12 +42,13 @@ def test_published_views_hold_the_reports_and_can_be_replaced(spark, awkward_dir
 @pytest.mark.parametrize("name", report_definitions())
 def test_a_report_is_readable_by_its_name(spark, small_dir, name):
     spark.catalog.dropTempView(name)
-    named_queries()[name](spark, small_dir)
+    getattr(year_end, name, named_queries()[name])(spark, small_dir)
     assert_matches_spec(spark.table(name), small_dir, name)
 
 
-def test_views_show_current_rows_as_of_today(spark, tmp_path):
-    define_report_views(Warehouse(spark, write_warehouse(tmp_path, [VISIT])))
+@pytest.mark.parametrize("job", ["publish_reports", "report_patients"])
+def test_views_show_current_rows_as_of_today(spark, tmp_path, job):
+    named_queries()[job](spark, write_warehouse(tmp_path, [VISIT]))
     late = tmp_path / "fact_visits.parquet" / "late.parquet"
     write_rows(late, VISITS.columns, [{"visit_id": 2, **VISIT}])
     row = spark.sql("SELECT *, current_date() AS today FROM report_patients").first()
@@ -65,6 +70,50 @@ def test_views_in_a_database_serve_other_sessions_and_follow_a_refresh(spark, tm
     assert len(spark.newSession().catalog.listTables("gold")) == 11
 
 
+def test_all_views_follow_a_plain_load_and_keep_their_folder_until_then(
+    spark, tmp_path, monkeypatch, caplog
+):
+    def visits_seen():
+        names = ["ward.report_providers", "report_providers"]
+        totals = [other.table(name).selectExpr("sum(total_visits)").first()[0] for name in names]
+        return {other.table("ward.fact_visits").count(), *totals}
+
+    target, other = tmp_path / "it's here", spark.newSession()
+    shorter = write_csv(tmp_path / "2", {**DELIVERY, "visits.csv": DELIVERY["visits.csv"][:3]})
+    load_warehouse(spark, write_csv(tmp_path / "1", DELIVERY), target, database="ward")
+    publish_reports(spark, target, database="ward")
+    publish_reports(other, target)
+    assert visits_seen() == {9}
+    build_warehouse(spark, shorter, target)
+    assert visits_seen() == {2} and Warehouse(spark, target).held_delivery() == 2
+
+    # A load that stops before it moves the views leaves their folder in use.
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "repoint_views", lambda warehouse: None)
+        load_warehouse(spark, tmp_path / "1", target)
+    assert "Delivery 1 replaces the later delivery 2" in caplog.text
+    assert VersionedFolder(spark, target).superseded() == [str(*target.glob("v1-*"))]
+
+    # A database that was given to another warehouse is not taken back.
+    publish_reports(spark, write_warehouse(tmp_path / "other", [VISIT]), database="ward")
+    load_warehouse(spark, shorter, target)
+    assert visits_seen() == {1, 2} and len(VersionedFolder(spark, target).superseded()) == 3
+
+
+def test_the_analysis_shares_its_passes_over_the_visits(spark, small_dir, monkeypatch):
+    write, scans = DataFrameWriter.parquet, []
+
+    def count_scans(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        scans.append(plan.count("Relation [visit_id#"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_scans)
+    run_analysis(spark, small_dir)
+    # One more pass finds the top patients before their rows are written.
+    assert 0 < sum(scans) and sum(scans) + len(SUMMARIES) + 1 <= 13
+
+
 def test_the_analysis_stores_every_result_and_replaces_an_earlier_run(
     spark, small_dir, awkward_dir, tmp_path
 ):
@@ -130,6 +179,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_tables_can_be_released(spark, small_dir):
+    table = materialize(spark.range(3), "numbers")
+    files = [Location(spark, file) for file in table.inputFiles()]
+    release(table)
+    assert not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(Warehouse(spark, small_dir).table(VISITS))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -12,12 +12,15 @@ from wardlight.functions.arithmetic import (
     truncated_quotient,
     whole_quotient,
 )
+from wardlight.functions.bands import COST_BANDS
 from wardlight.functions.dates import month_start
 
 # Columns derived for each visit. A visit that lacks either cost has no cost: it is counted but not
 # billed. The two costs can add up to more than 32 bits.
+_COST = "CAST(treatment_cost AS BIGINT) + medication_cost"
 DERIVED_COLUMNS = {
-    "visit_cost": "CAST(treatment_cost AS BIGINT) + medication_cost",
+    "visit_cost": _COST,
+    "cost_band": COST_BANDS.label(_COST),
     "stay_days": "datediff(discharge_date, admitted_date)",
     "visit_month": month_start("date_of_visit"),
     "visit_year": "year(date_of_visit)",
@@ -44,6 +47,7 @@ BASIC_TALLIES = {
 }
 TALLIES = {
     **BASIC_TALLIES,
+    "dated_visits": "count(date_of_visit)",
     "coverage_sum": "sum(insurance_coverage)",
     "covered_visits": "count(insurance_coverage)",
     "stay_days_sum": "sum(stay_days)",

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.measures import BASIC_TALLIES, measured, tallies_for
+from wardlight.functions.measures import BASIC_TALLIES, TALLIES, measured, tallies_for
 from wardlight.operators.frames import aggregate, sums_of
 from wardlight.operators.skew import lookup
 from wardlight.schema import DIMENSIONS, Table
@@ -58,6 +58,20 @@ def tally(visits: DataFrame, *keys: str) -> DataFrame:
     return aggregate(visits, keys, BASIC_TALLIES)
 
 
+def tally_all(
+    warehouse: Warehouse, keys: Sequence[str], tallies: Mapping[str, str] = BASIC_TALLIES
+) -> DataFrame:
+    """Tallies of all visits by their columns, merged from a summary if the warehouse has one."""
+    for grain, summary in warehouse.summaries.items():
+        held = {(name, TALLIES.get(name)) for name in summary.columns}
+        if set(keys) <= set(grain) and held.issuperset(tallies.items()):
+            counts = [name for name in tallies if tallies[name].startswith("count")]
+            merged = sums_of(tallies) | {name: f"nvl(sum({name}), 0)" for name in counts}
+            is_exact = len(keys) == len(grain)
+            return summary.select(*keys, *tallies) if is_exact else aggregate(summary, keys, merged)
+    return aggregate(warehouse.visits, keys, tallies)
+
+
 def tally_by(
     warehouse: Warehouse,
     rows: DataFrame,
@@ -72,7 +86,8 @@ def tally_by(
     joins = _joins(rows.columns, by)
     needed = dict.fromkeys([*by, *(dimension.key for dimension in joins)])
     grain = [column for column in needed if column in rows.columns]
-    result = aggregate(rows, grain, tallies)
+    is_all = rows is warehouse.visits
+    result = tally_all(warehouse, grain, tallies) if is_all else aggregate(rows, grain, tallies)
     for dimension, columns in joins.items():
         members = warehouse.table(dimension).select(dimension.key, *columns)
         grain = [column for column in grain if column != dimension.key or column in by] + columns

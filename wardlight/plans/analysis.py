@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardlight.concurrency import run_concurrently
 from wardlight.functions.dates import YEAR_END_CLOSE
-from wardlight.operators.frames import cached
-from wardlight.operators.star import tally
+from wardlight.functions.measures import BASIC_TALLIES, TALLIES, tallies_for
+from wardlight.operators.frames import aggregate, cached
 from wardlight.plans import breakdowns, headlines, profiles, rankings, reports, segments, trends
 from wardlight.sources.folders import PathLike
 from wardlight.sources.targets import open_target
@@ -64,6 +64,15 @@ STAGES = {
 }
 REPORT_STAGE = 8
 
+# The tallies from which most results are merged. All but two stay small however many visits come.
+SUMMARIES = {
+    ("service_type", "referral_source", "payment_status", "insurance_id", "cost_band"): TALLIES,
+    ("department_id", "diagnosis_id"): BASIC_TALLIES,
+    ("visit_month", "procedure_id"): BASIC_TALLIES,
+    ("provider_id",): tallies_for("emergency_pct"),
+    ("patient_id",): tallies_for("dated_visits"),
+}
+
 
 def run_analysis(
     spark: SparkSession,
@@ -80,7 +89,7 @@ def run_analysis(
     results = _results(warehouse, as_of)
     output = VersionedFolder(spark, open_target(spark, target, "analysis"))
 
-    with _shared_tallies(warehouse), output.publishing() as version:
+    with _summarised(warehouse), output.publishing() as version:
 
         def store(result: tuple[int, str]) -> str:
             stage, name = result
@@ -110,7 +119,7 @@ def _results(
 
     return {
         **{
-            (stage, query.__name__): partial(query, spark, warehouse.folder)
+            (stage, query.__name__): partial(query, spark, warehouse)
             for stage, queries in STAGES.items()
             for query in queries
         },
@@ -120,14 +129,12 @@ def _results(
 
 
 @contextmanager
-def _shared_tallies(warehouse: Warehouse) -> Iterator[None]:
-    """Cache the aggregates that several results start from; Spark finds them in their plans.
-
-    This turns eighteen passes over the visits into four, and eight shuffles by patient into one.
-    """
-    keys = ("patient_id", "department_id", "diagnosis_id")
-    shared = [trends.monthly_tallies(warehouse), *(tally(warehouse.visits, key) for key in keys)]
+def _summarised(warehouse: Warehouse) -> Iterator[None]:
+    """Cache the ``SUMMARIES`` for a block, and offer them to every query on ``warehouse``."""
     with ExitStack() as caches:
-        held = [caches.enter_context(cached(tallies)) for tallies in shared]
-        run_concurrently(warehouse.spark, lambda tallies: tallies.count(), held)
+        caches.callback(warehouse.summaries.clear)
+        for grain, tallies in SUMMARIES.items():
+            summary = aggregate(warehouse.visits, grain, tallies)
+            warehouse.summaries[grain] = caches.enter_context(cached(summary))
+        run_concurrently(warehouse.spark, lambda rows: rows.count(), warehouse.summaries.values())
         yield

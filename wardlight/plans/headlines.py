@@ -11,7 +11,7 @@ from wardlight.functions.arithmetic import whole_quotient
 from wardlight.functions.dates import month_boundaries
 from wardlight.functions.measures import MEASURES, TALLIES, measured
 from wardlight.operators.frames import aggregate
-from wardlight.operators.star import tally
+from wardlight.operators.star import tally_all
 from wardlight.schema import PATIENTS
 from wardlight.sources.folders import PathLike
 from wardlight.sources.warehouse import Warehouse
@@ -50,9 +50,9 @@ def _totals(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
 
     Patients are counted in a subquery, which reads another column and shuffles nothing but ids.
     """
-    visits = Warehouse(spark, warehouse_dir).visits
-    patients = tally(visits, "patient_id").selectExpr("count(patient_id)")
-    return aggregate(visits, [], TALLIES).withColumn("total_patients_seen", patients.scalar())
+    warehouse = Warehouse(spark, warehouse_dir)
+    patients = total_patients_seen(spark, warehouse).scalar()
+    return tally_all(warehouse, [], TALLIES).withColumn("total_patients_seen", patients)
 
 
 def _figures(spark: SparkSession, warehouse_dir: PathLike, *names: str) -> DataFrame:
@@ -93,7 +93,8 @@ def total_visits(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
 
 def total_patients_seen(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """The exact number of distinct patient ids in visits, known or not."""
-    return _figures(spark, warehouse_dir, "total_patients_seen")
+    patients = tally_all(Warehouse(spark, warehouse_dir), ["patient_id"])
+    return patients.selectExpr("count(patient_id) AS total_patients_seen")
 
 
 def avg_visit_cost(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.functions.measures import tallies_for
 from wardlight.operators.frames import aggregate, union_all
-from wardlight.plans.reports import report, report_definitions
+from wardlight.operators.star import tally_all
+from wardlight.plans.reports import DEPARTMENT_REPORT, PATIENT_REPORT, PROVIDER_REPORT
 from wardlight.schema import (
     CITIES,
     DEPARTMENTS,
@@ -51,7 +53,7 @@ def table_inventory(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     relations = [
         *((table.name, "BASE TABLE", warehouse.table(table)) for table in TABLES),
-        *((name, "VIEW", report(warehouse, name)) for name in report_definitions()),
+        *((name, "VIEW", rows) for name, rows in _report_keys(warehouse).items()),
     ]
     counts = union_all(
         rows.selectExpr(
@@ -64,6 +66,18 @@ def table_inventory(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     )
 
 
+def _report_keys(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """For each report, a row for each of its rows, without the work of its other columns."""
+    patients = tally_all(warehouse, ["patient_id"], tallies_for("dated_visits"))
+    known = warehouse.table(DEPARTMENTS).selectExpr("department_id", "department_id AS known_id")
+    departments = tally_all(warehouse, ["department_id"]).join(known, "department_id", "left")
+    return {
+        PATIENT_REPORT: patients.where("dated_visits > 0"),
+        PROVIDER_REPORT: tally_all(warehouse, ["provider_id"]),
+        DEPARTMENT_REPORT: departments.select("known_id").distinct(),
+    }
+
+
 def column_profile(warehouse: Warehouse, table: Table) -> DataFrame:
     """Each column's declared type and nullability, and its nulls, counted in a single scan."""
     nulls = aggregate(
@@ -99,10 +113,14 @@ def profile_columns(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
 
 def category_counts(warehouse: Warehouse, categories: Mapping[str, Table]) -> DataFrame:
     """Each distinct value of these columns as ``attribute`` and ``member``, with its rows."""
+
+    def counted(name: str, table: Table) -> DataFrame:
+        if table is VISITS:
+            return tally_all(warehouse, [name]).withColumnRenamed("total_visits", "row_count")
+        return aggregate(warehouse.table(table), [name], {"row_count": "count(*)"})
+
     return union_all(
-        aggregate(warehouse.table(table), [name], {"row_count": "count(*)"}).selectExpr(
-            f"'{name}' AS attribute", f"{name} AS member", "row_count"
-        )
+        counted(name, table).selectExpr(f"'{name}' AS attribute", f"{name} AS member", "row_count")
         for name, table in categories.items()
     )
 

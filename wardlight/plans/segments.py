@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.bands import AGE_GROUPS, COST_BANDS, VALUE_TIERS
+from wardlight.functions.bands import AGE_GROUPS, VALUE_TIERS
 from wardlight.functions.measures import BASIC_TALLIES, measured
 from wardlight.operators.frames import aggregate, sums_of
-from wardlight.operators.star import tally, tally_by
+from wardlight.operators.star import tally_all, tally_by
 from wardlight.sources.folders import PathLike
 from wardlight.sources.warehouse import Warehouse
 
 
 def visit_cost_bands(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
     """The number of visits in each band of billed cost. Visits without a cost are in the last."""
-    visits = Warehouse(spark, warehouse_dir).visits
-    banded = visits.selectExpr(f"{COST_BANDS.label('visit_cost')} AS cost_band")
-    return aggregate(banded, ["cost_band"], {"visit_count": "count(*)"}).orderBy("cost_band")
+    bands = tally_all(Warehouse(spark, warehouse_dir), ["cost_band"])
+    return bands.selectExpr("cost_band", "total_visits AS visit_count").orderBy("cost_band")
 
 
 def patient_value_segments(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
@@ -25,7 +24,7 @@ def patient_value_segments(spark: SparkSession, warehouse_dir: PathLike) -> Data
 
     Undated visits count here, unlike in the patient report, so a patient's tier can differ.
     """
-    patients = tally(Warehouse(spark, warehouse_dir).visits, "patient_id")
+    patients = tally_all(Warehouse(spark, warehouse_dir), ["patient_id"])
     tiered = patients.withColumn("patient_segment", F.expr(VALUE_TIERS.label("total_billed")))
     segments = aggregate(
         tiered,

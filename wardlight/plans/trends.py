@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from wardlight.functions.measures import BASIC_TALLIES, IS_DATED, measured
 from wardlight.operators.comparisons import direction
 from wardlight.operators.frames import aggregate, sums_of
-from wardlight.operators.star import tally, tally_by
+from wardlight.operators.star import tally_all, tally_by
 from wardlight.sources.folders import PathLike
 from wardlight.sources.warehouse import Warehouse
 
 
 def monthly_tallies(warehouse: Warehouse) -> DataFrame:
-    return tally(warehouse.visits.where(IS_DATED), "visit_month")
+    return tally_all(warehouse, ["visit_month"]).where("visit_month IS NOT NULL")
 
 
 def yearly_trend(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
