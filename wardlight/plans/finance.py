@@ -19,6 +19,8 @@ from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
 CASE_TYPE = ["diagnosis_id", "procedure_id", "service_type"]
+# The most that adding up doubles can leave behind where expected costs cancel out exactly.
+_ROUNDING_ERROR = f"count(*) * sum(abs(avg_cost)) * {2**-52}D"
 
 
 def room_charges(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
@@ -81,7 +83,7 @@ def provider_case_mix(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame
         {
             "costed_visits": "count(*)",
             "total_billed": "sum(visit_cost)",
-            "expected_billed": "sum(avg_cost)",
+            "expected_billed": f"IF(abs(sum(avg_cost)) <= {_ROUNDING_ERROR}, 0, sum(avg_cost))",
         },
     )
     return providers.withColumn("cost_ratio", F.expr(fraction("total_billed", "expected_billed")))
