@@ -14,12 +14,12 @@ from tests.support import (
     write_landed,
     write_rows,
 )
-from wardlight.ingest import merge, refresh
+from wardlight.ingest import merge, refresh, update
 from wardlight.ingest.merge import merge_patients, rejected_patient_lines
 from wardlight.ingest.refresh import build_warehouse, load_warehouse, refresh_and_report
 from wardlight.operators.skew import HOT_KEY_ROWS
 from wardlight.registry import named_queries
-from wardlight.schema import TABLES, VISITS
+from wardlight.schema import CITIES, TABLES, VISITS
 from wardlight.sources.deliveries import open_deliveries
 from wardlight.sources.versions import read_published
 from wardlight.sources.warehouse import Warehouse
@@ -84,6 +84,24 @@ def test_csv_visits_are_loaded_in_two_passes_without_being_shuffled(spark, tmp_p
     assert "Exchange" not in plan[: plan.index("BroadcastExchange")]
 
 
+def test_many_deliveries_share_their_scans_and_leave_the_settings_alone(spark, tmp_path):
+    before, scans = spark.conf.getAll, []
+    for count in (2, 50):
+        for number in range(count):
+            visits = [*[""] * (number % 2), *DELIVERY["visits.csv"][: 2 + number % 7]]
+            write_csv(tmp_path / str(number), {**DELIVERY, "visits.csv": visits})
+        audit = named_queries()["check_primary_keys"](spark, tmp_path)
+        scans.append(physical_plan(audit).count("FileScan text"))
+    assert scans[0] == scans[1]
+    # Where a blank line comes first, the line of names is a visit like any other.
+    assert sorted(rows_of(named_queries()["assign_visit_ids"](spark, tmp_path))) == [
+        (number, visit_id + 1, visit_id)
+        for number in range(50)
+        for visit_id in range(1, 2 + number % 7 + number % 2)
+    ]
+    assert spark.conf.getAll == before and audit.sparkSession is spark
+
+
 def test_visit_ids_stay_dense_across_blocks_of_lines(spark, tmp_path):
     lines = ["," * 19 if number % 997 > 300 else "" for number in range(3 * HOT_KEY_ROWS)]
     write_landed(tmp_path, {1: {"visits.csv": lines}, 2: {"visits.csv": lines[::2]}})
@@ -217,3 +235,31 @@ def test_a_merge_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert_same_rows(rows_of(merge_patients(spark, source, target)), MERGED)
     assert_same_rows(rows_of(rejected_patient_lines(spark, target)), SET_ASIDE)
     assert applied == [1, 2, 2, 5]
+
+
+def test_an_update_revises_visits_under_stable_ids_and_resumes(spark, tmp_path, monkeypatch):
+    def visits(*patients_and_costs):
+        return ["header", *(f",{who},,,,,,,{cost}" + "," * 11 for who, cost in patients_and_costs)]
+
+    deliveries = {
+        1: {"visits.csv": visits((7, 10), ("", 20), (7, 30)), "cities.csv": ["header", "1,A,North"]},
+        3: {"visits.csv": [*visits((8, 5), (7, 10), (7, ""), (7, 40)), "cut,off"]},
+        4: {"patients.csv": ["header", "x,No,F,1,1,A"]},
+    }
+    source, target = write_landed(tmp_path / "landed", deliveries), tmp_path / "warehouse"
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(update, "repoint_views", lambda warehouse: 1 / 0)
+        update.update_warehouse(spark, source, target)
+    stored = update.update_warehouse(spark, source, target)
+    assert sorted(rows_of(stored.select("visit_id", "patient_id", "treatment_cost", *stored.columns[-3:]))) == [
+        (1, 7, 10, 1, 3, 0),
+        (2, None, 20, 1, 1, 0),
+        (3, 7, None, 1, 3, 1),
+        (4, 8, 5, 3, 3, 0),
+        (5, 7, 40, 3, 3, 0),
+    ]
+    assert rows_of(Warehouse(spark, target).table(CITIES)) == [(1, "A", "North")]
+    assert sorted(rows_of(update.rejected_lines(spark, target))) == [
+        (3, 6, "cut,off", "wrong number of fields", "visits.csv"),
+        (4, 2, "x,No,F,1,1,A", "unreadable id", "patients.csv"),
+    ]

@@ -12,7 +12,7 @@ from wardlight.functions.conversions import to_number
 from wardlight.functions.lines import FIRST_FIELD, IS_DATA_LINE, is_row_of
 from wardlight.ingest.cleaning import clean
 from wardlight.operators.frames import aggregate
-from wardlight.schema import PATIENTS
+from wardlight.schema import PATIENTS, Table
 from wardlight.sources.deliveries import open_deliveries
 from wardlight.sources.folders import Location, PathLike
 from wardlight.sources.targets import open_target
@@ -20,40 +20,47 @@ from wardlight.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-MERGED_SCHEMA = (
-    f"{PATIENTS.ddl}, first_delivery_id bigint, last_delivery_id bigint, revisions bigint"
-)
+HISTORY_SCHEMA = "first_delivery_id bigint, last_delivery_id bigint, revisions bigint"
+MERGED_SCHEMA = f"{PATIENTS.ddl}, {HISTORY_SCHEMA}"
 REJECTED = "rejected_lines"
 REJECTED_SCHEMA = "delivery_id bigint, line_no bigint, line_text string, reason string"
-_ATTRIBUTES = f"struct({', '.join(PATIENTS.attributes)})"
 
 
-def _last_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The attributes ``delivered`` for each patient. Within a delivery, an id's last line wins."""
-    patients = clean(lines, PATIENTS).where("patient_id IS NOT NULL")
-    return aggregate(patients, keys, {"delivered": f"max_by({_ATTRIBUTES}, line_no)"})
+def _attributes(table: Table) -> str:
+    return f"struct({', '.join(table.attributes)})"
 
 
-def apply_delivery(stored: DataFrame, lines: DataFrame, delivery_id: int) -> DataFrame:
-    """The ``stored`` patients after the upsert of one delivery."""
-    delivered = _last_lines(lines.where(f"delivery_id = {delivery_id}"), ["patient_id"])
-    is_changed = f"delivered IS NOT NULL AND NOT delivered <=> {_ATTRIBUTES}"
-    return stored.join(delivered, "patient_id", "full").selectExpr(
-        "patient_id",
-        *(
-            f"IF(delivered IS NULL, {column}, delivered.{column}) AS {column}"
-            for column in PATIENTS.attributes
-        ),
+def _last_lines(lines: DataFrame, keys: Sequence[str], table: Table = PATIENTS) -> DataFrame:
+    """The attributes ``delivered`` for each member. Within a delivery, an id's last line wins."""
+    members = clean(lines, table).where(f"{table.key} IS NOT NULL")
+    return aggregate(members, keys, {"delivered": f"max_by({_attributes(table)}, line_no)"})
+
+
+def apply_delivery(
+    stored: DataFrame, lines: DataFrame, delivery_id: int, table: Table = PATIENTS
+) -> DataFrame:
+    """The ``stored`` rows of a dimension after the upsert of one delivery."""
+    delivered = _last_lines(lines.where(f"delivery_id = {delivery_id}"), [table.key], table)
+    return stored.join(delivered, table.key, "full").selectExpr(*upserted_columns(table, delivery_id))
+
+
+def upserted_columns(table: Table, delivery_id: int) -> list[str]:
+    """A row's new values, as a select list over its stored ones and the struct ``delivered``."""
+    is_changed = f"delivered IS NOT NULL AND NOT delivered <=> {_attributes(table)}"
+    return [
+        table.key,
+        *(f"IF(delivered IS NULL, {name}, delivered.{name}) AS {name}" for name in table.attributes),
         f"coalesce(first_delivery_id, {delivery_id}) AS first_delivery_id",
         f"IF(delivered IS NULL, last_delivery_id, {delivery_id}) AS last_delivery_id",
         f"coalesce(revisions + IF({is_changed}, 1, 0), 0) AS revisions",
-    )
+    ]
 
 
-def unusable_lines(lines: DataFrame) -> DataFrame:
+def unusable_lines(lines: DataFrame, table: Table = PATIENTS) -> DataFrame:
     """The data lines that cannot be merged, each with the reason."""
     reason = f"""CASE
-        WHEN NOT {is_row_of(PATIENTS)} THEN 'wrong number of fields'
+        WHEN NOT {is_row_of(table)} THEN 'wrong number of fields'
+        WHEN {table.key not in table.file_fields} THEN NULL
         WHEN {to_number(FIRST_FIELD, "bigint")} IS NULL THEN 'unreadable id'
     END"""
     return (
@@ -77,7 +84,7 @@ def merge_patients(
     lines = open_deliveries(spark, source, after=table.latest_number()).lines(PATIENTS)
     pending = sorted(row.delivery_id for row in lines.select("delivery_id").distinct().collect())
     if pending:
-        _set_aside(unusable_lines(lines), VersionedFolder(spark, root / REJECTED), pending[-1])
+        set_aside(unusable_lines(lines), VersionedFolder(spark, root / REJECTED), pending[-1])
     else:
         log.warning("No delivery of patients is newer than those merged into %s", root.path)
 
@@ -90,7 +97,7 @@ def merge_patients(
     return table.current_rows(PATIENTS.name, MERGED_SCHEMA)
 
 
-def _set_aside(unusable: DataFrame, rejects: VersionedFolder, last_delivery_id: int) -> None:
+def set_aside(unusable: DataFrame, rejects: VersionedFolder, last_delivery_id: int) -> None:
     """Add the lines to the rejects, except those that a run which stopped has already put there."""
     done = rejects.latest_number()
     if done is None or done < last_delivery_id:
