@@ -3,7 +3,8 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from tests.support import assert_same_rows, rows_of, write_warehouse
+from tests.support import assert_matches_spec, assert_same_rows, rows_of, write_warehouse
+from wardlight.pathways import comorbidity
 from wardlight.pathways.comorbidity import diagnosis_pairs
 from wardlight.pathways.networks import care_networks
 from wardlight.pathways.patients import follow_up_attendance, frequent_attenders
@@ -12,6 +13,8 @@ from wardlight.pathways.readmissions import (
     readmission_curves,
     readmission_rates,
 )
+from wardlight.pathways.regions import diagnosis_surges, standardised_admission_rates
+from wardlight.schema import CITIES, PATIENTS
 
 
 def day(number):
@@ -81,3 +84,47 @@ def test_diagnosis_pairs_count_patients_not_visits(spark, tmp_path):
     visits = [visit(who, 0, diagnosis_id=code) for who in diagnoses for code in diagnoses[who]]
     pairs = diagnosis_pairs(spark, write_warehouse(tmp_path, visits))
     assert_same_rows(rows_of(pairs), [(10, 20, 3, 2, 2, 2 * 5 / (3 * 2))])
+
+
+def test_a_shared_record_with_thousands_of_codes_costs_linear_work(spark, tmp_path, monkeypatch):
+    multiply, work = comorbidity.sparse_product, []
+
+    def measured(rows, **options):
+        work.append(rows.selectExpr("sum(size(leads) * size(items))").first()[0])
+        return multiply(rows, **options)
+
+    monkeypatch.setattr(comorbidity, "sparse_product", measured)
+    visits = [visit(who, 0, diagnosis_id=code) for code in range(3_000) for who in (-1, code)]
+    pairs = diagnosis_pairs(spark, write_warehouse(tmp_path, [*visits, visit(5, 0, diagnosis_id=9)]))
+    assert_same_rows(rows_of(pairs), [(5, 9, 2, 3, 2, 2 * 3_001 / 6)])
+    assert work == [4]
+
+
+def test_wide_patients_who_overlap_are_counted_exactly(spark, tmp_path):
+    codes = {1: range(400), 2: range(200, 600), 3: range(350, 500), 4: [0, 210, 360, 599], 5: [0, 1]}
+    visits = [visit(who, 0, diagnosis_id=code) for who in codes for code in codes[who]]
+    pairs = diagnosis_pairs(spark, write_warehouse(tmp_path, visits))
+    assert_matches_spec(pairs, tmp_path, "diagnosis_pairs")
+
+
+def test_a_surge_must_exceed_three_deviations_of_eight_calendar_weeks(spark, tmp_path):
+    # Code 1 ties with its limit of 2 + 3 * 2, and code 2 is one above. Code 3 rises too early.
+    weekly = {1: [4, 0] * 4 + [8], 2: [4, 0] * 4 + [9], 3: [0] * 7 + [9], 4: [0] * 8 + [4]}
+    visits = [
+        visit(who, 7 * week + weekday, diagnosis_id=code)
+        for code, counts in weekly.items()
+        for week, count in enumerate(counts)
+        for who in range(count)
+        for weekday in (0, 6)
+    ]
+    surges = diagnosis_surges(spark, write_warehouse(tmp_path, visits))
+    assert rows_of(surges) == [(None, 2, day(56), 9, 2.0, 2.0)]
+
+
+def test_standardised_rates_weigh_age_groups_by_the_whole_population(spark, tmp_path):
+    ages_and_cities = [(29, 1), (60, 1), (20, 2), (20, 9), (None, 1)]
+    patients = [(who, None, None, *rest) for who, rest in enumerate(ages_and_cities)]
+    visits = [visit(who, 0, admitted_date=day(on)) for who, on in [(1, 0), (1, 9), (4, 400)]]
+    dimensions = {PATIENTS: patients, CITIES: [(1, "A", "North"), (2, "B", None)]}
+    rates = standardised_admission_rates(spark, write_warehouse(tmp_path, visits, dimensions))
+    assert_same_rows(rows_of(rates), [("North", 2024, 2, 2, 1e3, 500.0), (None, 2024, 2, 0, 0.0, 0.0)])

@@ -16,12 +16,15 @@ from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize
 from wardlight.sources.warehouse import Warehouse
 
+ALLOWED_CODES = {
+    "service_type": ("Outpatient", "Inpatient", "Emergency"),
+    "emergency_visit": ("Yes", "No"),
+    "payment_status": ("Paid", "Pending"),
+}
 # Each rule with the condition that breaks it. A condition that is null breaks nothing.
 VISIT_RULES = {
     "score_range": f"NOT {HAS_VALID_SCORE}",
-    "service_type": "service_type NOT IN ('Outpatient', 'Inpatient', 'Emergency')",
-    "emergency_visit": "emergency_visit NOT IN ('Yes', 'No')",
-    "payment_status": "payment_status NOT IN ('Paid', 'Pending')",
+    **{column: f"{column} NOT IN {codes}" for column, codes in ALLOWED_CODES.items()},
     "stay_not_inpatient": (
         "coalesce(admitted_date, discharge_date) IS NOT NULL AND NOT service_type <=> 'Inpatient'"
     ),
