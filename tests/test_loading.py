@@ -242,7 +242,7 @@ def test_an_update_revises_visits_under_stable_ids_and_resumes(spark, tmp_path,
         return ["header", *(f",{who},,,,,,,{cost}" + "," * 11 for who, cost in patients_and_costs)]
 
     deliveries = {
-        1: {"visits.csv": visits((7, 10), ("", 20), (7, 30)), "cities.csv": ["header", "1,A,North"]},
+        1: {"visits.csv": visits((7, 10), ("", 20), (7, 30)), "cities.csv": ["id", "1,A,North"]},
         3: {"visits.csv": [*visits((8, 5), (7, 10), (7, ""), (7, 40)), "cut,off"]},
         4: {"patients.csv": ["header", "x,No,F,1,1,A"]},
     }
@@ -251,7 +251,8 @@ def test_an_update_revises_visits_under_stable_ids_and_resumes(spark, tmp_path,
         patch.setattr(update, "repoint_views", lambda warehouse: 1 / 0)
         update.update_warehouse(spark, source, target)
     stored = update.update_warehouse(spark, source, target)
-    assert sorted(rows_of(stored.select("visit_id", "patient_id", "treatment_cost", *stored.columns[-3:]))) == [
+    shown = stored.select("visit_id", "patient_id", "treatment_cost", *stored.columns[-3:])
+    assert sorted(rows_of(shown)) == [
         (1, 7, 10, 1, 3, 0),
         (2, None, 20, 1, 1, 0),
         (3, 7, None, 1, 3, 1),

@@ -143,7 +143,7 @@ def test_the_rarest_of_thousands_of_diagnoses_are_told_apart(spark, tmp_path):
 def test_a_history_that_ended_years_ago_still_gives_a_forecast(spark, tmp_path):
     visits = [stay(date(2020, month, 1), 0, "Paid") for month in range(1, 13)] * 50
     warehouse = write_warehouse(tmp_path, visits, {DEPARTMENTS: [(1, "A")]})
-    forecasts = [row.forecast_visits for row in forecast_department_visits(spark, warehouse).collect()]
+    forecasts = [row[-1] for row in rows_of(forecast_department_visits(spark, warehouse))]
     assert forecasts == pytest.approx([50] * 12)
 
 
@@ -238,8 +238,9 @@ def test_there_are_as_many_clusters_as_the_points_allow(spark, tmp_path, spends)
 @pytest.fixture
 def many_codes_dir(tmp_path):
     """More diagnoses than are solved directly."""
+    codes = MAX_DIRECT_UNKNOWNS + 100
     visits = [
-        dict(provider_id=n % 3, diagnosis_id=n % (MAX_DIRECT_UNKNOWNS + 99), satisfaction_score=n % 7)
+        dict(provider_id=n % 3, diagnosis_id=n % codes, satisfaction_score=n % 7)
         for n in range(3_000)
     ]
     return write_warehouse(tmp_path, visits)

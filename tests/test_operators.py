@@ -200,7 +200,7 @@ def test_components_of_long_chains_cycles_and_a_hub(spark):
 
 
 def test_loops_keep_only_their_last_table(spark):
-    chain = frame(spark, [(n, n + 1, 1) for n in range(9)], "low bigint, high bigint, weight bigint")
+    chain = frame(spark, [(n, n + 1, 1) for n in range(9)], "low long, high long, weight long")
     nodes = spark.range(10).toDF("node")
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/*"))

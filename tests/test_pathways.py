@@ -95,13 +95,15 @@ def test_a_shared_record_with_thousands_of_codes_costs_linear_work(spark, tmp_pa
 
     monkeypatch.setattr(comorbidity, "sparse_product", measured)
     visits = [visit(who, 0, diagnosis_id=code) for code in range(3_000) for who in (-1, code)]
-    pairs = diagnosis_pairs(spark, write_warehouse(tmp_path, [*visits, visit(5, 0, diagnosis_id=9)]))
+    visits.append(visit(5, 0, diagnosis_id=9))
+    pairs = diagnosis_pairs(spark, write_warehouse(tmp_path, visits))
     assert_same_rows(rows_of(pairs), [(5, 9, 2, 3, 2, 2 * 3_001 / 6)])
     assert work == [4]
 
 
 def test_wide_patients_who_overlap_are_counted_exactly(spark, tmp_path):
-    codes = {1: range(400), 2: range(200, 600), 3: range(350, 500), 4: [0, 210, 360, 599], 5: [0, 1]}
+    codes = {1: range(400), 2: range(200, 600), 3: range(350, 500)}
+    codes |= {4: [0, 210, 360, 599], 5: [0, 1]}
     visits = [visit(who, 0, diagnosis_id=code) for who in codes for code in codes[who]]
     pairs = diagnosis_pairs(spark, write_warehouse(tmp_path, visits))
     assert_matches_spec(pairs, tmp_path, "diagnosis_pairs")
@@ -127,4 +129,5 @@ def test_standardised_rates_weigh_age_groups_by_the_whole_population(spark, tmp_
     visits = [visit(who, 0, admitted_date=day(on)) for who, on in [(1, 0), (1, 9), (4, 400)]]
     dimensions = {PATIENTS: patients, CITIES: [(1, "A", "North"), (2, "B", None)]}
     rates = standardised_admission_rates(spark, write_warehouse(tmp_path, visits, dimensions))
-    assert_same_rows(rows_of(rates), [("North", 2024, 2, 2, 1e3, 500.0), (None, 2024, 2, 0, 0.0, 0.0)])
+    expected = [("North", 2024, 2, 2, 1000.0, 500.0), (None, 2024, 2, 0, 0.0, 0.0)]
+    assert_same_rows(rows_of(rates), expected)

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import assert_same_rows, duck, rows_of, without_broadcasts, write_warehouse
-from wardlight.plans import vetting
+from wardlight.plans import linkage, vetting
 from wardlight.plans.extracts import EXTRACT, research_extract
 from wardlight.plans.linkage import link_patient_records
 from wardlight.plans.vetting import QUARANTINE, VETTED, vet_visits
@@ -26,7 +26,8 @@ def test_vetting_mends_first_and_then_takes_the_first_outcome(spark, tmp_path, m
         dict(patient_id=9, satisfaction_score=11),
         dict(patient_id=1, emergency_visit="Yes\n"),
     ]
-    warehouse, target = write_warehouse(tmp_path / "in", visits, {PATIENTS: [(1,)]}), tmp_path / "out"
+    warehouse = write_warehouse(tmp_path / "in", visits, {PATIENTS: [(1,)]})
+    target = tmp_path / "out"
     assert sorted(rows_of(vet_visits(spark, warehouse, target))) == [
         (1, "accepted", None, None, "Paid", True, 3),
         (2, "repeat", None, None, "Paid", False, 3),
@@ -50,12 +51,16 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_linked_records_equal_those_from_comparing_all_pairs(spark, tmp_path):
+@pytest.mark.parametrize("max_compared", [2, 500], ids=["patterns", "comparisons"])
+def test_linked_records_equal_those_from_all_pairs(spark, tmp_path, monkeypatch, max_compared):
+    monkeypatch.setattr(linkage, "MAX_COMPARED_NAMES", max_compared)
     draw, regions = random.Random(0), {1: "North", 2: "North", 3: "north", 4: None}
     names = [None, "", "4 2", "Zoë O'Neil", "ZOE ONEIL", "Zoë Neal", "ΟΔΥΣ", "οδυς", "李", "王明"] * 6
     names += ["".join(draw.choices("abcd", k=draw.randint(3, 8))) for _ in range(400)]
     ages = [None, 2**31 - 1, 30, 30, 31, 32, 34]
-    people = [(n, name, None, draw.choice(ages), draw.randint(1, 5)) for n, name in enumerate(names)]
+    people = [
+        (n, name, None, draw.choice(ages), draw.randint(1, 5)) for n, name in enumerate(names)
+    ]
 
     def plain(name):
         return "".join(c for c in unicodedata.normalize("NFD", name or "").lower() if c.isalpha())

@@ -171,7 +171,7 @@ DELIVERIES = {
     },
     2: {"patients.csv": ["header", "01,Ann,F,30,1,A\r"]},
     4: {
-        "visits.csv": ["header", visit_line("01/05/2024", "+7"), visit_line("1/5/2024", "N/A"), "x"],
+        "visits.csv": ["names", visit_line("01/05/2024", "+7"), visit_line("1/5/2024", "N/A"), "x"],
         "patients.csv": ["header", "1,Ann,F,,1,A"],
     },
 }
@@ -213,7 +213,8 @@ def test_expected_costs_that_cancel_out_give_no_ratio(spark, tmp_path):
 
 
 def test_a_price_effect_needs_the_same_case_in_consecutive_years(spark, tmp_path):
-    bills = [(2021, 1, 5), (2023, 1, 10), (2023, 2, 30), (2024, 1, 15), (2024, 1, 15), (2024, 3, 50)]
-    visits = [visit(date(year, 1, 1), 1, 1, 1, cost, diagnosis_id=code) for year, code, cost in bills]
+    bills = [(2021, 1, 5), (2023, 1, 10), (2023, 2, 30)]
+    bills += [(2024, 1, 15), (2024, 1, 15), (2024, 3, 50)]
+    visits = [visit(date(year, 1, 1), 1, 1, 1, cost, diagnosis_id=n) for year, n, cost in bills]
     drivers = QUERIES["billing_change_drivers"](spark, write_warehouse(tmp_path, visits))
     assert rows_of(drivers) == [(None, 2024, 80, 40, 20.0, 10.0, 10.0)]

@@ -41,7 +41,8 @@ def apply_delivery(
 ) -> DataFrame:
     """The ``stored`` rows of a dimension after the upsert of one delivery."""
     delivered = _last_lines(lines.where(f"delivery_id = {delivery_id}"), [table.key], table)
-    return stored.join(delivered, table.key, "full").selectExpr(*upserted_columns(table, delivery_id))
+    matched = stored.join(delivered, table.key, "full")
+    return matched.selectExpr(*upserted_columns(table, delivery_id))
 
 
 def upserted_columns(table: Table, delivery_id: int) -> list[str]:
@@ -49,7 +50,10 @@ def upserted_columns(table: Table, delivery_id: int) -> list[str]:
     is_changed = f"delivered IS NOT NULL AND NOT delivered <=> {_attributes(table)}"
     return [
         table.key,
-        *(f"IF(delivered IS NULL, {name}, delivered.{name}) AS {name}" for name in table.attributes),
+        *(
+            f"IF(delivered IS NULL, {column}, delivered.{column}) AS {column}"
+            for column in table.attributes
+        ),
         f"coalesce(first_delivery_id, {delivery_id}) AS first_delivery_id",
         f"IF(delivered IS NULL, last_delivery_id, {delivery_id}) AS last_delivery_id",
         f"coalesce(revisions + IF({is_changed}, 1, 0), 0) AS revisions",

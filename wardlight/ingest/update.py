@@ -46,10 +46,13 @@ def update_warehouse(
     root = open_target(spark, target, UPDATE_JOB)
     versions = VersionedFolder(spark, root)
     deliveries = open_deliveries(spark, source, after=versions.latest_number())
-    pending = sorted(row[0] for row in deliveries.lines().select("delivery_id").distinct().collect())
+    offered = deliveries.lines().select("delivery_id").distinct()
+    pending = sorted(row.delivery_id for row in offered.collect())
     if pending:
         unusable = union_all(
-            unusable_lines(deliveries.lines(table), table).withColumn("file", F.lit(table.file_name))
+            unusable_lines(deliveries.lines(table), table).withColumn(
+                "file_name", F.lit(table.file_name)
+            )
             for table in TABLES
         )
         set_aside(unusable, VersionedFolder(spark, root / REJECTED), pending[-1])
@@ -62,7 +65,7 @@ def update_warehouse(
 
 
 def rejected_lines(spark: SparkSession, target: PathLike) -> DataFrame:
-    """All lines that updates of ``target`` have set aside, with their ``file`` and the ``reason``."""
+    """All lines that updates of ``target`` have set aside, each with its file and the reason."""
     rejects = VersionedFolder(spark, Location(spark, target) / REJECTED)
     return spark.read.parquet(*[version.path(REJECTED) for version in rejects.in_force()])
 

@@ -55,7 +55,7 @@ class HotKeys:
 
     @property
     def salts(self) -> str:
-        """A row's slices for a join. None is under an average bucket, so a table at most doubles."""
+        """A row's slices for a join. Each fills an average bucket, so a table at most doubles."""
         largest_first = sorted(self.sizes.items(), key=lambda entry: (-entry[1], entry[0]))
         counts = ", ".join(
             f"{bucket}L, {min(self.slices, math.ceil(size * BUCKETS / self.total_rows))}"

@@ -78,7 +78,8 @@ def standardised_admission_rates(spark: SparkSession, warehouse_dir: PathLike) -
 
     def by_stratum(rows: DataFrame, count: str, *keys: str) -> DataFrame:
         ages = tally_by(warehouse, rows, ["region", "age", *keys], {count: "count(*)"})
-        grouped = ages.where("age IS NOT NULL").withColumn("age_group", F.expr(AGE_GROUPS.label("age")))
+        known = ages.where("age IS NOT NULL")
+        grouped = known.withColumn("age_group", F.expr(AGE_GROUPS.label("age")))
         return aggregate(grouped, [*stratum, *keys], {count: f"sum({count})"})
 
     admitted = warehouse.visits.where(IS_ADMITTED).selectExpr(

@@ -24,20 +24,21 @@ def billing_change_drivers(spark: SparkSession, warehouse_dir: PathLike) -> Data
     each diagnosis and service type seen in both years, times its later visits. Mix is the rest.
     Only dated visits with a cost count, and a year needs the one just before it to get a row.
     """
-    warehouse, case = Warehouse(spark, warehouse_dir), ["department", "diagnosis_id", "service_type"]
+    warehouse = Warehouse(spark, warehouse_dir)
+    case, prior_mean = ["department", "diagnosis_id", "service_type"], "prior_billed / prior_visits"
     visits = warehouse.visits.where(f"{IS_DATED} AND {IS_COSTED}")
     years = aggregate(
         _with_prior_year(tally_by(warehouse, visits, [*case, "visit_year"]), case),
         ["department", "visit_year"],
         {
             **sums_of(["total_visits", "total_billed"]),
-            "price_effect": "nvl(sum(total_billed - prior_billed / prior_visits * total_visits), 0)",
+            "price_effect": f"nvl(sum(total_billed - {prior_mean} * total_visits), 0)",
         },
     )
     return (
         _with_prior_year(years, ["department"])
         .where("prior_visits IS NOT NULL")
-        .selectExpr("*", "prior_billed / prior_visits * (total_visits - prior_visits) AS volume_effect")
+        .selectExpr("*", f"{prior_mean} * (total_visits - prior_visits) AS volume_effect")
         .selectExpr("*", "total_billed - prior_billed - volume_effect - price_effect AS mix_effect")
         .selectExpr(
             "department",

@@ -1,4 +1,4 @@
-"""Visits for outside analysts: under pseudonyms, and with no description that singles anyone out."""
+"""Visits for outside analysts: under pseudonyms, with no description that singles anyone out."""
 
 from __future__ import annotations
 

@@ -16,7 +16,16 @@ from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize, release
 from wardlight.sources.warehouse import Warehouse
 
+# Up to this many names in a block, comparing them is cheaper than spelling out their patterns.
+MAX_COMPARED_NAMES = 500
+
 _PERSON = ["name", "region", "age"]
+# Two edits leave one of three parts of the longer name intact: its start, its end, or else its
+# middle, which has then moved by one letter at most. That name is up to two letters longer.
+_PARTS = """array_distinct(flatten(transform(sequence(length(name), length(name) + 2), n -> concat(
+    array(xxhash64('start', left(name, n div 3)), xxhash64('end', right(name, n div 3))),
+    transform(sequence(0, 2), shift -> xxhash64(substr(name, n div 3 + shift, n div 3)))
+))))"""
 # A slot is a number s: at s div 2 letters in, and in place of the next letter if s is odd.
 _PATTERN = """concat(
     left(name, first div 2), '?',
@@ -32,10 +41,9 @@ def link_patient_records(spark: SparkSession, warehouse_dir: PathLike) -> DataFr
     edits apart once case, accents and all but letters are gone. A group is all that chains of
     matches connect. A record that lacks a name, an age or a region stands alone.
 
-    No pairs are compared. A *pattern* is a name with two slots, each for one letter or none. Two
-    names are within two edits exactly if they share a pattern. So all records that agree in pattern,
-    region and a two-year age bracket match, and are linked to their lowest id. The work is linear
-    in the records, and quadratic in the length of each distinct name.
+    Equal records are merged first. Two that match then share a *block*: a region, a two-year age
+    bracket and a third of the name. The names in a small block are compared. Those in a crowded one
+    are grouped by patterns instead, which is linear in their number. Neither way misses a match.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     patients, cities = warehouse.table(PATIENTS), warehouse.table(CITIES).drop("city")
@@ -47,21 +55,7 @@ def link_patient_records(spark: SparkSession, warehouse_dir: PathLike) -> DataFr
     )
     usable = records.where("name != '' AND region IS NOT NULL AND age IS NOT NULL")
     people = materialize(aggregate(usable, _PERSON, {"node": "min(patient_id)"}), "people")
-    patterns = materialize(_shared_patterns(people.select("name").distinct()), "patterns")
-    keyed = materialize(
-        lookup(people, patterns, ["name"], row_id="node")
-        .selectExpr("node", "region", "age", "explode(nvl(patterns, array(name))) AS pattern")
-        .selectExpr("node", "region", "pattern", "explode(array(age, age + 1L)) AS bracket"),
-        "match-keys",
-    )
-    key = ["pattern", "region", "bracket"]
-    lowest = aggregate(keyed, key, {"low": "min(node)", "members": "count(*)"})
-    matches = materialize(lowest.where("members > 1"), "matches")
-    links = lookup(keyed, matches, key, row_id="node").selectExpr("node AS high", "low")
-    components = connected_components(people.select("node"), links.where("low < high").distinct())
-    release(patterns, keyed, matches)
-
-    groups = materialize(people.join(components, "node"), "groups")
+    groups = materialize(people.join(_components(people), "node"), "groups")
     grouped = materialize(
         lookup(records, groups, _PERSON, row_id="patient_id").selectExpr(
             "patient_id", "nvl(component, patient_id) AS group_id"
@@ -74,6 +68,22 @@ def link_patient_records(spark: SparkSession, warehouse_dir: PathLike) -> DataFr
     return sized.selectExpr("patient_id", "group_id", "nvl(members, 1) AS group_size")
 
 
+def _components(people: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node``, which stands for the records that are equal to it."""
+    blocked = people.selectExpr("*", "explode(array(age, age + 1L)) AS bracket").selectExpr(
+        "node", "name", f"explode({_PARTS}) AS part", "region", "bracket"
+    )
+    block = ["part", "region", "bracket"]
+    sizes = aggregate(blocked, block, {"names": "count(*)"})
+    shared = materialize(sizes.where("names > 1"), "blocks")
+    members = materialize(lookup(blocked, shared, block, "node").where("names > 1"), "members")
+    is_small = F.col("names") <= MAX_COMPARED_NAMES
+    links = _compared(members.where(is_small), block).union(_by_pattern(members.where(~is_small)))
+    components = connected_components(people.select("node"), links.distinct())
+    release(shared, members)
+    return components
+
+
 def _plain(name: Column) -> Column:
     """Spark has no function for Unicode decomposition, so this one step runs in Python."""
 
@@ -88,22 +98,29 @@ def _plain(name: Column) -> Column:
     return letters(name.cast("binary"))
 
 
-def _shared_patterns(names: DataFrame) -> DataFrame:
-    """Each ``name`` with those of its ``patterns`` that another name has too.
+def _compared(members: DataFrame, block: list[str]) -> DataFrame:
+    """Rows of ``high`` and ``low`` for the names within two edits, in blocks of bounded size."""
+    close = "filter(names, b -> b.node < a.node AND levenshtein(a.name, b.name, 2) >= 0).node"
+    return (
+        aggregate(members, block, {"names": "collect_list(struct(node, name))"})
+        .selectExpr(f"inline(transform(names, a -> struct(a.node AS high, {close} AS lows)))")
+        .selectExpr("high", "explode(lows) AS low")
+    )
+
 
-    A pattern's names differ in two letters at most, so the alphabet bounds their number.
+def _by_pattern(members: DataFrame) -> DataFrame:
+    """Link each member to the lowest that agrees with it in region, bracket and some pattern.
+
+    A pattern is a name with two slots, each for one letter or none. Two names are within two edits
+    exactly if they share one, and the alphabet bounds the number of names that can.
     """
-    spark = names.sparkSession
-    slots = (
-        names.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name")
-        .selectExpr("name", "explode(sequence(0, 2 * length(name))) AS first")
+    lowest = "min(node) OVER (PARTITION BY pattern, region, bracket)"
+    return (
+        members.select("node", "name", "region", "bracket")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS first")
         .selectExpr("*", "explode(sequence(first + first % 2, 2 * length(name))) AS second")
+        .selectExpr("*", f"{_PATTERN} AS pattern")
+        .selectExpr("node AS high", f"{lowest} AS low")
+        .where("low < high")
     )
-    others = "OVER (PARTITION BY digest, pattern)"
-    shared = (
-        slots.selectExpr("name", f"{_PATTERN} AS pattern")
-        .withColumn("digest", F.xxhash64("pattern"))
-        .selectExpr("*", f"min(name) {others} < max(name) {others} AS is_shared")
-        .where("is_shared")
-    )
-    return aggregate(shared, ["name"], {"patterns": "collect_set(pattern)"})

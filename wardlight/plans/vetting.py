@@ -75,7 +75,9 @@ def _judged(warehouse: Warehouse) -> DataFrame:
 
 def _mended(column: str) -> str:
     allowed = ALLOWED_CODES[column]
-    variants = " ".join(rf"WHEN {column} RLIKE r'(?i)^ *{code} *\z' THEN '{code}'" for code in allowed)
+    variants = " ".join(
+        rf"WHEN {column} RLIKE r'(?i)^ *{code} *\z' THEN '{code}'" for code in allowed
+    )
     return f"CASE WHEN {column} IN {allowed} THEN {column} {variants} ELSE {column} END"
 
 
@@ -88,6 +90,7 @@ def _unknown_ids(warehouse: Warehouse, dimension: Table) -> DataFrame:
 
 
 def _reconcile(stored: DataFrame, visits: DataFrame) -> None:
-    found, wanted = (rows.selectExpr("count(*)", f"sum({_COST})").first() for rows in (stored, visits))
+    totals = "count(*)", f"sum({_COST})"
+    found, wanted = (rows.selectExpr(*totals).first() for rows in (stored, visits))
     if found != wanted:
         raise RuntimeError(f"Stored visits and billing are {tuple(found)}, not {tuple(wanted)}")

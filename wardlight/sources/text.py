@@ -47,17 +47,17 @@ class TextFiles:
         return self._numbered(self._scanned, splits)
 
     def numbered_lines(self, condition: str, name: str) -> DataFrame:
-        """The lines after a header that meet ``condition``, with their place among those as ``name``."""
+        """The lines after a header that meet ``condition``, numbered in each file as ``name``."""
         counts = {
             "size": "count(*)",
             "last": "max(serial)",
             "chosen": "count_if(is_chosen)",
             "starts_chosen": "min(serial) <=> min(IF(is_chosen, serial, NULL))",
         }
-        in_task = f"sum(chosen) OVER (PARTITION BY {_TASK_BASE} ORDER BY last)"
+        in_task = f"{_TASK_BASE} - 1 + sum(chosen) OVER (PARTITION BY {_TASK_BASE} ORDER BY last)"
         in_file = f"sum(chosen - int(split_start = 0 AND starts_chosen)) {_SO_FAR_IN_FILE}"
         splits = aggregate(self._scanned.withColumn("is_chosen", F.expr(condition)), _SPLIT, counts)
-        splits = splits.selectExpr("*", f"{in_file} - ({_TASK_BASE} + {in_task} - 1) AS place_shift")
+        splits = splits.selectExpr("*", f"{in_file} - ({in_task}) AS place_shift")
         chosen = self._scanned.where(condition).withColumn("place", F.monotonically_increasing_id())
         numbered = self._numbered(chosen, splits, f"place + place_shift AS {name}")
         return numbered.where("NOT is_header")
