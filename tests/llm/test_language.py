@@ -31,7 +31,7 @@ def model(spark):
 
 
 def test_profiles_keep_the_cosines_of_trigram_counts():
-    same, spelled, mirrored, half = profiles("abc def", " ABC,  dÉf".replace("É", "e"), "cba fed", "abc")
+    same, spelled, mirrored, half = profiles("abc def", " ABC,  dEf", "cba fed", "abc")
     assert same @ spelled == pytest.approx(1)
     assert same @ mirrored == pytest.approx(0, abs=0.1)
     assert same @ half == pytest.approx(3 / np.sqrt(3 * 7), abs=0.1)
@@ -43,7 +43,7 @@ def test_a_long_text_counts_to_its_end():
 
 
 def test_odd_rows_and_ties(spark, model):
-    texts = [None, "", "12 + 34 ́", "ABBA CAB DEED", "zyx wvw", "αβγ δεδ", "中文文本"]
+    texts = [None, "", "12 + 34 \u0301", "ABBA CAB DEED", "zyx wvw", "αβγ δεδ", "中文文本"]
     rows = [*enumerate(texts), (3, texts[3], "bb"), (None, texts[5])]
     found = records(identify_languages(with_clashes(documents(spark, rows)), model))
     assert model.languages == ("aa", "bb", "cc", "el")

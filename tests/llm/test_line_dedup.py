@@ -27,7 +27,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def test_matches_brute_force_on_odd_texts_with_a_hot_line(spark):
-    texts = [None, "", "\n\n", f"😀\n{LINE}\nshort\n{LINE}", "short\n  ÉTÉ, one  two - three: four!\r\nend"]
+    texts = [None, "", "\n\n", f"😀\n{LINE}\nshort\n{LINE}"]
+    texts += ["short\n  ÉTÉ, one  two - three: four!\r\nend"]
     texts += [f"{LINE} five", "\n".join(prose(5, n % 9_000) for n in range(20_000))]
     texts += [f"{prose(6, -n)}\n{LINE}\n" for n in range(10_000, 12_500)]
     rows = list(enumerate(texts))
@@ -35,7 +36,8 @@ def test_matches_brute_force_on_odd_texts_with_a_hot_line(spark):
         result = remove_repeated_units(with_clashes(documents(spark, rows[::-1])))
         found = sorted(records(result), key=lambda row: row["doc_id"])
     results = [(row["kept_text"], [tuple(at.values()) for at in row["removed"]]) for row in found]
-    assert results[3:5] == [(f"😀\n{LINE}\nshort\n", [(31, 53, 3, 2)]), ("short\nend", [(6, 38, 3, 2)])]
+    assert results[3] == (f"😀\n{LINE}\nshort\n", [(31, 53, 3, 2)])
+    assert results[4] == ("short\nend", [(6, 38, 3, 2)])
     assert results == brute_force(rows)
     assert all(clashes_survive(row, but=["removed"]) for row in found)
 

@@ -26,7 +26,7 @@ TEXTS = [
     None,
     "",
     "nothing to see in getCustomerInvoiceBalance or 4572801887383181",
-    f"﻿😀 é TOKEN = '{HEX}'﻿ and \"api_key\":\"a.b-c_d\"",
+    f"\ufeff😀 é TOKEN = '{HEX}'\ufeff and \"api_key\":\"a.b-c_d\"",
     "token=token: abcdefgh, passwd=short, passwd=enough",
     f"AKIA{'Q' * 15} AKIA{'Q' * 16} {HEX[:-1]}",
     f"bearer {UNNAMED}.",
@@ -66,7 +66,7 @@ def test_redaction_replaces_each_run_once_and_nothing_else(spark, model):
     redacted = records(redact_secrets(with_clashes(documents(spark, enumerate(TEXTS))), model))
     texts = [row["text"] for row in redacted]
     assert texts[:3] == TEXTS[:3]
-    assert texts[3] == "﻿😀 é TOKEN = '[REDACTED]'﻿ and \"api_key\":\"[REDACTED]\""
+    assert texts[3] == "\ufeff😀 é TOKEN = '[REDACTED]'\ufeff and \"api_key\":\"[REDACTED]\""
     assert texts[6] == "bearer [REDACTED]."
     assert texts[8] == "é secret=[REDACTED] " * 20_000
     assert all(map(clashes_survive, redacted))

@@ -33,6 +33,7 @@ def pages(spark, rows):
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form>", ["a"]),
         ("<p>x</p><article><header><h1>t</h1></header><p>a</p><footer>f</footer>", ["t", "a"]),
         ("<main><p>a</p><div id='userComments'><article><p>long remark</p></article></div>", ["a"]),
+        ("<article><h1>t</h1>a<article>remark</article></article><article>teaser", ["t", "a"]),
         ("<form><h1>t</h1><p>a long text</p><div class='cookie-bar'>c</div>", ["t", "a long text"]),
         ("<div class='has-sidebar'><h2 id='social-life'>t</h2><p hidden>h<p>a", ["t", "a"]),
         ("<p>a <span class=ad>b</span><pre><span class=comment># c</span></pre>", ["a", "# c"]),

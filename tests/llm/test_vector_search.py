@@ -49,7 +49,8 @@ def clustered(count: int, width: int = 16) -> np.ndarray:
 
 
 def recall(found, truth) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    pairs = {(row[0], row[2]) for row in found}
+    return sum((row[0], row[2]) in pairs for row in truth) / len(truth)
 
 
 def test_exact_search_matches_brute_force_across_tiles(spark):

@@ -57,11 +57,12 @@ _MIN_ARTICLE_SHARE = 0.25
 class _Element:
     tag: str
     parent: _Element | None = None
+    parent_block: _Element | None = None
     path: int = 0
     slot: int = 0
     marked: bool = False
     main: bool = False
-    article: bool = False
+    article: _Element | None = None
     unseen: bool = False
     link: bool = False
     titled: bool = False
@@ -109,10 +110,15 @@ def read_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
 
 
 def _article(blocks: list[_Block]) -> set[_Block]:
-    """The blocks in ``article``, or else in ``main``, unless those look like mere teasers."""
+    """The blocks of the articles with a title, or else of any ``article``, or else of ``main``.
+
+    Other articles beside or within a titled one are comments or teasers. So is a region that has
+    neither the title nor a fair share of the prose.
+    """
     total = sum(len(block.text) for block in blocks if not block.mostly_links)
     in_article = {block for block in blocks if block.owner.article}
-    for region in (in_article, {block for block in blocks if block.owner.main}):
+    titled = {block for block in in_article if block.owner.article.titled}
+    for region in (titled, in_article, {block for block in blocks if block.owner.main}):
         prose = sum(len(block.text) for block in region if not block.mostly_links)
         if prose > _MIN_ARTICLE_SHARE * total or any(block.owner.tag == "h1" for block in region):
             return region
@@ -154,7 +160,7 @@ class _Reader(HTMLParser):
             self.handle_data(" ")
         if tag in BLOCKS and not self._current.unseen:
             self._end_block()
-        while tag in BLOCKS and (self._block.tag == "p" or self._block.tag in ENDED_BY.get(tag, ())):
+        while tag in BLOCKS and self._block.tag in ("p", *ENDED_BY.get(tag, ())):
             if self._current.unseen and not self._block.unseen:
                 break
             self.handle_endtag(self._block.tag)
@@ -198,15 +204,16 @@ class _Reader(HTMLParser):
         self._current = element = _Element(
             tag,
             parent,
+            self._block,
             _hash(parent.path, tag) if tag in BLOCKS else parent.path,
             _hash(parent.slot, name) if tag in BLOCKS else parent.slot,
             marked,
             main=parent.main or tag == "main" or attributes.get("role") == "main",
-            article=parent.article or tag == "article",
             unseen=parent.unseen or tag in UNSEEN or hidden or inline,
             link=parent.link or tag == "a" and "href" in attributes,
             titled=tag in ("h1", "main"),
         )
+        element.article = element if tag == "article" else parent.article
         self.elements.append(element)
         self._open[tag] += 1
         if tag in BLOCKS:
@@ -217,9 +224,7 @@ class _Reader(HTMLParser):
         if element is self._block:
             if not element.unseen:
                 self._end_block()
-            self._block = parent
-            while self._block.parent and self._block.tag not in BLOCKS:
-                self._block = self._block.parent
+            self._block = element.parent_block
             if element.content:
                 element.digest = _hash(element.path, "\n".join(element.content))
                 self._block.content.append(f"\t{element.digest}")

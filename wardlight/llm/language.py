@@ -32,7 +32,7 @@ _GRAMS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class Encoder:
-    """Turns texts into profiles. Letter vectors are hashed from code points, so any script works."""
+    """Turns texts into profiles. Letter vectors come from code points, so any script works."""
 
     dimensions: int = 2_048
     gram: int = 3
@@ -43,7 +43,7 @@ class Encoder:
             raise ValueError("dimensions must be a multiple of 64, and at least 64 times gram")
 
     def profiles(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-        """For one stretch of UTF-8 texts after another, their unit profiles; zero without letters."""
+        """The unit profiles of UTF-8 texts, a few at a time. A text without letters gets zeros."""
         for rows in slabs(texts, _LETTERS_AT_ONCE, _TEXTS_AT_ONCE):
             letters, owners = self._letters(texts[rows].to_pylist())
             bundles = np.zeros((rows.stop - rows.start, self.dimensions))

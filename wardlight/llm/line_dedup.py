@@ -24,13 +24,13 @@ def remove_repeated_units(
     Units are compared by their words in lower case, where a word is a run of letters, marks and
     digits. One with fewer than ``min_words`` words recurs by chance, and is left alone. Earliest
     means the lowest value in the column ``rank``, if given, with null last; then the smallest
-    ``doc_id``; then the smallest offset. Adds ``kept_text`` and ``removed``. That lists each removed
-    unit, line break included, by its ``start`` and ``end`` in code points of the original text, with
-    the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
+    ``doc_id``; then the smallest offset. Adds ``kept_text`` and ``removed``. That lists each
+    removed unit, line break included, by its ``start`` and ``end`` in code points of the original
+    text, with the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
 
-    A null text stays null, and loses nothing, like an empty one. Null ids come last, and texts under
-    one id are ordered by a digest. Rows equal in id and text are one document, and get the same
-    result. Other columns pass through, but for the two added names. No rows give no rows.
+    A null text stays null, and loses nothing, like an empty one. Null ids come last, and texts
+    under one id are ordered by a digest. Rows equal in id and text are one document, and get the
+    same result. Other columns pass through, but for the two added names. No rows give no rows.
 
     Only digests and offsets are grouped. The earliest of each is a partial aggregate, and the join
     back to it is salted, so a line in a third of all documents overloads no task.

@@ -46,8 +46,9 @@ def near_duplicate_groups(
     that a task holds at once, and has no effect on the result.
 
     A null text, or one without words, has no shingles and is linked with nothing. Null ids come
-    last, and texts under one id are ordered by a digest. Rows equal in id and text are one document,
-    and get the same result. Other columns are ignored. An empty table gives an empty result.
+    last, and texts under one id are ordered by a digest. Rows equal in id and text are one
+    document, and get the same result. Other columns are ignored. An empty table gives an empty
+    result.
     """
     corpus = Corpus.of(docs)
     groups = _components(corpus, rule, block_size).select(
@@ -67,7 +68,8 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_groups`` keeps, unchanged, and a repeated row only once."""
     corpus = Corpus.of(docs)
     copies = _components(corpus, rule, block_size).where("key != component").select("key")
-    return unpack(_one_per_key(corpus, corpus.rows.join(store(copies, "copies"), "key", "anti"), ROW))
+    kept = corpus.rows.join(store(copies, "copies"), "key", "anti")
+    return unpack(_one_per_key(corpus, kept, ROW))
 
 
 def _one_per_key(corpus: Corpus, rows: DataFrame, column: str) -> DataFrame:
@@ -115,7 +117,8 @@ def _sketches(rows: DataFrame, rule: Resemblance) -> DataFrame:
                 keys = keys[len(sets) :]
 
     texts = rows.select("key", F.col("text").cast("binary"))
-    return texts.mapInArrow(describe, "key long, n_shingles long, digest binary, buckets array<long>")
+    schema = "key long, n_shingles long, digest binary, buckets array<long>"
+    return texts.mapInArrow(describe, schema)
 
 
 def _members(corpus: Corpus, originals: DataFrame, block_size: int) -> DataFrame:

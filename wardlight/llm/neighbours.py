@@ -33,7 +33,7 @@ _QUERIES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """All usable ``rows``, stored with the ``cell`` that the router finds most probable for each."""
+    """All usable ``rows``, each stored with the ``cell`` that the router finds most probable."""
 
     rows: DataFrame
     router: Router
@@ -105,10 +105,10 @@ def _probes_needed(index: PartitionIndex, trials: DataFrame, k: int, recall: flo
     """How far down their ranking of partitions the trial queries find that share of neighbours."""
     everywhere = _probable_cells(index.router, lambda ranked: np.full(*ranked.shape))
     rankings = trials.select(F.col("vec_id").alias("query_id"), everywhere.alias("ranking"))
-    truth = index.search_exactly(trials, k).join(F.broadcast(rankings), "query_id")
     # The broadcasts hold at most TRIAL_QUERIES rows and k times as many.
-    depths = index.rows.join(F.broadcast(truth), "vec_id")
-    [needed] = depths.select(F.percentile(F.array_position("ranking", F.col("cell")), recall)).first()
+    truth = index.search_exactly(trials, k).join(F.broadcast(rankings), "query_id")
+    placed = index.rows.join(F.broadcast(truth), "vec_id")
+    [needed] = placed.selectExpr(f"percentile(array_position(ranking, cell), {recall})").first()
     return int(np.ceil(needed or index.probes))
 
 
@@ -130,7 +130,7 @@ def _probable_cells(router: Router, how_many: Callable[[np.ndarray], np.ndarray]
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Doubles scaled by powers of two, which changes no cosine and keeps squares from overflowing."""
+    """Doubles scaled by powers of two. That changes no cosine, and no square can overflow."""
     vectors = vectors.astype(np.float64)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))
     return np.ldexp(vectors, -exponents)

@@ -29,7 +29,7 @@ _PIECES = "piece int, start long, length long, ids binary, sequence_id long, off
 
 
 class OpenBins:
-    """At most ``limit`` unfinished sequences. Bit ``f`` of a bitset says that one has ``f`` free."""
+    """At most ``limit`` unfinished sequences. Bit ``f`` of a bitset is set if one has ``f`` free."""
 
     def __init__(self, capacity: int, limit: int, first_id: int = 0):
         self._capacity, self._limit, self._next_id = capacity, limit, first_id
@@ -129,7 +129,7 @@ def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     parts = F.col("parts")
     joined = F.array_join(parts["ids"].cast("array<string>"), "").cast("binary")

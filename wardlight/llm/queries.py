@@ -93,7 +93,7 @@ def page_texts(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """Per document: what goes for repeating an earlier 100-byte string, and a digest of the rest."""
+    """Per document: the bytes that repeat an earlier 100-byte string, and a digest of the rest."""
     size = F.octet_length(whole_text()).cast("long")
     return remove_repeated_substrings(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -107,7 +107,7 @@ def repeated_substrings(spark: SparkSession, folder: PathLike) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, folder: PathLike, tokenizer_file: PathLike | None = None
 ) -> DataFrame:
-    """Per piece of a document: a checksum of its token ids and its place in a 2,048-token sequence."""
+    """Per piece of a document: a checksum of its ids and its place in a 2,048-token sequence."""
     docs = read_table(spark, folder, "documents")
     pieces = pack_documents(docs, tokenizer_file or standard_tokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")

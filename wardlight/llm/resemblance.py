@@ -1,4 +1,4 @@
-"""When two texts are near duplicates, and how one task finds those among a bounded tile of texts."""
+"""When two texts are near duplicates, and how one task finds those in a bounded tile of texts."""
 
 from __future__ import annotations
 

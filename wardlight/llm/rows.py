@@ -17,7 +17,7 @@ _DRAW_BITS = 53
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
-    """Pack all columns into the struct ``row``, so that no ``working`` column can clash with one."""
+    """Pack all columns into the struct ``row``, so that no ``working`` column clashes with one."""
     named = [value.alias(name) for name, value in working.items()]
     return rows.select(F.struct("*").alias(ROW), *named)
 
@@ -38,7 +38,7 @@ def whole_text() -> Column:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that led to them."""
+    """Write ``rows`` to the shared folder, and let Spark drop the shuffle files behind them."""
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, purpose, compression="zstd")
 
@@ -50,7 +50,7 @@ def draw(seed: int, *identity: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int, lot: Column) -> DataFrame:
-    """At most ``size`` rows for fitting a model: those with the lowest ``lot``, which is a ``draw``.
+    """At most ``size`` rows for fitting a model: those with the lowest ``lot``, a ``draw``.
 
     Rows without a chance are dropped where they lie, so the final choice is among about twice
     ``size`` rows however many tasks there are.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.rows import bounded_sample, draw, store, whole_text
 from wardlight.llm.secrets import ACCESS_KEY, HEX_STRING
 
-# Words that are common in the names of programs, files and settings, whatever the prose around them.
+# Words that are common in the names of programs, files and settings, in texts of any language.
 CODE_WORDS = """
     abstract access account adapter address amazon application array async attribute auth backup
     balance binary block body browser buffer build byte cache callback channel check class client

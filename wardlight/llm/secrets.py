@@ -99,7 +99,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 1.0) ->
 
     Offsets count code points, and an assignment's span is its value. The model adds each token of
     16 or more characters that reaches ``min_bits`` per character. Kinds are found independently, so
-    spans may overlap. They are ordered by start, then as ``assign``, ``access``, ``hex``, ``markov``.
+    spans may overlap. They are ordered by start, then as ``assign``, ``access``, ``hex``,
+    ``markov``.
 
     A null or empty text has no findings. Each row is judged alone, so null ids and repeated rows
     pass through, as do all other columns but an earlier ``secrets``. No rows give no rows.
@@ -110,7 +111,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 1.0) ->
 def redact_secrets(
     docs: DataFrame, model: SecretModel, min_bits: float = 1.0, replacement: str = REDACTED
 ) -> DataFrame:
-    """Replace each run of ``text`` that ``find_secrets`` reports. All else stays, nulls included."""
+    """Replace each run of ``text`` that ``find_secrets`` reports. All else stays, even null."""
     text = F.col("text").cast("string")
     runs = spans.merged(_findings(whole_text(), model, min_bits))
     return docs.withColumn("text", spans.replaced(text, runs, replacement))

@@ -1,8 +1,8 @@
 """SetSketch, after Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog" (2021).
 
 Every element has an exponentially distributed value for each register. A register keeps the lowest
-of a set's values, truncated to a whole power of ``BASE``, in two bytes. Like MinHash, two sets agree
-in a register about as often as their Jaccard similarity. Like HyperLogLog, sketches merge.
+of a set's values, truncated to a whole power of ``BASE``, in two bytes. Like MinHash, two sets
+agree in a register about as often as their Jaccard similarity. Like HyperLogLog, sketches merge.
 """
 
 from __future__ import annotations

@@ -54,9 +54,9 @@ def extract_main_text(
     A subtree is template if it recurs as ``fixed`` says on the host in ``url``. Articles do repeat
     lines, so inside an ``article`` or ``main`` element ``fixed_in_article`` applies. Outside one,
     subtrees also count together if they take turns in a slot, as adverts do: that is, if recurring
-    ones make up ``rotating_share`` of what changes there. Pages with the same content count as
-    one, so that copies of a page do not turn its article into template. Also adds the numbers of
-    blocks deleted as template, ``n_template_blocks``, and only for their markup, ``n_marked_blocks``.
+    ones make up ``rotating_share`` of what changes there. Pages with the same content count as one,
+    so that copies of a page do not turn its article into template. Also adds the numbers of blocks
+    deleted as template, ``n_template_blocks``, and only for their markup, ``n_marked_blocks``.
 
     Character references are decoded, and white space and line breaks within a block become one
     space. Null or empty html gives an empty text. Broken markup and pages of any length or depth
@@ -108,7 +108,7 @@ def _subtree_counts(parsed: DataFrame) -> DataFrame:
     combined before they are shuffled, so a host with a third of all pages is spread over all tasks.
     """
     shapes = F.arrays_zip("blocks.subtree", "blocks.slot", "blocks.in_article", "blocks.marked")
-    seen = F.transform(shapes, lambda block: F.struct(_identity(block).alias("subtree"), block.slot))
+    seen = F.transform(shapes, lambda at: F.struct(_identity(at).alias("subtree"), at["slot"]))
     sightings = parsed.where("host IS NOT NULL").select(
         "host",
         F.xxhash64(F.filter(shapes, lambda block: ~block["marked"])["subtree"]).alias("content"),
@@ -129,7 +129,8 @@ def _templates(
     Each must be on a fixed share of the pages, so a template is at most a few times a page's size.
     """
     pages, in_article = F.col("pages"), F.col("subtree") < 0
-    hosts = store(counts.where("subtree IS NULL").select("host", pages.alias("host_pages")), "hosts")
+    sizes = counts.where("subtree IS NULL").select("host", pages.alias("host_pages"))
+    hosts = store(sizes, "hosts")
     is_fixed = F.when(in_article, fixed_in_article.reached(pages)).otherwise(fixed.reached(pages))
     changes = ~is_fixed & ~in_article
     slots = (
@@ -143,7 +144,8 @@ def _templates(
     )
     returning = F.col("returning")
     rotates = fixed.reached(returning) & (returning >= rotating_share * F.col("changing"))
-    return slots.groupBy("host").agg(
-        F.flatten(F.collect_list(F.when(F.size("subtrees") > 0, F.col("subtrees")))).alias("subtrees"),
+    in_template = slots.where(rotates | (F.size("subtrees") > 0))
+    return in_template.groupBy("host").agg(
+        F.flatten(F.collect_list("subtrees")).alias("subtrees"),
         F.collect_list(F.when(rotates, F.col("slot"))).alias("slots"),
     )

@@ -62,7 +62,7 @@ def matches(text: Column, pattern: str, accept: Callable[[Column], Column] | Non
 
 
 def merged(spans: Column) -> Column:
-    """The maximal runs that ``spans``, in order of their starts, cover. Touching ones are joined."""
+    """The maximal runs that ``spans``, in order of their starts, cover. Touching ones join."""
 
     def runs(starts: Column, reach: Column) -> Column:
         def apart(i: Column) -> Column:

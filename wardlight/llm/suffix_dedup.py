@@ -203,7 +203,7 @@ def _narrowed(passages: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _first_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of passages that come bucket by bucket, earliest first. Yield new ranges."""
+    """The ranges of new windows in passages that come bucket by bucket, earliest first."""
     for batch in whole_groups(batches, "bucket"):
         data, offsets = flat_bytes(batch["bytes"])
         counts = np.diff(offsets) - length + 1
@@ -239,7 +239,8 @@ def anchored_runs(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
         row = np.searchsorted(offsets, base + places, "right") - 1
         first = np.maximum(base + bounds[:-1], offsets[row])
         count = np.minimum(base + bounds[1:], offsets[row + 1] - length + 1) - first
-        runs = [hashes[places].view(np.int64), row, first - offsets[row], count, base + places - first]
+        lead = base + places - first
+        runs = [hashes[places].view(np.int64), row, first - offsets[row], count, lead]
         found.append(np.compress(count > 0, runs, axis=1))
         waiting += found[-1].shape[1]
         if waiting >= _RUNS_PER_BATCH:

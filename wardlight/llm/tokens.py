@@ -13,7 +13,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlight.llm.batches import binaries, flat_bytes, offsets_of
 
-MAX_REMEMBERED_WORDS = 1_000_000
+# Remembered words are forgotten once they take this much, which is about a million of them.
+MAX_REMEMBERED_BYTES = 2**24
 _WORDS_AT_ONCE = 2_000
 
 # In UTF-8, white space outside ASCII starts with one of these bytes.
@@ -75,7 +76,7 @@ class TextEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """Look distinct words up, after tokenizing those that are new."""
-        if len(self._words) > MAX_REMEMBERED_WORDS or self._words.nbytes > 16 * MAX_REMEMBERED_WORDS:
+        if self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._words, self._word_ids = self._words[:0], self._word_ids[:0]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unseen = np.flatnonzero(places < 0)
