@@ -25,7 +25,6 @@ ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
 }
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
-INPUT_TABLES = [*(table.name for table in TABLES), *dict.fromkeys(LANDING_TABLES.values())]
 
 Delivery = Mapping[str, Sequence[str]]
 
@@ -78,11 +77,9 @@ def write_csv(folder: Path, delivery: Delivery, ending: str = "\n") -> Path:
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view of each input table in ``folder``."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
