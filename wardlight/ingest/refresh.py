@@ -157,6 +157,7 @@ def publish_warehouse(
 
     The eight tables and three reports get their names after the first sound load, and every later
     one moves them along. Each row gives the rows and the billing that were read through one name.
+    Without a ``target``, the names lead to a trial load that ends with the application.
     """
     deliveries, root = open_deliveries(spark, source), open_target(spark, target, LOAD_JOB)
     readings, held = [empty_frame(spark, READING_SCHEMA)], None

@@ -89,7 +89,8 @@ def repoint_views(warehouse: Warehouse) -> None:
             _mark_read(warehouse, database)
     for session, views in list(_session_views.items()):
         for name, view in list(views.items()):
-            if view.root == root and session.sparkContext is warehouse.spark.sparkContext:
+            is_ours = view.root == root and session.sparkContext is warehouse.spark.sparkContext
+            if is_ours and session.catalog.tableExists(quoted(name)):
                 define_view(Warehouse(session, warehouse.root), name, view.template)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +13,7 @@ from wardlight.functions.measures import BASIC_TALLIES
 from wardlight.operators.frames import aggregate, cached
 from wardlight.plans.reports import patient_report_columns, recency_months
 from wardlight.schema import PATIENTS
+from wardlight.session import setting
 from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import scratch_path
 from wardlight.sources.upserts import UpsertTable
@@ -70,7 +69,9 @@ def start_patient_report(
     visits = DatedVisitStream(warehouse, pace)
     totals = aggregate(visits.rows(), ["patient_id"], PATIENT_STATE)
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    with _state_on_disk(spark):
+    # Patients outgrow the heap, so use RocksDB unless the session chose a store.
+    chosen = spark.conf.get(STATE_STORE_SETTING, STATE_STORE_ON_DISK)
+    with setting(spark, STATE_STORE_SETTING, chosen):
         return visits.start(writer, target, JOB)
 
 
@@ -93,16 +94,3 @@ def stream_patient_report(
     target = target or scratch_path(spark, JOB)
     start_patient_report(spark, warehouse_dir, target, pace, as_of).awaitTermination()
     return read_patient_report(spark, target, as_of)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session chose a store: patients outgrow the heap."""
-    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(STATE_STORE_SETTING, STATE_STORE_ON_DISK)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(STATE_STORE_SETTING)
