@@ -29,7 +29,7 @@ _PIECES = "piece int, start long, length long, ids binary, sequence_id long, off
 
 
 class OpenBins:
-    """At most ``limit`` unfinished sequences. Bit ``f`` of a bitset is set if one has ``f`` free."""
+    """At most ``limit`` unfinished sequences. A bitset tells which amounts of free space occur."""
 
     def __init__(self, capacity: int, limit: int, first_id: int = 0):
         self._capacity, self._limit, self._next_id = capacity, limit, first_id

@@ -96,7 +96,7 @@ class Linker:
         """The ``labels`` of a tile's texts, lowered to the least one that its links connect.
 
         The first ``passive`` texts meet all the others. If there are none, all texts meet. A pair
-        is skipped if it is connected already, or if another tile is to judge it: that is, if the
+        is skipped if it is connected already, or if another tile is to check it: that is, if the
         first band it shares is not among the bits that ``owned`` has for its earlier text.
         """
         labels, bands = labels.copy(), self._bands[tile]

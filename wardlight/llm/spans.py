@@ -54,11 +54,11 @@ def matches(text: Column, pattern: str, accept: Callable[[Column], Column] | Non
         wanted = F.filter(placed, lambda _, i: accepted[i])
         return F.when(F.array_contains(accepted, True), wanted).otherwise(F.array())
 
-    def judge(found: Column) -> Column:
+    def sift(found: Column) -> Column:
         verdicts = F.transform(found, lambda hit: accept(hit) if accept else F.lit(True))
         return let(verdicts, lambda accepted: place(found, accepted))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), judge)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), sift)
 
 
 def merged(spans: Column) -> Column:

@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wardlight.llm.batches import binaries, flat_bytes, offsets_of
+from wardlight.llm.batches import binaries, flat_bytes, offsets_of, slabs
 
 # Remembered words are forgotten once they take this much, which is about a million of them.
 MAX_REMEMBERED_BYTES = 2**24
-_WORDS_AT_ONCE = 2_000
+# The tokenizer needs about a hundred times the size of its input.
+_BYTES_AT_ONCE = 2**15
 
 # In UTF-8, white space outside ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -82,7 +83,7 @@ class TextEncoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new = words.take(unseen)
-        parts = [new[i : i + _WORDS_AT_ONCE] for i in range(0, len(new), _WORDS_AT_ONCE)]
+        parts = [new[rows] for rows in slabs(new, _BYTES_AT_ONCE)]
         self._words = pa.concat_arrays([self._words, new])
         self._word_ids = pa.concat_arrays([self._word_ids, *map(self._tokenize, parts)])
         return self._word_ids.take(places)
