@@ -25,7 +25,7 @@ HEX, UNNAMED = "9f86d081884c7d659a2feaa0", "xK9fQ2mZ7vRb4TqW8nLp3YcJ"
 TEXTS = [
     None,
     "",
-    "nothing to see in getCustomerInvoiceBalance or 4572801887383181",
+    f"nothing in getCustomerInvoiceBalance, 4572801887383181, {'-' * 30} {'_' * 30} {'X' * 30}",
     f"\ufeff😀 é TOKEN = '{HEX}'\ufeff and \"api_key\":\"a.b-c_d\"",
     "token=token: abcdefgh, passwd=short, passwd=enough",
     f"AKIA{'Q' * 15} AKIA{'Q' * 16} {HEX[:-1]}",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.rows import bounded_sample, draw, store, whole_text
-from wardlight.llm.secrets import ACCESS_KEY, HEX_STRING
+from wardlight.llm.secrets import ACCESS_KEY, ALPHABET, HEX_STRING
 
 # Words that are common in the names of programs, files and settings, in texts of any language.
 CODE_WORDS = """
@@ -35,8 +35,9 @@ def secret_samples(docs: DataFrame, max_documents: int = 1_000, seed: int = 0) -
     """Rows of ``token`` and ``is_secret``, from a sample of at most ``max_documents`` documents.
 
     Ordinary tokens are three-word phrases of the sample, and of ``CODE_WORDS``, spelled as
-    identifiers, paths and numbered names. Secret ones are the keys that the rules find in the
-    sample, and a digest of each phrase in one of the alphabets that key generators use.
+    identifiers, paths and numbered names, and ruled lines of one character. Secret ones are the
+    keys that the rules find in the sample, and a digest of each phrase in one of the alphabets that
+    key generators use.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = store(bounded_sample(texts, max_documents, draw(seed, "doc_id", "text")), "sample")
@@ -71,6 +72,7 @@ def _identifier(phrase: Column) -> Column:
         F.concat(pascal, F.right(number, F.lit(2))),
         F.concat_ws("_", joined(phrase, "_"), number),
         F.concat_ws("-", F.regexp_replace(number, r"(\d{3})(?=\d)", "$1-"), joined(phrase, "-")),
+        F.repeat(F.substring(F.lit(ALPHABET), F.crc32(phrase) % len(ALPHABET) + 1, 1), 24),
     ]
     return _one_of(spellings, phrase)
 
