@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import clashes_survive, documents, prose, records, table, with_clashes, words
-from wardlight.llm import queries
+from wardlight.llm import near_duplicates, queries
 from wardlight.llm.batches import mix
 from wardlight.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wardlight.llm.resemblance import Resemblance
@@ -66,6 +66,25 @@ def test_matches_brute_force_on_odd_texts_chains_and_crowds(spark, block_size):
     assert sorted(found) == brute_force(rows, 4)
 
 
+def test_a_crowd_of_edits_costs_linear_work_wherever_its_original_is(spark, monkeypatch):
+    links, tile_rows = near_duplicates._links, []
+
+    def counted(tiles, rule):
+        tile_rows.append(tiles.count())
+        return links(tiles, rule)
+
+    # Each edit resembles the original, which comes last, but hardly any other edit.
+    chance, original, rows = random.Random(5), words(200, 1), []
+    for n in range(2_500):
+        places = chance.sample(range(0, 200, 5), 4)
+        rows.append((n, " ".join(f"x{n}" if i in places else w for i, w in enumerate(original))))
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    found = near_duplicate_groups(documents(spark, [*rows, (len(rows), " ".join(original))]))
+    assert [row.component_id for row in found.collect()] == [0] * (len(rows) + 1)
+    # No block had to meet another, and a text is in at most one tile for each band.
+    assert len(tile_rows) == 1 and tile_rows[0] < Resemblance().bands * len(rows)
+
+
 def test_null_and_repeated_ids(spark):
     text, other, third = prose(40, 1), prose(40, 2), prose(40, 3)
     rows = [(None, text), (7, text), (7, text), (7, other), (8, other), (None, third), (9, None)]

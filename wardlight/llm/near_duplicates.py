@@ -1,7 +1,8 @@
 """Grouping near-duplicate documents with SetSketch registers.
 
 1. Sketch every text. Of the texts with the same shingle set, the earliest stands for all.
-2. Band the registers. Each bucket belongs to the *neighbourhood* of its earliest text, the *pivot*.
+2. Band the registers. Each bucket belongs to the *neighbourhood* of its *pivot*: the text in it
+   that meets the most others in all its buckets, which tends to be the original of their edits.
 3. Send a neighbourhood's texts to one *tile*, where pairs are estimated and verified. A large one
    is cut into blocks, and each block is a tile together with the pivot.
 4. Where a neighbourhood was cut, the texts outside its largest component meet all its blocks.
@@ -128,13 +129,19 @@ def _members(corpus: Corpus, originals: DataFrame, block_size: int) -> DataFrame
     of ``blocks`` in that neighbourhood.
     """
     banded = originals.select("key", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("key").alias("pivot"), F.count("*").alias("size"))
-    shared = store(buckets.where("size > 1").drop("size"), "buckets")
-    memberships = store(
+    shared = store(banded.groupBy("bucket").count().where("count > 1"), "buckets")
+    sharing = store(
         lookup(banded, shared, ["bucket"], row_id="key")
+        .where("count > 1")
+        .selectExpr("*", "sum(count) OVER (PARTITION BY key) AS centrality"),
+        "sharing",
+    )
+    most_central = F.expr("min_by(key, struct(-centrality, key)) AS pivot")
+    pivots = store(sharing.groupBy("bucket").agg(most_central), "pivots")
+    memberships = store(
+        lookup(sharing, pivots, ["bucket"], row_id="key")
         .groupBy("pivot", "key", "n_shingles")
-        .agg(F.expr("bit_or(1L << band) AS owned"))
-        .where("pivot IS NOT NULL"),
+        .agg(F.expr("bit_or(1L << band) AS owned")),
         "memberships",
     )
     blocks = F.ceil(F.expr(f"sum({_WEIGHT})") / block_size).cast("int").alias("blocks")
@@ -145,7 +152,7 @@ def _members(corpus: Corpus, originals: DataFrame, block_size: int) -> DataFrame
         .agg(F.expr("collect_list(struct(pivot, owned, nvl(blocks, 1) AS blocks)) AS places"))
     )
     members = store(places.join(_one_per_key(corpus, corpus.rows, "text"), "key"), "members")
-    release(shared, memberships, large)
+    release(shared, sharing, pivots, memberships, large)
     return members
 
 
@@ -224,7 +231,7 @@ def _across_blocks(
 def _links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
     """Rows of ``high`` and ``low``: labels that the texts of one ``tile`` connect."""
     texts = tiles.withColumn("text", F.col("text").cast("binary"))
-    ordered = texts.repartition("tile").sortWithinPartitions("tile", F.desc("passive"), "key")
+    ordered = texts.repartition("tile").sortWithinPartitions("tile", F.desc("passive"), "owned")
     return ordered.mapInArrow(partial(_link_tiles, rule), "high long, low long")
 
 
