@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,14 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from wardlight.llm.batches import GOLDEN, changes, offsets_of, slabs
-from wardlight.llm.set_sketch import band_keys, estimate_jaccard, sketch
+from wardlight.llm.set_sketch import band_keys, estimate_jaccard, merge, sketch
 
 MAX_BANDS = 63
 # An estimate this many standard errors under the threshold rules a pair out.
 _STANDARD_ERRORS = 6
 _TEXT_BYTES_AT_ONCE = 2**20
 _SETS_AT_ONCE = 48
+_SHINGLES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,13 @@ class Resemblance:
         for rows in slabs(texts, _TEXT_BYTES_AT_ONCE):
             sets = shingle_sets(texts[rows], self.words)
             parts = [sets[i : i + _SETS_AT_ONCE] for i in range(0, len(sets), _SETS_AT_ONCE)]
-            yield sets, np.vstack([sketch(part, self.rows * self.bands) for part in parts])
+            yield sets, np.vstack([self._sketches(part) for part in parts])
+
+    def _sketches(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A very large set is sketched piece by piece, which bounds memory and changes nothing."""
+        starts = range(0, max(map(len, sets)) + 1, _SHINGLES_AT_ONCE)
+        pieces = ([each[start : start + _SHINGLES_AT_ONCE] for each in sets] for start in starts)
+        return reduce(merge, (sketch(piece, self.rows * self.bands) for piece in pieces))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
