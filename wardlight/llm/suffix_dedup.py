@@ -67,7 +67,9 @@ def remove_repeated_substrings(
     rows = Corpus.of(docs).rows.withColumn("bytes", F.col("text").cast("binary")).drop("text")
     texts = rows.select("key", "bytes")
     alone = store(_runs(_under_unique_anchors(texts, length)), "new-windows")
-    passages = store(_earliest(_passages(texts.join(alone, "key", "left"), length)), "passages")
+    stretches = store(_earliest(_stretches(texts.join(alone, "key", "left"), length)), "stretches")
+    passages = store(_earliest(_passages(stretches, length)), "passages")
+    release(stretches)
     bucketed, tables = _split_crowded(passages, length, max_passages)
     ordered = bucketed.repartition("bucket").sortWithinPartitions(
         "bucket", "key", F.col("start") + F.col("lead")
@@ -127,8 +129,8 @@ def _other_windows(data: Column, length: int) -> Column:
     return F.filter(between, lambda gap: gap["start"] < gap["end"])
 
 
-def _passages(texts: DataFrame, length: int) -> DataFrame:
-    """The passages of all windows not known to be new. ``lead`` is the anchor's offset in one."""
+def _stretches(texts: DataFrame, length: int) -> DataFrame:
+    """The ``bytes`` and ``start`` of every run of windows that are not known to be new."""
 
     def stretches(data: Column) -> Column:
         def stretch(run: Column) -> Column:
@@ -137,6 +139,12 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
 
         return F.transform(_other_windows(data, length), stretch)
 
+    return texts.select("key", F.inline(spans.let(F.col("bytes"), stretches)))
+
+
+def _passages(stretches: DataFrame, length: int) -> DataFrame:
+    """Cut stretches where the anchor changes. ``lead`` is the anchor's offset in a passage."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["bytes"])
@@ -153,14 +161,14 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
                     }
                 )
 
-    suspect = texts.select("key", F.inline(spans.let(F.col("bytes"), stretches)))
-    return suspect.mapInArrow(cut, "bucket long, lead long, bytes binary, key long, start long")
+    return stretches.mapInArrow(cut, "bucket long, lead long, bytes binary, key long, start long")
 
 
-def _earliest(passages: DataFrame) -> DataFrame:
-    first = F.min(F.struct("key", "start")).alias("first")
-    distinct = passages.groupBy("bucket", "lead", "bytes").agg(first)
-    return distinct.select("bucket", "lead", "bytes", "first.*")
+def _earliest(excerpts: DataFrame) -> DataFrame:
+    """Of rows that differ only in ``key`` and ``start``, the first. No other holds a new window."""
+    content = excerpts.drop("key", "start").columns
+    distinct = excerpts.groupBy(*content).agg(F.min(F.struct("key", "start")).alias("first"))
+    return distinct.select(*content, "first.*")
 
 
 def _split_crowded(
