@@ -231,7 +231,9 @@ def _across_blocks(
 def _links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
     """Rows of ``high`` and ``low``: labels that the texts of one ``tile`` connect."""
     texts = tiles.withColumn("text", F.col("text").cast("binary"))
-    ordered = texts.repartition("tile").sortWithinPartitions("tile", F.desc("passive"), "owned")
+    # Tiles differ in size a hundredfold. Ranges even that out; hashes would pile up full ones.
+    dealt = texts.repartitionByRange("tile")
+    ordered = dealt.sortWithinPartitions("tile", F.desc("passive"), "owned")
     return ordered.mapInArrow(partial(_link_tiles, rule), "high long, low long")
 
 
