@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import ranges
 
+_MIN_BLOCK_ROWS = 128
+
 
 @dataclass(frozen=True)
 class Block:
@@ -121,7 +123,11 @@ def search_tiles(
 
 
 def _block_counts(sizes: dict[int, int], rows_per_block: int) -> Column:
-    """Into how many blocks a row's cell is cut; null for a cell without rows."""
-    counts = ",".join(f"{cell}:{math.ceil(size / rows_per_block)}" for cell, size in sizes.items())
+    """Into how many blocks a row's cell is cut; null for a cell without rows.
+
+    A cell over twice the average is cut even if it would fit, so that its task is no straggler.
+    """
+    limit = min(rows_per_block, max(_MIN_BLOCK_ROWS, 2 * sum(sizes.values()) / (len(sizes) or 1)))
+    counts = ",".join(f"{cell}:{math.ceil(size / limit)}" for cell, size in sizes.items())
     table = F.str_to_map(F.lit(counts or None).cast("string")).cast("map<int,int>")
     return F.try_element_at(table, "cell")
