@@ -17,7 +17,7 @@ from wardlight.llm import queries
 from wardlight.llm.packing import OpenBins, assemble_sequences, pack_documents
 from wardlight.llm.tokens import TextEncoder
 
-FRAGMENTS = [*" \n\t\r\x1c\0\u00a0\u2003\u3000\u0085aZé中😀7.'"]
+FRAGMENTS = [*" \n\t\r\x1c\0\u00a0\u2003\u3000\u0085aZéíЖß中😀7.'"]
 FRAGMENTS += ["'s", "'re", "the", "<|endoftext|>"]
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,20 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wardlight.llm.batches import binaries, flat_bytes, offsets_of, slabs
+from wardlight.llm.batches import binaries, flat_bytes
 
 # Remembered words are forgotten once they take this much, which is about a million of them.
 MAX_REMEMBERED_BYTES = 2**24
-# The tokenizer needs about a hundred times the size of its input.
-_BYTES_AT_ONCE = 2**15
 
 # In UTF-8, white space outside ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 _IS_ASCII_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+# A byte-level vocabulary spells the bytes that do not print, in order, as code points from 256.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = [256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)]
+# Up to here, which covers Latin, Greek and Cyrillic, all recent Unicode versions agree on letters.
+_LAST_SETTLED_LETTER = "\u052f"
 
 
 class TextEncoder:
@@ -43,7 +46,9 @@ class TextEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and not any(token.content.strip().isalpha() for token in self._added)
         )
+        self._merge = tokenizer.model.tokenize
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -83,17 +88,19 @@ class TextEncoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new = words.take(unseen)
-        parts = [new[rows] for rows in slabs(new, _BYTES_AT_ONCE)]
+        ids, ends = array("I"), array("i", [0])
+        for word in new.to_numpy(zero_copy_only=False):
+            ids.extend(self._tokenize(word))
+            ends.append(len(ids))
+        found = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._tokenize, parts)])
+        self._word_ids = pa.concat_arrays([self._word_ids, found])
         return self._word_ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        if self._by_word:
-            found = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids, lengths = found.ids, np.bincount(found.word_ids, minlength=len(decoded))
-        else:
-            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
-            ids, lengths = list(itertools.chain(*each)), np.array([len(part) for part in each])
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(ids, np.uint32))
+    def _tokenize(self, word: bytes) -> list[int]:
+        """A run of letters is not cut any further, so it can go straight to the model."""
+        text = word.decode(errors="replace")
+        is_settled = text.isascii() or max(text) <= _LAST_SETTLED_LETTER
+        if self._by_word and is_settled and text.removeprefix(" ").isalpha():
+            return [token.id for token in self._merge(word.decode("latin-1").translate(_SPELLING))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
