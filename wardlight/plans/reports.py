@@ -8,6 +8,7 @@ aggregate by id first and join afterwards, so the join meets each id once, howev
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,8 +186,12 @@ def _session_view(
 ) -> DataFrame:
     """A report on the warehouse's present files. The session also gets a live view of that name."""
     warehouse = Warehouse(spark, warehouse_dir)
-    define_view(warehouse, name, report_definitions(as_of)[name])
-    return report(warehouse, name, as_of)
+    steps = [
+        partial(report, warehouse, name, as_of),
+        partial(define_view, warehouse, name, report_definitions(as_of)[name]),
+    ]
+    rows, _ = run_concurrently(spark, lambda step: step(), steps)
+    return rows
 
 
 def report_patients(
