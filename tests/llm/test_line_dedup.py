@@ -51,6 +51,13 @@ def test_paragraphs_ranks_and_odd_ids(spark):
     assert found[1]["removed"] == [{"start": 0, "end": 24, "first_doc_id": 2, "first_start": 4}]
 
 
+def test_lines_in_scripts_without_spaces_are_long_enough_by_their_characters(spark):
+    short = "返回首页\n谢谢 very much\n"
+    text = f"本网站所有内容未经许可不得转载。\n{short}このページの無断転載を禁じます"
+    found = remove_repeated_units(documents(spark, [(1, text), (2, text)])).orderBy("doc_id")
+    assert [row.kept_text for row in found.collect()] == [text, short]
+
+
 def test_empty_table(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
 
