@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.llm.support import clashes_survive, documents, prose, records, table,
 from wardlight.llm import near_duplicates, queries
 from wardlight.llm.batches import mix
 from wardlight.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from wardlight.llm.rare_shingles import group_by_rare_shingles
 from wardlight.llm.resemblance import Resemblance
 from wardlight.llm.set_sketch import estimate_jaccard, merge, sketch
 from wardlight.session import setting
@@ -66,25 +68,63 @@ def test_matches_brute_force_on_odd_texts_chains_and_crowds(spark, block_size):
     assert sorted(found) == brute_force(rows, 4)
 
 
-def test_a_crowd_of_edits_costs_linear_work_wherever_its_original_is(spark, monkeypatch):
-    links, tile_rows = near_duplicates._links, []
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many texts are sent to tiles, for each time that some are."""
+    links, counts = near_duplicates._links, []
 
     def counted(tiles, rule):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return links(tiles, rule)
 
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    return counts
+
+
+def test_a_crowd_of_edits_costs_linear_work_wherever_its_original_is(spark, tile_rows):
     # Each edit resembles the original, which comes last, but hardly any other edit.
     chance, original, rows = random.Random(5), words(200, 1), []
     for n in range(2_500):
         places = chance.sample(range(0, 200, 5), 4)
         rows.append((n, " ".join(f"x{n}" if i in places else w for i, w in enumerate(original))))
-    monkeypatch.setattr(near_duplicates, "_links", counted)
     found = near_duplicate_groups(documents(spark, [*rows, (len(rows), " ".join(original))]))
     assert [row.component_id for row in found.collect()] == [0] * (len(rows) + 1)
     # No block had to meet another, and a text is in at most one tile for each band.
     assert len(tile_rows) == 1 and tile_rows[0] < Resemblance().bands * len(rows)
 
 
+def test_a_crowd_that_only_shares_a_passage_falls_apart(spark, tile_rows, monkeypatch):
+    # Even the neighbourhoods of a few blocks are split, so that only the twins are left to meet.
+    monkeypatch.setattr(near_duplicates, "_FEW_BLOCKS", 0)
+    passage, twins = prose(100, 0), range(1, 1_000, 10)
+    rows = [(n, f"{passage} {prose(20, n)}") for n in range(1, 1_001)]
+    rows += [(-n, f"{passage} {prose(8, n)} {prose(12, 5_000 + n)}") for n in twins]
+    found = near_duplicate_groups(documents(spark, rows), block_size=32).collect()
+    assert {row.doc_id: row.component_id for row in found if not row.kept} == {n: -n for n in twins}
+    assert 0 < tile_rows[1] <= 3 * len(twins)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_rare_shingles_part_no_near_duplicates(spark, threshold):
+    chance, rule, sets = random.Random(6), Resemblance(words=1, threshold=threshold), []
+    for n in range(400):
+        base = words(5 + n % 20, n % 20)
+        some = chance.sample(base, chance.randint(len(base) // 2, len(base)))
+        sets.append({*some, *chance.sample(["x", "y", "z", f"own{n}"], chance.randint(0, 2))})
+    rows = [(key, key // 2, len(each), " ".join(each)) for key, each in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "key long, label long, n_shingles long, text string")
+    groups = defaultdict(set)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for row in group_by_rare_shingles(texts, rule).collect():
+            groups[row.key].add(row.pivot)
+    linked = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if a // 2 != b // 2 and len(sets[a] & sets[b]) >= rule.fraction * len(sets[a] | sets[b])
+    ]
+    assert len(linked) > 100 and all(groups[a] & groups[b] for a, b in linked)
+
+
 def test_null_and_repeated_ids(spark):
     text, other, third = prose(40, 1), prose(40, 2), prose(40, 3)
     rows = [(None, text), (7, text), (7, text), (7, other), (8, other), (None, third), (9, None)]

@@ -5,12 +5,14 @@
    that meets the most others in all its buckets, which tends to be the original of their edits.
 3. Send a neighbourhood's texts to one *tile*, where pairs are estimated and verified. A large one
    is cut into blocks, and each block is a tile together with the pivot.
-4. Where a neighbourhood was cut, the texts outside its largest component meet all its blocks.
+4. Where a neighbourhood was cut, the texts outside its largest component meet all its blocks. If
+   they are many, the neighbourhood is first split by its texts' rarest shingles.
 5. Find the connected components of the links.
 
 No bucket is capped and no pair is a row: a tile returns fewer links than it has texts. A large
-group of copies is one component after step 3, so its cost is linear. Step 4 costs the product of
-a neighbourhood's size and the number of its texts that come close to the rest without matching.
+group of copies is one component after step 3, and a crowd that merely shares a long passage falls
+apart in step 4, so both cost linear work. Only texts that have even their rarest shingles in
+common, and yet do not match, are compared block by block.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wardlight.llm.batches import changes, whole_groups
+from wardlight.llm.rare_shingles import group_by_rare_shingles
 from wardlight.llm.resemblance import Linker, Resemblance
 from wardlight.llm.rows import ROW, Corpus, store, unpack
 from wardlight.llm.set_sketch import band_keys
@@ -35,6 +38,8 @@ from wardlight.sources.scratch import release
 # When blocks are sized, a text counts once more for each so many shingles.
 _SHINGLES_PER_TEXT = 2_048
 _WEIGHT = f"1 + n_shingles div {_SHINGLES_PER_TEXT}"
+# With more loose blocks than this, pairing them costs more than counting their shingles.
+_FEW_BLOCKS = 4
 
 
 def near_duplicate_groups(
@@ -185,24 +190,14 @@ def _across_blocks(
         members.selectExpr("key", "n_shingles", "inline(places)")
         .where("blocks > 1")
         .join(stars.toDF("key", "centre"), "key", "left")
-        .selectExpr("pivot", "key", "owned", "nvl(centre, key) AS label", f"{_WEIGHT} AS weight"),
+        .selectExpr("pivot", "key", "owned", "nvl(centre, key) AS label", "n_shingles"),
         "crowds",
     )
-
-    def blocks_for(weight: Column) -> Column:
-        return F.ceil(weight / block_size).cast("int")
-
-    components = labelled.groupBy("pivot", "label").agg(F.sum("weight").alias("weight"))
-    layouts = store(
-        components.groupBy("pivot")
-        .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("largest"),
-            blocks_for(F.sum("weight") - F.max("weight")).alias("loose"),
-            blocks_for(F.max("weight")).alias("settled"),
-        )
-        .where("loose > 0"),
-        "layouts",
-    )
+    layouts = _layouts(labelled, block_size)
+    if not layouts.where(F.col("loose") > _FEW_BLOCKS).isEmpty():
+        split = _split_diffuse(lookup(labelled, layouts, ["pivot"], row_id="key"), members, rule)
+        release(labelled, layouts)
+        labelled, layouts = split, _layouts(split, block_size)
     if not layouts.isEmpty():
         block = "IF(label = largest, loose + pmod(hash(key), settled), pmod(hash(key), loose))"
         partners = "sequence(0, IF(label = largest, loose, loose + settled) - 1)"
@@ -228,6 +223,37 @@ def _across_blocks(
     return stars
 
 
+def _layouts(labelled: DataFrame, block_size: int) -> DataFrame:
+    """Per neighbourhood with loose texts: its ``largest`` label and the numbers of its blocks."""
+
+    def blocks_for(weight: Column) -> Column:
+        return F.ceil(weight / block_size).cast("int")
+
+    components = labelled.groupBy("pivot", "label").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+    return store(
+        components.groupBy("pivot")
+        .agg(
+            F.max(F.struct("weight", "label"))["label"].alias("largest"),
+            blocks_for(F.sum("weight") - F.max("weight")).alias("loose"),
+            blocks_for(F.max("weight")).alias("settled"),
+        )
+        .where("loose > 0"),
+        "layouts",
+    )
+
+
+def _split_diffuse(laid_out: DataFrame, members: DataFrame, rule: Resemblance) -> DataFrame:
+    """The neighbourhoods with few loose blocks, and smaller ones in place of all the others."""
+    is_diffuse = F.col("loose") > _FEW_BLOCKS
+    crowd = laid_out.where(is_diffuse).select("key", "label").distinct()
+    texts = store(crowd.join(members.select("key", "n_shingles", "text"), "key"), "crowd")
+    groups = group_by_rare_shingles(texts, rule)
+    smaller = groups.selectExpr("*", "-1L AS owned")
+    split = store(smaller.union(laid_out.where(~is_diffuse).select(smaller.columns)), "crowds")
+    release(texts, groups)
+    return split
+
+
 def _links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
     """Rows of ``high`` and ``low``: labels that the texts of one ``tile`` connect."""
     texts = tiles.withColumn("text", F.col("text").cast("binary"))

@@ -41,6 +41,11 @@ class Resemblance:
         if self.words < 1 or not 0.25 <= self.threshold <= 1 or self.bands > MAX_BANDS:
             raise ValueError("needs words >= 1, a threshold from 0.25 to 1, miss_chance >= 2e-8")
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as a ratio of integers, so that sizes are compared without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def rows(self) -> int:
         """Registers per band: as many as leave a pair at the threshold a quarter of the bands."""
@@ -96,7 +101,7 @@ class Linker:
         self._sizes = np.array([len(each) for each in self._sets])
         self._sketches = np.vstack([sketches for _, sketches in described])
         self._bands = band_keys(self._sketches, rule.bands)
-        self._needed = Fraction(rule.threshold).limit_denominator(10**6)
+        self._needed = rule.fraction
         variance = max(rule.threshold * (1 - rule.threshold), 0.16) / self._sketches.shape[1]
         self._plausible = rule.threshold - _STANDARD_ERRORS * math.sqrt(variance)
 
