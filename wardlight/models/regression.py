@@ -8,6 +8,7 @@ training gets a coefficient. The solver is L-BFGS, whose cost is linear in their
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from wardlight.operators.frames import aggregate, cached
 from wardlight.sources.scratch import materialize_and_measure, release
 
+log = logging.getLogger(__name__)
+
 # The penalty, as a number of imaginary observations in which a feature has no effect.
 LINEAR_PRIOR_ROWS = 2
 LOGISTIC_PRIOR_ROWS = 30
@@ -116,6 +119,8 @@ def _fit_and_predict(
     with cached(ordered.select("features", "label", "weight")) as encoded:
         model = estimator(training_rows, abs(variance) ** 0.5).fit(encoded)
     release(cells)
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("The fit had not converged after %d iterations", model.getMaxIter())
     # The training summary holds the session, which cannot be sent to the tasks that score rows.
     model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     predicted = model.transform(encoder.transform(features.with_levels(features.add_to(rows))))
