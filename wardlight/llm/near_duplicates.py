@@ -227,7 +227,8 @@ def _layouts(labelled: DataFrame, block_size: int) -> DataFrame:
     """Per neighbourhood with loose texts: its ``largest`` label and the numbers of its blocks."""
 
     def blocks_for(weight: Column) -> Column:
-        return F.ceil(weight / block_size).cast("int")
+        # A tile holds two of these blocks.
+        return F.ceil(2 * weight / block_size).cast("int")
 
     components = labelled.groupBy("pivot", "label").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
     return store(
