@@ -18,7 +18,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         kept, removed = [], []
         for line in re.finditer(r".*\n|.+", text or ""):
             words, place = tuple(re.findall(r"[^\W_]+", line[0].lower())), (doc_id, line.start())
-            if len(words) < 5 or firsts.setdefault(words, place) == place:
+            if not words or firsts.setdefault(words, place) == place:
                 kept.append(line[0])
             else:
                 removed.append((*line.span(), *firsts[words]))
@@ -37,7 +37,7 @@ def test_matches_brute_force_on_odd_texts_with_a_hot_line(spark):
         found = sorted(records(result), key=lambda row: row["doc_id"])
     results = [(row["kept_text"], [tuple(at.values()) for at in row["removed"]]) for row in found]
     assert results[3] == (f"😀\n{LINE}\nshort\n", [(31, 53, 3, 2)])
-    assert results[4] == ("short\nend", [(6, 38, 3, 2)])
+    assert results[4] == ("end", [(0, 6, 3, 25), (6, 38, 3, 2)])
     assert results == brute_force(rows)
     assert all(clashes_survive(row, but=["removed"]) for row in found)
 
@@ -51,11 +51,23 @@ def test_paragraphs_ranks_and_odd_ids(spark):
     assert found[1]["removed"] == [{"start": 0, "end": 24, "first_doc_id": 2, "first_start": 4}]
 
 
-def test_lines_in_scripts_without_spaces_are_long_enough_by_their_characters(spark):
+def test_lines_in_scripts_without_spaces_go_whatever_their_length(spark):
     short = "返回首页\n谢谢 very much\n"
     text = f"本网站所有内容未经许可不得转载。\n{short}このページの無断転載を禁じます"
     found = remove_repeated_units(documents(spark, [(1, text), (2, text)])).orderBy("doc_id")
-    assert [row.kept_text for row in found.collect()] == [text, short]
+    assert [row.kept_text for row in found.collect()] == [text, ""]
+
+
+def test_short_lines_go_whether_frequent_in_runs_or_repeated_once(spark):
+    # The notice and the other lines are made up for the test.
+    notice, run, wordless = "All rights reserved.\n", "One\nTwo more\nAnd then three\n", "\n* * *\n"
+    cases = [(notice, notice), *[(f"Story {n}\n{notice}", f"Story {n}\n") for n in range(20)]]
+    cases += [("Buy now!\n" * 141, "Buy now!\n"), (run, run), (run, "")]
+    cases += [("Rare", "Rare"), ("Before\nrare.\nAfter", "Before\nAfter")]
+    cases += [(wordless, wordless)] * 2
+    texts, expected = zip(*cases)
+    found = remove_repeated_units(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert tuple(row.kept_text for row in found.collect()) == expected
 
 
 def test_empty_table(spark):

@@ -14,23 +14,19 @@ from wardlight.sources.scratch import release
 UNITS = {"line": r"[^\n]+\n?|\n", "paragraph": r"(?s).+?(?:\n\s*\n|\z)"}
 # What lies between two words, unless it is a single space already.
 _SEPARATOR = r"(?:[^\p{L}\p{M}\p{N} ]| (?=[^\p{L}\p{M}\p{N}]))[^\p{L}\p{M}\p{N}]*"
-# The scripts that put no spaces between words. Two of their characters are counted as one word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_COUNTED_WORD = f"[{_UNSPACED}]{{1,2}}|[^ {_UNSPACED}]+"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 5, rank: str | None = None
+    docs: DataFrame, unit: str = "line", rank: str | None = None
 ) -> DataFrame:
     """Keep the earliest occurrence of every line or paragraph of ``text``, and remove the rest.
 
     Units are compared by their words in lower case, where a word is a run of letters, marks and
-    digits. One with fewer than ``min_words`` words recurs by chance, and is left alone; in scripts
-    without spaces, like Chinese, two characters count as a word. Earliest means the lowest value in
-    the column ``rank``, if given, with null last; then the smallest ``doc_id``; then the smallest
-    offset. Adds ``kept_text`` and ``removed``. That lists each removed unit, line break included,
-    by its ``start`` and ``end`` in code points of the original text, with the ``first_doc_id`` and
-    ``first_start`` of the occurrence that stays.
+    digits. Every unit with a word counts, however short. One without, like a blank line, is layout
+    and stays. Earliest means the lowest value in the column ``rank``, if given, with null last;
+    then the smallest ``doc_id``; then the smallest offset. Adds ``kept_text`` and ``removed``. That
+    lists each removed unit, line break included, by its ``start`` and ``end`` in code points of the
+    original text, with the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
 
     A null text stays null, and loses nothing, like an empty one. Null ids come last, and texts
     under one id are ordered by a digest. Rows equal in id and text are one document, and get the
@@ -41,7 +37,7 @@ def remove_repeated_units(
     """
     corpus = Corpus.of(docs)
     priority = F.col(ROW)[rank] if rank else F.lit(0)
-    units = store(_units(corpus.rows.withColumn("rank", priority), UNITS[unit], min_words), "units")
+    units = store(_units(corpus.rows.withColumn("rank", priority), UNITS[unit]), "units")
 
     place = F.struct(F.isnull("rank"), "rank", "key", "start")
     repeated = store(
@@ -75,8 +71,8 @@ def _normalised(unit: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(unit), _SEPARATOR, " "))
 
 
-def _units(rows: DataFrame, pattern: str, min_words: int) -> DataFrame:
-    """The ``key``, ``rank``, offsets and 128-bit ``digest`` of each unit that has enough words."""
+def _units(rows: DataFrame, pattern: str) -> DataFrame:
+    """The ``key``, ``rank``, offsets and 128-bit ``digest`` of each unit that has a word."""
 
     def placed(units: Column) -> Column:
         ends = spans.running(F.transform(units, lambda unit: F.length(unit)))
@@ -89,9 +85,7 @@ def _units(rows: DataFrame, pattern: str, min_words: int) -> DataFrame:
         )
 
     def digest(words: Column) -> Column:
-        enough = F.substring_index(words, " ", max(min_words - 1, 0)) != words
-        enough |= F.regexp_count(words, F.lit(_COUNTED_WORD)) >= max(min_words, 1)
-        return F.when(enough, F.substring(F.unhex(F.sha2(words, 256)), 1, 16))
+        return F.when(words != "", F.substring(F.unhex(F.sha2(words, 256)), 1, 16))
 
     found = spans.let(F.regexp_extract_all("text", F.lit(pattern), 0), placed)
     return rows.select("key", "rank", F.inline(found)).where("digest IS NOT NULL")
