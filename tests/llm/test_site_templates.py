@@ -78,6 +78,33 @@ def test_recurring_subtrees_go_where_the_markup_says_nothing(spark):
     assert all(row["n_marked_blocks"] == 0 for row in found)
 
 
+def texts_of_one_host(spark, markups: list[str]) -> list[str]:
+    rows = [(n, f"http://plain.example/{n}", markup) for n, markup in enumerate(markups)]
+    return [row.text for row in extract_main_text(pages(spark, rows)).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("copies", [2, 6])
+def test_articles_that_return_under_other_dates_stay_whole(spark, copies):
+    layout = "<h1>{}</h1><p>{}</p><blockquote>{}</blockquote><pre>{}</pre><div>{}</div>"
+    articles = [
+        [f"Story {n}", *[prose(20, 3 * n + part) for part in range(3)], f"Day {n}.{copy}"]
+        for n in range(10)
+        for copy in range(copies)
+    ]
+    found = texts_of_one_host(spark, [layout.format(*lines) for lines in articles])
+    assert found == ["\n".join(lines) for lines in articles]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_rare_blocks_stay_in_a_slot_where_offers_take_turns(spark, broadcast_limit):
+    notes = {0: "A correction.", 1: "Said twice.", 2: "Said twice."}
+    boxes = [notes.get(n, f"Offer {n % 6}") for n in range(60)]
+    markups = [f"<div class=x>{box}</div><p>{prose(20, n)}</p>" for n, box in enumerate(boxes)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        found = texts_of_one_host(spark, markups)
+    assert found == ["\n".join(filter(None, [notes.get(n), prose(20, n)])) for n in range(60)]
+
+
 def test_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 

@@ -48,15 +48,19 @@ def extract_main_text(
     fixed: Recurrence = Recurrence(3, 0.4),
     fixed_in_article: Recurrence = Recurrence(5, 0.8),
     rotating_share: float = 0.9,
+    rotating_pages: int = 5,
 ) -> DataFrame:
     """Replace each page's ``html`` by its main ``text``, with one line per block.
 
     A subtree is template if it recurs as ``fixed`` says on the host in ``url``. Articles do repeat
     lines, so inside an ``article`` or ``main`` element ``fixed_in_article`` applies. Outside one,
-    subtrees also count together if they take turns in a slot, as adverts do: that is, if recurring
-    ones make up ``rotating_share`` of what changes there. Pages with the same content count as one,
-    so that copies of a page do not turn its article into template. Also adds the numbers of blocks
-    deleted as template, ``n_template_blocks``, and only for their markup, ``n_marked_blocks``.
+    subtrees also count together if they take turns in a slot, as adverts do: that is, if those on
+    at least ``rotating_pages`` pages make up ``rotating_share`` of what changes there. Rarer blocks
+    in such a slot stay, unless the markup marks them too. Where what takes turns is most of the
+    prose that a page has besides the fixed template, it is taken for the article and stays as well.
+    Pages with the same content count as one, so that copies of a page do not turn its article into
+    template. Also adds the numbers of blocks deleted as template, ``n_template_blocks``, and only
+    for their markup, ``n_marked_blocks``.
 
     Character references are decoded, and white space and line breaks within a block become one
     space. Null or empty html gives an empty text. Broken markup and pages of any length or depth
@@ -67,16 +71,29 @@ def extract_main_text(
     read = carry(pages, host=host, blocks=_blocks(F.col("html")))
     parsed = store(read.withColumn(ROW, F.col(ROW).dropFields("html")), "blocks")
     counts = store(_subtree_counts(parsed), "subtrees")
-    templates = store(_templates(counts, fixed, fixed_in_article, rotating_share), "templates")
+    templates = store(
+        _templates(counts, fixed, fixed_in_article, rotating_share, rotating_pages), "templates"
+    )
+    rare = store(_rare_subtrees(parsed, counts, templates, rotating_pages), "rare-subtrees")
     release(counts)
 
+    def changes(block: Column) -> Column:
+        return ~F.array_contains("subtrees", _identity(block)).eqNullSafe(True)
+
     def is_own(block: Column) -> Column:
         rotates = F.array_contains("slots", block["slot"]) & ~block["in_article"]
-        return ~(F.array_contains("subtrees", _identity(block)) | rotates).eqNullSafe(True)
+        is_rare = F.array_contains("rare", block["subtree"])
+        return ~rotates.eqNullSafe(True) | is_rare.eqNullSafe(True)
 
+    row_id = f"xxhash64({ROW}.url, blocks.subtree)"
+    keyed = parsed.withColumn("content", _content())
+    with_template = lookup(keyed, templates, ["host"], row_id)
+    mostly_rotates = 2 * _prose("own") < _prose("changing")
     judged = (
-        lookup(parsed, templates, ["host"], row_id=f"xxhash64({ROW}.url, blocks.subtree)")
-        .withColumn("own", F.filter("blocks", is_own))
+        lookup(with_template, rare, ["host", "content"], row_id, counted=keyed)
+        .withColumn("changing", F.filter("blocks", changes))
+        .withColumn("own", F.filter("changing", is_own))
+        .withColumn("own", F.when(mostly_rotates, F.col("changing")).otherwise(F.col("own")))
         .withColumn("kept", F.filter("own", lambda block: ~block["marked"]))
     )
     return unpack(
@@ -101,17 +118,32 @@ def _identity(block: Column) -> Column:
     return F.when(block["in_article"], F.bitwise_not(block["subtree"])).otherwise(block["subtree"])
 
 
+def _shapes() -> Column:
+    """The page's ``blocks`` without their texts."""
+    return F.arrays_zip("blocks.subtree", "blocks.slot", "blocks.in_article", "blocks.marked")
+
+
+def _content() -> Column:
+    """A hash of the page's unmarked ``blocks``, which its copies share."""
+    return F.xxhash64(F.filter(_shapes(), lambda block: ~block["marked"])["subtree"])
+
+
+def _prose(blocks: str) -> Column:
+    """The number of characters in the unmarked ones of ``blocks``."""
+    texts = F.filter(blocks, lambda block: ~block["marked"])["text"]
+    return F.aggregate(texts, F.lit(0).cast("long"), lambda size, text: size + F.length(text))
+
+
 def _subtree_counts(parsed: DataFrame) -> DataFrame:
     """On how many distinct ``pages`` of a ``host`` each ``subtree`` is, and in which ``slot``.
 
     Every page also has the null subtree, whose count is thus the number of pages. The counts are
     combined before they are shuffled, so a host with a third of all pages is spread over all tasks.
     """
-    shapes = F.arrays_zip("blocks.subtree", "blocks.slot", "blocks.in_article", "blocks.marked")
-    seen = F.transform(shapes, lambda at: F.struct(_identity(at).alias("subtree"), at["slot"]))
+    seen = F.transform(_shapes(), lambda at: F.struct(_identity(at).alias("subtree"), at["slot"]))
     sightings = parsed.where("host IS NOT NULL").select(
         "host",
-        F.xxhash64(F.filter(shapes, lambda block: ~block["marked"])["subtree"]).alias("content"),
+        _content().alias("content"),
         F.concat(seen, F.array(F.lit(None))).alias("seen"),
     )
     return (
@@ -122,7 +154,11 @@ def _subtree_counts(parsed: DataFrame) -> DataFrame:
 
 
 def _templates(
-    counts: DataFrame, fixed: Recurrence, fixed_in_article: Recurrence, rotating_share: float
+    counts: DataFrame,
+    fixed: Recurrence,
+    fixed_in_article: Recurrence,
+    rotating_share: float,
+    rotating_pages: int,
 ) -> DataFrame:
     """Per ``host``: the fixed ``subtrees`` and the rotating ``slots`` of its template.
 
@@ -139,7 +175,7 @@ def _templates(
         .agg(
             F.collect_list(F.when(is_fixed, F.col("subtree"))).alias("subtrees"),
             F.sum(F.when(changes, pages)).alias("changing"),
-            F.sum(F.when(changes & (pages > 1), pages)).alias("returning"),
+            F.sum(F.when(changes & (pages >= rotating_pages), pages)).alias("returning"),
         )
     )
     returning = F.col("returning")
@@ -149,3 +185,25 @@ def _templates(
         F.flatten(F.collect_list("subtrees")).alias("subtrees"),
         F.collect_list(F.when(rotates, F.col("slot"))).alias("slots"),
     )
+
+
+def _rare_subtrees(
+    parsed: DataFrame, counts: DataFrame, templates: DataFrame, rotating_pages: int
+) -> DataFrame:
+    """Per ``host`` and page ``content``: the unmarked subtrees in rotating slots that are ``rare``.
+
+    They are listed by page, as a list by host would grow with the number of its pages.
+    """
+    loose = F.filter(_shapes(), lambda block: ~block["marked"] & ~block["in_article"])
+    pages = parsed.select("host", _content().alias("content"), loose.alias("loose"))
+    sightings = pages.select("host", "content", F.inline("loose")).distinct()
+    in_slots = lookup(sightings, templates, ["host"], row_id="content").where(
+        "array_contains(slots, slot)"
+    )
+    seldom = counts.where((F.col("subtree") >= 0) & (F.col("pages") < rotating_pages)).drop("slot")
+    return (
+        lookup(in_slots, seldom, ["host", "subtree"], row_id="content")
+        .where("pages IS NOT NULL")
+        .groupBy("host", "content")
+        .agg(F.collect_set("subtree").alias("rare"))
+    )
