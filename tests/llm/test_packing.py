@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, prose, records, table, with_clashes
@@ -83,6 +84,30 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer):
         assert sequence["doc_ids"][sequence["offsets"].index(piece["offset"])] == piece["doc_id"]
 
 
+@pytest.mark.parametrize(
+    ("ids", "partitions"), [(12, 12), (12, 1), (48, 8)], ids=["even", "single", "lopsided"]
+)
+def test_a_few_long_documents_are_spread_over_tasks(spark, tokenizer, ids, partitions):
+    passage = f"{prose(200, 1)} "
+    repeats = 1_500_000 // len(passage)
+    rows = spark.range(ids, numPartitions=partitions).where("id < 12")
+    docs = rows.select(F.col("id").alias("doc_id"), F.repeat(F.lit(passage), repeats).alias("text"))
+    packed = pack_documents(docs, queries.standard_tokenizer())
+    pieces = records(packed.withColumn("task", F.spark_partition_id()))
+    assert len({piece["task"] for piece in pieces}) > 1
+    each = pieces_of(tokenizer, None, passage * repeats, 2_048)
+    expected = [(doc_id, *piece[1:]) for doc_id in range(12) for piece in each]
+    assert sorted(tuple(piece.values())[:5] for piece in pieces) == expected
+    assert max(sequence_lengths(pieces)) == 2_048
+
+
+def test_many_empty_documents_are_spread_over_tasks(spark):
+    docs = spark.range(10_000, numPartitions=4).selectExpr("id AS doc_id", "'' AS text")
+    tasks = pack_documents(docs, queries.standard_tokenizer()).select(F.spark_partition_id())
+    found = tasks.collect()
+    assert len(found) == 10_000 and len(set(found)) > 1
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), queries.standard_tokenizer()).collect() == []
 

@@ -2,11 +2,13 @@
 
 The rule is that of Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than
 First" (2001). A piece's place is final as soon as it is seen, so each task tokenizes and packs its
-own documents as they stream by. Neither texts nor token ids are shuffled.
+own documents as they stream by. Token ids are never shuffled, and texts only if they lie in too few
+partitions to keep the cores busy.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,8 +23,10 @@ from wardlight.llm.rows import whole_text
 from wardlight.llm.tokens import TextEncoder
 from wardlight.sources.folders import PathLike
 
-# Every task ends with some unfilled sequences, so tasks with fewer documents are merged.
-MIN_DOCUMENTS_PER_TASK = 4_096
+# Every task ends with some unfilled sequences, so tasks with less text are merged.
+MIN_TEXT_BYTES_PER_TASK = 2**23
+# Even an empty document has to be placed, so a shorter one counts as this long.
+_MIN_DOCUMENT_BYTES = 2**11
 _TEXT_BYTES_AT_ONCE = 2**22
 _ID = np.dtype("<u4")
 _PIECES = "piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -79,6 +83,8 @@ def pack_documents(
     ``ids`` (little-endian unsigned 32-bit), ``sequence_id``, and its ``offset`` there, without
     gaps from 0. A sequence lies within one output partition. Pieces that are tokenized together
     arrive longest first, ties in input order, so the same input files give the same sequences.
+    The texts are read twice, as their bytes decide the number of tasks. If they must be dealt out
+    anew for that, each task takes its documents in the order of id and text.
 
     A null or empty text is the end id alone. A null id stays null, and each of several repeated
     rows is packed. Other columns are ignored. An empty table gives an empty result.
@@ -113,11 +119,30 @@ def pack_documents(
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    tasks = max(1, docs.count() // MIN_DOCUMENTS_PER_TASK)
-    parts = texts.coalesce(tasks).withColumn("part", F.spark_partition_id())
+    parts = _spread(texts).withColumn("part", F.spark_partition_id())
     return parts.mapInArrow(pack, f"doc_id long, {_PIECES}")
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """``texts`` in as many tasks as their bytes are worth.
+
+    Merging partitions needs no shuffle, but neither splits one nor heeds their sizes. So the rows
+    are dealt out anew if a merged task might get twice a core's share.
+    """
+    size = F.greatest(F.length("text"), F.lit(_MIN_DOCUMENT_BYTES))
+    by_partition = texts.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
+    sizes = sorted((row.size for row in by_partition.collect()), reverse=True)
+    tasks = sum(sizes) // MIN_TEXT_BYTES_PER_TASK
+    if tasks <= 1:
+        return texts.coalesce(1)
+    heaviest = sum(sizes[: math.ceil(texts.rdd.getNumPartitions() / tasks)])
+    cores = min(tasks, texts.sparkSession.sparkContext.defaultParallelism)
+    if heaviest * cores < 2 * sum(sizes):
+        return texts.coalesce(tasks)
+    # Shuffled rows arrive in any order, and a task that runs again must pack the same sequences.
+    return texts.repartition(tasks).sortWithinPartitions("doc_id", "text")
+
+
 def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """For all pieces of documents with these sizes: document, number, start and length."""
     counts = -(-sizes // capacity)
