@@ -37,7 +37,7 @@ TEXTS = [
 
 def by_rules(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -62,6 +62,15 @@ def test_rules_give_exact_spans_on_odd_rows(spark, model):
     assert found[6]["secrets"] == [{"start": 7, "end": 31, "kind": "markov"}]
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 Token = '{HEX}' passwd=short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = records(queries.secret_scan(spark, tmp_path))
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 0, 1)
+    assert row["spans"].startswith("assign:2:35,hex:11:35")
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_redaction_replaces_each_run_once_and_nothing_else(spark, model):
     redacted = records(redact_secrets(with_clashes(documents(spark, enumerate(TEXTS))), model))
     texts = [row["text"] for row in redacted]

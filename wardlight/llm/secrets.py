@@ -97,10 +97,10 @@ def _steps(token: Column) -> Column:
 def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 1.0) -> DataFrame:
     """Add ``secrets``: the ``start``, ``end`` and ``kind`` of every finding in the whole ``text``.
 
-    Offsets count code points, and an assignment's span is its value. The model adds each token of
-    16 or more characters that reaches ``min_bits`` per character. Kinds are found independently, so
-    spans may overlap. They are ordered by start, then as ``assign``, ``access``, ``hex``,
-    ``markov``.
+    Offsets count code points. A rule's span is its whole match, so an assignment's starts at its
+    name. The model adds each token of 16 or more characters that reaches ``min_bits`` per
+    character. Kinds are found independently, so spans may overlap. They are ordered by start, then
+    as ``assign``, ``access``, ``hex``, ``markov``.
 
     A null or empty text has no findings. Each row is judged alone, so null ids and repeated rows
     pass through, as do all other columns but an earlier ``secrets``. No rows give no rows.
@@ -111,23 +111,30 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 1.0) ->
 def redact_secrets(
     docs: DataFrame, model: SecretModel, min_bits: float = 1.0, replacement: str = REDACTED
 ) -> DataFrame:
-    """Replace each run of ``text`` that ``find_secrets`` reports. All else stays, even null."""
+    """Replace each run of ``text`` that ``find_secrets`` reports, but of an assignment its value.
+
+    All else stays, even null.
+    """
     text = F.col("text").cast("string")
-    runs = spans.merged(_findings(whole_text(), model, min_bits))
+    runs = spans.merged(_findings(whole_text(), model, min_bits, values_only=True))
     return docs.withColumn("text", spans.replaced(text, runs, replacement))
 
 
-def _findings(text: Column, model: SecretModel, min_bits: float) -> Column:
+def _findings(
+    text: Column, model: SecretModel, min_bits: float, values_only: bool = False
+) -> Column:
     def value_length(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2))
 
     assignments = spans.matches(
         text, ASSIGNMENT, lambda found: value_length(found) >= MIN_ASSIGNED_LENGTH
     )
-    by_kind = [
-        F.transform(
+    if values_only:
+        assignments = F.transform(
             assignments, lambda at: spans.span(at["end"] - value_length(at["value"]), at["end"])
-        ),
+        )
+    by_kind = [
+        assignments,
         spans.matches(text, ACCESS_KEY),
         spans.matches(text, HEX_STRING),
         spans.matches(text, TOKEN, lambda token: model.bits_per_character(token) >= min_bits),
