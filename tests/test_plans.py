@@ -6,10 +6,17 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import physical_plan, rows_of, without_broadcasts, write_warehouse
+from tests.support import (
+    assert_matches_spec,
+    physical_plan,
+    rows_of,
+    without_broadcasts,
+    write_warehouse,
+)
+from wardlight.plans import marts
 from wardlight.plans.analysis import STAGES
 from wardlight.registry import named_queries
-from wardlight.schema import DEPARTMENTS, DIAGNOSES, PROVIDERS
+from wardlight.schema import CITIES, DEPARTMENTS, DIAGNOSES, PATIENTS, PROVIDERS
 
 QUERIES = named_queries()
 ASCENDING = {
@@ -164,3 +171,17 @@ def test_large_tables_are_never_broadcast_paired_or_sent_to_one_task(spark, medi
     assert not re.search("Broadcast|CartesianProduct|Python", plan)
     for below in re.findall(r"Exchange SinglePartition.*\n(?:.*- Project .*\n)*(.*)", plan):
         assert re.search("Aggregate|WindowGroupLimit", below)
+
+
+@pytest.mark.parametrize("count", [100, 200])
+def test_the_cube_sorts_in_more_tasks_as_visits_grow(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(marts, "VISITS_PER_TASK", 10)
+    visits = [dict(patient_id=n % 41 or None, service_type="abc"[n % 3]) for n in range(count)]
+    patients = [dict(patient_id=n, city_id=n % 4 or None) for n in range(35)]
+    cities = [(1, None, "North"), (2, None, "South")]
+    warehouse = write_warehouse(tmp_path, visits, {PATIENTS: patients, CITIES: cities})
+    with without_broadcasts(spark):
+        cube = marts.billing_cube(spark, warehouse)
+        tasks = re.findall(r"hashpartitioning\(patient_id#\d+L, (\d+)\)", physical_plan(cube))
+        assert set(tasks) == {str(count // 10)}
+        assert_matches_spec(cube, warehouse, "billing_cube")

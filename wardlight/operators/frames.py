@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -23,6 +24,12 @@ def sums_of(tallies: Iterable[str]) -> dict[str, str]:
     return {name: f"sum({name})" for name in tallies}
 
 
+def spread(rows: DataFrame, keys: Sequence[str], size: int, per_task: int) -> DataFrame:
+    """Shuffle by ``keys`` into the session's partitions, or more if ``size`` calls for them."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, math.ceil(size / per_task)), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda union, frame: union.unionByName(frame), frames)
 

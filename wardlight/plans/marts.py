@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.measures import BASIC_TALLIES, HAS_PATIENT, measured, named
-from wardlight.operators.frames import sums_of
+from wardlight.operators.frames import spread, sums_of
+from wardlight.operators.skew import lookup
 from wardlight.operators.star import tally, tally_by, with_attributes
-from wardlight.schema import PATIENTS
+from wardlight.schema import CITIES, PATIENTS
 from wardlight.sources.folders import PathLike
 from wardlight.sources.targets import open_target
 from wardlight.sources.versions import VersionedFolder
@@ -50,6 +51,8 @@ _SORT_ORDERS = [
     ["department", "service_type"],
     ["service_type", "visit_year"],
 ]
+# A task holds its tallies once for each of those orders, so it gets those of this many visits.
+VISITS_PER_TASK = 400_000
 
 
 def visit_detail(warehouse: Warehouse) -> DataFrame:
@@ -74,12 +77,15 @@ def billing_cube(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
 
     A plain cube would shuffle every row sixteen times to count distinct patients. Here a patient's
     tallies are brought together once, and one of them per cell is marked to stand for the patient.
-    Marks add up like any tally, so the cube itself is built from a small table.
+    Marks add up like any tally, so the cube itself is built from a small table. The number of
+    tasks that mark follows the number of visits, so the memory of each does not.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     visits = with_attributes(warehouse, warehouse.visits, "department")
-    homes = warehouse.table(PATIENTS).select("patient_id", "city_id")
-    own = tally(visits, "patient_id", *_VISIT_AXES).join(homes, "patient_id", "left")
+    homes = lookup(warehouse.table(PATIENTS), warehouse.table(CITIES), ["city_id"], "patient_id")
+    tallied = tally(visits, "patient_id", *_VISIT_AXES)
+    together = spread(tallied, ["patient_id"], warehouse.visits.count(), VISITS_PER_TASK)
+    own = together.join(homes.select("patient_id", "region"), "patient_id", "left")
 
     marks = _first_in_cell()
     marked = own.selectExpr("*", *(f"{mark} AS first_{level}" for level, mark in marks.items()))
