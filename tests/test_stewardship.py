@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import assert_same_rows, duck, rows_of, without_broadcasts, write_warehouse
+from wardlight.operators import edits as close_names
 from wardlight.plans import linkage, vetting
 from wardlight.plans.extracts import EXTRACT, research_extract
 from wardlight.plans.linkage import link_patient_records
@@ -80,6 +81,48 @@ def test_linked_records_equal_those_from_all_pairs(spark, tmp_path, monkeypatch,
         assert sorted(rows_of(link_patient_records(spark, warehouse))) == expected
 
 
+@pytest.mark.parametrize("max_variants", [300, 10**7], ids=["split", "whole"])
+def test_blocks_of_any_size_connect_what_all_pairs_do(spark, monkeypatch, max_variants):
+    def mistyped(name):
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randint(0, len(name))
+            name = name[:at] + draw.choice(["", "a", "b", "𠮷"]) + name[at + draw.randint(0, 1) :]
+        return name
+
+    def groups_of(links):
+        groups = {n: {n} for n, _, _ in rows}
+        for m, n in links:
+            groups.update(dict.fromkeys(joined := groups[m] | groups[n], joined))
+        return groups
+
+    monkeypatch.setattr(close_names, "MAX_BLOCK_VARIANTS", max_variants)
+    draw = random.Random(1)
+    stems = ["".join(draw.choices("abcd", k=draw.choice([2, 5, 14]))) for _ in range(90)]
+    rows = [(n, mistyped(stems[n % 90]), n % 90) for n in range(900)]
+    pairs = [(a, b) for a, b in combinations(rows, 2) if a[2] == b[2]]
+    close = {(b[0], a[0]) for a, b in pairs if edits(a[1], b[1]) <= 2}
+    names = spark.createDataFrame(rows, "node long, name string, ward int")
+    links = rows_of(close_names.links_within_two_edits(names, ["ward"], max_compared=1))
+    assert set(links) <= close
+    assert groups_of(links) == groups_of(close)
+
+
+def test_a_common_first_name_does_not_multiply_the_rows_shuffled(spark, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    draw = random.Random(2)
+    names = ["Maximiliane " + "".join(draw.choices("abcdefghijklmnop", k=12)) for _ in range(2_000)]
+    people = [(n, name, None, 40, 1) for n, name in enumerate(names)]
+    warehouse = write_warehouse(tmp_path, [], {PATIENTS: people, CITIES: [(1, None, "North")]})
+    before = shuffled_bytes()
+    linked = rows_of(link_patient_records(spark, warehouse))
+    assert sorted(linked) == [(n, n, 1) for n in range(len(names))]
+    assert shuffled_bytes() - before < 1_000 * len(names)
+
+
 @pytest.mark.parametrize("query", [link_patient_records, research_extract])
 def test_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.edits import links_within_two_edits
 from wardlight.operators.frames import aggregate
 from wardlight.operators.graphs import connected_components
 from wardlight.operators.skew import lookup
@@ -16,22 +17,10 @@ from wardlight.sources.folders import PathLike
 from wardlight.sources.scratch import materialize, release
 from wardlight.sources.warehouse import Warehouse
 
-# Up to this many names in a block, comparing them is cheaper than spelling out their patterns.
+# Up to this many long names in a block, comparing them is cheaper than spelling out their variants.
 MAX_COMPARED_NAMES = 500
 
 _PERSON = ["name", "region", "age"]
-# Two edits leave one of three parts of the longer name intact: its start, its end, or else its
-# middle, which has then moved by one letter at most. That name is up to two letters longer.
-_PARTS = """array_distinct(flatten(transform(sequence(length(name), length(name) + 2), n -> concat(
-    array(xxhash64('start', left(name, n div 3)), xxhash64('end', right(name, n div 3))),
-    transform(sequence(0, 2), shift -> xxhash64(substr(name, n div 3 + shift, n div 3)))
-))))"""
-# A slot is a number s: at s div 2 letters in, and in place of the next letter if s is odd.
-_PATTERN = """concat(
-    left(name, first div 2), '?',
-    substr(name, (first + 1) div 2 + 1, second div 2 - (first + 1) div 2), '?',
-    substr(name, (second + 1) div 2 + 1)
-)"""
 
 
 def link_patient_records(spark: SparkSession, warehouse_dir: PathLike) -> DataFrame:
@@ -41,9 +30,8 @@ def link_patient_records(spark: SparkSession, warehouse_dir: PathLike) -> DataFr
     edits apart once case, accents and all but letters are gone. A group is all that chains of
     matches connect. A record that lacks a name, an age or a region stands alone.
 
-    Equal records are merged first. Two that match then share a *block*: a region, a two-year age
-    bracket and a third of the name. The names in a small block are compared. Those in a crowded one
-    are grouped by patterns instead, which is linear in their number. Neither way misses a match.
+    Equal records are merged first. Two that match then share a region and a two-year age bracket,
+    in which ``links_within_two_edits`` connects them. It misses no match.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     patients, cities = warehouse.table(PATIENTS), warehouse.table(CITIES).drop("city")
@@ -70,17 +58,10 @@ def link_patient_records(spark: SparkSession, warehouse_dir: PathLike) -> DataFr
 
 def _components(people: DataFrame) -> DataFrame:
     """The ``component`` of each ``node``, which stands for the records that are equal to it."""
-    blocked = people.selectExpr("*", "explode(array(age, age + 1L)) AS bracket").selectExpr(
-        "node", "name", f"explode({_PARTS}) AS part", "region", "bracket"
-    )
-    block = ["part", "region", "bracket"]
-    sizes = aggregate(blocked, block, {"names": "count(*)"})
-    shared = materialize(sizes.where("names > 1"), "blocks")
-    members = materialize(lookup(blocked, shared, block, "node").where("names > 1"), "members")
-    is_small = F.col("names") <= MAX_COMPARED_NAMES
-    links = _compared(members.where(is_small), block).union(_by_pattern(members.where(~is_small)))
-    components = connected_components(people.select("node"), links.distinct())
-    release(shared, members)
+    bracketed = people.selectExpr("*", "explode(array(age, age + 1L)) AS bracket")
+    links = links_within_two_edits(bracketed, ["region", "bracket"], MAX_COMPARED_NAMES)
+    components = connected_components(people.select("node"), links)
+    release(links)
     return components
 
 
@@ -96,31 +77,3 @@ def _plain(name: Column) -> Column:
         return pa.array(plain, pa.string()).take(encoded.indices)
 
     return letters(name.cast("binary"))
-
-
-def _compared(members: DataFrame, block: list[str]) -> DataFrame:
-    """Rows of ``high`` and ``low`` for the names within two edits, in blocks of bounded size."""
-    close = "filter(names, b -> b.node < a.node AND levenshtein(a.name, b.name, 2) >= 0).node"
-    return (
-        aggregate(members, block, {"names": "collect_list(struct(node, name))"})
-        .selectExpr(f"inline(transform(names, a -> struct(a.node AS high, {close} AS lows)))")
-        .selectExpr("high", "explode(lows) AS low")
-    )
-
-
-def _by_pattern(members: DataFrame) -> DataFrame:
-    """Link each member to the lowest that agrees with it in region, bracket and some pattern.
-
-    A pattern is a name with two slots, each for one letter or none. Two names are within two edits
-    exactly if they share one, and the alphabet bounds the number of names that can.
-    """
-    lowest = "min(node) OVER (PARTITION BY pattern, region, bracket)"
-    return (
-        members.select("node", "name", "region", "bracket")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS first")
-        .selectExpr("*", "explode(sequence(first + first % 2, 2 * length(name))) AS second")
-        .selectExpr("*", f"{_PATTERN} AS pattern")
-        .selectExpr("node AS high", f"{lowest} AS low")
-        .where("low < high")
-    )
