@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.llm.support import clashes_survive, documents, prose, records, table, with_clashes
 from wardlight.llm import queries
-from wardlight.llm.line_dedup import remove_repeated_units
+from wardlight.llm.line_dedup import remove_repeated_lines, remove_repeated_units
 from wardlight.session import setting
 
 LINE = "Été one two three four"
@@ -26,6 +27,40 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return results
 
 
+def brute_force_with_passages(rows: list[tuple]) -> list[tuple]:
+    def lines(text):
+        found = re.finditer(r".*\n|.+", text or "")
+        spelled = [(" ".join(re.findall(r"[^\W_]+", at[0].lower())), at.span()) for at in found]
+        return [line for line in spelled if line[0]]
+
+    uses = Counter(words for _, text in rows for words, _ in lines(text))
+    windows, results = set(), []
+    for (_, text), (_, later) in zip(rows, brute_force(rows)):
+        later, own, data = {at[:2] for at in later}, lines(text), (text or "").encode()
+        cuts, covered = [], bytearray(len(data))
+        for n, (words, span) in enumerate(own):
+            chance = len(words.split()) <= 3 and len(words.encode()) <= 24 and uses[words] <= 9
+            alone = sum(other in later for _, other in own[max(n - 1, 0) : n + 2]) == 1
+            if span in later and not (chance and alone):
+                cuts.append(span)
+        for at in range(len(data) - 99):
+            if data[at : at + 100] in windows:
+                covered[at : at + 100] = b"x" * 100
+            windows.add(data[at : at + 100])
+        every_word = [at.span() for at in re.finditer(rb"\S+", data)]
+        for run in re.finditer(b"x+", covered):
+            inside = [(a, b) for a, b in every_word if run.start() <= a and b <= run.end()]
+            if len(inside) >= 50:
+                for part in re.compile(rb"\S(.*\S)?").finditer(data, inside[0][0], inside[-1][1]):
+                    start, end = (len(data[:edge].decode()) for edge in part.span())
+                    if not any(a <= start and end <= b for a, b in cuts):
+                        cuts.append((start, end))
+        gone = {at for span in cuts for at in range(*span)}
+        kept = text and "".join(letter for at, letter in enumerate(text) if at not in gone)
+        results.append((kept, sorted(cuts)))
+    return results
+
+
 def test_matches_brute_force_on_odd_texts_with_a_hot_line(spark):
     texts = [None, "", "\n\n", f"😀\n{LINE}\nshort\n{LINE}"]
     texts += ["short\n  ÉTÉ, one  two - three: four!\r\nend"]
@@ -70,6 +105,24 @@ def test_short_lines_go_whether_frequent_in_runs_or_repeated_once(spark):
     assert tuple(row.kept_text for row in found.collect()) == expected
 
 
+def test_passages_go_from_within_lines_and_chance_matches_stay(spark):
+    # The passages and notices are made up for the test.
+    passage, quote, notice = prose(51, 1), prose(30, 2), "All rights reserved.\n"
+    wrapped = passage.replace(" ", "\n", 1)
+    cases = [(None, None), ("", ""), (f"First {wrapped} {quote}",) * 2]
+    cases += [(f"😀 Next {wrapped} été", "😀 Next \n été"), (f"Cited: {quote} indeed",) * 2]
+    cases += [("Dear Ann\nThanks\nBob",) * 2, ("Dear Cy\nthanks!\nDi",) * 2]
+    cases += [(notice, notice), *[(f"Story {n}\n{notice}", f"Story {n}\n") for n in range(9)]]
+    cases += [("One\n\nTwo\n",) * 2, ("One\n\nTwo\nThree", "\nThree")]
+    texts, expected = zip(*cases)
+    rows = list(enumerate(texts))
+    found = records(remove_repeated_lines(with_clashes(documents(spark, rows))).orderBy("doc_id"))
+    results = [(row["kept_text"], [tuple(at.values()) for at in row["removed"]]) for row in found]
+    assert tuple(kept for kept, _ in results) == expected
+    assert results == brute_force_with_passages(rows)
+    assert all(clashes_survive(row, but=["removed"]) for row in found)
+
+
 def test_empty_table(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
 
@@ -78,6 +131,6 @@ def test_query_matches_brute_force(spark, medium_dir):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in table(medium_dir, "documents"))
     expected = [
         (doc_id, kept, len(removed), len(text) - len(kept), [at[:2] for at in removed])
-        for (doc_id, text), (kept, removed) in zip(rows, brute_force(rows))
+        for (doc_id, text), (kept, removed) in zip(rows, brute_force_with_passages(rows))
     ]
     assert sorted(queries.repeated_lines(spark, medium_dir).collect()) == expected

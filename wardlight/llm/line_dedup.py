@@ -1,4 +1,4 @@
-"""Removing lines or paragraphs that have occurred before, with built-in functions only."""
+"""Removing lines, paragraphs and long passages that have occurred before."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import spans
-from wardlight.llm.rows import ROW, Corpus, store, unpack
+from wardlight.llm.rows import ROW, Corpus, carry, store, unpack, whole_text
+from wardlight.llm.suffix_dedup import remove_repeated_substrings
 from wardlight.operators.skew import lookup
 from wardlight.sources.scratch import release
 
@@ -14,10 +15,38 @@ from wardlight.sources.scratch import release
 UNITS = {"line": r"[^\n]+\n?|\n", "paragraph": r"(?s).+?(?:\n\s*\n|\z)"}
 # What lies between two words, unless it is a single space already.
 _SEPARATOR = r"(?:[^\p{L}\p{M}\p{N} ]| (?=[^\p{L}\p{M}\p{N}]))[^\p{L}\p{M}\p{N}]*"
+# The whole words of one line, in a text that has a character of context at either end.
+_WHOLE_WORDS = r"(?<=\s)\S(?:[^\n]*\S)?(?=\s)"
+# A unit within all three bounds may well have been written again by chance.
+CHANCE_WORDS, CHANCE_BYTES, CHANCE_USES = 3, 24, 9
+
+
+def remove_repeated_lines(docs: DataFrame, passage_words: int = 50) -> DataFrame:
+    """Remove the lines of ``text`` that occurred earlier, and the long passages within lines.
+
+    Whole lines go by ``remove_repeated_units``, which spares chance matches. A copied passage need
+    not fill a line, or be wrapped as it was. So a run of ``remove_repeated_substrings`` goes too,
+    cut back to whole words, if it has at least ``passage_words`` of them between white space.
+
+    Adds ``kept_text`` and ``removed``, the ``start`` and ``end`` in code points of each line or
+    part of a line that goes. Both rules judge the input, and keep the earliest occurrence. Nulls,
+    repeated rows and other columns are treated as by ``remove_repeated_units``.
+    """
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    runs = remove_repeated_substrings(carry(docs, **own))
+    parts = _passage_parts(whole_text().cast("binary"), F.col("removed"), passage_words)
+    marked = store(runs.select(ROW, parts.alias("parts")), "passage-parts")
+    lines = remove_repeated_units(
+        marked.withColumns({name: F.col(ROW)[name] for name in own}), spare_chance=True
+    )
+    whole = F.transform("removed", lambda at: spans.span(at["start"], at["end"]))
+    cuts = lines.select(ROW, _outermost(F.concat(whole, "parts")).alias("cuts"))
+    kept_text = spans.replaced(F.col(ROW)["text"].cast("string"), F.col("cuts"))
+    return unpack(cuts, kept_text=kept_text, removed=F.col("cuts"))
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", rank: str | None = None
+    docs: DataFrame, unit: str = "line", rank: str | None = None, spare_chance: bool = False
 ) -> DataFrame:
     """Keep the earliest occurrence of every line or paragraph of ``text``, and remove the rest.
 
@@ -28,6 +57,9 @@ def remove_repeated_units(
     lists each removed unit, line break included, by its ``start`` and ``end`` in code points of the
     original text, with the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
 
+    With ``spare_chance``, a unit like "Thank you" stays if it is short, rare in the whole corpus,
+    and not next to another repeat. Frequent short units and runs of them still go.
+
     A null text stays null, and loses nothing, like an empty one. Null ids come last, and texts
     under one id are ordered by a digest. Rows equal in id and text are one document, and get the
     same result. Other columns pass through, but for the two added names. No rows give no rows.
@@ -44,17 +76,20 @@ def remove_repeated_units(
         units.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("uses"))
         .where("uses > 1")
-        .selectExpr("digest", "first.key AS first_doc_id", "first.start AS first_start"),
+        .selectExpr("digest", "uses", "first.key AS first_doc_id", "first.start AS first_start"),
         "repeated-units",
     )
     later = lookup(units, repeated, ["digest"], row_id="xxhash64(key, start)").where(
         "key != first_doc_id OR start != first_start"
     )
+    doubtful = F.lit(spare_chance) & F.col("short") & (F.col("uses") <= CHANCE_USES)
     removal = F.struct("start", "end", "first_doc_id", "first_start")
+    repeat = F.struct("number", doubtful.alias("doubtful"), removal.alias("removal"))
     removals = store(
         corpus.keys_to_ids(later, "first_doc_id")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed")),
+        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+        .select("key", spans.let(F.col("repeats"), _beyond_chance).alias("removed")),
         "removals",
     )
     release(units, repeated)
@@ -67,25 +102,84 @@ def remove_repeated_units(
     )
 
 
+def _beyond_chance(repeats: Column) -> Column:
+    """The ``removal`` of each of a text's repeats that is not doubtful, or adjoins another."""
+
+    def certain(at: Column, i: Column) -> Column:
+        before, after = (F.get(repeats, i + step)["number"] - step for step in (-1, 1))
+        return ~at["doubtful"] | (before == at["number"]) | (after == at["number"])
+
+    return F.filter(repeats, certain)["removal"]
+
+
+def _passage_parts(data: Column, runs: Column, min_words: int) -> Column:
+    """Line by line, the spans in code points of the whole words in long ``runs`` of bytes."""
+
+    def parts(padded: Column, run: Column) -> Column:
+        def if_long(found: Column) -> Column:
+            words = F.regexp_count(F.array_join(found["value"], " "), F.lit(r"\S+"))
+            edges = F.flatten(F.transform(found, lambda at: F.array(at["start"], at["end"])))
+            shifted = F.transform(edges, lambda edge: edge + run["start"])
+            return F.when(words >= min_words, shifted).otherwise(F.array())
+
+        # Latin-1 has one character per byte, so a run may begin or end within a character.
+        around = spans.excerpt(padded, spans.span(run["start"], run["end"] + 2))
+        text = F.decode(around, "ISO-8859-1")
+        return spans.let(spans.let(text, lambda bound: spans.matches(bound, _WHOLE_WORDS)), if_long)
+
+    def in_code_points(padded: Column, edges: Column) -> Column:
+        def step(edge: Column, i: Column) -> Column:
+            since = spans.span(F.coalesce(F.get(edges, i - 1), F.lit(1)), edge)
+            return F.length(spans.excerpt(padded, since).cast("string"))
+
+        return spans.running(F.transform(edges, step))
+
+    def all_edges(padded: Column) -> Column:
+        in_bytes = F.flatten(F.transform(runs, lambda run: parts(padded, run)))
+        return spans.let(in_bytes, lambda edges: in_code_points(padded, edges))
+
+    def paired(edges: Column) -> Column:
+        starts = F.filter(edges, lambda _, i: i % 2 == 0)
+        ends = F.filter(edges, lambda _, i: i % 2 == 1)
+        return F.zip_with(starts, ends, lambda start, end: spans.span(start, end))
+
+    return spans.let(spans.let(F.concat(F.lit(b" "), data, F.lit(b" ")), all_edges), paired)
+
+
+def _outermost(cuts: Column) -> Column:
+    """In order, the spans that lie within no other. Of equal ones, one stays."""
+
+    def sweep(ordered: Column) -> Column:
+        def beyond(reach: Column) -> Column:
+            return F.filter(ordered, lambda at, i: (i == 0) | (at["end"] > F.get(reach, i - 1)))
+
+        return spans.let(spans.running(ordered["end"], F.greatest), beyond)
+
+    keyed = F.transform(cuts, lambda at: F.struct(at["start"], -at["end"], at.alias("cut")))
+    return spans.let(F.sort_array(keyed)["cut"], sweep)
+
+
 def _normalised(unit: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(unit), _SEPARATOR, " "))
 
 
 def _units(rows: DataFrame, pattern: str) -> DataFrame:
-    """The ``key``, ``rank``, offsets and 128-bit ``digest`` of each unit that has a word."""
+    """Each unit that has a word: its ``number`` in the text, offsets and 128-bit ``digest``."""
 
     def placed(units: Column) -> Column:
         ends = spans.running(F.transform(units, lambda unit: F.length(unit)))
-        return F.zip_with(
-            units,
-            ends,
-            lambda unit, end: spans.span(
-                end - F.length(unit), end, digest=spans.let(_normalised(unit), digest)
-            ),
-        )
+        return F.filter(F.zip_with(units, ends, described), lambda at: at.isNotNull())
+
+    def described(unit: Column, end: Column) -> Column:
+        def by_words(words: Column) -> Column:
+            digest = F.substring(F.unhex(F.sha2(words, 256)), 1, 16)
+            short = F.octet_length(words) <= CHANCE_BYTES
+            short &= F.substring_index(words, " ", CHANCE_WORDS) == words
+            found = spans.span(end - F.length(unit), end, digest=digest, short=short)
+            return F.when(words != "", found)
 
-    def digest(words: Column) -> Column:
-        return F.when(words != "", F.substring(F.unhex(F.sha2(words, 256)), 1, 16))
+        return spans.let(_normalised(unit), by_words)
 
     found = spans.let(F.regexp_extract_all("text", F.lit(pattern), 0), placed)
-    return rows.select("key", "rank", F.inline(found)).where("digest IS NOT NULL")
+    numbered = rows.select("key", "rank", F.posexplode(found).alias("number", "unit"))
+    return numbered.select("key", "rank", "number", "unit.*")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.language import identify_languages, train_language_model
-from wardlight.llm.line_dedup import remove_repeated_units
+from wardlight.llm.line_dedup import remove_repeated_lines
 from wardlight.llm.mixing import plan_mixture
 from wardlight.llm.near_duplicates import near_duplicate_groups
 from wardlight.llm.neighbours import build_index
@@ -129,8 +129,11 @@ def near_duplicates(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """Per document: its text without the lines that occurred earlier, and where those stood."""
-    return remove_repeated_units(read_table(spark, folder, "documents")).select(
+    """Per document: its text without earlier lines and long passages, and where those stood.
+
+    A passage counts as one removed line for each line of which it takes a part.
+    """
+    return remove_repeated_lines(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.col("kept_text").alias("text"),
         F.size("removed").cast("long").alias("n_removed_lines"),
